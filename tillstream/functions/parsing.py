@@ -11,28 +11,18 @@ from pyspark.sql import functions as F
 
 from tillstream.functions import money
 
-_INTEGER = r"^[+-]?\d+\z"
-_NUMBER = r"^[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?\d{1,3})?\z"
-_DATE = r"^(?!0000)\d{4}-\d\d-\d\d"
-_INSTANT = _DATE + r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
+INTEGER = r"[+-]?\d+"
+DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_NUMBER = r"^[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d{1,3})?\z"
+_INSTANT = rf"^{DATE}[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 _AFTER_MINUTES = len("2000-01-01T00:00") + 1
 
 
-def read_integer(text: Column) -> Column:
-    """An optional sign and digits that fit into 64 bits."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
-
-
 def read_amount(text: Column) -> Column:
     """A decimal number, rounded half up to cents, if it then fits the type of amounts."""
     return F.when(text.rlike(_NUMBER), text.try_cast(money.AMOUNT))
 
 
-def read_date(text: Column) -> Column:
-    """A real date written YYYY-MM-DD."""
-    return F.when(text.rlike(_DATE + r"\z"), text.try_cast("date"))
-
-
 def read_instant(text: Column) -> Column:
     """An ISO 8601 date and time with optional seconds, fraction and offset. No offset means UTC."""
     tail = F.substr(text, F.lit(_AFTER_MINUTES))
@@ -52,10 +42,3 @@ def read_utf8(data: Column) -> Column:
 def read_json_object(text: Column) -> Column:
     """A well-formed JSON object, as a variant."""
     return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
-
-
-def read_csv_field(field: Column) -> Column:
-    """The content of a CSV field without its enclosing quotes; null if it is empty."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
-    content = F.when(quoted, F.substr(field, F.lit(2), F.length(field) - 2)).otherwise(field)
-    return F.when(content != "", content)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions import parsing
-from tillstream.functions.conditions import all_of
+from tillstream.functions.conditions import all_of, holds
 
-_READERS = {"bigint": parsing.read_integer, "date": parsing.read_date}
+_FORMS = {"bigint": parsing.INTEGER, "date": parsing.DATE}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -23,17 +23,17 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add the typed `columns` (name to `bigint` or `date`) and `is_good` to every data line.
 
     Empty lines and header lines are skipped wherever they stand. A line is good if it has one field per
-    column and each is empty or readable; a bad line has nulls throughout. No readable value holds a comma,
-    so a line with a quoted comma is bad however it is split.
+    column, bare or in double quotes, and each is empty or readable; a bad line has nulls throughout.
+    Spark's CSV reader would let more through, such as padded numbers and dates without a day.
     """
-    data = lines.where(~F.col("line").isin("", ",".join(columns)))
-    split = data.withColumn("_fields", F.explode(F.array(F.split("line", ",", len(columns) + 1))))
-    texts = {name: parsing.read_csv_field(F.get("_fields", place)) for place, name in enumerate(columns)}
-    values = F.struct(*(_READERS[kind](texts[name]).alias(name) for name, kind in columns.items()))
-    # Filters can't be pushed through a generator, so each field is read once whatever follows.
-    typed = split.select("*", F.inline(F.array(values)))
-
-    readable = all_of(F.col(name).isNotNull() | texts[name].isNull() for name in columns)
-    judged = typed.withColumn("is_good", (F.size("_fields") == len(columns)) & readable)
-    kept = (F.when(F.col("is_good"), F.col(name)).alias(name) for name in columns)
-    return judged.select(*lines.columns, *kept, "is_good")
+    line_form = ",".join(f'(?:{_FORMS[kind]}|"(?:{_FORMS[kind]})?")?' for kind in columns.values())
+    fields = F.when(F.col("line").rlike(rf"^{line_form}\z"), F.split(F.replace("line", F.lit('"')), ","))
+    # Filters can't be pushed through a generator, so each line is matched once whatever follows.
+    split = lines.where(~F.col("line").isin("", ",".join(columns))).withColumn("_fields", F.explode(F.array(fields)))
+
+    # A field of the right form can still be out of range, or a date that doesn't exist.
+    texts = {name: F.get("_fields", place) for place, name in enumerate(columns)}
+    values = {name: texts[name].try_cast(kind) for name, kind in columns.items()}
+    is_good = holds(all_of((texts[name] == "") | values[name].isNotNull() for name in columns))
+    kept = (F.when(F.col("is_good"), value).alias(name) for name, value in values.items())
+    return split.withColumn("is_good", is_good).select(*lines.columns, *kept, "is_good")

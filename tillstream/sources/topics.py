@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -120,36 +121,47 @@ def decode(messages: DataFrame, topic: Topic) -> DataFrame:
     missing or unreadable field is null while the others survive. `defect` is null for a sound message and
     otherwise the first that applies of `empty`, `malformed`, `bad_field` and `no_id`.
     """
-    text = parsing.read_utf8(F.col("payload"))
-    members = ", ".join(f"`{f.member}` {_FETCHED_AS.get(f.type, f.type)}" for f in topic.fields)
-    parsed = F.from_json(text, f"{members}, {_COMPLAINT} string", _STRICT_JSON)
-    # Filters can't be pushed through a generator, so each payload is parsed once whatever follows.
-    fetched = messages.withColumn("_json", F.explode(F.array(parsed)))
+    for step in _decoding_steps(topic):
+        messages = messages.select("*", step)
+    return messages.drop("_json", "_well_formed")
+
 
+def across_topics(rows_of: Callable[[Topic], DataFrame], topics: Iterable[Topic] = TOPICS) -> DataFrame:
+    """The rows of several topics in one frame with a `topic` column; a column that one lacks is null."""
+    return stack_labelled("topic", {topic.name: rows_of(topic) for topic in topics})
+
+
+@cache
+def _decoding_steps(topic: Topic) -> tuple[Column, ...]:
+    """The columns that `decode` adds, each resting on those before it.
+
+    Filters can't be pushed through a generator, so wrapping the costly steps in one has each payload parsed
+    once, whatever is done with the result.
+    """
+    text, json = parsing.read_utf8(F.col("payload")), F.col("_json")
+    members = ", ".join(f"`{field.member}` {_FETCHED_AS.get(field.type, field.type)}" for field in topic.fields)
+    parsed = F.from_json(text, f"{members}, {_COMPLAINT} string", _STRICT_JSON)
     # The parser complains alike of a wrongly typed field and of a cut-off object, and keeps what it has
     # read of both. Only those few messages are parsed again to tell the two apart.
-    json = F.col("_json")
     well_formed = json.isNotNull() & (json[_COMPLAINT].isNull() | parsing.read_json_object(text).isNotNull())
-    decoded = fetched.withColumn("_well_formed", well_formed).withColumns(
-        {f.column: F.when(F.col("_well_formed"), _convert(json[f.member], f)) for f in topic.fields}
-    )
+    values = F.struct(*(_convert(json[field.member], field).alias(field.column) for field in topic.fields))
     defect = (
         F.when(F.coalesce(F.octet_length("payload"), F.lit(0)) == 0, "empty")
         .when(~F.col("_well_formed"), "malformed")
         .when(any_of(_sent_but_unreadable(text, field) for field in topic.fields), "bad_field")
         .when(F.col(topic.id_column).isNull(), "no_id")
     )
-    return decoded.select(*messages.columns, *topic.columns, defect.alias("defect"))
-
-
-def across_topics(rows_of: Callable[[Topic], DataFrame], topics: Iterable[Topic] = TOPICS) -> DataFrame:
-    """The rows of several topics in one frame with a `topic` column; a column that one lacks is null."""
-    return stack_labelled("topic", {topic.name: rows_of(topic) for topic in topics})
+    return (
+        F.explode(F.array(parsed)).alias("_json"),
+        well_formed.alias("_well_formed"),
+        F.inline(F.array(F.when(F.col("_well_formed"), values))),
+        defect.alias("defect"),
+    )
 
 
 def _convert(fetched: Column, field: Field) -> Column:
     if field.type == money.AMOUNT:
-        return parsing.read_amount(fetched.try_cast("string"))
+        return parsing.read_amount(F.btrim(F.to_json(fetched), F.lit('"')))
     if field.type == "timestamp":
         return parsing.read_instant(fetched)
     return fetched

@@ -57,14 +57,14 @@ def start_sliding_revenue(streams: Streams, length: str = "1 hour", step: str =
 def start_leaderboard(streams: Streams, stored_sales: DataFrame, size: int = BOARD_SIZE) -> StreamingQuery:
     """Add each batch to the totals per product and publish the best products.
 
-    The first run opens the totals with `stored_sales`, which must not grow afterwards; messages that it
-    holds aren't counted again.
+    The first run opens the totals with `stored_sales` and keeps a copy of what it found there, so that
+    those messages aren't counted again, and later ones are counted even if they have been stored since.
     """
-    job = streams.job("leaderboard")
+    job, opening = streams.job("leaderboard"), streams.table(tables.OPENING_SALES)
     totals, board = streams.table(tables.PRODUCT_TOTALS), streams.table(tables.LEADERBOARD)
 
     def countable(sales: DataFrame) -> DataFrame:
-        return sales.where(present("product_id", "amount")).select(*POSITION, "product_id", "amount")
+        return sales.where(present("product_id", "amount")).select(*opening.columns)
 
     def add(sales: DataFrame, batch: Batch) -> None:
         ones = sales.select("product_id", F.lit(1).alias("sale_count"), F.col("amount").alias("revenue"))
@@ -75,9 +75,11 @@ def start_leaderboard(streams: Streams, stored_sales: DataFrame, size: int = BOA
         board.replace(best.withColumn("place", F.row_number().over(Window.orderBy(*best_first))), batch)
 
     def add_new(rows: DataFrame, batch: Batch) -> None:
-        add(not_yet_stored(rows, stored_sales, *POSITION), batch)
+        add(not_yet_stored(rows, opening.read(), *POSITION), batch)
 
-    add(countable(stored_sales).distinct(), Batch("stored sales", 0))
+    first_run = Batch("stored sales", 0)
+    opening.replace(stored_sales.select(*opening.columns).distinct(), first_run)
+    add(countable(opening.read()), first_run)
     return job.start(countable(job.events(SALES)), add_new)
 
 

@@ -57,6 +57,9 @@ SLIDING_REVENUE = TableSpec(
     "max_amount decimal(10,2)",
     merge=MergeRule(key=("window_start",)),
 )
+OPENING_SALES = TableSpec(
+    "opening_sales", "kafka_partition int, kafka_offset bigint, product_id bigint, amount decimal(10,2)"
+)
 PRODUCT_TOTALS = TableSpec("product_totals", "product_id bigint, sale_count bigint, revenue decimal(38,2)")
 LEADERBOARD = TableSpec("leaderboard", f"place int, {PRODUCT_TOTALS.schema}")
 PRICE_FINDINGS = TableSpec(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstream import tables
 from tillstream.functions import utc
 from tillstream.plans.ledger import as_ranges, missing_days
-from tillstream.plans.models import ITEM_AUDIT, SEED_COLUMNS, orders_per_item
+from tillstream.plans.models import FULL, SEED_COLUMNS, orders_per_item
 from tillstream.plans.publish import Build, publish_if_sound
 from tillstream.session import run_together
 from tillstream.sinks.table import Batch, days_in
@@ -69,7 +69,7 @@ class ModelChain:
         if self.full.version().has(source):
             return Build(self.full.read(), self.warehouse.table(tables.OFFENDERS[self.full.spec]).read(), ())
         rows = orders_per_item(self.incremental.read(version=source.number))
-        return publish_if_sound(self.warehouse, self.full.spec, rows, [ITEM_AUDIT], source)
+        return publish_if_sound(self.warehouse, FULL, rows, source)
 
     def rebuild_full_unaudited(self) -> None:
         """Replace the full model from the stored incremental model, whatever the audit would say."""

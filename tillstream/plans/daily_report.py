@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from tillstream import tables
 from tillstream.functions import money, utc
 from tillstream.functions.conditions import present
-from tillstream.operators import audits
 from tillstream.operators.dedup import first_per_key
+from tillstream.plans.models import DAILY_REPORT
 from tillstream.plans.publish import Build, publish_if_sound
 from tillstream.sources.topics import ARRIVAL, LOGS, SALES, TOPICS, Topic, across_topics
 from tillstream.streaming.ingest import start_arrivals
 from tillstream.streaming.monitor import finish
 from tillstream.streaming.runner import Streams
 
-REPORT_AUDITS = (audits.not_null("report_date"), audits.unique_values("report_date"))
 _REPORTED_COLUMNS = ("event_ts", "user_id", "amount", "order_number", "status")
 
 
@@ -51,4 +50,4 @@ def run_daily_report(streams: Streams) -> Build:
         raise ValueError("The report waits for its streams to end, so they can't run on a timer")
     finish(*(start_arrivals(streams, topic) for topic in TOPICS))
     report = shop_figures_per_day(lambda topic: streams.table(tables.ARRIVED_EVENTS[topic]).read())
-    return publish_if_sound(streams.warehouse, tables.DAILY_REPORT, report, REPORT_AUDITS)
+    return publish_if_sound(streams.warehouse, DAILY_REPORT, report)

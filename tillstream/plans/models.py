@@ -1,34 +1,57 @@
-"""What the audited models contain, apart from how they are stored."""
+"""The models: what they contain, what identifies their rows, and which audits guard them."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream import tables
 from tillstream.operators import audits
+from tillstream.operators.audits import Audit
 from tillstream.operators.unions import stack_labelled
 from tillstream.session import materialize
+from tillstream.sinks.table import TableSpec
 from tillstream.sources.seeds import parse_lines
 
 log = logging.getLogger(__name__)
 
 SEED_COLUMNS = {"id": "bigint", "item_id": "bigint", "event_date": "date"}
 
-# The columns that are meant to identify a row of each model.
-GRAINS = {
-    "seed_model": ("id", "event_date"),
-    "incremental_model": ("id", "event_date"),
-    "full_model": ("item_id",),
-    "staff_model": ("id",),
-    "daily_sales": ("sale_date", "product_id"),
-    "daily_report": ("report_date",),
-}
+
+@dataclass(frozen=True)
+class Model:
+    """A stored model. Its `grain` is meant to identify a row; a failing one of its `audits` blocks publishing."""
+
+    table: TableSpec
+    grain: tuple[str, ...]
+    audits: tuple[Audit, ...] = ()
+
+    @property
+    def name(self) -> str:
+        return self.table.name
+
 
 ITEM_AUDIT = audits.non_negative("item_id")
-STAFF_AUDITS = (audits.non_negative("salary"), audits.not_null("id", "name"), audits.unique_values("id"))
+
+SEED = Model(tables.SEED_MODEL, grain=("id", "event_date"))
+INCREMENTAL = Model(tables.INCREMENTAL_MODEL, grain=("id", "event_date"))
+FULL = Model(tables.FULL_MODEL, grain=("item_id",), audits=(ITEM_AUDIT,))
+STAFF = Model(
+    tables.STAFF_MODEL,
+    grain=("id",),
+    audits=(audits.non_negative("salary"), audits.not_null("id", "name"), audits.unique_values("id")),
+)
+DAILY_SALES = Model(tables.DAILY_SALES, grain=("sale_date", "product_id"))
+DAILY_REPORT = Model(
+    tables.DAILY_REPORT,
+    grain=("report_date",),
+    audits=(audits.not_null("report_date"), audits.unique_values("report_date")),
+)
+BY_NAME = {model.name: model for model in (SEED, INCREMENTAL, FULL, STAFF, DAILY_SALES, DAILY_REPORT)}
 
 
 def seed_rows(lines: DataFrame) -> DataFrame:

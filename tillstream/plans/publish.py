@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tillstream import tables
-from tillstream.operators.audits import Audit, run_audits
-from tillstream.sinks.table import Batch, TableSpec
+from tillstream.operators.audits import run_audits
+from tillstream.plans.models import Model
+from tillstream.sinks.table import Batch
 from tillstream.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,16 +29,14 @@ class Build:
         return not self.blocked_by
 
 
-def publish_if_sound(
-    warehouse: Warehouse, model: TableSpec, rows: DataFrame, audits: Sequence[Audit], batch: Batch | None = None
-) -> Build:
+def publish_if_sound(warehouse: Warehouse, model: Model, rows: DataFrame, batch: Batch | None = None) -> Build:
     """Write `rows` aside, run every audit on what was written, and switch readers over if all pass.
 
     Offending rows are never filtered out; they are kept in the model's offenders table for inspection.
     """
-    draft = warehouse.table(model).draft(rows, batch)
-    offenders = warehouse.table(tables.OFFENDERS[model])
-    offenders.replace(run_audits(draft.rows, audits))
+    draft = warehouse.table(model.table).draft(rows, batch)
+    offenders = warehouse.table(tables.OFFENDERS[model.table])
+    offenders.replace(run_audits(draft.rows, model.audits))
     found = offenders.read()
     blocked_by = tuple(sorted(row.audit for row in found.select("audit").distinct().collect()))
     if blocked_by:

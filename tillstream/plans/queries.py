@@ -113,14 +113,14 @@ def model_audit_gate(spark: SparkSession, exports: str, run_date: date = date(20
     full = warehouse.table(tables.FULL_MODEL)
     full.replace(models.orders_per_item(read_export(spark, exports, "model_rows")))
     new = models.orders_per_item(_ended_days(spark, exports, run_date))
-    build = publish_if_sound(warehouse, full.spec, new, [models.ITEM_AUDIT])
+    build = publish_if_sound(warehouse, models.FULL, new)
     return full.read().withColumn("version", F.lit("new" if build.published else "old"))
 
 
 def staff_model_audits(spark: SparkSession, exports: str) -> DataFrame:
     """The rows that keep the staff model from being published."""
     staff = read_export(spark, exports, "staff_salaries")
-    return publish_if_sound(Warehouse.scratch(spark), tables.STAFF_MODEL, staff, models.STAFF_AUDITS).offenders
+    return publish_if_sound(Warehouse.scratch(spark), models.STAFF, staff).offenders
 
 
 def audit_negative_item_ids(spark: SparkSession, exports: str) -> DataFrame:
@@ -133,21 +133,21 @@ def audit_negative_item_ids(spark: SparkSession, exports: str) -> DataFrame:
 def audit_model_grain(spark: SparkSession, exports: str) -> DataFrame:
     """The repeated grain values of the seed and incremental models, with their number of `item_ids`."""
     audited = {"seed": _seed(spark, exports), "incremental": read_export(spark, exports, "model_rows")}
-    repeated = models.audit_grain(audited, models.GRAINS["incremental_model"])
+    repeated = models.audit_grain(audited, models.INCREMENTAL.grain)
     return repeated.withColumnRenamed("variants", "item_ids")
 
 
 def model_row_diff(spark: SparkSession, exports: str, run_date: date = RUN_DATE) -> DataFrame:
     """The keys on which the stored incremental model and a fresh build differ."""
     prod, dev = read_export(spark, exports, "model_rows"), _ended_days(spark, exports, run_date)
-    return row_diff(prod, dev, models.GRAINS["incremental_model"])
+    return row_diff(prod, dev, models.INCREMENTAL.grain)
 
 
 def model_version_diff_summary(spark: SparkSession, exports: str, run_date: date = RUN_DATE) -> DataFrame:
     """How a fresh full model with an added `last_event_date` differs from production, column by column."""
     prod = models.orders_per_item(read_export(spark, exports, "model_rows"))
     dev = models.orders_per_item(_ended_days(spark, exports, run_date), last_event_date=F.max("event_date"))
-    return column_diff(prod, dev, models.GRAINS["full_model"])
+    return column_diff(prod, dev, models.FULL.grain)
 
 
 def adhoc_sql_report(

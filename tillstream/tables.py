@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,16 +14,24 @@ from tillstream.shop import ITEM
 from tillstream.sinks.table import TableSpec
 from tillstream.sources import topics
 
+BY_NAME: dict[str, TableSpec] = {}
+
+
+def _define(name: str, schema: str, **layout: Any) -> TableSpec:
+    BY_NAME[name] = TableSpec(name, schema, **layout)
+    return BY_NAME[name]
+
+
 # What the three ingestion jobs write.
 
-SALES = TableSpec("sales", topics.SALES.stored_schema)
-ORDERS = TableSpec(
+SALES = _define("sales", topics.SALES.stored_schema)
+ORDERS = _define(
     "orders",
     topics.ORDERS.stored_schema,
     merge=MergeRule(key=("order_id",), updates=("status", "event_ts", *topics.BROKER_COLUMNS)),
 )
-GUARDED_ORDERS = replace(ORDERS, name="guarded_orders", merge=replace(ORDERS.merge, only_if_later="event_ts"))
-LOG_METRICS = TableSpec(
+GUARDED_ORDERS = _define("guarded_orders", ORDERS.schema, merge=replace(ORDERS.merge, only_if_later="event_ts"))
+LOG_METRICS = _define(
     "log_metrics",
     "window_start timestamp, window_end timestamp, action string, page string, cnt bigint",
     day_column="window_date",
@@ -32,16 +41,16 @@ LOG_METRICS = TableSpec(
 
 # Decoded topics, and the messages that were set aside.
 
-QUARANTINE = TableSpec(
+QUARANTINE = _define(
     "quarantine", "topic string, kafka_partition int, kafka_offset bigint, reason string, payload binary"
 )
-ORDERS_QUARANTINE = replace(QUARANTINE, name="orders_quarantine")
-SOUND_EVENTS = {topic: TableSpec(f"sound_{topic.name}", topic.stored_schema) for topic in topics.TOPICS}
+ORDERS_QUARANTINE = _define("orders_quarantine", QUARANTINE.schema)
+SOUND_EVENTS = {topic: _define(f"sound_{topic.name}", topic.stored_schema) for topic in topics.TOPICS}
 ARRIVED_EVENTS = {
-    topic: TableSpec(f"arrived_{topic.name}", f"{topic.stored_schema}, broker_ts timestamp")
+    topic: _define(f"arrived_{topic.name}", f"{topic.stored_schema}, broker_ts timestamp")
     for topic in topics.TOPICS
 }
-STREAM_PROGRESS = TableSpec(
+STREAM_PROGRESS = _define(
     "stream_progress",
     "job string, batch_id bigint, started_at timestamp, input_rows bigint, duration_ms bigint, "
     "rows_per_second double, state_rows bigint, state_bytes bigint, late_groups_dropped bigint, "
@@ -50,31 +59,31 @@ STREAM_PROGRESS = TableSpec(
 
 # Live figures on sales.
 
-UNIQUE_SALES = replace(SALES, name="unique_sales")
-SLIDING_REVENUE = TableSpec(
+UNIQUE_SALES = _define("unique_sales", SALES.schema)
+SLIDING_REVENUE = _define(
     "sliding_revenue",
     "window_start timestamp, window_end timestamp, sale_count bigint, revenue decimal(38,2), "
     "max_amount decimal(10,2)",
     merge=MergeRule(key=("window_start",)),
 )
-OPENING_SALES = TableSpec(
+OPENING_SALES = _define(
     "opening_sales", "kafka_partition int, kafka_offset bigint, product_id bigint, amount decimal(10,2)"
 )
-PRODUCT_TOTALS = TableSpec("product_totals", "product_id bigint, sale_count bigint, revenue decimal(38,2)")
-LEADERBOARD = TableSpec("leaderboard", f"place int, {PRODUCT_TOTALS.schema}")
-PRICE_FINDINGS = TableSpec(
+PRODUCT_TOTALS = _define("product_totals", "product_id bigint, sale_count bigint, revenue decimal(38,2)")
+LEADERBOARD = _define("leaderboard", f"place int, {PRODUCT_TOTALS.schema}")
+PRICE_FINDINGS = _define(
     "price_findings",
     "topic string, kafka_partition int, kafka_offset bigint, product_id bigint, charged decimal(10,2), "
     "list_price decimal(10,2), problem string",
 )
-PAYMENTS_AND_SALES = TableSpec(
+PAYMENTS_AND_SALES = _define(
     "payments_and_sales",
     "topic string, kafka_partition int, kafka_offset bigint, user_id bigint, event_ts timestamp, "
     "amount decimal(10,2)",
     day_column="event_date",
     day_from=lambda: utc.day_of("event_ts"),
 )
-PAYMENT_MATCHES = TableSpec(
+PAYMENT_MATCHES = _define(
     "payment_matches",
     "kafka_partition int, kafka_offset bigint, user_id bigint, payment_ts timestamp, sale_count bigint, "
     "amount decimal(38,2)",
@@ -83,23 +92,23 @@ PAYMENT_MATCHES = TableSpec(
 
 # Live state of orders.
 
-ITEM_STATES = TableSpec(
+ITEM_STATES = _define(
     "item_states",
     "order_number string, product_id bigint, event_ts timestamp, status string",
     merge=MergeRule(key=ITEM),
 )
-ORDER_STATES = TableSpec(
+ORDER_STATES = _define(
     "order_states",
     "order_number string, item_count bigint, final_items bigint, complete boolean, last_event_ts timestamp",
     merge=MergeRule(key=("order_number",)),
 )
-UNPAID_ALERTS = TableSpec(
+UNPAID_ALERTS = _define(
     "unpaid_alerts",
     "order_number string, product_id bigint, created_ts timestamp, deadline timestamp",
     merge=MergeRule(key=ITEM),
 )
-AWAITING_PAYMENT = TableSpec("awaiting_payment", UNPAID_ALERTS.schema)
-ORDERS_CLOCK = TableSpec("orders_clock", "latest_ts timestamp")
+AWAITING_PAYMENT = _define("awaiting_payment", UNPAID_ALERTS.schema)
+ORDERS_CLOCK = _define("orders_clock", "latest_ts timestamp")
 
 # Live state of visitors.
 
@@ -110,14 +119,14 @@ def _session_day() -> Column:
     return F.when(brief, utc.day_of("session_end"))
 
 
-SESSIONS = TableSpec(
+SESSIONS = _define(
     "sessions",
     "user_id bigint, session_start timestamp, session_end timestamp, events bigint, payments bigint",
     day_column="end_date",
     day_from=_session_day,
     merge=MergeRule(key=("user_id", "session_start", "session_end")),
 )
-BURST_ALERTS = TableSpec(
+BURST_ALERTS = _define(
     "burst_alerts",
     "user_id bigint, window_start timestamp, events bigint",
     merge=MergeRule(key=("user_id", "window_start")),
@@ -125,39 +134,33 @@ BURST_ALERTS = TableSpec(
 
 # The model chain and the other batch models.
 
-SEED_MODEL = TableSpec("seed_model", "id bigint, item_id bigint, event_date date")
-SEED_BAD_LINES = TableSpec("seed_bad_lines", "line_no bigint, line string")
-INCREMENTAL_MODEL = TableSpec("incremental_model", SEED_MODEL.schema, day_column="event_date")
-FULL_MODEL = TableSpec("full_model", "item_id bigint, num_orders bigint, first_event_date date")
-FINISHED_DAYS = TableSpec("finished_days", "model_name string, start_date date, end_date date")
-STAFF_MODEL = TableSpec("staff_model", "id bigint, name string, salary int")
-CLEAN_SALES = TableSpec("clean_sales", f"{SALES.schema}, sale_date date, copies bigint", day_column="sale_date")
-SALES_WITHOUT_ID = replace(SALES, name="sales_without_id")
-DAILY_SALES = TableSpec(
+SEED_MODEL = _define("seed_model", "id bigint, item_id bigint, event_date date")
+SEED_BAD_LINES = _define("seed_bad_lines", "line_no bigint, line string")
+INCREMENTAL_MODEL = _define("incremental_model", SEED_MODEL.schema, day_column="event_date")
+FULL_MODEL = _define("full_model", "item_id bigint, num_orders bigint, first_event_date date")
+FINISHED_DAYS = _define("finished_days", "model_name string, start_date date, end_date date")
+STAFF_MODEL = _define("staff_model", "id bigint, name string, salary int")
+CLEAN_SALES = _define("clean_sales", f"{SALES.schema}, sale_date date, copies bigint", day_column="sale_date")
+SALES_WITHOUT_ID = _define("sales_without_id", SALES.schema)
+DAILY_SALES = _define(
     "daily_sales",
     "sale_date date, product_id bigint, sale_count bigint, buyers bigint, revenue decimal(38,2)",
     day_column="sale_date",
 )
-DAILY_REPORT = TableSpec(
+DAILY_REPORT = _define(
     "daily_report",
     "report_date date, log_events bigint, sale_count bigint, revenue decimal(38,2), orders_created bigint, "
     "active_users bigint",
 )
-STATUS_PERIODS = TableSpec(
+STATUS_PERIODS = _define(
     "status_periods",
     "order_number string, product_id bigint, version int, status string, valid_from timestamp, "
     "valid_to timestamp",
 )
-PAGE_AUDIENCES = TableSpec("page_audiences", "event_date date, page string, events bigint, users binary")
+PAGE_AUDIENCES = _define("page_audiences", "event_date date, page string, events bigint, users binary")
 
 # For each audited model, the rows that its last candidate's audits objected to.
 OFFENDERS = {
-    model: TableSpec(f"{model.name}_offenders", f"audit string, {model.schema}, copies bigint")
+    model: _define(f"{model.name}_offenders", f"audit string, {model.schema}, copies bigint")
     for model in (FULL_MODEL, STAFF_MODEL, DAILY_REPORT)
 }
-
-BY_NAME = {
-    spec.name: spec
-    for spec in (*globals().values(), *SOUND_EVENTS.values(), *ARRIVED_EVENTS.values(), *OFFENDERS.values())
-    if isinstance(spec, TableSpec)
-}

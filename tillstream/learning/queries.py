@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.events import distinct_sales
 from tillstream.functions import utc
 from tillstream.functions.conditions import present
 from tillstream.learning.cancellations import score_cancellations
@@ -14,7 +15,6 @@ from tillstream.learning.forecast import forecast_week
 from tillstream.learning.recommendations import recommend
 from tillstream.learning.repeat_buyers import score_repeat_buyers
 from tillstream.learning.segments import segment_users
-from tillstream.plans.sales import distinct_sales
 from tillstream.sources.exports import read_export
 
 # Models learn from what happened before this moment unless they are given another.

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions import utc
 from tillstream.operators.graphs import both_ways
 from tillstream.operators.joins import look_up
-from tillstream.operators.sequences import with_previous, with_running_sums
+from tillstream.operators.sequences import Sequences, position, previous
 from tillstream.operators.unions import stack
 from tillstream.session import materialize, run_together
 
@@ -27,9 +26,9 @@ POPULARITY_WEIGHT = 0.02
 def recommend(sales: DataFrame, count: int = 10) -> DataFrame:
     """The `count` best products that each buyer hasn't bought, from distinct `sales` without nulls."""
     sales = materialize(sales.select("sale_id", "user_id", "product_id", "event_ts"))
-    owned = sales.groupBy("user_id", "product_id").agg(F.count("*").alias("purchases"))
+    owned = materialize(sales.groupBy("user_id", "product_id").agg(F.count("*").alias("purchases")))
     ranking, confidences = run_together(sales.sparkSession, lambda: _ranking(owned), lambda: _confidences(sales))
-    rules = look_up(confidences, ranking.withColumnRenamed("product_id", "suggested"), ["suggested"])
+    rules = materialize(look_up(confidences, ranking.withColumnRenamed("product_id", "suggested"), ["suggested"]))
 
     by_rule = look_up(owned, rules, ["product_id"]).select(
         "user_id",
@@ -55,18 +54,15 @@ def recommend(sales: DataFrame, count: int = 10) -> DataFrame:
 
 def _ranking(owned: DataFrame) -> DataFrame:
     """Each product's `rank` by its number of buyers."""
-    buyers = owned.groupBy("product_id").count()
-    return with_running_sums(buyers, [], [F.desc("count"), "product_id"], {"rank": F.lit(1)}).drop("count")
+    by_buyers = Sequences.long(owned.groupBy("product_id").count(), [], [F.desc("count"), "product_id"])
+    return materialize(by_buyers.with_columns(rank=position()).rows.drop("count"))
 
 
 def _confidences(sales: DataFrame) -> DataFrame:
     """Of the sales directly before or after one of `product_id`, the share that were of `suggested`."""
-    before = F.col("previous.product_id")
-    minute = utc.slot_of("event_ts", utc.MINUTE)
-    switches = with_previous(
-        sales, ["user_id"], ["event_ts", "sale_id"], minute, ["product_id"], keep=before != F.col("product_id")
-    )
-    links = materialize(both_ways(switches.select(before, "product_id").toDF("a", "b")).groupBy("a", "b").count())
+    in_turn = Sequences.of(sales, ["user_id"], ["event_ts", "sale_id"]).with_columns(a=previous("product_id"))
+    switches = in_turn.rows.select("a", F.col("product_id").alias("b")).where("a != b")
+    links = materialize(both_ways(switches).groupBy("a", "b").count())
     totals = links.groupBy("a").agg(F.sum("count").alias("total"))
     # Decimals add up alike in any order, so that close scores rank the same in every run.
     confidence = (F.col("count") / F.col("total")).cast("decimal(7,6)").alias("confidence")

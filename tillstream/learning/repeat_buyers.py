@@ -7,11 +7,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.events import distinct_sales
 from tillstream.functions import utc
 from tillstream.functions.conditions import present
 from tillstream.learning.classifier import learn_probability, log_scale
 from tillstream.operators.unions import stack
-from tillstream.plans.sales import distinct_sales
 
 HORIZON = timedelta(weeks=2)
 _FEATURES = ("sales", "recent_sales", "days_since_sale", "days_as_buyer", "views", "recent_views", "days_idle")

@@ -1,18 +1,14 @@
-"""Joins that treat null as a value, that spread a hot key, and that match by time."""
+"""Equality joins that treat null as a value, and that spread a hot key."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions import utc
-from tillstream.functions.conditions import all_of, present
-
-# Into how many parts the rows of one key are split.
-SALTS = 1024
+from tillstream.functions.conditions import all_of
+from tillstream.operators.skew import HotKeys
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,96 +24,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def look_up(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Join `rows`, in which a key may be hot, to `facts`, which has few rows per key. Null matches null.
 
-    Facts of a checked size are broadcast. Otherwise the rows are salted by their content, and a fact is
-    copied only to the salts that its key really has: a hot key spreads over `SALTS` tasks, while a rare
-    one isn't multiplied. That reads `rows` twice, so they should be cheap or materialized.
+    Facts of a checked size are broadcast. Otherwise the rows of hot keys are salted and only their facts are
+    copied, once per salt. Finding those keys reads `rows` an extra time, unless they are given as `hot`.
     """
     if fits_broadcast(facts):
         return join_null_safe(rows, F.broadcast(facts), key, how)
-    salted = rows.withColumn("_salt", _salt(rows))
-    copies = join_null_safe(salted.select(*key, "_salt").distinct(), facts, key)
-    return join_null_safe(salted, copies, [*key, "_salt"], how).drop("_salt")
-
-
-def join_latest_before(rows: DataFrame, earlier: DataFrame, key: str, time: str, value: Column) -> DataFrame:
-    """Add `latest` to every row: the `time` and `value` of its key's last row of `earlier` up to its time.
-
-    Of equally late candidates the least value wins. `latest` is null if there is none, or if the row has
-    no key or time. Both sides are sorted together minute by minute, and one summary per minute carries the
-    match forward, so no pairs are formed and a hot key spreads over as many tasks as it has minutes.
-    """
-    matchable = present(key, time)
-    minute = utc.slot_of(time, utc.MINUTE)
-    asking = rows.select(
-        F.when(matchable, F.col(key)).alias("_key"),
-        F.when(matchable, minute).otherwise(_salt(rows)).alias("_part"),
-        F.col(time).alias("_time"),
-        F.struct(*rows.columns).alias("_row"),
-    )
-    offering = earlier.where(matchable).select(
-        F.col(key).alias("_key"),
-        minute.alias("_part"),
-        F.col(time).alias("_time"),
-        F.struct((-F.unix_micros(time)).alias("age"), value.alias("value")).alias("_offer"),
-    )
-    timeline = asking.unionByName(offering, allowMissingColumns=True)
-
-    earlier_parts = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        timeline.groupBy("_key", "_part")
-        .agg(F.min("_offer").alias("_offer"), F.bool_or(F.col("_offer").isNull()).alias("_asked"))
-        .withColumn("_offer", F.min("_offer").over(earlier_parts))
-        .where(F.col("_asked") & F.col("_offer").isNotNull())
-        .drop("_asked")
-    )
-    # A carried offer has no time of its own, which sorts it before everything else in its minute.
-    so_far = Window.partitionBy("_key", "_part").orderBy("_time")
-    best = F.col("_best")
-    latest = F.struct(F.timestamp_micros(-best["age"]).alias("time"), best["value"].alias("value"))
-    return (
-        timeline.unionByName(carried, allowMissingColumns=True)
-        .withColumn("_best", F.min("_offer").over(so_far))
-        .where(F.col("_row").isNotNull())
-        .select("_row.*", F.when(best.isNotNull(), latest).alias("latest"))
-    )
-
-
-def join_sums_after(
-    rows: DataFrame, later: DataFrame, key: str, time: str, span: timedelta, sums: Mapping[str, Column]
-) -> DataFrame:
-    """Add to every row the `sums` over its key's rows of `later` from its time to `span` after, inclusive.
-
-    Keys and times must not be null. Time is cut into slots of one span, so a row's matches lie in its own
-    slot or the next. Each sum is the difference of two running sums there, which forms no pairs and takes
-    linear time however dense the key is.
-    """
-    slot = utc.slot_of(time, span)
-    asking = rows.select(key, time, slot.alias("_slot"), F.struct(*rows.columns).alias("_row"))
-    offering = later.select(
-        key,
-        time,
-        F.explode(F.array(slot, slot - 1)).alias("_slot"),
-        *(value.alias(name) for name, value in sums.items()),
-    )
-    by_time = Window.partitionBy(key, "_slot").orderBy("_micros")
-
-    def sum_until(name: str, offset: int) -> Column:
-        frame = by_time.rangeBetween(Window.unboundedPreceding, offset)
-        return F.coalesce(F.sum(name).over(frame), F.lit(0))
-
-    in_span = ((sum_until(name, utc.micros(span)) - sum_until(name, -1)).alias(name) for name in sums)
-    return (
-        asking.unionByName(offering, allowMissingColumns=True)
-        .withColumn("_micros", F.unix_micros(time))
-        .select("_row", *in_span)
-        .where(F.col("_row").isNotNull())
-        .select("_row.*", *sums)
-    )
-
-
-def _salt(rows: DataFrame) -> Column:
-    """A salt that depends on the row alone, so that a retried task sends it the same way."""
-    return F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS))
+    hot = HotKeys.of(rows, key) if hot is None else hot
+    if not hot:
+        return join_null_safe(rows, facts, key, how)
+    # The salt comes from the row and its input partition, so a retried task sends it the same way again.
+    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), hot.tasks)
+    # Equal values hash alike only in the same type.
+    alike = facts.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in key})
+    copies = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.tasks - 1)))
+    return join_null_safe(rows.withColumn("_salt", salt), copies, [*key, "_salt"], how).drop("_salt")

@@ -1,109 +1,190 @@
-"""Neighbours, running totals and exact quantiles over ordered rows, without giving a key to one task.
+"""Window functions that don't give a hot key to one task.
 
-A plain window sorts all rows of a key in one task. Here a key's rows are cut into *parts* that follow the
-order, such as the minute of a timestamp. Each part is worked on by itself, and only a row or two per part
-meet to connect the parts. The results are those of the plain window.
+A plain window sorts all rows of a key in one task. `Sequences` does just that for ordinary keys, but cuts the
+rows of a hot key into consecutive *parts* by range partitioning. Each part is worked on by itself, and one
+summary row per part carries what is needed across the cuts. The results are those of the plain window:
+
+    Sequences.of(events, ["user_id"], ["event_ts"]).with_columns(before=previous("page")).rows
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import join_null_safe
+from tillstream.operators.skew import HotKeys
+from tillstream.operators.unions import stack
 from tillstream.session import materialize
 
 Order = Sequence[Column | str]
 
+_PART, _PLACE = "_part", "_place"
+_EARLIER = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
-def with_previous(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Order,
-    part: Column,
-    columns: Sequence[str],
-    keep: Column | None = None,
-) -> DataFrame:
-    """Add `previous`: a struct of the `columns` of the key's preceding row, null for its first row.
+@dataclass(frozen=True)
+class Figure:
+    """A window function that can be computed part by part.
 
-    `part` must never fall, or never rise, along `order`. `keep` filters the result and may look at
-    `previous`; passing it here spares the second shuffle the rows that are already known to fail it.
+    `within` is the function itself, over an ordered window. `summary` reduces a part to one value, `carry` is
+    what the key's other parts contribute given the window over those summaries, and `combine` puts a row's own
+    value and the carried one together.
     """
-    keep = F.lit(True) if keep is None else keep
-    values = F.struct(*columns)
-    in_part = Window.partitionBy(*key, "_part").orderBy(*order)
-    linked = rows.withColumn("_part", part).withColumns(
-        {
-            "previous": F.lag(values).over(in_part),
-            "_place": F.row_number().over(in_part),
-            "_is_last": F.lead(F.lit(False), default=True).over(in_part),
-        }
+
+    within: Callable[[WindowSpec], Column]
+    summary: Column
+    carry: Callable[[Column, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column] = F.coalesce
+
+
+def previous(value: Column | str) -> Figure:
+    """`value`, which must not be null, of the preceding row; null for a key's first row."""
+    return Figure(F.lag(value).over, F.max_by(value, _PLACE), lambda last, parts: F.lag(last).over(parts))
+
+
+def following(value: Column | str) -> Figure:
+    """`value`, which must not be null, of the next row; null for a key's last row."""
+    return Figure(F.lead(value).over, F.min_by(value, _PLACE), lambda first, parts: F.lead(first).over(parts))
+
+
+def latest(value: Column) -> Figure:
+    """The last non-null `value` up to and including this row."""
+    return Figure(
+        within=lambda rows: F.last(value, ignorenulls=True).over(rows.rowsBetween(*_SO_FAR)),
+        summary=F.max_by(value, F.when(value.isNotNull(), F.col(_PLACE))),
+        carry=lambda last, parts: F.last(last, ignorenulls=True).over(parts.rowsBetween(*_EARLIER)),
     )
-    # The first and last rows of all parts meet in one group per key; the inner rows stay with their part.
-    at_edge = (F.col("_place") == 1) | F.col("_is_last")
-    across_parts = Window.partitionBy(*key, F.when(~at_edge, F.col("_part"))).orderBy(*order, "_place")
-    return (
-        linked.where(at_edge | keep)
-        .withColumn("previous", F.coalesce("previous", F.lag(values).over(across_parts)))
-        .where(keep)
-        .drop("_part", "_place", "_is_last")
+
+
+def running_sum(value: Column | str) -> Figure:
+    """The sum of the non-null values up to and including this row."""
+    return Figure(
+        within=lambda rows: F.sum(value).over(rows.rowsBetween(*_SO_FAR)),
+        summary=F.sum(value),
+        carry=lambda total, parts: F.sum(total).over(parts.rowsBetween(*_EARLIER)),
+        combine=lambda own, carried: F.coalesce(own + carried, own, carried),
     )
 
 
-def with_running_sums(
-    rows: DataFrame, key: Sequence[str], order: Order, sums: Mapping[str, Column], part: Column | None = None
-) -> DataFrame:
-    """Add, under each name of `sums`, the sum of its non-null values over the key's rows up to this one.
+def position() -> Figure:
+    """The row's number within its key, from 1."""
+    return running_sum(F.lit(1))
 
-    `part` must never fall along `order`, and `rows` are then read twice. Without it, Spark's range
-    partitioning cuts the rows into even parts, whatever their distribution.
-    """
-    if part is None:
-        # Range bounds come from a sample, so the parts are written down before anything relies on them.
-        ranged = rows.repartitionByRange(*key, *order)
-        parted = materialize(ranged.withColumn("_part", F.spark_partition_id()))
-    else:
-        parted = rows.withColumn("_part", part)
-
-    # This window sees one row per part.
-    earlier_parts = Window.partitionBy(*key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        parted.groupBy(*key, "_part")
-        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-        .select(*key, "_part", *(F.sum(name).over(earlier_parts).alias(f"_before_{name}") for name in sums))
+
+def key_sum(value: Column | str) -> Figure:
+    """The sum of the non-null values over all rows of the key."""
+    return Figure(
+        within=lambda rows: F.sum(value).over(rows.rowsBetween(*_ALL)),
+        summary=F.sum(value),
+        carry=lambda total, parts: F.sum(total).over(parts.rowsBetween(*_ALL)),
+        combine=lambda own, carried: F.coalesce(carried, own),
     )
-    in_part = Window.partitionBy(*key, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = parted.withColumns({name: F.sum(value).over(in_part) for name, value in sums.items()})
-    totals = (_add_exactly(name, f"_before_{name}", local).alias(name) for name in sums)
-    return join_null_safe(local, carried, [*key, "_part"]).select(*rows.columns, *totals)
 
 
-def exact_quantiles(
-    rows: DataFrame, key: Sequence[str], value: str, shares: Mapping[str, Fraction]
-) -> DataFrame:
+@dataclass(frozen=True)
+class Sequences:
+    """Rows in `order` within each `key`: those of keys that are sorted `whole`, and those `split` into parts."""
+
+    key: Sequence[str]
+    order: Order
+    whole: DataFrame | None
+    split: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Order, distinct: bool = False) -> Sequences:
+        """For many keys, of which a few may be hot. `rows` are read more than once, so they should be cheap.
+
+        With `distinct`, identical rows count once; for ordinary keys that takes no shuffle of its own.
+        """
+        hot = HotKeys.of(rows, key)
+        ordinary, crowded = rows.where(~hot.is_hot), rows.where(hot.is_hot)
+        if distinct:
+            ordinary, crowded = ordinary.repartition(*key).distinct(), crowded.distinct()
+        return cls(key, order, ordinary, _cut(crowded, key, order) if hot else None)
+
+    @classmethod
+    def long(cls, rows: DataFrame, key: Sequence[str], order: Order) -> Sequences:
+        """For a few keys that are all large, or for one order over all rows if `key` is empty."""
+        return cls(key, order, None, _cut(rows, key, order))
+
+    def with_columns(self, **figures: Figure) -> Sequences:
+        """Add a column for each of the `figures`."""
+        window = Window.partitionBy(*self.key).orderBy(*self.order)
+        return self._each(
+            lambda whole: whole.withColumns({name: figure.within(window) for name, figure in figures.items()}),
+            lambda split: _part_by_part(split, self.key, figures),
+        )
+
+    def where(self, condition: Column) -> Sequences:
+        """Keep the rows that meet `condition`; figures added later see only those."""
+        return self._each(lambda whole: whole.where(condition), lambda split: split.where(condition))
+
+    @property
+    def rows(self) -> DataFrame:
+        """All rows with the added columns, in no particular order."""
+        return stack(*(half.drop(_PART, _PLACE) for half in (self.whole, self.split) if half is not None))
+
+    def _each(self, whole: Callable[[DataFrame], DataFrame], split: Callable[[DataFrame], DataFrame]) -> Sequences:
+        return replace(
+            self,
+            whole=None if self.whole is None else whole(self.whole),
+            split=None if self.split is None else split(self.split),
+        )
+
+
+def exact_quantiles(rows: DataFrame, key: Sequence[str], value: str, shares: Mapping[str, Fraction]) -> DataFrame:
     """Per key, `row_count` and, under each name of `shares`, the value at that share of the sorted rows.
 
     The share q of n rows is the value at position q * n, rounded up and counted from 1. Equal values are
     counted before anything is sorted, and no task holds a key's whole distribution.
     """
-    counts = rows.groupBy(*key, value).agg(F.count("*").alias("_rows"))
-    reached = with_running_sums(counts, key, [value], {"_reached": F.col("_rows")})
-    sizes = reached.groupBy(*key).agg(F.sum("_rows").alias("row_count"))
 
     def at_share(share: Fraction) -> Column:
         far_enough = F.col("_reached") * share.denominator >= F.col("row_count") * share.numerator
         return F.min(F.when(far_enough, F.col(value)))
 
+    counts = rows.groupBy(*key, value).agg(F.count("*").alias("_rows"))
+    ranked = Sequences.long(counts, key, [value])
     return (
-        join_null_safe(reached, sizes, key)
-        .groupBy(*key, "row_count")
+        ranked.with_columns(_reached=running_sum("_rows"), row_count=key_sum("_rows"))
+        .rows.groupBy(*key, "row_count")
         .agg(*(at_share(share).alias(name) for name, share in shares.items()))
     )
 
 
-def _add_exactly(name: str, carried: str, rows: DataFrame) -> Column:
-    """The sum of two columns in the type of the first; the second may be null."""
-    return F.coalesce(F.col(name) + F.col(carried), name, carried).cast(rows.schema[name].dataType)
+def _cut(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
+    """`rows` in even, consecutive parts, each row with its place.
+
+    Range bounds come from a sample, so the parts are written down before anything relies on them. The input
+    partition breaks ties, which lets even a flood of equal rows be cut.
+    """
+    ranged = rows.withColumn(_PART, F.spark_partition_id()).repartitionByRange(*key, *order, _PART)
+    places = {_PART: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+    return materialize(ranged.sortWithinPartitions(*key, *order).withColumns(places))
+
+
+def _part_by_part(split: DataFrame, key: Sequence[str], figures: Mapping[str, Figure]) -> DataFrame:
+    # The first window sees one row per part, so at most one per shuffle partition.
+    parts = Window.partitionBy(*key).orderBy(_PART)
+    rows_of_part = Window.partitionBy(*key, _PART).orderBy(_PLACE)
+    carried = {name: f"_carried_{name}" for name in figures}
+    carries = (
+        split.groupBy(*key, _PART)
+        .agg(*(figure.summary.alias(carried[name]) for name, figure in figures.items()))
+        .withColumns({carried[name]: figure.carry(F.col(carried[name]), parts) for name, figure in figures.items()})
+        # Only a part's first and last key can go on in another, so at most two rows per part are broadcast.
+        .withColumn("_parts", F.count("*").over(parts.rowsBetween(*_ALL)))
+        .where(F.col("_parts") > 1)
+        .drop("_parts")
+    )
+    local = split.withColumns({name: figure.within(rows_of_part) for name, figure in figures.items()})
+    combined = {name: figure.combine(F.col(name), F.col(carried[name])) for name, figure in figures.items()}
+    joined = join_null_safe(local, F.broadcast(carries), [*key, _PART], "left")
+    return joined.withColumns(combined).drop(*carried.values())

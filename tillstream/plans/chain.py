@@ -14,7 +14,8 @@ from tillstream.plans.ledger import as_ranges, missing_days
 from tillstream.plans.models import FULL, SEED_COLUMNS, orders_per_item
 from tillstream.plans.publish import Build, publish_if_sound
 from tillstream.session import run_together
-from tillstream.sinks.table import Batch, days_in
+from tillstream.sinks.manifest import Batch
+from tillstream.sinks.table import days_in
 from tillstream.sources.seeds import parse_lines
 from tillstream.warehouse import Warehouse
 
@@ -51,7 +52,7 @@ class ModelChain:
     def run(self, run_date: date) -> Build:
         """The recurring run: compute the ended days that aren't done, then bring the full model up to date."""
         first, last = self._buildable(run_date)
-        self._compute(sorted(days_in(self._missing(first, last), "day")))
+        self._compute([date.fromisoformat(day) for day in days_in(self._missing(first, last), "day")])
         return self.publish_full()
 
     def backfill(self, run_date: date, first: date | None = None, last: date | None = None) -> None:
@@ -65,10 +66,10 @@ class ModelChain:
 
     def publish_full(self) -> Build:
         """Rebuild the full model and publish it if its audit passes; do nothing if it is up to date."""
-        source = Batch(self.incremental.spec.name, self.incremental.version().number)
-        if self.full.version().has(source):
+        source = Batch(self.incremental.spec.name, self.incremental.manifest().number)
+        if self.full.manifest().has(source):
             return Build(self.full.read(), self.warehouse.table(tables.OFFENDERS[self.full.spec]).read(), ())
-        rows = orders_per_item(self.incremental.read(version=source.number))
+        rows = orders_per_item(self.incremental.read())
         return publish_if_sound(self.warehouse, FULL, rows, source)
 
     def rebuild_full_unaudited(self) -> None:

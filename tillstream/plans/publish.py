@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tillstream import tables
 from tillstream.operators.audits import run_audits
 from tillstream.plans.models import Model
-from tillstream.sinks.table import Batch
+from tillstream.sinks.manifest import Batch
 from tillstream.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

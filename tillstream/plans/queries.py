@@ -18,11 +18,10 @@ from tillstream.functions import utc
 from tillstream.operators.audits import count_copies
 from tillstream.operators.diff import column_diff, row_diff
 from tillstream.operators.joins import join_null_safe
-from tillstream.plans import adhoc, ledger, metrics, models, sales
+from tillstream.plans import adhoc, ledger, metrics, models, orders, sales
 from tillstream.plans.chain import MODEL_START, ModelChain
 from tillstream.plans.daily_report import run_daily_report
 from tillstream.plans.publish import Build, publish_if_sound
-from tillstream.reports.order_flow import status_periods
 from tillstream.session import run_together
 from tillstream.sources.exports import read_decoded, read_export
 from tillstream.sources.topics import SALES
@@ -196,9 +195,9 @@ def topics_to_daily_report(spark: SparkSession, exports: str) -> DataFrame:
 
 def order_status_periods(spark: SparkSession, exports: str) -> DataFrame:
     """The stored history of which status each order item held from when to when."""
-    periods = Warehouse.scratch(spark).table(tables.STATUS_PERIODS)
-    periods.replace(status_periods(read_export(spark, exports, "order_history")))
-    return periods.read()
+    warehouse = Warehouse.scratch(spark)
+    orders.build_status_periods(warehouse, read_export(spark, exports, "order_history"))
+    return warehouse.table(tables.STATUS_PERIODS).read()
 
 
 def _chain_from(spark: SparkSession, exports: str, *names: str) -> ModelChain:

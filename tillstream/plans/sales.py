@@ -2,28 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream import tables
+from tillstream.events import distinct_sales
 from tillstream.functions import money, utc
 from tillstream.functions.conditions import present
-from tillstream.operators.dedup import first_per_key
 from tillstream.session import materialize, run_together
 from tillstream.sinks.table import days_in
-from tillstream.sources.topics import BROKER_COLUMNS, POSITION, SALES
+from tillstream.sources.topics import BROKER_COLUMNS, SALES
 from tillstream.warehouse import Warehouse
 
 
-def distinct_sales(rows: DataFrame, *columns: str) -> DataFrame:
-    """Each sale once, as its row at the lowest broker position: `sale_id`, `columns` and its `copies`."""
-    identified = rows.where(present("sale_id")).select(*dict.fromkeys(["sale_id", *POSITION, *columns]))
-    firsts = first_per_key(identified, ["sale_id"], POSITION, copies=F.count("*"))
-    return firsts.select("sale_id", *columns, "copies")
-
-
 def sales_per_day_and_product(sales: DataFrame) -> DataFrame:
     """The daily sales model of clean sales; those without a date count nowhere."""
     return (
@@ -51,11 +42,14 @@ def build_daily_sales(warehouse: Warehouse) -> None:
     warehouse.table(tables.DAILY_SALES).replace(sales_per_day_and_product(warehouse.read("clean_sales")))
 
 
-def refresh_daily_sales(warehouse: Warehouse, arrivals: DataFrame) -> list[date]:
+def refresh_daily_sales(warehouse: Warehouse, arrivals: DataFrame) -> list[str]:
     """Take in the sales of `arrivals` that are new, recompute only the days they touch, and return those."""
     clean = warehouse.table(tables.CLEAN_SALES)
-    new = materialize(_clean(arrivals).join(clean.read(), "sale_id", "left_anti"))
-    days = sorted(days_in(new.where(present("sale_date")), "sale_date"))
+    arrived = materialize(_clean(arrivals))
+    # Asking which arrivals are known lets Spark broadcast a small delivery instead of shuffling all stored ids.
+    known = clean.read().select("sale_id").join(arrived, "sale_id", "left_semi")
+    new = materialize(arrived.join(known, "sale_id", "left_anti"))
+    days = days_in(new, "sale_date")
     refreshed = sales_per_day_and_product(clean.read(days).unionByName(new))
     # The model goes first: if the job stops in between, the sales are still new to the next run.
     warehouse.table(tables.DAILY_SALES).replace_days(refreshed, days)

@@ -8,10 +8,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.events import distinct_sales
 from tillstream.functions import money, utc
 from tillstream.functions.conditions import present
 from tillstream.operators.unions import stack, stack_labelled
-from tillstream.plans.sales import distinct_sales
 
 # A theta sketch keeps the 2 ** 13 smallest hashes: 64 KB at most, about 1% off, and the same in any row order.
 SKETCH_PRECISION = 13

@@ -7,13 +7,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.events import status_moves
 from tillstream.functions import utc
-from tillstream.functions.conditions import holds, present
-from tillstream.operators.joins import look_up
-from tillstream.operators.sequences import exact_quantiles, with_previous, with_running_sums
-from tillstream.reports.orders import status_events
-from tillstream.session import materialize
-from tillstream.shop import EVENT_ORDER, EXPECTED_MOVES, FINAL_STATUSES, ITEM, OPEN_STATUSES
+from tillstream.functions.conditions import present
+from tillstream.operators.sequences import exact_quantiles, key_sum
+from tillstream.shop import EXPECTED_MOVES, FINAL_STATUSES, ITEM, OPEN_STATUSES
 
 # Each stage of fulfilment, with the statuses at which it starts and ends.
 STAGES = {"payment": ("created", "paid"), "shipping": ("paid", "shipped"), "delivery": ("shipped", "delivered")}
@@ -21,52 +19,25 @@ STAGES = {"payment": ("created", "paid"), "shipping": ("paid", "shipped"), "deli
 
 def transition_violations(events: DataFrame) -> DataFrame:
     """The events whose status may not follow their item's previous one; an item must begin as created."""
-    known = status_events(events)
-    before, status = F.col("previous.status"), F.col("status")
+    before, status = F.col("previous_status"), F.col("status")
     breaks_rules = F.when(before.isNull(), status != "created").otherwise(_expected_share(before, status) == 0)
-    violations = _with_previous_status(known, keep=breaks_rules).select(
-        "order_id", *ITEM, "event_ts", before.alias("previous_status"), "status"
-    )
-    created_twice = (
-        known.where(status == "created").groupBy(*ITEM).agg((F.count("*") > 1).alias("ambiguous")).where("ambiguous")
-    )
-    return look_up(violations, created_twice, ITEM, "left").withColumn("ambiguous", holds(F.col("ambiguous")))
+    violations = _moves(events).where(breaks_rules)
+    return violations.select("order_id", *ITEM, "event_ts", "previous_status", "status", "ambiguous")
 
 
 def transition_rates(events: DataFrame) -> DataFrame:
     """The observed share of each status move beside the expected one, leaving out items created twice."""
-    moves_per_item = (
-        _with_previous_status(status_events(events))
-        .groupBy(*ITEM, F.col("previous.status").alias("from_status"), F.col("status").alias("to_status"))
-        .agg(F.count("*").alias("moves"))
-    )
-    # Both windows see at most one row per pair of statuses.
-    creations = F.sum(F.when(F.col("to_status") == "created", F.col("moves")).otherwise(0))
     return (
-        moves_per_item.withColumn("creations", creations.over(Window.partitionBy(*ITEM)))
-        .where((F.col("creations") <= 1) & present("from_status"))
-        .groupBy("from_status", "to_status")
-        .agg(F.sum("moves").alias("moves"))
+        _moves(events)
+        .where(~F.col("ambiguous") & present("previous_status"))
+        .groupBy(F.col("previous_status").alias("from_status"), F.col("status").alias("to_status"))
+        .agg(F.count("*").alias("moves"))
+        # This window sees one row per status.
         .withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_status")))
         .withColumn("expected_share", _expected_share(F.col("from_status"), F.col("to_status")))
     )
 
 
-def status_periods(events: DataFrame) -> DataFrame:
-    """Each item's runs of one status, numbered by `version` and valid until the next run begins."""
-    changed = ~F.col("previous.status").eqNullSafe(F.col("status"))
-    starts = materialize(_with_previous_status(status_events(events), keep=changed).drop("previous"))
-    numbered = with_running_sums(starts, ITEM, EVENT_ORDER, {"version": F.lit(1)}, _minute())
-    latest_first = [F.desc(name) for name in EVENT_ORDER]
-    return with_previous(numbered, ITEM, latest_first, _minute(), ["event_ts"]).select(
-        *ITEM,
-        F.col("version").cast("int"),
-        "status",
-        F.col("event_ts").alias("valid_from"),
-        F.col("previous.event_ts").alias("valid_to"),
-    )
-
-
 def stage_durations(events: DataFrame) -> DataFrame:
     """Exact percentiles of the seconds that each stage took, by the week in which it ended."""
     milestones = list(dict.fromkeys(status for ends in STAGES.values() for status in ends))
@@ -97,9 +68,8 @@ def outcome_probabilities(events: DataFrame) -> DataFrame:
     an impossible outcome at exactly zero.
     """
     statuses = (*OPEN_STATUSES, *FINAL_STATUSES)
-    before, status = F.col("previous.status"), F.col("status")
-    known = status_events(events).where(status.isin(*statuses))
-    moves = _with_previous_status(known, keep=before.isin(*OPEN_STATUSES))
+    before, status = F.col("previous_status"), F.col("status")
+    moves = status_moves(events.where(status.isin(*statuses))).rows
 
     def weights_from(source: str) -> Column:
         """One weight per status, and a last one for getting stuck in an open status."""
@@ -139,12 +109,10 @@ def _eliminate(chain: DataFrame, status: str, place: int, stuck: int) -> DataFra
     return chain.withColumn(status, exits).withColumn(status, chances).withColumns(others)
 
 
-def _minute() -> Column:
-    return utc.slot_of("event_ts", utc.MINUTE)
-
-
-def _with_previous_status(known: DataFrame, keep: Column | None = None) -> DataFrame:
-    return with_previous(known, ITEM, EVENT_ORDER, _minute(), ["status"], keep)
+def _moves(events: DataFrame) -> DataFrame:
+    """The status moves. Those of an item created twice are `ambiguous`: they mix two lines of one order."""
+    moves = status_moves(events, creations=key_sum((F.col("status") == "created").cast("int")))
+    return moves.rows.withColumn("ambiguous", F.col("creations") > 1)
 
 
 def _expected_share(before: Column, after: Column) -> Column:

@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream import tables
+from tillstream.events import status_events
 from tillstream.functions import money, utc
 from tillstream.functions.conditions import holds, present
 from tillstream.operators.dedup import last_per_key
+from tillstream.operators.joins import look_up
+from tillstream.session import materialize
 from tillstream.shop import EVENT_ORDER, FINAL_STATUSES, ITEM, OPEN_STATUSES
 from tillstream.sources.topics import POSITION
 
@@ -85,7 +88,8 @@ def ignored_changes(messages: DataFrame, events: DataFrame) -> DataFrame:
     """Each value of decoded `messages` that differs from the stored one in a column that is never updated."""
     rule = tables.ORDERS.merge
     frozen = [name for name in events.columns if name not in (*rule.key, *rule.updates)]
-    sent = messages.select(*POSITION, "order_id", F.struct(*frozen).alias("sent"))
+    identified = messages.where(present("order_id"))
+    sent = materialize(identified.select(*POSITION, "order_id", F.struct(*frozen).alias("sent")))
     stored = events.select("order_id", F.struct(*frozen).alias("stored"))
 
     def difference(name: str) -> Column:
@@ -93,19 +97,13 @@ def ignored_changes(messages: DataFrame, events: DataFrame) -> DataFrame:
         values = old.cast("string").alias("stored_value"), new.cast("string").alias("sent_value")
         return F.when(~old.eqNullSafe(new), F.struct(F.lit(name).alias("column_name"), *values))
 
-    # Both sides come straight from their shuffle, so adaptive execution can split an id that floods the topic.
     return (
-        sent.join(stored, "order_id")
+        look_up(sent, stored, ["order_id"])
         .select(*POSITION, "order_id", F.inline(F.array(*map(difference, frozen))))
         .where(present("column_name"))
     )
 
 
-def status_events(events: DataFrame, *columns: str) -> DataFrame:
-    """The events that say which item had which status when, with any further `columns`."""
-    return events.where(present(*ITEM, "status", "event_ts")).select(*ITEM, *EVENT_ORDER, "status", *columns)
-
-
 def stuck_items(events: DataFrame, as_of: datetime, patience: timedelta = 72 * utc.HOUR) -> DataFrame:
     """The items that, at `as_of`, had been in an open status for longer than `patience`."""
     known = status_events(events, "user_id").where(F.col("event_ts") < as_of)

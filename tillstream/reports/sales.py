@@ -8,11 +8,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.events import distinct_sales
 from tillstream.functions import money, utc
 from tillstream.functions.conditions import present
-from tillstream.operators.joins import join_latest_before
-from tillstream.operators.sequences import exact_quantiles, with_running_sums
-from tillstream.plans.sales import distinct_sales
+from tillstream.operators.sequences import Sequences, exact_quantiles, position, running_sum
+from tillstream.operators.time_joins import join_latest_before
 from tillstream.session import materialize
 
 TOP_PRODUCTS = 10
@@ -40,8 +40,8 @@ def product_summary(stored: DataFrame, prices: DataFrame) -> DataFrame:
         money.or_zero(F.col("revenue")).alias("revenue"),
         utc.day_of("first_sale").alias("first_sale_date"),
     )
-    running = {"revenue_rank": F.lit(1), "cumulative_revenue": F.col("revenue")}
-    return with_running_sums(products, [], [F.desc("revenue"), "product_id"], running)
+    ranked = Sequences.long(products, [], [F.desc("revenue"), "product_id"])
+    return ranked.with_columns(revenue_rank=position(), cumulative_revenue=running_sum("revenue")).rows
 
 
 def daily_top_products(stored: DataFrame) -> DataFrame:
@@ -107,13 +107,13 @@ def rfm_scores(stored: DataFrame, as_of: date) -> DataFrame:
 
 def last_page_attribution(stored: DataFrame, logs: DataFrame, lookback: timedelta = utc.HOUR) -> DataFrame:
     """Each sale with the last page that its buyer viewed within `lookback` before it, if any."""
-    sales = distinct_sales(stored, "user_id", "amount", "event_ts").drop("copies")
+    sales = materialize(distinct_sales(stored, "user_id", "amount", "event_ts").drop("copies"))
     views = logs.where((F.col("action") == "page_view") & present("page"))
-    recent = utc.micros_between("latest.time", "event_ts") <= utc.micros(lookback)
-    return join_latest_before(sales, views, "user_id", "event_ts", F.col("page")).select(
+    recent = utc.micros_between("latest.event_ts", "event_ts") <= utc.micros(lookback)
+    return join_latest_before(sales, views, "user_id", "event_ts", "page").select(
         "sale_id",
         "user_id",
         "amount",
-        F.when(recent, F.col("latest.value")).alias("page"),
-        F.when(recent, F.col("latest.time")).alias("viewed_ts"),
+        F.when(recent, F.col("latest.page")).alias("page"),
+        F.when(recent, F.col("latest.event_ts")).alias("viewed_ts"),
     )

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from tillstream.functions import parsing, utc
 from tillstream.functions.conditions import any_of, holds, present
-from tillstream.operators.sequences import with_previous
 from tillstream.session import materialize
 from tillstream.sources.topics import POSITION, TOPICS
 
 TRIGGER = timedelta(seconds=10)
-_OFFSETS_PER_PART = 1 << 16
+_OFFSETS_PER_BLOCK = 1 << 16
 
 
 def trigger_load(messages: DataFrame, trigger: timedelta = TRIGGER) -> DataFrame:
@@ -33,23 +32,36 @@ def trigger_load(messages: DataFrame, trigger: timedelta = TRIGGER) -> DataFrame
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """The holes between neighbouring offsets of each topic partition, with the arrival times around them."""
-    key, offset, before = ["topic", "kafka_partition"], F.col("kafka_offset"), F.col("previous.kafka_offset")
-    neighbours = with_previous(
-        messages,
-        key,
-        [offset],
-        utc.floor_div(offset, _OFFSETS_PER_PART),
-        ["kafka_offset", "broker_ts"],
-        keep=offset - 1 > before,
+    """The holes between neighbouring offsets of each topic partition, with the arrival times around them.
+
+    A topic partition is too large to sort in one task. Holes are sought within blocks of offsets, and between
+    blocks by their first and last message.
+    """
+    key = ["topic", "kafka_partition"]
+    message = F.struct("kafka_offset", "broker_ts")
+    blocked = messages.withColumn("block", utc.floor_div(F.col("kafka_offset"), _OFFSETS_PER_BLOCK))
+    in_block = Window.partitionBy(*key, "block").orderBy("kafka_offset")
+    within = blocked.select(*key, F.lag(message).over(in_block).alias("lower"), message.alias("higher"))
+
+    first = F.struct(F.min("kafka_offset"), F.min_by("broker_ts", "kafka_offset"))
+    last = F.struct(F.max("kafka_offset"), F.max_by("broker_ts", "kafka_offset"))
+    between = (
+        blocked.groupBy(*key, "block")
+        .agg(first.alias("first"), last.alias("last"))
+        .select(*key, F.lag("last").over(Window.partitionBy(*key).orderBy("block")), "first")
     )
-    return neighbours.select(
-        *key,
-        (before + 1).alias("first_missing"),
-        (offset - 1).alias("last_missing"),
-        (offset - before - 1).alias("missing"),
-        F.col("previous.broker_ts").alias("before_ts"),
-        F.col("broker_ts").alias("after_ts"),
+    lower, higher = F.col("lower.kafka_offset"), F.col("higher.kafka_offset")
+    return (
+        within.union(between)
+        .where(higher - 1 > lower)
+        .select(
+            *key,
+            (lower + 1).alias("first_missing"),
+            (higher - 1).alias("last_missing"),
+            (higher - lower - 1).alias("missing"),
+            F.col("lower.broker_ts").alias("before_ts"),
+            F.col("higher.broker_ts").alias("after_ts"),
+        )
     )
 
 

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions import utc
 from tillstream.functions.conditions import holds, present
 from tillstream.operators.joins import look_up
-from tillstream.operators.sequences import with_previous
+from tillstream.operators.sequences import Sequences, previous
 from tillstream.operators.sessions import session_pieces, stitch_sessions
+from tillstream.operators.skew import HotKeys, per_key
+from tillstream.operators.unions import stack_labelled
+from tillstream.session import materialize
 from tillstream.shop import ACTIONS, SESSION_GAP
 
 FUNNEL_COLUMNS = ("viewed", "carted", "checked_out", "paid")
@@ -45,65 +48,60 @@ def rollup(logs: DataFrame) -> DataFrame:
 def sessions(logs: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each user's sessions with their first and last page, and whether they held a payment."""
     visit = F.struct("event_ts", "log_id", "page")
-    pieces = session_pieces(
-        logs.where(present("user_id", "event_ts")).distinct(),
-        "user_id",
-        "event_ts",
-        gap,
-        events=F.count("*"),
-        entry=F.min(visit),
-        exit=F.max(visit),
-        payments=F.count_if(F.col("action") == "payment"),
-    )
-    return stitch_sessions(
-        pieces,
-        "user_id",
-        gap,
-        events=F.sum("events"),
-        entry_page=F.min("entry")["page"],
-        exit_page=F.max("exit")["page"],
-        paid=F.sum("payments") > 0,
-    )
+    of_piece = {
+        "events": F.count("*"),
+        "entry": F.min(visit),
+        "exit": F.max(visit),
+        "payments": F.count_if(F.col("action") == "payment"),
+    }
+    of_session = {
+        "events": F.sum("events"),
+        "entry_page": F.min("entry")["page"],
+        "exit_page": F.max("exit")["page"],
+        "paid": F.sum("payments") > 0,
+    }
+
+    def cut(events: DataFrame) -> DataFrame:
+        pieces = session_pieces(events.distinct(), "user_id", "event_ts", gap, **of_piece)
+        return stitch_sessions(pieces, "user_id", gap, **of_session)
+
+    return per_key(logs.where(present("user_id", "event_ts")), ["user_id"], cut)
 
 
 def funnel(logs: DataFrame) -> DataFrame:
     """Per day, the users who viewed, then added to the cart, then checked out, then paid.
 
-    A user's day isn't gathered in one place. Each of its seconds is reduced to a small table, "who enters
-    this second with n steps done leaves it with m", and the day applies at most 86,400 of those in order.
+    Taking each step as early as possible never rules out a later one. So a step is one minimum per user and day,
+    over the events that follow the step before, and nobody's events are gathered or sorted.
     """
-    steps = len(ACTIONS)
-    # At equal times later steps sort first, so that one instant never advances a user twice.
-    steps_left = steps - F.array_position(F.lit(list(ACTIONS)), F.col("action"))
-    mark = F.unix_micros("event_ts") * steps + steps_left
-
-    def advance(done: Column, event: Column) -> Column:
-        return done + (F.pmod(event, F.lit(steps)) == steps - 1 - done).cast("int")
-
-    outcomes = F.array(*(F.aggregate("marks", F.lit(done), advance) for done in range(steps)), F.lit(steps))
-    in_order = F.sort_array(F.collect_list(F.struct("second", "outcomes")))
+    key = ["user_id", "funnel_date"]
+    dated = logs.where(present("user_id", "event_ts")).withColumn("funnel_date", utc.day_of("event_ts"))
+    hot = HotKeys.of(dated, key)
+
+    steps: list[DataFrame] = []
+    for action in ACTIONS:
+        events = dated.where(F.col("action") == action).select(*key, "event_ts")
+        if steps:
+            events = look_up(events, steps[-1], key, hot=hot).where(F.col("event_ts") > F.col("reached_ts"))
+        steps.append(materialize(events.groupBy(*key).agg(F.min("event_ts").alias("reached_ts"))))
     return (
-        logs.where(present("user_id", "event_ts") & F.col("action").isin(*ACTIONS))
-        .groupBy("user_id", utc.floor_to("event_ts", utc.SECOND).alias("second"))
-        .agg(F.sort_array(F.collect_set(mark)).alias("marks"))
-        .withColumn("outcomes", outcomes)
-        .groupBy("user_id", utc.day_of("second").alias("funnel_date"))
-        .agg(F.aggregate(in_order, F.lit(0), lambda done, second: F.get(second["outcomes"], done)).alias("done"))
+        stack_labelled("step", dict(zip(FUNNEL_COLUMNS, steps)))
         .groupBy("funnel_date")
-        .agg(*(F.count_if(F.col("done") > step).alias(name) for step, name in enumerate(FUNNEL_COLUMNS)))
-        .where(F.col(FUNNEL_COLUMNS[0]) > 0)
+        .agg(*(F.count_if(F.col("step") == name).alias(name) for name in FUNNEL_COLUMNS))
     )
 
 
 def page_transitions(logs: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """How often users move from one page to another within a visit, and how long they stay before."""
-    visits = logs.where(present("user_id", "page", "event_ts")).distinct()
-    order, minute = ["event_ts", "log_id", "page"], utc.slot_of("event_ts", utc.MINUTE)
+    usable = logs.where(present("user_id", "page", "event_ts"))
+    visits = Sequences.of(usable, ["user_id"], ["event_ts", "log_id", "page"], distinct=True)
     stay = utc.micros_between("previous.event_ts", "event_ts")
     return (
-        with_previous(visits, ["user_id"], order, minute, ["event_ts", "page"], keep=stay <= utc.micros(gap))
+        visits.with_columns(previous=previous(F.struct("event_ts", "page")))
+        .rows.where(stay <= utc.micros(gap))
         .groupBy(F.col("previous.page").alias("from_page"), F.col("page").alias("to_page"))
         .agg(F.count("*").alias("moves"), F.count_distinct("user_id").alias("users"), F.avg(stay).alias("stay"))
+        # This window sees one row per page.
         .withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_page")))
         .withColumn("mean_seconds", F.col("stay") / utc.micros(utc.SECOND))
         .drop("stay")
@@ -118,7 +116,7 @@ def abandoned_carts(logs: DataFrame, as_of: date) -> DataFrame:
     """
     dated = logs.where(present("user_id", "event_ts")).withColumn("cart_date", utc.day_of("event_ts"))
     time, key = F.col("event_ts"), ["user_id", "cart_date"]
-    additions = dated.where((F.col("action") == "add_to_cart") & (time < utc.midnight(as_of - utc.DAY))).distinct()
+    additions = dated.where((F.col("action") == "add_to_cart") & (time < utc.midnight(as_of - utc.DAY)))
     payments = (
         dated.where(F.col("action") == "payment")
         .withColumn("days_later", F.explode(F.lit([0, 1])))
@@ -130,7 +128,7 @@ def abandoned_carts(logs: DataFrame, as_of: date) -> DataFrame:
     )
     paid = (F.col("last_that_day") >= time) | (F.col("first_next_day") <= utc.shifted(time, utc.DAY))
     return (
-        look_up(additions, payments, key, "left")
+        look_up(additions.distinct(), payments, key, "left", HotKeys.of(additions, key))
         .where(~holds(paid))
         .groupBy(*key)
         .agg(F.count("*").alias("abandoned_adds"), F.max(time).alias("last_add_ts"))

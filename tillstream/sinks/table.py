@@ -1,22 +1,17 @@
-"""Parquet tables whose writes become visible all at once or not at all.
+"""Parquet tables as sinks: append, upsert, replace, and replace by day.
 
-Overwriting Parquet in place shows readers half a table and loses data if the job dies midway. So every
-write goes to a new folder, and a small numbered version file, written last, lists the folders that count:
-
-    <table>/write=0000000007-3fa2c1d0/event_date=2020-01-05/part-....parquet
-    <table>/_versions/7.json
-
-A table has one writer at a time; a writer that finds its version number taken fails and can be run again.
-Nothing is ever deleted, so running readers are safe and earlier versions stay readable.
+Every write is an ordinary Spark job into a new folder, which `manifest` then shows to readers all at once. A
+write that fails leaves the table as it was, and a batch that is delivered again is passed over. Nothing is ever
+deleted, so running readers are safe.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tillstream import files
 from tillstream.operators.merge import DELETED, MergeRule, apply_changes, collapse
+from tillstream.sinks.manifest import Batch, Manifest, Write
 
 # This many small writes in a row are rewritten as one, which keeps a long-running stream's table readable.
 WRITES_PER_MERGE = 32
@@ -31,15 +27,16 @@ WRITES_PER_MERGE = 32
 _WRITE = "write"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
-Days = Iterable[date | None]
+# Days are dates or their ISO text; None stands for the rows without a day.
+Days = Iterable[date | str | None]
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """The definition of a table.
 
-    `day_column` is the date by which its folders are divided. If `day_from` is given, that column isn't
-    part of the schema but is computed from the row (from the key alone, if there is a `merge` rule).
+    `day_column` is the date by which its folders are divided. If `day_from` is given, that column isn't part of
+    the schema but is computed from the row (from the key alone, if there is a `merge` rule).
     """
 
     name: str
@@ -49,38 +46,6 @@ class TableSpec:
     merge: MergeRule | None = None
 
 
-@dataclass(frozen=True)
-class Batch:
-    """The `number`-th delivery of a `source`, such as a stream's micro-batch. A table takes each once."""
-
-    source: str
-    number: int
-
-
-@dataclass(frozen=True)
-class Write:
-    """One folder of a table: the `days` of it that still count, and how many additions it stands for.
-
-    A write that replaced rows stands for no addition.
-    """
-
-    folder: str
-    days: list[str] | None
-    additions: int
-
-
-@dataclass(frozen=True)
-class Version:
-    """What a table consists of at one moment, and the last batch that it took from each source."""
-
-    number: int = 0
-    writes: list[Write] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
-
-    def has(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.source, -1) >= batch.number
-
-
 @dataclass(frozen=True)
 class Draft:
     """New content for a table, written aside. Readers see it only once `publish` is called."""
@@ -89,51 +54,46 @@ class Draft:
     publish: Callable[[], None]
 
 
+@dataclass(frozen=True)
 class Table:
     """A table in the folder `path`. A write that names a `batch` does nothing if that was written before."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
-        self.spark = spark
-        self.path = path
-        self.spec = spec
-        self._fields = StructType.fromDDL(spec.schema).fields
-        self.columns = [column.name for column in self._fields]
-
-    def version(self, number: int | None = None) -> Version:
-        """The current version, or an earlier one. Version 0 is the empty table."""
-        number = self._latest_number() if number is None else number
-        if number == 0:
-            return Version()
-        saved = json.loads(files.read_text(self.spark, self._version_path(number)))
-        return Version(number, [Write(**write) for write in saved["writes"]], saved["batches"])
-
-    def read(self, days: Days | None = None, version: int | None = None) -> DataFrame:
-        """The rows as they are now, or as they were in a `version`. Other `days` aren't even listed."""
-        writes = self.version(version).writes
+    spark: SparkSession
+    path: str
+    spec: TableSpec
+
+    @property
+    def columns(self) -> list[str]:
+        return self._schema.names
+
+    def manifest(self) -> Manifest:
+        """What the table consists of now."""
+        return Manifest.current(self.spark, self.path)
+
+    def read(self, days: Days | None = None) -> DataFrame:
+        """The rows as they are now, whatever is written later. Other `days` aren't even listed."""
+        writes = self.manifest().writes
         if days is not None:
             wanted = _day_names(days)
             writes = _narrowed(writes, lambda day: day in wanted)
-        changes = [write for write in writes if self.spec.merge and write.additions]
-        rows = self._scan([write for write in writes if write not in changes]).select(*self.columns)
-        if not changes:
-            return rows
-        return apply_changes(rows, self._scan_changes(changes), self.spec.merge, _WRITE)
+        return self._rows_of(writes)
 
     def draft(self, rows: DataFrame, batch: Batch | None = None) -> Draft:
         """Write `rows` as the table's next whole content, without showing them to readers yet."""
-        current = self.version()
-        write = self._write(rows, current, additions=0)
-        return Draft(self._scan([write]).select(*self.columns), lambda: self._commit(current, [write], batch))
+        current = self.manifest()
+        write = self._write(rows, current)
+        return Draft(self._rows_of([write]), lambda: self._commit(current, [write], batch))
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make `rows` the whole content. They may be computed from the table itself."""
-        if not self.version().has(batch):
-            self.draft(rows, batch).publish()
+        current = self.manifest()
+        if not current.has(batch):
+            self._commit(current, [self._write(rows, current)], batch)
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Make `rows` the content of `days`, clearing those that have no rows. Other days stay untouched."""
-        current, replaced = self.version(), _day_names(days)
-        write = self._write(rows, current, additions=0)
+        current, replaced = self.manifest(), _day_names(days)
+        write = self._write(rows, current)
         if strays := sorted(set(write.days) - replaced):
             raise ValueError(f"Rows for {self.spec.name} lie outside the days being replaced: {strays}")
         self._commit(current, [*_narrowed(current.writes, lambda day: day not in replaced), write])
@@ -147,8 +107,7 @@ class Table:
     def upsert(self, rows: DataFrame, batch: Batch | None = None, delete: DataFrame | None = None) -> None:
         """Merge `rows` by the table's rule and remove the keys of `delete`. A key may occur once in all.
 
-        Only the changes are written, and `read` applies them, so the cost of a batch doesn't grow with
-        the table.
+        Only the changes are written, and `read` applies them, so the cost of a batch doesn't grow with the table.
         """
         rule = self.spec.merge
         if rule is None or (delete is not None and not rule.replaces_rows):
@@ -161,19 +120,23 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one write, so that readers have no changes left to apply."""
-        current = self.version()
-        self._commit(current, [self._write(self._sized(self.read(version=current.number)), current, 0)])
+        current = self.manifest()
+        self._commit(current, [self._write(self._sized(self._rows_of(current.writes)), current)])
 
     def unused_folders(self) -> list[str]:
-        """Folders that only earlier versions or failed writes use; a retention job may remove them."""
-        current = self.version()
+        """The folders of replaced rows and failed writes, which a retention job may remove."""
+        current = self.manifest()
         used = {write.folder for write in current.writes}
         names = files.list_names(self.spark, self.path) if current.number else []
         finished = (name for name in names if f"{_WRITE}=" <= name < _folder_prefix(current.number + 1))
         return [f"{self.path}/{name}" for name in finished if name not in used]
 
+    @cached_property
+    def _schema(self) -> StructType:
+        return StructType.fromDDL(self.spec.schema)
+
     def _add(self, rows: DataFrame, batch: Batch | None) -> None:
-        current = self.version()
+        current = self.manifest()
         if current.has(batch):
             return
         current = self._commit(current, [*current.writes, self._write(rows, current, additions=1)], batch)
@@ -190,11 +153,11 @@ class Table:
         """`rows` in partitions of a good file size; `_write` sees to that itself for tables with days."""
         return rows if self.spec.day_column else rows.hint("rebalance")
 
-    def _write(self, rows: DataFrame, current: Version, additions: int) -> Write:
+    def _write(self, rows: DataFrame, current: Manifest, additions: int = 0) -> Write:
         folder = f"{_folder_prefix(current.number + 1)}-{uuid.uuid4().hex[:8]}"
         path, day = f"{self.path}/{folder}", self.spec.day_column
-        typed = [F.col(column.name).cast(column.dataType) for column in self._fields]
-        rows = rows.select(*typed, *([DELETED] if DELETED in rows.columns else []))
+        typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema]
+        rows = rows.selectExpr(*typed, *([DELETED] if DELETED in rows.columns else []))
         if day is None:
             rows.write.parquet(path)
             return Write(folder, None, additions)
@@ -205,7 +168,15 @@ class Table:
         names = files.list_names(self.spark, path)
         return Write(folder, [name.split("=")[1] for name in names if name.startswith(f"{day}=")], additions)
 
-    def _scan(self, writes: Sequence[Write], extra_columns: Sequence[str] = ()) -> DataFrame:
+    def _commit(self, current: Manifest, writes: list[Write], batch: Batch | None = None) -> Manifest:
+        return current.commit(self.spark, self.path, writes, batch)
+
+    def _rows_of(self, writes: Sequence[Write]) -> DataFrame:
+        changes = [write for write in writes if self.spec.merge and write.additions]
+        rows = self._scan([write for write in writes if write not in changes]).select(*self.columns)
+        return apply_changes(rows, self._scan_changes(changes), self.spec.merge, _WRITE) if changes else rows
+
+    def _scan(self, writes: Sequence[Write], *extra_columns: str) -> DataFrame:
         day = self.spec.day_column
         columns = [self.spec.schema, *extra_columns, f"{_WRITE} string"]
         if self.spec.day_from:
@@ -218,39 +189,24 @@ class Table:
         return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
 
     def _scan_changes(self, writes: Sequence[Write]) -> DataFrame:
-        return self._scan(writes, [f"{DELETED} boolean"]).select(*self.columns, DELETED, _WRITE)
-
-    def _commit(self, current: Version, writes: list[Write], batch: Batch | None = None) -> Version:
-        batches = {**current.batches, batch.source: batch.number} if batch else current.batches
-        version = Version(current.number + 1, writes, batches)
-        files.create_text(self.spark, self._version_path(version.number), json.dumps(asdict(version)))
-        return version
-
-    def _latest_number(self) -> int:
-        """Versions are numbered without gaps, so a few probes find the last one among millions."""
-        number, step = 0, 1
-        while step:
-            if files.exists(self.spark, self._version_path(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        return number
+        return self._scan(writes, f"{DELETED} boolean").select(*self.columns, DELETED, _WRITE)
 
-    def _version_path(self, number: int) -> str:
-        return f"{self.path}/_versions/{number}.json"
 
+def days_in(rows: DataFrame, day: Column | str) -> list[str]:
+    """The distinct non-null values of a date column, sorted; never more of them than the calendar has days.
 
-def days_in(rows: DataFrame, day: Column | str) -> list[date | None]:
-    """The distinct values of a date column. There are never more of them than the calendar has days."""
-    return [row[0] for row in rows.select(day).distinct().collect()]
+    They come as ISO text, because a sender's clock can show a year that Python's dates don't reach.
+    """
+    days = rows.select(day).toDF("day").dropna().distinct()
+    return sorted(text for (text,) in days.select(F.col("day").cast("string")).collect())
 
 
-def _folder_prefix(version: int) -> str:
-    return f"{_WRITE}={version:010d}"
+def _folder_prefix(number: int) -> str:
+    return f"{_WRITE}={number:010d}"
 
 
 def _day_names(days: Days) -> set[str]:
-    return {_NULL_DAY if day is None else day.isoformat() for day in days}
+    return {_NULL_DAY if day is None else str(day) for day in days}
 
 
 def _narrowed(writes: Sequence[Write], keep: Callable[[str], bool]) -> list[Write]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
@@ -10,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import files
-from tillstream.sources.exports import read_export
 from tillstream.sources.topics import MESSAGE_SCHEMA, Topic
 
 StartPosition = Literal["earliest", "latest"]
@@ -70,23 +70,27 @@ class FolderBroker:
 
     def publish(self, topic: Topic, messages: DataFrame) -> None:
         """Add messages to a topic."""
-        messages.write.mode("append").parquet(f"{self.folder}/{topic.export}.parquet")
+        messages.write.mode("append").parquet(self._path(topic))
 
     def subscribe(self, spark: SparkSession, topic: Topic, start: StartPosition, progress: str) -> DataFrame:
         # Written as a pattern, the path may be a single file; as a plain path it would have to be a folder.
         pattern = f"{self.folder}/{{{topic.export}.parquet}}"
         messages = spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options).parquet(pattern)
-
-        start_marks = f"{progress}/start-of-{topic.name}"
-        first_run = not files.exists(spark, f"{progress}/metadata")
-        if first_run and start == "latest":
-            self._partition_ends(spark, topic).write.mode("append").parquet(start_marks)
-        if not files.exists(spark, start_marks):
-            return messages
-        marks = spark.read.parquet(start_marks).groupBy("kafka_partition").agg(F.min("mark").alias("mark"))
-        is_new = F.col("mark").isNull() | (F.struct("broker_ts", "kafka_offset") > F.col("mark"))
-        return messages.join(marks, "kafka_partition", "left").where(is_new).select(*messages.columns)
-
-    def _partition_ends(self, spark: SparkSession, topic: Topic) -> DataFrame:
-        held = read_export(spark, self.folder, topic.export)
-        return held.groupBy("kafka_partition").agg(F.max(F.struct("broker_ts", "kafka_offset")).alias("mark"))
+        skipped = self._files_before_start(spark, topic, start, progress)
+        # Spark applies a filter on file names while it lists them, so those files are never opened.
+        return messages.where(~F.col("_metadata.file_name").isin(skipped)) if skipped else messages
+
+    def _files_before_start(self, spark: SparkSession, topic: Topic, start: StartPosition, progress: str) -> list[str]:
+        """The files that the topic held when a job first started at its end. They are noted with its progress."""
+        note = f"{progress}/start-of-{topic.name}.json"
+        if files.exists(spark, note):
+            return json.loads(files.read_text(spark, note))
+        names = []
+        if start == "latest" and files.exists(spark, self._path(topic)):
+            held = spark.read.schema(MESSAGE_SCHEMA).parquet(self._path(topic)).inputFiles()
+            names = sorted(path.rpartition("/")[2] for path in held)
+        files.create_text(spark, note, json.dumps(names))
+        return names
+
+    def _path(self, topic: Topic) -> str:
+        return f"{self.folder}/{topic.export}.parquet"

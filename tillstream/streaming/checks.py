@@ -13,9 +13,9 @@ from tillstream import tables
 from tillstream.functions.conditions import present
 from tillstream.operators.joins import look_up
 from tillstream.session import run_together
-from tillstream.sinks.table import Batch
+from tillstream.sinks.manifest import Batch
 from tillstream.sources.topics import ORDERS, POSITION, SALES, Topic, across_topics
-from tillstream.streaming.runner import Streams
+from tillstream.streaming.runner import Streams, rereading
 
 _CHARGED_COLUMN = {SALES: "amount", ORDERS: "price"}
 
@@ -25,6 +25,7 @@ def start_quarantine(streams: Streams) -> StreamingQuery:
     job = streams.job("quarantine")
     is_sound = F.col("reason").isNull()
 
+    @rereading
     def split(rows: DataFrame, batch: Batch) -> None:
         shares = {tables.QUARANTINE: rows.where(~is_sound)}
         for topic, spec in tables.SOUND_EVENTS.items():
@@ -55,6 +56,7 @@ def start_price_check(streams: Streams, read_prices: Callable[[], DataFrame]) ->
     def charges(topic: Topic) -> DataFrame:
         return job.events(topic).select(*POSITION, "product_id", F.col(_CHARGED_COLUMN[topic]).alias("charged"))
 
+    @rereading
     def check(rows: DataFrame, batch: Batch) -> None:
         findings.append(price_problems(rows, read_prices()), batch)
 

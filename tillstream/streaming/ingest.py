@@ -1,7 +1,7 @@
 """The ingestion jobs: sales are appended, orders upserted, and page activity counted per minute.
 
-Each job starts a query and returns it. What a batch means for a table is a plain DataFrame function, shared
-by the job that writes to the warehouse and the one that writes to a database.
+Each job starts a query and returns it. What a batch means for a table is a plain DataFrame function, shared by
+the job that writes to the warehouse and the one that writes to a database.
 """
 
 from __future__ import annotations
@@ -16,14 +16,20 @@ from tillstream.functions.conditions import present
 from tillstream.operators.dedup import last_per_key, not_yet_stored
 from tillstream.operators.merge import collapse
 from tillstream.session import run_together
-from tillstream.sinks.table import Batch
+from tillstream.sinks.manifest import Batch
 from tillstream.sources.topics import ARRIVAL, BROKER_COLUMNS, LOGS, ORDERS, POSITION, SALES, Topic
-from tillstream.streaming.runner import Job, Streams
-from tillstream.warehouse import Warehouse
+from tillstream.streaming.runner import BatchWriter, Streams, into, rereading
 
 METRIC_WINDOW = "1 minute"
 METRIC_LATENESS = "5 minutes"
-LOG_ARCHIVE = "log_archive"
+
+# By default Spark applies a new watermark to late events one batch after it moved, or at once if an idle batch
+# happens to come between. With a single stateful operator it can always do so at once and needs no idle batches,
+# so what counts as late is the same whether the job was busy, idle or stopped.
+_PROMPT_WATERMARK = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 def stored_columns(events: DataFrame, topic: Topic) -> DataFrame:
@@ -46,24 +52,19 @@ def minute_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def live_minute_counts(job: Job) -> DataFrame:
-    """The logs topic as running `minute_counts` that forget a minute once the watermark has passed it."""
-    timed = job.events(LOGS).select("action", "page", "event_ts").where(present("event_ts"))
-    return minute_counts(timed.withWatermark("event_ts", METRIC_LATENESS))
-
-
 def start_sales(streams: Streams, recover: bool = False) -> StreamingQuery:
     """Append every sales message, readable or not, to the sales table exactly once.
 
-    Saved progress tells which batches are stored. If it was lost, `recover` makes the table itself the
-    record: a message is appended only if its broker position isn't there yet.
+    Saved progress tells which batches are stored. If it was lost, `recover` makes the table itself the record: a
+    message is appended only if its broker position isn't there yet.
     """
     job, sales = streams.job("sales"), streams.table(tables.SALES)
 
-    def append(rows: DataFrame, batch: Batch) -> None:
-        sales.append(not_yet_stored(rows, sales.read(), *POSITION) if recover else rows, batch)
+    @rereading
+    def append_missing(rows: DataFrame, batch: Batch) -> None:
+        sales.append(not_yet_stored(rows, sales.read(), *POSITION), batch)
 
-    return job.start(stored_columns(job.events(SALES), SALES), append)
+    return job.start(stored_columns(job.events(SALES), SALES), append_missing if recover else into(sales))
 
 
 def start_orders(streams: Streams) -> StreamingQuery:
@@ -76,6 +77,7 @@ def start_orders(streams: Streams) -> StreamingQuery:
     unusable = F.col("order_id").isNull()
     evidence = F.struct(F.lit(ORDERS.name).alias("topic"), F.col("defect").alias("reason"), "payload")
 
+    @rereading
     def upsert(rows: DataFrame, batch: Batch) -> None:
         run_together(
             rows.sparkSession,
@@ -100,26 +102,25 @@ def start_guarded_orders(streams: Streams) -> StreamingQuery:
 
 def start_log_metrics(streams: Streams) -> StreamingQuery:
     """Upsert the minute counts that each batch changed. They are absolute, so a replay does no harm."""
-    job = streams.job("log_metrics")
-    return job.start(live_minute_counts(job), streams.table(tables.LOG_METRICS).upsert, "update")
+    return start_minute_counts(streams, "log_metrics", into(streams.table(tables.LOG_METRICS)))
+
+
+def start_minute_counts(streams: Streams, name: str, write: BatchWriter) -> StreamingQuery:
+    """Hand the changed `minute_counts` of the logs topic to `write`, forgetting minutes behind the watermark."""
+    job = streams.job(name, _PROMPT_WATERMARK)
+    timed = job.events(LOGS).select("action", "page", "event_ts").where(present("event_ts"))
+    return job.start(minute_counts(timed.withWatermark("event_ts", METRIC_LATENESS)), write, "update")
 
 
 def start_arrivals(streams: Streams, topic: Topic) -> StreamingQuery:
     """Append a topic's decoded messages, with their time of arrival, to a table for batch models to read."""
     table = streams.table(tables.ARRIVED_EVENTS[topic])
     job = streams.job(table.spec.name)
-    return job.start(job.events(topic).select(*table.columns), table.append)
+    return job.start(job.events(topic).select(*table.columns), into(table))
 
 
 def start_log_archive(streams: Streams) -> StreamingQuery:
-    """Archive the log events in a plain Parquet folder by the day on which they happened."""
-    job = streams.job(LOG_ARCHIVE)
+    """Archive the log events, without their broker columns, by the day on which they happened."""
+    job = streams.job("log_archive")
     dated = job.events(LOGS).select(*LOGS.columns, utc.day_of("event_ts").alias("event_date"))
-    writer = dated.writeStream.format("parquet").partitionBy("event_date")
-    return job.start_writer(writer.option("path", streams.warehouse.path(LOG_ARCHIVE)))
-
-
-def read_log_archive(warehouse: Warehouse) -> DataFrame:
-    """The archived log events."""
-    reader = warehouse.spark.read.schema(f"{LOGS.schema}, event_date date")
-    return reader.parquet(warehouse.path(LOG_ARCHIVE))
+    return job.start(dated, into(streams.table(tables.LOG_ARCHIVE)))

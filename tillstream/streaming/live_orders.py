@@ -12,11 +12,12 @@ from tillstream import tables
 from tillstream.functions import utc
 from tillstream.functions.conditions import holds, present
 from tillstream.operators.dedup import last_per_key
+from tillstream.operators.joins import look_up
 from tillstream.session import run_together
 from tillstream.shop import FINAL_STATUSES, ITEM
-from tillstream.sinks.table import Batch
+from tillstream.sinks.manifest import Batch
 from tillstream.sources.topics import ORDERS
-from tillstream.streaming.runner import Streams
+from tillstream.streaming.runner import LARGE_STATE, Streams, rereading
 
 TIME_TO_PAY = timedelta(hours=1)
 CLOCK_DELAY = timedelta(minutes=5)
@@ -33,13 +34,14 @@ def start_order_states(streams: Streams, stored_events: DataFrame) -> StreamingQ
     def current(events: DataFrame) -> DataFrame:
         return last_per_key(events, ITEM, ["event_ts", "status"])
 
+    @rereading
     def advance(rows: DataFrame, batch: Batch) -> None:
         # Order numbers rise over time, so their range lets the scan skip the files of long-finished orders.
         lowest, highest = rows.agg(F.min("order_number"), F.max("order_number")).first()
 
         def touched(*key: str) -> DataFrame:
             in_range = items.read().where(F.col("order_number").between(lowest, highest))
-            return in_range.join(rows.select(*key).distinct(), list(key), "left_semi")
+            return look_up(in_range, rows.select(*key).distinct(), key, "left_semi")
 
         items.upsert(current(rows.unionByName(touched(*ITEM))), batch)
         orders.upsert(_order_progress(touched("order_number")), batch)
@@ -57,10 +59,11 @@ def start_unpaid_alerts(streams: Streams, time_to_pay: timedelta = TIME_TO_PAY)
     until any message moves the clock past its deadline. A payment that was made in time but arrives late
     withdraws the alert.
     """
-    job = streams.job("unpaid_alerts")
+    job = streams.job("unpaid_alerts", LARGE_STATE)
     alerts, waiting = streams.table(tables.UNPAID_ALERTS), streams.table(tables.AWAITING_PAYMENT)
     clock = streams.table(tables.ORDERS_CLOCK)
 
+    @rereading
     def judge(changed: DataFrame, batch: Batch) -> None:
         latest = clock.read().union(changed.select("latest_ts")).agg(F.max("latest_ts").alias("latest_ts"))
         now = latest.select(F.unix_micros("latest_ts")).first()[0] - utc.micros(CLOCK_DELAY)

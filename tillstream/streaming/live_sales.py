@@ -12,10 +12,12 @@ from tillstream import tables
 from tillstream.functions import money, utc
 from tillstream.functions.conditions import present
 from tillstream.operators.dedup import first_per_key, not_yet_stored
-from tillstream.operators.joins import join_sums_after
-from tillstream.sinks.table import Batch, days_in
+from tillstream.operators.joins import look_up
+from tillstream.operators.time_joins import join_sums_after
+from tillstream.sinks.manifest import Batch
+from tillstream.sinks.table import days_in
 from tillstream.sources.topics import ARRIVAL, LOGS, POSITION, SALES, Topic, across_topics
-from tillstream.streaming.runner import Streams
+from tillstream.streaming.runner import LARGE_STATE, Streams, into, rereading
 
 BOARD_SIZE = 20
 SALE_FOLLOWS_PAYMENT_WITHIN = timedelta(minutes=5)
@@ -23,21 +25,19 @@ SALE_FOLLOWS_PAYMENT_WITHIN = timedelta(minutes=5)
 
 def start_unique_sales(streams: Streams) -> StreamingQuery:
     """Pass each sale on once: as its first message to arrive, however much later it is sent again."""
-    job, unique = streams.job("unique_sales"), streams.table(tables.UNIQUE_SALES)
-    # `dropDuplicates` would keep any one of the copies within a batch, so the state holds the earliest
-    # instead. In a stream the current time is the batch's own, also when it is replayed; a sale is new
-    # exactly if its earliest message carries that stamp.
-    batch_stamp = F.current_timestamp()
-    stamped = job.events(SALES).where(present("sale_id")).withColumn("seen_at", batch_stamp)
-    earliest = first_per_key(
-        stamped.select(*unique.columns, "broker_ts", "seen_at"), ["sale_id"], ["seen_at", *ARRIVAL]
-    )
-    return job.start(earliest.where(F.col("seen_at") == batch_stamp), unique.append, "update")
+    job, unique = streams.job("unique_sales", LARGE_STATE), streams.table(tables.UNIQUE_SALES)
+    # `dropDuplicates` would keep any one of the copies within a batch, so the state holds the earliest instead.
+    # In a stream the current time is the batch's own, also when it is replayed. A sale is new exactly if all
+    # its messages so far carry the same stamp.
+    sales = job.events(SALES).where(present("sale_id"))
+    stamped = sales.select(*unique.columns, "broker_ts", F.current_timestamp().alias("batch_ts"))
+    earliest = first_per_key(stamped, ["sale_id"], ARRIVAL, is_new=F.min("batch_ts") == F.max("batch_ts"))
+    return job.start(earliest.where("is_new"), into(unique), "update")
 
 
 def start_sliding_revenue(streams: Streams, length: str = "1 hour", step: str = "15 minutes") -> StreamingQuery:
     """Keep the revenue of overlapping windows current; a sale that is sent again unchanged counts once."""
-    job = streams.job("sliding_revenue")
+    job = streams.job("sliding_revenue", LARGE_STATE)
     windows = (
         job.events(SALES)
         .where(present("sale_id", "event_ts"))
@@ -51,7 +51,7 @@ def start_sliding_revenue(streams: Streams, length: str = "1 hour", step: str =
         )
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )
-    return job.start(windows, streams.table(tables.SLIDING_REVENUE).upsert, "update")
+    return job.start(windows, into(streams.table(tables.SLIDING_REVENUE)), "update")
 
 
 def start_leaderboard(streams: Streams, stored_sales: DataFrame, size: int = BOARD_SIZE) -> StreamingQuery:
@@ -74,6 +74,7 @@ def start_leaderboard(streams: Streams, stored_sales: DataFrame, size: int = BOA
         best = totals.read().orderBy(*best_first).limit(size)
         board.replace(best.withColumn("place", F.row_number().over(Window.orderBy(*best_first))), batch)
 
+    @rereading
     def add_new(rows: DataFrame, batch: Batch) -> None:
         add(not_yet_stored(rows, opening.read(), *POSITION), batch)
 
@@ -98,6 +99,7 @@ def start_payment_matches(streams: Streams, span: timedelta = SALE_FOLLOWS_PAYME
         events = job.events(topic).where(present("user_id", "event_ts"))
         return events.where(F.col("action") == "payment") if topic is LOGS else events
 
+    @rereading
     def rematch(rows: DataFrame, batch: Batch) -> None:
         seen.append(rows, batch)
         # An event concerns the payments of its slot and the one before, whose sales reach one slot further.
@@ -106,7 +108,7 @@ def start_payment_matches(streams: Streams, span: timedelta = SALE_FOLLOWS_PAYME
 
         def near_batch(events: DataFrame, last_step: int) -> DataFrame:
             slots = rows.select("user_id", F.explode(F.sequence(slot - 1, slot + last_step)).alias("slot"))
-            return events.join(slots, ["user_id", "slot"], "left_semi")
+            return look_up(events, slots.distinct(), ["user_id", "slot"], "left_semi")
 
         payments = near_batch(stored.where(is_payment), 0).select(*POSITION, "user_id", "event_ts")
         sales = near_batch(stored.where(~is_payment), 1)

@@ -13,9 +13,10 @@ from tillstream.functions import utc
 from tillstream.functions.conditions import present
 from tillstream.operators.sessions import session_pieces, stitch_sessions
 from tillstream.shop import SESSION_GAP
-from tillstream.sinks.table import Batch, days_in
+from tillstream.sinks.manifest import Batch
+from tillstream.sinks.table import days_in
 from tillstream.sources.topics import LOGS
-from tillstream.streaming.runner import Streams
+from tillstream.streaming.runner import LARGE_STATE, Streams, into, rereading
 
 BURST_EVENTS_PER_MINUTE = 20
 
@@ -28,6 +29,7 @@ def start_sessions(streams: Streams, gap: timedelta = SESSION_GAP) -> StreamingQ
     """
     job, sessions = streams.job("sessions"), streams.table(tables.SESSIONS)
 
+    @rereading
     def extend(rows: DataFrame, batch: Batch) -> None:
         pieces = session_pieces(
             rows, "user_id", "event_ts", gap, events=F.count("*"), payments=F.count_if("is_payment")
@@ -55,7 +57,7 @@ def start_sessions(streams: Streams, gap: timedelta = SESSION_GAP) -> StreamingQ
 
 def start_burst_alerts(streams: Streams, threshold: int = BURST_EVENTS_PER_MINUTE) -> StreamingQuery:
     """Flag each user and clock minute with at least `threshold` distinct events."""
-    job = streams.job("burst_alerts")
+    job = streams.job("burst_alerts", LARGE_STATE)
     bursts = (
         job.events(LOGS)
         .where(present("log_id", "user_id", "event_ts"))
@@ -65,4 +67,4 @@ def start_burst_alerts(streams: Streams, threshold: int = BURST_EVENTS_PER_MINUT
         .agg(F.count("*").alias("events"))
         .where(F.col("events") >= threshold)
     )
-    return job.start(bursts, streams.table(tables.BURST_ALERTS).upsert, "update")
+    return job.start(bursts, into(streams.table(tables.BURST_ALERTS)), "update")

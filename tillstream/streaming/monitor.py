@@ -1,11 +1,10 @@
-"""Watching running stream jobs, and recording what each of their batches did."""
+"""Watching running stream jobs: each batch's id, row count and other figures are logged and can be stored."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
-from typing import Any
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark.sql.streaming import StreamingQuery
@@ -15,16 +14,54 @@ from tillstream.sinks.table import Table
 
 log = logging.getLogger(__name__)
 
-POLL_SECONDS = 30
+POLL_SECONDS = 10
 
 
-class Monitor:
-    """Logs every finished batch of `queries` and, given a `table`, appends its figures there.
+@dataclass(frozen=True)
+class BatchFigures:
+    """What one batch did, as Spark counted it on the way; no batch is run again to count its rows.
 
-    Spark drops late events after it has combined them, so `late_groups_dropped` counts the groups that
-    lost events and not the events.
+    Spark drops late events after each task has combined them, so `late_groups_dropped` counts those partial
+    groups. It is zero exactly if no event was dropped.
     """
 
+    job: str
+    batch_id: int
+    started_at: str
+    input_rows: int
+    duration_ms: int
+    rows_per_second: float
+    state_rows: int
+    state_bytes: int
+    late_groups_dropped: int
+    watermark: str | None
+
+    @classmethod
+    def of(cls, progress: StreamingQueryProgress) -> BatchFigures:
+        states = progress.stateOperators
+        return cls(
+            job=progress.name.partition("@")[0],
+            batch_id=progress.batchId,
+            started_at=progress.timestamp,
+            input_rows=progress.numInputRows,
+            duration_ms=progress.batchDuration,
+            rows_per_second=progress.numInputRows * 1000 / max(progress.batchDuration, 1),
+            state_rows=sum(state.numRowsTotal for state in states),
+            state_bytes=sum(state.memoryUsedBytes for state in states),
+            late_groups_dropped=sum(state.numRowsDroppedByWatermark for state in states),
+            watermark=progress.eventTime.get("watermark"),
+        )
+
+    def __str__(self) -> str:
+        return (
+            f"{self.job}: batch {self.batch_id} with {self.input_rows} rows took {self.duration_ms} ms; "
+            f"{self.state_rows} rows of state, {self.late_groups_dropped} late groups dropped"
+        )
+
+
+class Monitor:
+    """Logs every finished batch of `queries` and, given a `table`, appends its figures there."""
+
     def __init__(self, queries: Sequence[StreamingQuery], table: Table | None = None):
         self._queries = queries
         self._table = table
@@ -35,13 +72,15 @@ class Monitor:
         batches = []
         for query in self._queries:
             for progress in query.recentProgress:
+                # An idle trigger reports progress too, but adds no batch.
                 if "addBatch" in progress.durationMs and progress.batchId > self._last_batch[query.name]:
                     self._last_batch[query.name] = progress.batchId
-                    batches.append(_figures(progress))
+                    batches.append(BatchFigures.of(progress))
         for batch in batches:
-            log.info(" ".join(f"{name}={value}" for name, value in batch.items()))
+            log.log(logging.WARNING if batch.late_groups_dropped else logging.INFO, "%s", batch)
         if batches and self._table:
-            self._table.append(self._table.spark.createDataFrame(pa.Table.from_pylist(batches)).coalesce(1))
+            figures = pa.Table.from_pylist([asdict(batch) for batch in batches])
+            self._table.append(self._table.spark.createDataFrame(figures).coalesce(1))
 
     def wait(self) -> None:
         """Keep recording until all jobs have ended. If one fails, stop the others and raise its error."""
@@ -66,25 +105,5 @@ class Monitor:
 
 
 def finish(*queries: StreamingQuery) -> None:
-    """Wait for jobs to end, logging their batches."""
+    """Wait for jobs to end, logging each batch's id and row count."""
     Monitor(queries).wait()
-
-
-def _figures(progress: StreamingQueryProgress) -> dict[str, Any]:
-    states = progress.stateOperators
-    return {
-        "job": progress.name,
-        "batch_id": progress.batchId,
-        "started_at": _instant(progress.timestamp),
-        "input_rows": progress.numInputRows,
-        "duration_ms": progress.batchDuration,
-        "rows_per_second": progress.numInputRows * 1000 / max(progress.batchDuration, 1),
-        "state_rows": sum(state.numRowsTotal for state in states),
-        "state_bytes": sum(state.memoryUsedBytes for state in states),
-        "late_groups_dropped": sum(state.numRowsDroppedByWatermark for state in states),
-        "watermark": _instant(progress.eventTime.get("watermark")),
-    }
-
-
-def _instant(text: str | None) -> datetime | None:
-    return datetime.strptime(text, "%Y-%m-%dT%H:%M:%S.%f%z") if text else None

@@ -104,7 +104,7 @@ def log_archive_append(spark: SparkSession, exports: str) -> DataFrame:
     """The archive of the whole logs topic."""
     streams = backlog(spark, exports)
     finish(ingest.start_log_archive(streams))
-    return ingest.read_log_archive(streams.warehouse)
+    return streams.table(tables.LOG_ARCHIVE).read()
 
 
 def stream_progress_monitor(spark: SparkSession, exports: str) -> DataFrame:

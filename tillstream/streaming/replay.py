@@ -22,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions import utc
 from tillstream.session import run_together
 from tillstream.sinks.database import TransactionalDatabase
-from tillstream.sinks.table import Batch, days_in
+from tillstream.sinks.manifest import Batch
+from tillstream.sinks.table import days_in
 from tillstream.sources.brokers import FolderBroker, StartPosition
 from tillstream.sources.exports import read_export
 from tillstream.sources.topics import Topic, across_topics
@@ -56,7 +57,8 @@ class Replay:
 
     def arrival_days(self) -> list[date]:
         """The days on which messages arrived, oldest first."""
-        return sorted(days_in(across_topics(self._exported, self.topics), utc.day_of("broker_ts")))
+        days = days_in(across_topics(self._exported, self.topics), utc.day_of("broker_ts"))
+        return [date.fromisoformat(day) for day in days]
 
     def deliver(self, since: datetime | None = None, before: datetime | None = None) -> None:
         """Put the messages that arrived in a period into their topics; an open end takes all."""

@@ -1,27 +1,27 @@
-"""What all stream jobs share: source, start position, trigger, saved progress and the batch log."""
+"""What all stream jobs share: source, start position, trigger, saved progress and the handing over of batches."""
 
 from __future__ import annotations
 
-import logging
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.sinks.table import Batch, Table, TableSpec
+from tillstream.sinks.manifest import Batch
+from tillstream.sinks.table import Table, TableSpec
 from tillstream.sources.brokers import Broker, StartPosition
 from tillstream.sources.topics import Topic, decode
 from tillstream.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 BatchWriter = Callable[[DataFrame, Batch], None]
 
-# Several jobs may never forget a key, so state lives on disk and only its changes are uploaded.
-STATE_SETTINGS = {
+DEFAULT_TRIGGER_SECONDS = 10
+
+# For jobs that may never forget a key: their state lives on disk, and only its changes are uploaded.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,19 +34,19 @@ _starting = threading.Lock()
 class Streams:
     """How stream jobs are run.
 
-    Without `trigger_seconds` a job works off what the topic holds and stops. `after_batch` is called when
-    a batch is written but the progress isn't saved yet.
+    Without `trigger_seconds` a job works off what the topic holds and stops. `after_batch` is called when a batch
+    is written but the progress isn't saved yet.
     """
 
     warehouse: Warehouse
     broker: Broker
     start_position: StartPosition = "latest"
-    trigger_seconds: int | None = 10
+    trigger_seconds: int | None = DEFAULT_TRIGGER_SECONDS
     after_batch: Callable[[Batch], None] | None = None
 
-    def job(self, name: str) -> Job:
+    def job(self, name: str, settings: Mapping[str, str] | None = None) -> Job:
         """The job `name`, which resumes from the progress saved under that name."""
-        return Job(name, self)
+        return Job(name, self, settings or {})
 
     def table(self, spec: TableSpec) -> Table:
         return self.warehouse.table(spec)
@@ -54,10 +54,11 @@ class Streams:
 
 @dataclass(frozen=True)
 class Job:
-    """One stream job with its own saved progress."""
+    """One stream job with its own saved progress, and Spark `settings` that apply to it alone."""
 
     name: str
     streams: Streams
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def progress_folder(self) -> str:
@@ -71,7 +72,7 @@ class Job:
         return decode(messages, topic)
 
     def start(self, rows: DataFrame, write: BatchWriter, output_mode: str = "append") -> StreamingQuery:
-        """Start handing each non-empty batch of `rows` to `write`, which may use it several times.
+        """Start handing each batch of `rows` to `write`, as a query named `<job>@<warehouse>`.
 
         If `write` raises, the batch fails, and the next start delivers it again as the same `Batch`.
         """
@@ -80,37 +81,58 @@ class Job:
             # The query's id is saved with its progress, so batch numbers of a lost progress never clash.
             query_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             batch = Batch(query_id, batch_id)
-            batch_rows.persist()
-            try:
-                count = batch_rows.count()
-                if count:
-                    write(batch_rows, batch)
-                log.info("%s: batch %d with %d rows written", self.name, batch_id, count)
-            finally:
-                batch_rows.unpersist()
+            write(batch_rows, batch)
             if self.streams.after_batch:
                 self.streams.after_batch(batch)
 
-        return self.start_writer(rows.writeStream.outputMode(output_mode).foreachBatch(handle))
-
-    def start_writer(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a writer that brings its own sink."""
-        seconds = self.streams.trigger_seconds
+        seconds, warehouse = self.streams.trigger_seconds, self.streams.warehouse
         trigger = {"availableNow": True} if seconds is None else {"processingTime": f"{seconds} seconds"}
-        writer = writer.queryName(self.name).trigger(**trigger)
-        with _state_settings(self.streams.warehouse.spark):
-            return writer.start(checkpointLocation=self.progress_folder)
+        writer = rows.writeStream.queryName(f"{self.name}@{warehouse.root}").outputMode(output_mode).trigger(**trigger)
+        with _lent(warehouse.spark, self.settings):
+            return writer.foreachBatch(handle).start(checkpointLocation=self.progress_folder)
+
+
+def into(table: Table) -> BatchWriter:
+    """A writer that stores each batch as it is, in one pass: upserted if the table has a key, else appended."""
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        if table.manifest().has(batch):
+            # A stream's state only advances if the batch is computed, stored already or not.
+            rows.write.format("noop").mode("append").save()
+        elif table.spec.merge:
+            table.upsert(rows, batch)
+        else:
+            table.append(rows, batch)
+
+    return store
+
+
+def rereading(write: BatchWriter) -> BatchWriter:
+    """Wrap a writer that reads its batch several times: the batch is computed once, and skipped if it is empty."""
+
+    def write_cached(rows: DataFrame, batch: Batch) -> None:
+        rows.persist()
+        try:
+            if rows.count():
+                write(rows, batch)
+        finally:
+            rows.unpersist()
+
+    return write_cached
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Lend the session those state settings that it lacks; a query copies its settings when it starts."""
+def _lent(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` for a moment; a query copies the session's settings when it starts."""
     with _starting:
-        lacking = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-        for name in lacking:
-            spark.conf.set(name, STATE_SETTINGS[name])
+        before = {name: spark.conf.get(name, None) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            for name in lacking:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

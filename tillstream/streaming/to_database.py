@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream import tables
 from tillstream.sinks.database import Database, DatabaseTable
 from tillstream.sources.topics import ORDERS, POSITION, SALES
-from tillstream.streaming.ingest import live_minute_counts, newest_order_events, stored_columns
-from tillstream.streaming.runner import Streams
+from tillstream.streaming.ingest import newest_order_events, start_minute_counts, stored_columns
+from tillstream.streaming.runner import Streams, rereading
 
 SALES_TABLE = DatabaseTable("sales", tables.SALES.schema, key=POSITION, read_by="kafka_offset")
 ORDERS_TABLE = DatabaseTable(
@@ -32,7 +32,7 @@ def start_sales(streams: Streams, database: Database, table: DatabaseTable = SAL
     """Append every sales message; one whose broker position is already stored is passed over."""
     job = streams.job("sales_to_database")
     database.create(streams.warehouse.spark, table)
-    return job.start(stored_columns(job.events(SALES), SALES), lambda rows, _: database.write(rows, table))
+    return job.start(stored_columns(job.events(SALES), SALES), rereading(lambda rows, _: database.write(rows, table)))
 
 
 def start_orders(streams: Streams, database: Database, table: DatabaseTable = ORDERS_TABLE) -> StreamingQuery:
@@ -43,10 +43,7 @@ def start_orders(streams: Streams, database: Database, table: DatabaseTable = OR
     return job.start(events, lambda rows, _: database.write(newest_order_events(rows), table))
 
 
-def start_log_metrics(
-    streams: Streams, database: Database, table: DatabaseTable = METRICS_TABLE
-) -> StreamingQuery:
+def start_log_metrics(streams: Streams, database: Database, table: DatabaseTable = METRICS_TABLE) -> StreamingQuery:
     """Upsert the minute counts that each batch changed."""
-    job = streams.job("log_metrics_to_database")
     database.create(streams.warehouse.spark, table)
-    return job.start(live_minute_counts(job), lambda rows, _: database.write(rows, table), "update")
+    return start_minute_counts(streams, "log_metrics_to_database", lambda rows, _: database.write(rows, table))

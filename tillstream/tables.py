@@ -22,7 +22,7 @@ def _define(name: str, schema: str, **layout: Any) -> TableSpec:
     return BY_NAME[name]
 
 
-# What the three ingestion jobs write.
+# What the ingestion jobs write.
 
 SALES = _define("sales", topics.SALES.stored_schema)
 ORDERS = _define(
@@ -38,6 +38,7 @@ LOG_METRICS = _define(
     day_from=lambda: utc.day_of("window_start"),
     merge=MergeRule(key=("window_start", "window_end", "action", "page")),
 )
+LOG_ARCHIVE = _define("log_archive", f"{topics.LOGS.schema}, event_date date", day_column="event_date")
 
 # Decoded topics, and the messages that were set aside.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,9 +13,16 @@ from tillstream.plans import queries as plans
 from tillstream.reports import queries as reports
 from tillstream.streaming import queries as streaming
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (streaming, plans, reports, learning)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+# These only read, so they also take the tables of a live warehouse in place of the folder.
+REPORTS = _public_functions(reports, learning)
+QUERIES = {**_public_functions(streaming, plans), **REPORTS}

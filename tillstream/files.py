@@ -13,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme of the file system on which Spark would look for it."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, sorted."""
     system, target = _locate(spark, folder)

@@ -1,4 +1,4 @@
-"""The predictive models, trained and applied over a folder of exported tables."""
+"""The predictive models, trained and applied over exported tables or those of a live warehouse."""
 
 from __future__ import annotations
 
@@ -15,34 +15,51 @@ from tillstream.learning.forecast import forecast_week
 from tillstream.learning.recommendations import recommend
 from tillstream.learning.repeat_buyers import score_repeat_buyers
 from tillstream.learning.segments import segment_users
-from tillstream.sources.exports import read_export
+from tillstream.sources.exports import Exports, read_export
 
 # Models learn from what happened before this moment unless they are given another.
 CUT = utc.midnight(date(2026, 3, 30))
 
 
-def item_cancellation_model(spark: SparkSession, exports: str, cut: datetime = CUT) -> DataFrame:
-    """The chance of cancellation of each item created after the cut, beside what became of it."""
+def item_cancellation_model(spark: SparkSession, exports: Exports, cut: datetime = CUT) -> DataFrame:
+    """Learn from orders before `cut` how likely a new item is to be cancelled, and score the later ones.
+
+    A logistic regression looks at the item's price, quantity and order total, and at its user's record. Each
+    `probability` stands beside what became of the item.
+    """
     return score_cancellations(read_export(spark, exports, "order_history"), cut)
 
 
-def repeat_purchase_model(spark: SparkSession, exports: str, cut: datetime = CUT) -> DataFrame:
-    """Each earlier buyer's chance of buying in the two weeks after the cut, beside whether they did."""
+def repeat_purchase_model(spark: SparkSession, exports: Exports, cut: datetime = CUT) -> DataFrame:
+    """Predict which buyers will buy again in the two weeks from `cut`, beside whether they did.
+
+    A logistic regression looks at how much and how lately they bought and browsed. Nothing from `cut` on informs
+    it.
+    """
     sales, logs = read_export(spark, exports, "sale_history"), read_export(spark, exports, "log_history")
     return score_repeat_buyers(sales, logs, cut)
 
 
-def product_recommendations(spark: SparkSession, exports: str, cut: datetime = CUT) -> DataFrame:
-    """Ten products for each buyer, learned from the sales before the cut."""
+def product_recommendations(spark: SparkSession, exports: Exports, cut: datetime = CUT) -> DataFrame:
+    """Suggest ten products to each buyer that they haven't bought, learned from the sales before `cut`.
+
+    Products that others bought just before or after the buyer's own come first; popular ones fill the list.
+    """
     sales = distinct_sales(read_export(spark, exports, "sale_history"), "user_id", "product_id", "event_ts")
     return recommend(sales.where(present("user_id", "product_id") & (F.col("event_ts") < cut)))
 
 
-def user_segments(spark: SparkSession, exports: str) -> DataFrame:
-    """All users in five segments by how much they browse, add to the cart, check out and pay."""
+def user_segments(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Cluster all users into five segments by how much they browse, add to the cart, check out and pay.
+
+    K-means runs on the logarithms of the counts. Segment 0 is the least active and 4 the most.
+    """
     return segment_users(read_export(spark, exports, "log_history"))
 
 
-def hourly_traffic_forecast(spark: SparkSession, exports: str, first: date = date(2026, 4, 6)) -> DataFrame:
-    """A week of hourly counts per action, forecast and actual."""
+def hourly_traffic_forecast(spark: SparkSession, exports: Exports, first: date = date(2026, 4, 6)) -> DataFrame:
+    """Forecast the hourly counts per action for the week from `first`, beside the actual ones.
+
+    It rests on the daily and weekly cycles of the five weeks before, with their outages and spikes left out.
+    """
     return forecast_week(read_export(spark, exports, "log_history"), first)

@@ -42,13 +42,18 @@ def unique_values(*columns: str) -> Audit:
     def find(model: DataFrame) -> DataFrame:
         marked = model
         for name in columns:
-            repeated = repeated_keys(model, [name]).select(name, F.lit(True).alias(f"_repeats_{name}"))
+            repeated = _repeated(model, [name]).withColumn(f"_repeats_{name}", F.lit(True))
             marked = look_up(marked, repeated, [name], "left")
         return marked.where(any_of(F.col(f"_repeats_{name}") for name in columns)).select(*model.columns)
 
     return Audit("unique_values", find)
 
 
+def unique_grain(*columns: str) -> Audit:
+    """No two rows may agree in all of the columns. Null counts as a value."""
+    return Audit("unique_grain", lambda model: look_up(model, _repeated(model, columns), columns, "left_semi"))
+
+
 def repeated_keys(model: DataFrame, grain: Sequence[str]) -> DataFrame:
     """The values of `grain` that fail to identify a row, with their `copies` and distinct `variants`.
 
@@ -71,3 +76,12 @@ def run_audits(model: DataFrame, audits: Sequence[Audit]) -> DataFrame:
     """What all `audits` find, as distinct rows with the name of the `audit` and their `copies`."""
     found = (audit.find(model).select(F.lit(audit.name).alias("audit"), *model.columns) for audit in audits)
     return count_copies(stack(*found))
+
+
+def failed_audits(offenders: DataFrame) -> tuple[str, ...]:
+    """The names of the audits that have rows in a result of `run_audits`, sorted."""
+    return tuple(sorted(row.audit for row in offenders.select("audit").distinct().collect()))
+
+
+def _repeated(model: DataFrame, key: Sequence[str]) -> DataFrame:
+    return count_copies(model.select(*key)).where(F.col("copies") > 1).select(*key)

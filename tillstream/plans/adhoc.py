@@ -3,40 +3,25 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.sources.exports import SCHEMAS, read_export
-from tillstream.warehouse import Warehouse
-
-TableReaders = Mapping[str, Callable[[], DataFrame]]
-
-
-def exported_tables(spark: SparkSession, exports: str) -> TableReaders:
-    """The tables of a folder of exports."""
-    return {name: partial(read_export, spark, exports, name) for name in SCHEMAS}
-
-
-def warehouse_tables(warehouse: Warehouse) -> TableReaders:
-    """The tables that have been written to a warehouse."""
-    return {name: partial(warehouse.read, name) for name in warehouse.table_names()}
+from tillstream.sources.exports import TableReaders
 
 
 def run_sql(
     spark: SparkSession, tables: TableReaders, statement: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Run a statement whose `:name` markers are bound to `parameters`, never pasted into its text.
+    """Run a query whose `:name` markers are bound to `parameters`, never pasted into its text.
 
-    Only tables that the statement mentions are opened, and their views last only while it is analysed.
+    Only tables that the query mentions are opened. They are put before it in a `WITH` clause, so they leave the
+    session's own views alone, and a statement that would change something is a syntax error.
     """
-    mentioned = set(re.findall(r"\w+", statement.lower())) & set(tables)
-    try:
-        for name in mentioned:
-            tables[name]().createOrReplaceTempView(name)
-        return spark.sql(statement, dict(parameters or {}))
-    finally:
-        for name in mentioned:
-            spark.catalog.dropTempView(name)
+    mentioned = sorted(set(re.findall(r"\w+", statement.lower())) & set(tables))
+    query = f"(\n{statement.strip().removesuffix(';')}\n)"
+    if mentioned:
+        definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in mentioned)
+        query = f"WITH {definitions} {query.replace('{', '{{').replace('}', '}}')}"
+    return spark.sql(query, dict(parameters or {}), **{name: tables[name]() for name in mentioned})

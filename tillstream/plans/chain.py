@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstream import tables
 from tillstream.functions import utc
-from tillstream.plans.ledger import as_ranges, missing_days
+from tillstream.plans.ledger import as_ranges, backlog_report, missing_days
 from tillstream.plans.models import FULL, SEED_COLUMNS, orders_per_item
 from tillstream.plans.publish import Build, publish_if_sound
 from tillstream.session import run_together
@@ -64,10 +64,16 @@ class ModelChain:
         self.backfill(run_date, first, last)
         return self.publish_full()
 
-    def publish_full(self) -> Build:
-        """Rebuild the full model and publish it if its audit passes; do nothing if it is up to date."""
+    def backlog(self, run_date: date) -> DataFrame:
+        """The runs of ended days that the incremental model, or another one of the ledger, hasn't done."""
+        ledger = self.ledger.read()
+        models = ledger.select("model_name").union(self._incremental_name()).distinct()
+        return backlog_report(ledger, models, self.seed.read(), *self._buildable(run_date))
+
+    def publish_full(self, force: bool = False) -> Build:
+        """Rebuild the full model and publish it if its audit passes. If it is up to date, that takes `force`."""
         source = Batch(self.incremental.spec.name, self.incremental.manifest().number)
-        if self.full.manifest().has(source):
+        if self.full.manifest().has(source) and not force:
             return Build(self.full.read(), self.warehouse.table(tables.OFFENDERS[self.full.spec]).read(), ())
         rows = orders_per_item(self.incremental.read())
         return publish_if_sound(self.warehouse, FULL, rows, source)
@@ -80,10 +86,12 @@ class ModelChain:
         yesterday = run_date - utc.DAY
         return max(first or self.start, self.start), min(last or yesterday, yesterday)
 
+    def _incremental_name(self) -> DataFrame:
+        return self.warehouse.spark.sql("SELECT :name AS model_name", {"name": self.incremental.spec.name})
+
     def _missing(self, first: date, last: date) -> DataFrame:
-        name = self.incremental.spec.name
-        model = self.warehouse.spark.sql("SELECT :name AS model_name", {"name": name})
-        return missing_days(self.ledger.read().where(F.col("model_name") == name), model, first, last)
+        own = self.ledger.read().where(F.col("model_name") == self.incremental.spec.name)
+        return missing_days(own, self._incremental_name(), first, last)
 
     def _compute(self, days: list[date]) -> None:
         """Replace the ascending `days` in one job, however many they are, and record them as done."""

@@ -46,14 +46,14 @@ def as_ranges(days: DataFrame, *sums: str) -> DataFrame:
     )
 
 
-def backlog_report(ledger: DataFrame, source: DataFrame, first: date, last: date) -> DataFrame:
-    """For each model of the ledger, its runs of missing days and the `source` rows that wait in them."""
+def backlog_report(ledger: DataFrame, models: DataFrame, source: DataFrame, first: date, last: date) -> DataFrame:
+    """For each `model_name` of `models`, its runs of missing days and the `source` rows that wait in them."""
     rows_per_day = (
         source.where(F.col("event_date").between(first, last))
         .groupBy(F.col("event_date").alias("day"))
         .agg(F.count("*").alias("waiting_rows"))
     )
-    missing = missing_days(ledger, ledger.select("model_name").distinct(), first, last)
+    missing = missing_days(ledger, models, first, last)
     return as_ranges(missing.join(rows_per_day, "day", "left"), "waiting_rows").select(
         "model_name",
         F.col("start_date").alias("first_day"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstream import tables
 from tillstream.functions import utc
@@ -13,15 +12,6 @@ from tillstream.streaming.ingest import minute_counts
 from tillstream.warehouse import Warehouse
 
 
-def adopt_metrics(warehouse: Warehouse, exported: DataFrame) -> None:
-    """Start the metrics table from an export in which a key may stand once per update.
-
-    A window's count only ever grows, so a key's greatest count is its last.
-    """
-    latest = exported.groupBy(*tables.LOG_METRICS.merge.key).agg(F.max("cnt").alias("cnt"))
-    warehouse.table(tables.LOG_METRICS).replace(latest)
-
-
 def backfill_metrics(warehouse: Warehouse, logs: DataFrame, first: date, last: date) -> None:
     """Recount the days `first` to `last` from archived `logs`, making up for late drops or lost state."""
     counts = minute_counts(logs.where(utc.within_days("event_ts", first, last)))

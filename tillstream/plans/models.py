@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -68,6 +68,15 @@ def orders_per_item(rows: DataFrame, **extra: Column) -> DataFrame:
     )
 
 
+def audit_model(name: str, rows: DataFrame, chosen: Sequence[Audit]) -> DataFrame:
+    """Run audits on demand against the `rows` of the model `name`; log each verdict and return the offenders."""
+    offenders = materialize(audits.run_audits(rows, chosen))
+    failed = audits.failed_audits(offenders)
+    for audit in chosen:
+        _log_verdict(name, audit, passed=audit.name not in failed)
+    return offenders
+
+
 def audit_items(models: Mapping[str, DataFrame]) -> DataFrame:
     """Run the item audit on named models with an `event_date`; log each verdict and list the bad items."""
     offending = stack_labelled("model", {name: ITEM_AUDIT.find(rows) for name, rows in models.items()})
@@ -80,10 +89,14 @@ def audit_items(models: Mapping[str, DataFrame]) -> DataFrame:
     )
     failed = {row.model for row in findings.select("model").distinct().collect()}
     for name in models:
-        log.info("%s: audit %s %s", name, ITEM_AUDIT.name, "failed" if name in failed else "passed")
+        _log_verdict(name, ITEM_AUDIT, passed=name not in failed)
     return findings
 
 
 def audit_grain(models: Mapping[str, DataFrame], grain: tuple[str, ...]) -> DataFrame:
     """The values of `grain` that occur in several rows of a named model."""
     return audits.repeated_keys(stack_labelled("model", models), ["model", *grain])
+
+
+def _log_verdict(model: str, audit: Audit, passed: bool) -> None:
+    log.info("%s: audit %s %s", model, audit.name, "passed" if passed else "failed")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillstream import tables
-from tillstream.operators.audits import run_audits
+from tillstream.operators.audits import failed_audits, run_audits
 from tillstream.plans.models import Model
 from tillstream.sinks.manifest import Batch
 from tillstream.warehouse import Warehouse
@@ -38,7 +38,7 @@ def publish_if_sound(warehouse: Warehouse, model: Model, rows: DataFrame, batch:
     offenders = warehouse.table(tables.OFFENDERS[model.table])
     offenders.replace(run_audits(draft.rows, model.audits))
     found = offenders.read()
-    blocked_by = tuple(sorted(row.audit for row in found.select("audit").distinct().collect()))
+    blocked_by = failed_audits(found)
     if blocked_by:
         log.warning("%s not published; blocked by %s", model.name, ", ".join(blocked_by))
     else:

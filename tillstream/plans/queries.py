@@ -1,6 +1,7 @@
 """The model jobs, run over a folder of exported tables.
 
-Each function that stores something does so in a scratch warehouse and returns the outcome.
+Each function that stores something does so in a scratch warehouse and returns the outcome. The same jobs
+run on a lasting warehouse through the command line.
 """
 
 from __future__ import annotations
@@ -23,13 +24,15 @@ from tillstream.plans.chain import MODEL_START, ModelChain
 from tillstream.plans.daily_report import run_daily_report
 from tillstream.plans.publish import Build, publish_if_sound
 from tillstream.session import run_together
-from tillstream.sources.exports import read_decoded, read_export
+from tillstream.sources.exports import exported_tables, read_decoded, read_export
 from tillstream.sources.topics import SALES
 from tillstream.streaming.replay import backlog
 from tillstream.warehouse import Warehouse
 
+# The day on which jobs run unless they are given another. Only earlier days have ended.
 RUN_DATE = date(2020, 3, 1)
 
+# The window numbers the finished report, which has one row per page and action.
 PAGE_ACTIVITY = """
     SELECT page, action, count(*) AS events, count(DISTINCT user_id) AS users,
            row_number() OVER (ORDER BY page, action NULLS LAST) AS sort_position
@@ -41,25 +44,41 @@ PAGE_ACTIVITY = """
 
 
 def seed_csv_load(spark: SparkSession, exports: str) -> DataFrame:
-    """Load the seed, and tell for each data line what became of it."""
+    """Load the CSV seed against its declared column types, and tell for each data line what became of it.
+
+    Good lines replace the seed table. Any other line goes to a side table with its text, and has nulls and a false
+    `is_good` in the result.
+    """
     parsed = ModelChain(Warehouse.scratch(spark)).load_seed(read_export(spark, exports, "model_csv_lines"))
     return parsed.drop("line")
 
 
 def model_chain_build(spark: SparkSession, exports: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The full model of a chain built from nothing but the CSV."""
-    return _with_verdict(_chain_from(spark, exports, "model_csv_lines").restate(run_date))
+    """Build the whole chain from nothing: seed, daily incremental model, and the full model per item.
+
+    The incremental model gets every day from its start to the one before `run_date`. The result is the full model
+    as built; `published` tells whether it passed the audit against negative item ids.
+    """
+    return _with_verdict(_seeded_chain(spark, exports).restate(run_date))
 
 
 def model_scheduled_run(spark: SparkSession, exports: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The full model after the days missing from the ledger were computed."""
-    chain = _chain_from(spark, exports, "model_csv_lines", "model_rows", "model_intervals")
+    """The recurring run: compute only the ended days that the ledger lacks, then rebuild the full model.
+
+    Days that are done stay as they are, however stale, which keeps a frequent run cheap. The result is the full
+    model as built, with `published`.
+    """
+    chain = _seeded_chain(spark, exports, "model_rows", "model_intervals")
     return _with_verdict(chain.run(run_date))
 
 
 def model_nightly_restate(spark: SparkSession, exports: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The full model after all ended days were recomputed, beside each item's earlier count of orders."""
-    chain = _chain_from(spark, exports, "model_csv_lines", "model_rows", "model_intervals")
+    """The nightly run: recompute all ended days from the current CSV, then rebuild the full model.
+
+    This picks up the corrections that the recurring run never sees, and clears days that have become empty. Each
+    item comes with `num_orders_before`, its count before the restatement.
+    """
+    chain = _seeded_chain(spark, exports, "model_rows", "model_intervals")
     before = models.orders_per_item(read_export(spark, exports, "model_rows"))
     earlier_counts = before.select("item_id", F.col("num_orders").alias("num_orders_before"))
     build = chain.restate(run_date)
@@ -74,8 +93,12 @@ def model_range_backfill(
     last: date = date(2020, 2, 14),
     run_date: date = RUN_DATE,
 ) -> DataFrame:
-    """An incremental model that holds only the backfilled days."""
-    chain = _chain_from(spark, exports, "model_csv_lines")
+    """Backfill the days `first` to `last` into an empty incremental model, and return it.
+
+    Days before the model's start and days that haven't ended by `run_date` are left out. Repeating a backfill, or
+    doing it in pieces, gives the same table.
+    """
+    chain = _seeded_chain(spark, exports)
     chain.backfill(run_date, first, last)
     return chain.incremental.read()
 
@@ -87,27 +110,43 @@ def model_range_restate(
     last: date = date(2020, 1, 5),
     run_date: date = RUN_DATE,
 ) -> DataFrame:
-    """The incremental model's distinct rows, with their `copies`, after a few days were restated."""
-    chain = _chain_from(spark, exports, "model_csv_lines", "model_rows")
+    """Restate the days `first` to `last` of the stored incremental model, and the full model after it.
+
+    Other days are neither read nor rewritten for the incremental model. The result is its distinct rows with their
+    `copies`.
+    """
+    chain = _seeded_chain(spark, exports, "model_rows")
     chain.restate(run_date, first, last)
     return count_copies(chain.incremental.read())
 
 
 def model_missing_intervals(spark: SparkSession, exports: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Each model's runs of ended days that aren't done."""
+    """List each model's runs of ended days that aren't done, with the source rows that wait in them.
+
+    The ledger decides what is done: a day that it covers isn't missing even if it has no rows.
+    """
     finished = read_export(spark, exports, "model_intervals")
-    return ledger.backlog_report(finished, _seed(spark, exports), MODEL_START, run_date - utc.DAY)
+    names = finished.select("model_name").distinct()
+    return ledger.backlog_report(finished, names, _seed(spark, exports), MODEL_START, run_date - utc.DAY)
 
 
 def full_model_rebuild(spark: SparkSession, exports: str) -> DataFrame:
-    """The full model rebuilt from the stored incremental model alone."""
-    chain = _chain_from(spark, exports, "model_rows")
+    """Rebuild the full model from the stored incremental model alone, without an audit.
+
+    It has each item's exact number of distinct orders and its first day. Null is an item of its own.
+    """
+    chain = ModelChain(Warehouse.scratch(spark))
+    chain.warehouse.adopt(exports, "model_rows")
     chain.rebuild_full_unaudited()
     return chain.full.read()
 
 
 def model_audit_gate(spark: SparkSession, exports: str, run_date: date = date(2020, 3, 6)) -> DataFrame:
-    """What readers see, the `old` or the `new` version, after a new full model has faced its audit."""
+    """Build a new full model aside, audit it, and return what readers see afterwards.
+
+    They get the whole `new` version if no item id is negative, and otherwise keep the whole `old` one. Offending
+    rows are stored for inspection and never just filtered out.
+    """
     warehouse = Warehouse.scratch(spark)
     full = warehouse.table(tables.FULL_MODEL)
     full.replace(models.orders_per_item(read_export(spark, exports, "model_rows")))
@@ -117,33 +156,50 @@ def model_audit_gate(spark: SparkSession, exports: str, run_date: date = date(20
 
 
 def staff_model_audits(spark: SparkSession, exports: str) -> DataFrame:
-    """The rows that keep the staff model from being published."""
+    """Rebuild the staff model under its blocking audits, and return the rows that offend them.
+
+    Salaries may not be negative, ids and names not null, and ids not repeated. All three audits always run, so one
+    attempt shows everything to fix. An empty result means that the model was published.
+    """
     staff = read_export(spark, exports, "staff_salaries")
     return publish_if_sound(Warehouse.scratch(spark), models.STAFF, staff).offenders
 
 
 def audit_negative_item_ids(spark: SparkSession, exports: str) -> DataFrame:
-    """The negative items in each model of the chain."""
+    """Run the item audit on demand against each model of the chain, to see where bad items come in.
+
+    The result has each model's negative items with their number of rows and range of days; each verdict is logged.
+    """
     incremental = read_export(spark, exports, "model_rows")
     full = models.orders_per_item(incremental).withColumnRenamed("first_event_date", "event_date")
     return models.audit_items({"seed": _seed(spark, exports), "incremental": incremental, "full": full})
 
 
 def audit_model_grain(spark: SparkSession, exports: str) -> DataFrame:
-    """The repeated grain values of the seed and incremental models, with their number of `item_ids`."""
+    """Find the ids and days that fail to identify a row in the seed and incremental models.
+
+    `item_ids` tells harmless repeats, which have one, from copies that contradict each other.
+    """
     audited = {"seed": _seed(spark, exports), "incremental": read_export(spark, exports, "model_rows")}
     repeated = models.audit_grain(audited, models.INCREMENTAL.grain)
     return repeated.withColumnRenamed("variants", "item_ids")
 
 
 def model_row_diff(spark: SparkSession, exports: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The keys on which the stored incremental model and a fresh build differ."""
+    """Compare the stored incremental model with a fresh development build, key by key.
+
+    Each id and day on which they differ is `added`, `removed` or `changed`. Keys may repeat, so their rows are
+    compared as multisets.
+    """
     prod, dev = read_export(spark, exports, "model_rows"), _ended_days(spark, exports, run_date)
     return row_diff(prod, dev, models.INCREMENTAL.grain)
 
 
 def model_version_diff_summary(spark: SparkSession, exports: str, run_date: date = RUN_DATE) -> DataFrame:
-    """How a fresh full model with an added `last_event_date` differs from production, column by column."""
+    """Summarise, column by column, how a changed full model differs from production before it is promoted.
+
+    The development version is built from the current CSV and adds `last_event_date`.
+    """
     prod = models.orders_per_item(read_export(spark, exports, "model_rows"))
     dev = models.orders_per_item(_ended_days(spark, exports, run_date), last_event_date=F.max("event_date"))
     return column_diff(prod, dev, models.FULL.grain)
@@ -155,20 +211,31 @@ def adhoc_sql_report(
     statement: str = PAGE_ACTIVITY,
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Any statement over the exported tables; by default the activity on pages that start with a c."""
+    """Run a SQL query with bound `parameters` over the exported tables, addressed by their names.
+
+    By default it is a sorted report of events and users per action, on the pages that start with a c.
+    """
     parameters = {"pattern": "c%"} if parameters is None else parameters
-    return adhoc.run_sql(spark, adhoc.exported_tables(spark, exports), statement, parameters)
+    return adhoc.run_sql(spark, exported_tables(spark, exports), statement, parameters)
 
 
 def sales_table_compaction(spark: SparkSession, exports: str) -> DataFrame:
-    """The clean sales table."""
+    """Rewrite the sales table, in which a sale may stand several times, into a clean table by day.
+
+    Each `sale_id` keeps its row at the lowest broker position, with the number of `copies` that it had. Rows
+    without an id go to a side table.
+    """
     warehouse = Warehouse.scratch(spark)
     sales.compact_sales(warehouse, read_export(spark, exports, "sale_history"))
     return warehouse.table(tables.CLEAN_SALES).read()
 
 
 def daily_sales_incremental(spark: SparkSession, exports: str) -> DataFrame:
-    """The daily sales model after the topic's sales came in, with the days that were `recomputed`."""
+    """Build the daily sales model, let the topic's sales come in, and refresh only the days that they touch.
+
+    A late sale can touch a day of any age. The result has sales, buyers and revenue per day and product, and says
+    which days were `recomputed`.
+    """
     warehouse = Warehouse.scratch(spark)
     sales.compact_sales(warehouse, read_export(spark, exports, "sale_history"))
     sales.build_daily_sales(warehouse)
@@ -179,36 +246,44 @@ def daily_sales_incremental(spark: SparkSession, exports: str) -> DataFrame:
 def log_metrics_backfill(
     spark: SparkSession, exports: str, first: date = date(2026, 3, 2), last: date = date(2026, 4, 12)
 ) -> DataFrame:
-    """The stored minute counts after a range of days was recounted from the archived logs."""
+    """Repair the stored minute counts by recounting the days `first` to `last` from the archived logs.
+
+    This makes up for events that the stream dropped as late or lost with its state. Other days stay untouched; the
+    result is the whole table.
+    """
     warehouse = Warehouse.scratch(spark)
-    metrics.adopt_metrics(warehouse, read_export(spark, exports, "metric_history"))
+    stored = warehouse.adopt(exports, "metric_history")
     metrics.backfill_metrics(warehouse, read_export(spark, exports, "log_history"), first, last)
-    return warehouse.table(tables.LOG_METRICS).read()
+    return stored.read()
 
 
 def topics_to_daily_report(spark: SparkSession, exports: str) -> DataFrame:
-    """The published daily report after the three topics were streamed into the warehouse."""
+    """Run the whole flow: three topics into stored tables, and an audited report per day on top of them.
+
+    An event is the first message of its id. The report has log events, sales, revenue, new orders and active users,
+    and is published only if each day stands in it once.
+    """
     streams = backlog(spark, exports)
     run_daily_report(streams)
     return streams.table(tables.DAILY_REPORT).read()
 
 
 def order_status_periods(spark: SparkSession, exports: str) -> DataFrame:
-    """The stored history of which status each order item held from when to when."""
+    """Store and return the history of which status each order item held from when to when.
+
+    An item's periods follow each other without gaps, and the last is open. With it, an item's status at any past
+    moment is a simple filter.
+    """
     warehouse = Warehouse.scratch(spark)
     orders.build_status_periods(warehouse, read_export(spark, exports, "order_history"))
     return warehouse.table(tables.STATUS_PERIODS).read()
 
 
-def _chain_from(spark: SparkSession, exports: str, *names: str) -> ModelChain:
-    """A chain in a scratch warehouse, loaded with the named exports."""
+def _seeded_chain(spark: SparkSession, exports: str, *stored: str) -> ModelChain:
+    """A chain in a scratch warehouse, with its seed loaded from the CSV and the exports `stored` adopted."""
     chain = ModelChain(Warehouse.scratch(spark))
-    load = {
-        "model_csv_lines": chain.load_seed,
-        "model_rows": chain.incremental.replace,
-        "model_intervals": chain.ledger.replace,
-    }
-    run_together(spark, *(partial(load[name], read_export(spark, exports, name)) for name in names))
+    load_seed = partial(chain.load_seed, read_export(spark, exports, "model_csv_lines"))
+    run_together(spark, load_seed, *(partial(chain.warehouse.adopt, exports, name) for name in stored))
     return chain
 
 

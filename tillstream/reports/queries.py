@@ -1,4 +1,8 @@
-"""The reports, run over a folder of exported tables."""
+"""The reports by name.
+
+Each reads a folder of exported tables, or the tables of a live warehouse as given by `Warehouse.readers`. Days,
+hours and weeks are in UTC, weeks start on Monday, and text is compared exactly as it was sent.
+"""
 
 from __future__ import annotations
 
@@ -10,9 +14,9 @@ from pyspark.sql import functions as F
 from tillstream import tables
 from tillstream.functions import utc
 from tillstream.operators.profiles import frequent_values, profile_columns
-from tillstream.operators.unions import stack_labelled
-from tillstream.reports import audiences, baskets, order_flow, orders, sales, topics, traffic
-from tillstream.sources.exports import read_all_messages, read_decoded, read_export
+from tillstream.operators.unions import stack, stack_labelled
+from tillstream.reports import audiences, baskets, order_flow, orders, sales, sinks, topics, traffic
+from tillstream.sources.exports import Exports, read_all_messages, read_decoded, read_export
 from tillstream.sources.topics import LOGS, ORDERS, SALES, across_topics
 from tillstream.warehouse import Warehouse
 
@@ -28,218 +32,358 @@ _ID_COLUMNS = {
 }
 
 
-def order_total_reconcile(spark: SparkSession, exports: str) -> DataFrame:
-    """Each order's stated total against the sum of its created lines."""
+def order_total_reconcile(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Check each order's stated total against price times quantity over its created lines.
+
+    The `verdict` is `ok` if they agree to the cent, `incomplete` if a needed value is missing, and else `mismatch`.
+    """
     return orders.reconcile_totals(_orders(spark, exports))
 
 
-def order_item_current_status(spark: SparkSession, exports: str) -> DataFrame:
-    """The current status of every order item."""
+def order_item_current_status(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Derive the current status of every order item; the orders table itself only holds events.
+
+    The latest event decides, and between equal times the greater id. An item that was created twice is `ambiguous`.
+    """
     return orders.current_items(_orders(spark, exports))
 
 
-def order_completion(spark: SparkSession, exports: str) -> DataFrame:
-    """Whether and when each order's items all reached a final status."""
+def order_completion(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Tell for each order whether all its items have reached a final status, and when.
+
+    `complete` is null if an item is ambiguous, because two lines of one product can't be told apart.
+    """
     return orders.completion(_orders(spark, exports))
 
 
-def order_header_conflicts(spark: SparkSession, exports: str) -> DataFrame:
-    """Order numbers whose events disagree on the user or the total."""
+def order_header_conflicts(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Find order numbers whose events disagree on the user or the total.
+
+    That happens when a restarted sender hands out numbers again, and it makes every figure per order suspect.
+    """
     return orders.header_conflicts(_orders(spark, exports))
 
 
-def orders_upsert_ignored_changes(spark: SparkSession, exports: str) -> DataFrame:
-    """The corrections on the orders topic that the upsert would silently discard."""
+def orders_upsert_ignored_changes(spark: SparkSession, exports: Exports) -> DataFrame:
+    """List the corrections on the orders topic that the upsert silently discards.
+
+    It never updates the order number, user, product, quantity, price or total. Each row is one such value of a
+    message that differs from the stored one, both as text.
+    """
     return orders.ignored_changes(read_decoded(spark, exports, ORDERS), _orders(spark, exports))
 
 
-def stuck_order_items(spark: SparkSession, exports: str, as_of: date = AS_OF) -> DataFrame:
-    """Order items that have been in an open status for more than three days."""
+def stuck_order_items(spark: SparkSession, exports: Exports, as_of: date = AS_OF) -> DataFrame:
+    """List the order items that had been created, paid or shipped for more than 72 hours when `as_of` began.
+
+    Later events are ignored, so the list for a past day can be reproduced.
+    """
     return orders.stuck_items(_orders(spark, exports), utc.midnight(as_of))
 
 
 def order_backlog_daily(
-    spark: SparkSession, exports: str, first: date = FIRST_DAY, last: date = LAST_DAY
+    spark: SparkSession, exports: Exports, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
-    """Number and value of the open order items at the end of each day."""
+    """Reconstruct how many items were in each open status at the end of each day, and what they were worth.
+
+    Every day from `first` to `last` has a row per status, with zeros if nothing was open.
+    """
     return orders.daily_backlog(_orders(spark, exports), first, last)
 
 
-def net_revenue_daily(spark: SparkSession, exports: str) -> DataFrame:
-    """Order money booked by day."""
+def net_revenue_daily(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Book order money by day: paid, refunded and lost value, with net revenue and its running total.
+
+    An event is worth its price times quantity. Net revenue is paid less refunded.
+    """
     return orders.daily_net_revenue(_orders(spark, exports))
 
 
-def order_transition_violations(spark: SparkSession, exports: str) -> DataFrame:
-    """Order events whose status may not follow the previous one."""
+def order_transition_violations(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Find the order events whose status may not follow their item's previous one.
+
+    An item must begin as created and then move along the shop's life cycle. Repeated and unknown statuses are
+    violations too, and usually point to lost or doubled messages.
+    """
     return order_flow.transition_violations(_orders(spark, exports))
 
 
-def order_transition_rates(spark: SparkSession, exports: str) -> DataFrame:
-    """Observed against expected shares of the status moves."""
+def order_transition_rates(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Compare the observed share of each status move with the expected one.
+
+    Forbidden moves are listed with an expected share of zero. Items that were created twice are left out.
+    """
     return order_flow.transition_rates(_orders(spark, exports))
 
 
-def order_stage_durations(spark: SparkSession, exports: str) -> DataFrame:
-    """Weekly percentiles of the time to payment, shipping and delivery."""
+def order_stage_durations(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Report, per week, how many seconds items take to be paid, shipped and delivered.
+
+    The median, the 95th percentile and the maximum are exact. An item counts in the week in which its stage ended.
+    """
     return order_flow.stage_durations(_orders(spark, exports))
 
 
-def order_outcome_probabilities(spark: SparkSession, exports: str) -> DataFrame:
-    """How likely an open item is to end in each final status."""
+def order_outcome_probabilities(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Work out how likely an item in each open status is to end delivered, cancelled, refunded or lost.
+
+    The observed moves, backward and repeated ones included, are taken as a Markov chain and solved exactly.
+    """
     return order_flow.outcome_probabilities(_orders(spark, exports))
 
 
-def product_sales_summary(spark: SparkSession, exports: str) -> DataFrame:
-    """Sales per product, ranked by revenue."""
+def product_sales_summary(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Summarise sales, buyers and revenue per product, unsold and unlisted ones included.
+
+    The rank by revenue and the running total show which products carry the shop.
+    """
     return sales.product_summary(_sales(spark, exports), read_export(spark, exports, "product_prices"))
 
 
-def top_products_daily(spark: SparkSession, exports: str) -> DataFrame:
-    """Each day's ten best products, with their place on the day before."""
+def top_products_daily(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Rank each day's ten best products by revenue, with their place on the day before.
+
+    That earlier place is among all products, so it shows how far a newcomer has climbed.
+    """
     return sales.daily_top_products(_sales(spark, exports))
 
 
-def user_rfm_scores(spark: SparkSession, exports: str, as_of: date = AS_OF) -> DataFrame:
-    """Every buyer's grades in recency, frequency and spending."""
+def user_rfm_scores(spark: SparkSession, exports: Exports, as_of: date = AS_OF) -> DataFrame:
+    """Grade every buyer from 1 to 5 in recency, frequency and spending, on the sales before `as_of`.
+
+    A grade is one more than the number of whole fifths of all buyers who did strictly worse, so equal values get
+    equal grades.
+    """
     return sales.rfm_scores(_sales(spark, exports), as_of)
 
 
-def sale_last_page_attribution(spark: SparkSession, exports: str) -> DataFrame:
-    """Each sale with the last page that its buyer viewed in the hour before."""
+def sale_last_page_attribution(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Attribute each sale to the last page that its buyer viewed in the hour before.
+
+    Every sale appears once; the page is null if there was no such view.
+    """
     return sales.last_page_attribution(_sales(spark, exports), _logs(spark, exports))
 
 
-def products_bought_together(spark: SparkSession, exports: str) -> DataFrame:
-    """The pairs of products that share orders, with their lift."""
+def products_bought_together(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Count the pairs of products that share at least two orders.
+
+    Their `lift` says how many times more often that happens than chance would have it.
+    """
     return baskets.bought_together(baskets.order_baskets(_orders(spark, exports)))
 
 
-def product_families(spark: SparkSession, exports: str) -> DataFrame:
-    """Products grouped by chains of strong co-ordering."""
+def product_families(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Group products into families that strong co-ordering ties together, directly or through others.
+
+    A family is named by its least product id; a product without strong links is a family of one.
+    """
     return baskets.families(baskets.order_baskets(_orders(spark, exports)))
 
 
-def frequent_product_sets(spark: SparkSession, exports: str) -> DataFrame:
-    """Sets of products that are often ordered together, as candidates for bundles."""
+def frequent_product_sets(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Find every set of products, of any size, that at least five orders contain, as candidates for bundles."""
     return baskets.frequent_sets(baskets.order_baskets(_orders(spark, exports)))
 
 
-def product_copurchase_rank(spark: SparkSession, exports: str) -> DataFrame:
-    """How central each product is among the products ordered together."""
+def product_copurchase_rank(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Rank products by how central they are in the network of products ordered together.
+
+    The `score` is PageRank after 20 steps, weighted by shared orders; all scores add up to 1.
+    """
     return baskets.centrality(baskets.order_baskets(_orders(spark, exports)))
 
 
-def log_metrics_rollup(spark: SparkSession, exports: str) -> DataFrame:
-    """Activity per hour and day, with subtotals over action and page."""
+def log_metrics_rollup(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Count activity per hour and day for dashboards, with subtotals over action and page.
+
+    `all_actions` and `all_pages` tell a subtotal from a null in the data.
+    """
     return traffic.rollup(_logs(spark, exports))
 
 
-def user_sessions(spark: SparkSession, exports: str) -> DataFrame:
-    """Each user's page activity, cut into sessions."""
+def user_sessions(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Cut each user's page activity into sessions at pauses of more than 30 minutes.
+
+    A session has its events, its entry and exit page, and whether it held a payment. Identical rows count once.
+    """
     return traffic.sessions(_logs(spark, exports))
 
 
-def action_funnel(spark: SparkSession, exports: str) -> DataFrame:
-    """Per day, how many users get from a page view to each step of a purchase."""
+def action_funnel(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Count per day how many users get from a page view to the cart, the checkout and a payment.
+
+    The steps must come in that order, at rising times and on one day; other events may lie between them.
+    """
     return traffic.funnel(_logs(spark, exports))
 
 
-def page_transitions(spark: SparkSession, exports: str) -> DataFrame:
-    """How users move from page to page."""
+def page_transitions(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Show how often users move from each page to each other one, and how long they stay before.
+
+    Two events of a user are a move if they follow each other within 30 minutes.
+    """
     return traffic.page_transitions(_logs(spark, exports))
 
 
-def abandoned_carts(spark: SparkSession, exports: str, as_of: date = AS_OF) -> DataFrame:
-    """The users and days with cart additions that no payment followed."""
+def abandoned_carts(spark: SparkSession, exports: Exports, as_of: date = AS_OF) -> DataFrame:
+    """Find the users and days with cart additions that no payment followed within 24 hours.
+
+    Additions whose 24 hours aren't over when `as_of` begins aren't judged.
+    """
     return traffic.abandoned_carts(_logs(spark, exports), as_of)
 
 
 def hourly_traffic_anomalies(
-    spark: SparkSession, exports: str, first: date = date(2026, 3, 9), last: date = LAST_DAY
+    spark: SparkSession, exports: Exports, first: date = date(2026, 3, 9), last: date = LAST_DAY
 ) -> DataFrame:
-    """The hours in which an action spiked or collapsed."""
+    """Flag the hours from `first` to `last` in which an action spiked or collapsed.
+
+    An hour is compared with the median of the same hour on the seven days before, and flagged at three times or a
+    third of it. Silent hours count, so outages show.
+    """
     return traffic.hourly_anomalies(_logs(spark, exports), first, last)
 
 
-def user_activity_summary(spark: SparkSession, exports: str) -> DataFrame:
-    """Page activity, sales and orders in one row per user."""
+def user_activity_summary(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Bring page activity, sales and orders together in one row per user.
+
+    Repeated log rows and resent sales count once, and a user needs to appear in only one of the sources.
+    """
     return audiences.activity_summary(_logs(spark, exports), _sales(spark, exports), _orders(spark, exports))
 
 
-def weekly_retention(spark: SparkSession, exports: str) -> DataFrame:
-    """How many of each week's new users return in later weeks."""
+def weekly_retention(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Group users by the week of their first activity, and follow how many return in each later week."""
     return audiences.weekly_retention(_logs(spark, exports))
 
 
-def rolling_active_users(spark: SparkSession, exports: str) -> DataFrame:
-    """Daily, 7-day and 28-day active users. Of an order, only its creation is the user's own doing."""
+def rolling_active_users(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Count the exact daily, 7-day and 28-day active users, and the new ones, for each day with activity.
+
+    Page activity, sales and new orders all count. An order's later statuses aren't the user's own doing.
+    """
     created = _orders(spark, exports).where(F.col("status") == "created")
     return audiences.rolling_active_users([_logs(spark, exports), _sales(spark, exports), created])
 
 
-def approx_page_users(spark: SparkSession, exports: str) -> DataFrame:
-    """Estimated users per page by day and week, by way of stored daily sketches."""
+def approx_page_users(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Estimate the distinct users per page by day and by week, to about one percent.
+
+    A sketch of bounded size is stored per day and page, and weeks are merged from those without the logs.
+    """
     stored = Warehouse.scratch(spark).table(tables.PAGE_AUDIENCES)
     stored.replace(audiences.daily_page_audiences(_logs(spark, exports)))
     return audiences.page_users(stored.read())
 
 
-def approx_audience_overlap(spark: SparkSession, exports: str) -> DataFrame:
-    """Per week, the estimated users that logs, sales and orders have in common."""
+def approx_audience_overlap(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Estimate, per week and pair of logs, orders and sales, the users in either and in both."""
     sources = {"logs": _logs(spark, exports), "sales": _sales(spark, exports), "orders": _orders(spark, exports)}
     return audiences.weekly_overlap(sources)
 
 
-def trigger_row_counts(spark: SparkSession, exports: str) -> DataFrame:
-    """The rows and bytes that each ten-second trigger receives per topic."""
+def trigger_row_counts(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Size the stream jobs: the messages and bytes that each ten-second trigger receives per topic.
+
+    The busiest partition's messages show how evenly a batch would spread over tasks.
+    """
     return topics.trigger_load(read_all_messages(spark, exports))
 
 
-def topic_offset_gaps(spark: SparkSession, exports: str) -> DataFrame:
-    """Holes in the offsets of each topic partition, which may mean lost data."""
+def topic_offset_gaps(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Find holes in the offsets of each topic partition, which may mean lost data.
+
+    The arrival times on either side of a hole tell where to look in the senders' logs.
+    """
     return topics.offset_gaps(read_all_messages(spark, exports))
 
 
-def sales_sink_reconcile(spark: SparkSession, exports: str) -> DataFrame:
-    """Which sales messages are stored once, doubled, lost or still waiting."""
-    return topics.reconcile_sink(read_export(spark, exports, SALES.export), _sales(spark, exports))
+def sales_sink_reconcile(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Reconcile the sales table with its topic: which messages are stored once, doubled, lost or waiting.
+
+    A message that isn't stored is lost if the table has gone past its offset. The counts are per topic partition.
+    """
+    return sinks.reconcile_appends(read_export(spark, exports, SALES.export), _sales(spark, exports))
+
+
+def orders_sink_reconcile(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Reconcile the orders table with its topic, counting per partition what became of each message.
+
+    An upsert keeps one position per id, so positions alone would take overwritten messages for lost. A message is
+    `applied`, stored in an `other_version`, `without_id`, or else `lost` or `waiting` by its offset.
+    """
+    return sinks.reconcile_upserts(read_decoded(spark, exports, ORDERS), _orders(spark, exports), "order_id")
 
 
-def payload_schema_drift(spark: SparkSession, exports: str) -> DataFrame:
-    """The JSON members and value kinds that really arrive on each topic."""
+def log_metrics_reconcile(spark: SparkSession, exports: Exports) -> DataFrame:
+    """List the stored minute counts that disagree with the logs, to know which days need a backfill.
+
+    The recount takes the archived logs and the logs topic, which must begin where the archive ends.
+    """
+    logs = stack(_logs(spark, exports), read_decoded(spark, exports, LOGS))
+    return sinks.reconcile_minute_counts(read_export(spark, exports, "metric_history"), logs)
+
+
+def topic_resend_profile(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Measure per topic how many ids are sent again, with other values or on another partition.
+
+    The longest time between an id's first and last arrival is how long any deduplication has to remember.
+    """
+    return across_topics(lambda topic: topics.resends(read_decoded(spark, exports, topic), topic))
+
+
+def payload_schema_drift(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Show which JSON members and kinds of value really arrive on each topic, and since when.
+
+    Decoding turns a renamed or retyped member into a silent null; here it stands out as not `declared`, or by its
+    kind.
+    """
     return topics.schema_drift(read_all_messages(spark, exports))
 
 
-def watermark_delay_loss(spark: SparkSession, exports: str) -> DataFrame:
-    """How many log events the live minute counts lose under several watermark delays."""
+def watermark_delay_loss(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Measure how many log events the live minute counts would lose under several watermark delays.
+
+    Batches are the ten-second slots of arrival. Comparing the delays shows what a longer wait would buy.
+    """
     return topics.watermark_losses(read_decoded(spark, exports, LOGS))
 
 
-def approx_arrival_lag_quantiles(spark: SparkSession, exports: str) -> DataFrame:
-    """Per topic and day, how long events take to reach the broker."""
+def approx_arrival_lag_quantiles(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Estimate, per topic and day, how long events take to reach the broker.
+
+    The median and the 95th and 99th percentiles come from a sketch; the count and the maximum are exact. A negative
+    lag is a sender's clock running ahead.
+    """
     return topics.arrival_lags(across_topics(lambda topic: read_decoded(spark, exports, topic)))
 
 
-def sink_column_profile(spark: SparkSession, exports: str) -> DataFrame:
-    """The three stored event tables, profiled column by column."""
+def sink_column_profile(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Profile the three stored event tables column by column, before models are built on them.
+
+    Rows, nulls, distinct values and the greatest length of a text are all exact.
+    """
     profiles = {name: profile_columns(read_export(spark, exports, name)) for name in _ID_COLUMNS}
     return stack_labelled("table_name", profiles)
 
 
-def approx_hot_keys(spark: SparkSession, exports: str) -> DataFrame:
-    """The users and products that fill a hundredth or more of a stored event table."""
+def approx_hot_keys(spark: SparkSession, exports: Exports) -> DataFrame:
+    """Find the users and products that fill a hundredth or more of a stored event table.
+
+    Those are the keys that skew joins. A sketch of fixed size finds them without a count for every key.
+    """
     hot = {name: frequent_values(read_export(spark, exports, name), ids) for name, ids in _ID_COLUMNS.items()}
     return stack_labelled("table_name", hot)
 
 
-def _orders(spark: SparkSession, exports: str) -> DataFrame:
+def _orders(spark: SparkSession, exports: Exports) -> DataFrame:
     return read_export(spark, exports, "order_history")
 
 
-def _sales(spark: SparkSession, exports: str) -> DataFrame:
+def _sales(spark: SparkSession, exports: Exports) -> DataFrame:
     return read_export(spark, exports, "sale_history")
 
 
-def _logs(spark: SparkSession, exports: str) -> DataFrame:
+def _logs(spark: SparkSession, exports: Exports) -> DataFrame:
     return read_export(spark, exports, "log_history")

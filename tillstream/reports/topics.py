@@ -1,4 +1,4 @@
-"""The health of the topics: load, holes, drift and lateness. `messages` carry a `topic` column."""
+"""The health of the topics: load, holes, resends, drift and lateness. `messages` carry a `topic` column."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions import parsing, utc
-from tillstream.functions.conditions import any_of, holds, present
+from tillstream.functions.conditions import any_of, present
 from tillstream.session import materialize
-from tillstream.sources.topics import POSITION, TOPICS
+from tillstream.sources.topics import TOPICS, Topic
 
 TRIGGER = timedelta(seconds=10)
 _OFFSETS_PER_BLOCK = 1 << 16
@@ -65,28 +65,27 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_sink(messages: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per partition of one topic, how many of its messages are stored once, doubled, lost or still waiting."""
-    # Both broadcasts have one row per topic partition.
-    oldest_held = messages.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("oldest"))
-    stored_up_to = stored.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("stored_up_to"))
-    copies = (
-        stored.join(F.broadcast(oldest_held), "kafka_partition")
-        .where(F.col("kafka_offset") >= F.col("oldest"))
-        .groupBy(*POSITION)
-        .agg(F.count("*").alias("copies"))
-    )
-    absent, passed = F.col("copies").isNull(), holds(F.col("kafka_offset") < F.col("stored_up_to"))
+def resends(events: DataFrame, topic: Topic) -> DataFrame:
+    """One row on how often the ids of a topic's decoded `events` come again, how changed, and how much later."""
+    first, last = F.min("first").alias("first"), F.max("last").alias("last")
+    lowest, highest = F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
+    arrival, partition = F.col("broker_ts"), F.col("kafka_partition")
     return (
-        messages.join(copies, list(POSITION), "left")
-        .join(F.broadcast(stored_up_to), "kafka_partition", "left")
-        .groupBy("kafka_partition", "stored_up_to")
+        events.where(present(topic.id_column))
+        .withColumns({"first": arrival, "last": arrival, "lowest": partition, "highest": partition})
+        .groupBy(*topic.columns)
+        .agg(F.count("*").alias("messages"), first, last, lowest, highest)
+        .groupBy(topic.id_column)
+        .agg(F.sum("messages").alias("messages"), F.count("*").alias("contents"), first, last, lowest, highest)
         .agg(
-            F.count_if(F.col("copies") == 1).alias("stored_once"),
-            F.count_if(F.col("copies") > 1).alias("doubled"),
-            F.count_if(absent & passed).alias("lost"),
-            F.count_if(absent & ~passed).alias("waiting"),
+            F.sum("messages").alias("messages"),
+            F.count("*").alias("ids"),
+            F.count_if(F.col("messages") > 1).alias("resent_ids"),
+            F.count_if(F.col("contents") > 1).alias("changed_ids"),
+            F.count_if(F.col("lowest") != F.col("highest")).alias("cross_partition_ids"),
+            F.max(utc.micros_between("first", "last")).alias("max_resend_micros"),
         )
+        .where(F.col("ids") > 0)
     )
 
 

@@ -45,8 +45,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
-    """A path inside the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/tillstream/{label}-{uuid.uuid4().hex}"
+    """A path that nothing has used before, in the shared folder under the id of this application.
+
+    Nothing in there is needed once the application has ended.
+    """
+    return f"{shared_folder(spark)}/tillstream/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain
 from pathlib import Path
 from typing import Any
 from urllib.parse import urlparse
@@ -24,10 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampType
 
+from tillstream import files
 from tillstream.operators.dedup import not_yet_stored
 
 SETTINGS = "spark.tillstream.database"
 DEFAULT_WRITERS = 4
+_ROWS_PER_STATEMENT = 500
 _ROWS_PER_FETCH = 10_000
 
 
@@ -113,30 +116,35 @@ class TransactionalDatabase(Database):
             connection.commit()
 
     def write(self, rows: DataFrame, table: DatabaseTable) -> None:
-        connect, statement = self.connect, self.upsert_statement(table)
+        connect, (insert, one_row, on_conflict) = self.connect, self.upsert_clauses(table)
 
         def write_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with closing(connect()) as connection, closing(connection.cursor()) as cursor:
                 try:
                     for batch in batches:
-                        cursor.executemany(statement, list(zip(*batch.to_pydict().values())))
+                        for start in range(0, len(batch), _ROWS_PER_STATEMENT):
+                            some = batch.slice(start, _ROWS_PER_STATEMENT)
+                            values = list(chain.from_iterable(zip(*some.to_pydict().values())))
+                            cursor.execute(f"{insert} {', '.join([one_row] * len(some))} {on_conflict}", values)
                     connection.commit()
                 except BaseException:
                     connection.rollback()
                     raise
             return iter(())
 
-        shares = rows.repartition(self.writers, *table.key).select(*map(self._stored_form, table.fields))
-        shares.mapInArrow(write_share, shares.schema).write.format("noop").mode("append").save()
+        # Sorted keys touch each page of the database's index once.
+        shares = rows.repartition(self.writers, *table.key).sortWithinPartitions(*table.key)
+        stored = shares.select(*map(self._stored_form, table.fields))
+        stored.mapInArrow(write_share, stored.schema).write.format("noop").mode("append").save()
 
-    def upsert_statement(self, table: DatabaseTable) -> str:
-        """The statement that writes one row."""
+    def upsert_clauses(self, table: DatabaseTable) -> tuple[str, str, str]:
+        """The statement that writes rows: its beginning, the placeholders of one row, and its end."""
         names = [f'"{column.name}"' for column in table.fields]
         updates = ", ".join(f'"{name}" = excluded."{name}"' for name in table.updates)
         return (
-            f"INSERT INTO {table.name} ({', '.join(names)}) "
-            f"VALUES ({', '.join([self.placeholder] * len(names))}) "
-            f"ON CONFLICT {_key(table)} DO {f'UPDATE SET {updates}' if updates else 'NOTHING'}"
+            f"INSERT INTO {table.name} ({', '.join(names)}) VALUES",
+            f"({', '.join([self.placeholder] * len(names))})",
+            f"ON CONFLICT {_key(table)} DO {f'UPDATE SET {updates}' if updates else 'NOTHING'}",
         )
 
     @abstractmethod
@@ -220,7 +228,7 @@ def configured_database(spark: SparkSession, embedded_in: str) -> Database:
     settings = {name: spark.conf.get(f"{SETTINGS}.{name}", None) for name in ("url", "user", "password")}
     login = {name: settings[name] for name in ("user", "password") if settings[name]}
     writers = int(spark.conf.get(f"{SETTINGS}.writers", str(DEFAULT_WRITERS)))
-    url = settings["url"] or f"{embedded_in}/database.sqlite"
+    url = settings["url"] or files.qualified(spark, f"{embedded_in}/database.sqlite")
     if url.startswith("jdbc:"):
         return JdbcDatabase(url, login, writers)
     if url.startswith("postgresql:"):

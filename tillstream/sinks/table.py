@@ -70,6 +70,10 @@ class Table:
         """What the table consists of now."""
         return Manifest.current(self.spark, self.path)
 
+    def exists(self) -> bool:
+        """Whether the table was ever written, if only with no rows."""
+        return self.manifest().number > 0
+
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows as they are now, whatever is written later. Other `days` aren't even listed."""
         writes = self.manifest().writes

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.sources.topics import LOGS, MESSAGE_SCHEMA, ORDERS, SALES, Topic, across_topics, decode
 
+TableReaders = Mapping[str, Callable[[], DataFrame]]
+# The folder, or readers that stand in for its tables.
+Exports = str | TableReaders
+
 SCHEMAS = {
     SALES.export: MESSAGE_SCHEMA,
     ORDERS.export: MESSAGE_SCHEMA,
@@ -22,16 +29,25 @@ SCHEMAS = {
 }
 
 
-def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_export(spark: SparkSession, exports: Exports, name: str) -> DataFrame:
     """One exported table, read against its declared schema so that no job is spent on inferring it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    if not isinstance(exports, Mapping):
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{exports}/{name}.parquet")
+    if name not in exports:
+        raise ValueError(f"There is no table {name!r} among {sorted(exports)}")
+    return exports[name]()
+
+
+def exported_tables(spark: SparkSession, folder: str) -> TableReaders:
+    """Readers for the tables of a folder, by name."""
+    return {name: partial(read_export, spark, folder, name) for name in SCHEMAS}
 
 
-def read_decoded(spark: SparkSession, folder: str, topic: Topic) -> DataFrame:
+def read_decoded(spark: SparkSession, exports: Exports, topic: Topic) -> DataFrame:
     """The exported messages of one topic with their decoded columns."""
-    return decode(read_export(spark, folder, topic.export), topic)
+    return decode(read_export(spark, exports, topic.export), topic)
 
 
-def read_all_messages(spark: SparkSession, folder: str) -> DataFrame:
+def read_all_messages(spark: SparkSession, exports: Exports) -> DataFrame:
     """The exported raw messages of all topics, told apart by `topic`."""
-    return across_topics(lambda topic: read_export(spark, folder, topic.export))
+    return across_topics(lambda topic: read_export(spark, exports, topic.export))

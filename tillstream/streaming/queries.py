@@ -1,6 +1,7 @@
 """The stream jobs, run over a folder of exported tables.
 
-Each function runs a job in a scratch warehouse until the topics are worked off, and returns what it stored.
+Each function runs a job in a scratch warehouse until the topics are worked off, and returns what it stored. The
+same jobs run for good, on Kafka and a lasting warehouse, through the command `tillstream stream`.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from tillstream import tables
 from tillstream.functions import money, utc
 from tillstream.operators.audits import count_copies
-from tillstream.plans.metrics import adopt_metrics
 from tillstream.sinks.database import DatabaseTable, configured_database
 from tillstream.sources.exports import read_export
 from tillstream.sources.topics import LOGS, ORDERS, SALES, TOPICS
@@ -28,24 +28,36 @@ CUT = utc.midnight(date(2026, 4, 15))
 
 
 def sales_stream_append(spark: SparkSession, exports: str) -> DataFrame:
-    """The sales table after the whole topic was appended to an empty one."""
+    """Append the whole sales topic to an empty sales table, and return the table.
+
+    The table is a faithful record of the topic: one row per message, with its broker position. Nothing is merged or
+    filtered, so a resent sale stands twice and an unreadable payload is a row of nulls.
+    """
     streams = backlog(spark, exports)
     finish(ingest.start_sales(streams))
     return streams.table(tables.SALES).read()
 
 
 def sales_append_crash_replay(spark: SparkSession, exports: str) -> DataFrame:
-    """The stored sales, with their `copies`, after a recovery from lost progress that itself crashes once."""
+    """Recover the sales job after its progress was lost, crashing once on the way.
+
+    The topic is read again from the start, and only messages whose position the table lacks are appended, holes
+    included. The first attempt dies between writing its batch and saving progress. The result is each stored row
+    with its `copies`, which shows that neither attempt doubled anything.
+    """
     streams = backlog(spark, exports)
-    sales = streams.table(tables.SALES)
-    sales.replace(read_export(spark, exports, "sale_history"))
+    sales = streams.warehouse.adopt(exports, "sale_history")
     finish_rehearsal(ingest.start_sales(crashing(streams), recover=True))
     finish(ingest.start_sales(streams, recover=True))
     return count_copies(sales.read())
 
 
 def sales_start_from_latest(spark: SparkSession, exports: str, first_start: datetime = CUT) -> DataFrame:
-    """The sales of a job that joins at the topic's end, reads one day, and is restarted much later."""
+    """Start the sales job at the end of the topic, stop it a day later, and restart it after a long pause.
+
+    Messages that arrived before `first_start` are never read. The restart is set to `latest` too, but follows the
+    saved progress, so the returned table has every message from `first_start` on.
+    """
     replay = Replay.of(spark, exports, SALES, start="latest")
     stop = first_start + utc.DAY
     for since, before in ((None, first_start), (first_start, stop), (stop, None)):
@@ -55,19 +67,25 @@ def sales_start_from_latest(spark: SparkSession, exports: str, first_start: date
 
 
 def orders_stream_upsert(spark: SparkSession, exports: str) -> DataFrame:
-    """The stored orders after the whole topic was upserted as one batch."""
+    """Upsert the whole orders topic, as one batch, into the stored orders, and return the table.
+
+    Per `order_id` the message with the latest event time wins. A new id is inserted whole; a known one takes only
+    the status, the time and the broker columns. Messages without an id are quarantined.
+    """
     streams = backlog(spark, exports)
-    orders = streams.table(tables.ORDERS)
-    orders.replace(read_export(spark, exports, "order_history"))
+    orders = streams.warehouse.adopt(exports, "order_history")
     finish(ingest.start_orders(streams))
     return orders.read()
 
 
 def orders_upsert_daily_restarts(spark: SparkSession, exports: str) -> DataFrame:
-    """The stored orders after the topic was upserted in one run per day of arrival."""
+    """Upsert the orders topic in one run per day of arrival, each resuming from saved progress.
+
+    Between batches there is no check of event times: the last batch that holds an id sets its status, time and
+    broker columns, while the other columns keep what was written first.
+    """
     replay = Replay.of(spark, exports, ORDERS)
-    orders = replay.streams.table(tables.ORDERS)
-    orders.replace(read_export(spark, exports, "order_history"))
+    orders = replay.streams.warehouse.adopt(exports, "order_history")
     for day in replay.arrival_days():
         replay.deliver_day(day)
         finish(ingest.start_orders(replay.streams))
@@ -75,7 +93,11 @@ def orders_upsert_daily_restarts(spark: SparkSession, exports: str) -> DataFrame
 
 
 def orders_upsert_time_guard(spark: SparkSession, exports: str) -> DataFrame:
-    """The stored orders after an upsert in which only strictly later events overwrite."""
+    """Upsert the orders topic so that only a strictly later event can overwrite a stored one.
+
+    Messages count in order of arrival, and a null time is earlier than any other. Unlike the plain upsert, the
+    resulting table doesn't depend on where batches end or on replays.
+    """
     streams = backlog(spark, exports)
     orders = streams.table(tables.GUARDED_ORDERS)
     orders.replace(read_export(spark, exports, "order_history"))
@@ -84,15 +106,23 @@ def orders_upsert_time_guard(spark: SparkSession, exports: str) -> DataFrame:
 
 
 def log_metrics_stream_upsert(spark: SparkSession, exports: str) -> DataFrame:
-    """The stored minute counts after the whole logs topic was counted as one batch."""
+    """Count the logs topic per minute, action and page, and upsert the counts into the stored metrics.
+
+    A count replaces the stored one and never adds to it, which makes writing it again harmless. A null action or
+    page is a key like any other. The topic is one backlog batch here, so no event is late.
+    """
     streams = backlog(spark, exports)
-    adopt_metrics(streams.warehouse, read_export(spark, exports, "metric_history"))
+    metrics = streams.warehouse.adopt(exports, "metric_history")
     finish(ingest.start_log_metrics(streams))
-    return streams.table(tables.LOG_METRICS).read()
+    return metrics.read()
 
 
 def log_metrics_restart_late_drop(spark: SparkSession, exports: str) -> DataFrame:
-    """The minute counts after one run per day of arrival; each batch's late drops are logged."""
+    """Count the logs topic in one run per day of arrival, carrying open minutes and the watermark over.
+
+    An event is dropped once its minute ended five minutes or more before the latest event of earlier batches. Each
+    batch's late drops are logged; the result is the metrics table, which starts empty.
+    """
     replay = Replay.of(spark, exports, LOGS)
     for day in replay.arrival_days():
         replay.deliver_day(day)
@@ -101,14 +131,22 @@ def log_metrics_restart_late_drop(spark: SparkSession, exports: str) -> DataFram
 
 
 def log_archive_append(spark: SparkSession, exports: str) -> DataFrame:
-    """The archive of the whole logs topic."""
+    """Archive the decoded logs topic by the day of each event, so that it outlives the broker's retention.
+
+    Every message gives one row, without broker columns. A late event goes under its own day, and an event without a
+    readable time under no day.
+    """
     streams = backlog(spark, exports)
     finish(ingest.start_log_archive(streams))
     return streams.table(tables.LOG_ARCHIVE).read()
 
 
 def stream_progress_monitor(spark: SparkSession, exports: str) -> DataFrame:
-    """The figures of every batch while the three ingestion jobs run side by side and the days come in."""
+    """Run the three ingestion jobs side by side while the days come in, and return the figures of each batch.
+
+    Rows, duration, rate, state size, late drops and watermark are what an operator needs to see whether a job keeps
+    up. Where batches end depends on timing, but each job's `input_rows` add up to its topic.
+    """
     replay = Replay.of(spark, exports, *TOPICS)
     live = replace(replay.streams, trigger_seconds=0)
     progress = live.table(tables.STREAM_PROGRESS)
@@ -125,7 +163,11 @@ def stream_progress_monitor(spark: SparkSession, exports: str) -> DataFrame:
 
 
 def sales_database_append(spark: SparkSession, exports: str) -> DataFrame:
-    """Per topic partition, what the database holds after the whole sales topic was appended to it."""
+    """Append the sales topic to a relational database, and verify the load from what the database holds.
+
+    The result has, per topic partition, the stored rows, their offset range, their amount and their latest time.
+    The database is the one in the session's settings, or else an embedded one.
+    """
     streams, table = backlog(spark, exports), _scratch(to_database.SALES_TABLE)
     database = configured_database(spark, streams.warehouse.root)
     finish(to_database.start_sales(streams, database, table))
@@ -144,7 +186,11 @@ def sales_database_append(spark: SparkSession, exports: str) -> DataFrame:
 
 
 def orders_database_upsert(spark: SparkSession, exports: str, cut: datetime = CUT) -> DataFrame:
-    """The database's orders after two batches, of which the second loses a writer and is retried."""
+    """Upsert the orders topic into a relational database in two batches, surviving a failed writer.
+
+    The batches are the messages that arrived before `cut` and the rest. In the second, one of the parallel writers
+    dies inside its transaction, is rolled back and is retried. The result is the table as read back.
+    """
     replay, table = Replay.of(spark, exports, ORDERS), _scratch(to_database.ORDERS_TABLE)
     streams = replay.streams
     database = configured_database(spark, streams.warehouse.root)
@@ -158,7 +204,11 @@ def orders_database_upsert(spark: SparkSession, exports: str, cut: datetime = CU
 
 
 def log_metrics_database_upsert(spark: SparkSession, exports: str, cut: datetime = CUT) -> DataFrame:
-    """The database's minute counts after the logs topic came in two runs, before and after `cut`."""
+    """Upsert the minute counts into a relational database in two runs, before and after `cut`.
+
+    A plain unique key would store a null action or page anew with every update; here it is stored once and updated
+    in place. The result is the table as read back.
+    """
     replay, table = Replay.of(spark, exports, LOGS), _scratch(to_database.METRICS_TABLE)
     database = configured_database(spark, replay.streams.warehouse.root)
     for since, before in ((None, cut), (cut, None)):
@@ -168,70 +218,109 @@ def log_metrics_database_upsert(spark: SparkSession, exports: str, cut: datetime
 
 
 def message_quarantine(spark: SparkSession, exports: str) -> DataFrame:
-    """The quarantined messages of all three topics."""
+    """Split all three topics into sound events and a quarantine, and return the quarantine.
+
+    A bad message keeps its bytes and position, so that it can be examined and sent again. Its `reason` is the first
+    that applies of `empty`, `malformed`, `bad_field` and `no_id`.
+    """
     streams = backlog(spark, exports)
     finish(checks.start_quarantine(streams))
     return streams.table(tables.QUARANTINE).read()
 
 
 def catalog_price_check_stream(spark: SparkSession, exports: str) -> DataFrame:
-    """The sales and order messages that disagree with the price list."""
+    """Check sales and order messages against the price list as they arrive, and return the findings.
+
+    The `problem` is `unknown_product`, `no_price` or `wrong_price`. Prices are compared in cents, so a sender's
+    float noise is no finding.
+    """
     streams = backlog(spark, exports)
     finish(checks.start_price_check(streams, lambda: read_export(spark, exports, "product_prices")))
     return streams.table(tables.PRICE_FINDINGS).read()
 
 
 def sales_dedup_stream(spark: SparkSession, exports: str) -> DataFrame:
-    """Each sale's first message."""
+    """Pass each sale on once, for consumers that can't cope with resent messages.
+
+    The first message of a `sale_id` to arrive is kept. Later ones are dropped however late they come and whatever
+    they say.
+    """
     streams = backlog(spark, exports)
     finish(live_sales.start_unique_sales(streams))
     return streams.table(tables.UNIQUE_SALES).read()
 
 
 def sliding_revenue_stream(spark: SparkSession, exports: str) -> DataFrame:
-    """Revenue per hour-long window, one starting every quarter of an hour."""
+    """Keep the sales and revenue of the last hour current, with a window that starts every quarter of an hour.
+
+    Messages that agree in all their fields are one sale, and each sale counts in four windows. Late sales still
+    update theirs.
+    """
     streams = backlog(spark, exports)
     finish(live_sales.start_sliding_revenue(streams))
     return streams.table(tables.SLIDING_REVENUE).read()
 
 
 def product_leaderboard_stream(spark: SparkSession, exports: str) -> DataFrame:
-    """The last published board of best products over the stored sales and the topic."""
+    """Keep running totals per product on top of the stored sales, and return the last board of the 20 best.
+
+    The stored table and the topic overlap, so each broker position counts once. Equal revenues are placed by the
+    lower product id.
+    """
     streams = backlog(spark, exports)
     finish(live_sales.start_leaderboard(streams, read_export(spark, exports, "sale_history")))
     return streams.table(tables.LEADERBOARD).read()
 
 
 def payment_sale_join_stream(spark: SparkSession, exports: str) -> DataFrame:
-    """Every payment click with the sales that followed it."""
+    """Match each payment click with the same user's sales of the next five minutes.
+
+    Every payment is returned with the number and amount of its sales; a count of zero exposes a payment that led to
+    no sale. It doesn't matter which topic delivers first.
+    """
     streams = backlog(spark, exports)
     finish(live_sales.start_payment_matches(streams))
     return streams.table(tables.PAYMENT_MATCHES).read()
 
 
 def order_state_stream(spark: SparkSession, exports: str) -> DataFrame:
-    """Each order's progress over the stored events and the topic."""
+    """Track how many items of each order are final, continuing from the stored events.
+
+    An item has the status of its latest event, however the messages are ordered, so a newer event can also reopen a
+    complete order.
+    """
     streams = backlog(spark, exports)
     finish(live_orders.start_order_states(streams, read_export(spark, exports, "order_history")))
     return streams.table(tables.ORDER_STATES).read()
 
 
 def unpaid_item_alerts_stream(spark: SparkSession, exports: str) -> DataFrame:
-    """The alerts on unpaid items that stand at the end of the topic."""
+    """Alert on order items that were neither paid nor cancelled within an hour of their creation.
+
+    Alerts fire as event time passes, without a further message for the item. The result is the alerts that stand at
+    the end of the topic; paying too late doesn't clear one.
+    """
     streams = backlog(spark, exports)
     finish(live_orders.start_unpaid_alerts(streams))
     return streams.table(tables.UNPAID_ALERTS).read()
 
 
 def user_sessions_stream(spark: SparkSession, exports: str) -> DataFrame:
-    """The sessions of the logs topic."""
+    """Build user sessions from the logs topic as it arrives, open ones included.
+
+    A pause of more than 30 minutes ends a session. An event that comes out of order can bridge two sessions, which
+    then become one.
+    """
     streams = backlog(spark, exports)
     finish(live_visitors.start_sessions(streams))
     return streams.table(tables.SESSIONS).read()
 
 
 def user_burst_alerts_stream(spark: SparkSession, exports: str) -> DataFrame:
-    """The users and minutes with a script's pace."""
+    """Flag the users and minutes with 20 or more distinct log events, which is a script's pace.
+
+    Events are told apart by `log_id`, so resent messages raise no alert.
+    """
     streams = backlog(spark, exports)
     finish(live_visitors.start_burst_alerts(streams))
     return streams.table(tables.BURST_ALERTS).read()

@@ -90,11 +90,11 @@ def crashing(streams: Streams) -> Streams:
 
 
 def with_broken_writer(database: TransactionalDatabase) -> TransactionalDatabase:
-    """The same database, except that the first writer's first attempt dies halfway through its rows."""
+    """The same database, except that the first writer's first attempt dies with rows written but not committed."""
     connect, message = database.connect, f"{_REHEARSED} in a transaction"
 
     class Broken:
-        """A connection, or its cursor, that passes everything on but gives up in mid-statement."""
+        """A connection, or its cursor, that passes everything on but gives up after its first statement."""
 
         def __init__(self, inner: Any):
             self._inner = inner
@@ -105,8 +105,8 @@ def with_broken_writer(database: TransactionalDatabase) -> TransactionalDatabase
         def cursor(self) -> Broken:
             return Broken(self._inner.cursor())
 
-        def executemany(self, statement: str, rows: list[tuple]) -> None:
-            self._inner.executemany(statement, rows[: (len(rows) + 1) // 2])
+        def execute(self, statement: str, values: list[Any]) -> None:
+            self._inner.execute(statement, values)
             raise ConnectionError(message)
 
     def connect_badly() -> Any:

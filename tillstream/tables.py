@@ -165,3 +165,13 @@ OFFENDERS = {
     model: _define(f"{model.name}_offenders", f"audit string, {model.schema}, copies bigint")
     for model in (FULL_MODEL, STAFF_MODEL, DAILY_REPORT)
 }
+
+# The exports that hold a stored table's rows.
+EXPORTED = {
+    "sale_history": SALES,
+    "order_history": ORDERS,
+    "log_history": LOG_ARCHIVE,
+    "metric_history": LOG_METRICS,
+    "model_rows": INCREMENTAL_MODEL,
+    "model_intervals": FINISHED_DAYS,
+}

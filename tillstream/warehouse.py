@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream import files, tables
+from tillstream.functions import utc
 from tillstream.session import new_work_folder
 from tillstream.sinks.table import Table, TableSpec
+from tillstream.sources.exports import TableReaders, read_export
 
 
 @dataclass(frozen=True)
@@ -37,7 +41,27 @@ class Warehouse:
             raise ValueError(f"Unknown table {name!r}; choose from {sorted(tables.BY_NAME)}")
         return self.table(tables.BY_NAME[name]).read()
 
-    def table_names(self) -> list[str]:
-        """The tables that have been written here."""
+    def readers(self) -> TableReaders:
+        """The tables that have been written here, by their own names and by those of their exports."""
         found = files.list_names(self.spark, self.root) if files.exists(self.spark, self.root) else []
-        return [name for name in found if name in tables.BY_NAME]
+        exported = (name for name, spec in tables.EXPORTED.items() if spec.name in found)
+        return {
+            **{name: partial(self.read, name) for name in found if name in tables.BY_NAME},
+            **{name: partial(self._as_export, name) for name in exported},
+        }
+
+    def adopt(self, exports: str, name: str) -> Table:
+        """Make the export `name` the whole content of its table, and return that table."""
+        table, rows = self.table(tables.EXPORTED[name]), read_export(self.spark, exports, name)
+        if table.spec is tables.LOG_ARCHIVE:
+            rows = rows.withColumn("event_date", utc.day_of("event_ts"))
+        elif table.spec is tables.LOG_METRICS:
+            # A database stores a key with a null once per update. Counts only grow, so the greatest is the last.
+            rows = rows.groupBy(*table.spec.merge.key).agg(F.max("cnt").alias("cnt"))
+        table.replace(rows)
+        return table
+
+    def _as_export(self, name: str) -> DataFrame:
+        spec = tables.EXPORTED[name]
+        rows = self.table(spec).read()
+        return rows.drop("event_date") if spec is tables.LOG_ARCHIVE else rows

@@ -7,7 +7,10 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
+from tests.rows import in_order
+from tillstream import crosscheck
 from tillstream.sources.exports import SCHEMAS
 
 
@@ -22,6 +25,12 @@ def duckdb_over(exports: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def assert_matches_statement(result: DataFrame, name: str, exports: str) -> None:
+    """`result` is what the statement of the query `name` gives on `exports`."""
+    expected = duckdb_over(exports).sql(crosscheck.statements()[name]).to_arrow_table()
+    assert_same_table(result.toArrow(), expected)
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns and types in the same order, and the same rows in any order."""
     assert _columns(actual) == _columns(expected)
@@ -37,8 +46,7 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = (c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in table.columns)
-    rows = zip(*(column.to_pylist() for column in columns))
-    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    return in_order(zip(*(column.to_pylist() for column in columns)))
 
 
 def _same_value(a: object, b: object) -> bool:

@@ -1,4 +1,4 @@
-"""The Spark session and the example tables that all tests share."""
+"""The Spark session, tables and warehouses that the tests share."""
 
 from __future__ import annotations
 
@@ -9,22 +9,32 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tillstream.session import SHARED_FOLDER_SETTING, create_session
+from tests.awkward import write_exports
+from tests.rows import Feed
+from tillstream.operators.skew import HOT_KEY_ROWS_SETTING
+from tillstream.session import SHARED_FOLDER_SETTING, create_session, temporary_settings
+from tillstream.sources.brokers import FolderBroker
+from tillstream.streaming.runner import Streams
 from tillstream.warehouse import Warehouse
 
+# Most of the tests' time goes into planning small jobs, for which the JVM's quick compiler is the faster one.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": f"{_QUICK_JVM} -Dderby.system.home={tmp_path_factory.mktemp('derby')}",
         "spark.sql.shuffle.partitions": "8",
         # No result may depend on the time zone, so the tests run in an awkward one with summer time.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
     session = create_session("tillstream-tests", settings)
+    if session.conf.get(SHARED_FOLDER_SETTING, None) is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -36,6 +46,36 @@ def example_tables() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_exports(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_exports(folder)
+    return str(folder)
+
+
+@pytest.fixture
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    """Plan as for huge tables: nothing fits a broadcast, and a key with a dozen rows is split over tasks."""
+    settings = {
+        HOT_KEY_ROWS_SETTING: "12",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with temporary_settings(spark, settings):
+        yield
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def feed(tmp_path: Path) -> Feed:
+    return Feed(tmp_path / "topics")
+
+
+@pytest.fixture
+def streams(warehouse: Warehouse, feed: Feed) -> Streams:
+    """Jobs that work off what was sent to `feed` and stop."""
+    return Streams(warehouse, FolderBroker(str(feed.folder)), "earliest", trigger_seconds=None)

@@ -4,19 +4,47 @@ from __future__ import annotations
 
 import pytest
 
-from tests.comparing import assert_same_table, duckdb_over
+from tests.comparing import assert_matches_statement
 from tillstream import crosscheck
 from tillstream.catalog import QUERIES
 
 STATEMENTS = crosscheck.statements()
 
+# The queries whose plan changes when keys are hot or a side is too large to broadcast.
+SIZE_DEPENDENT = (
+    "abandoned_carts",
+    "action_funnel",
+    "catalog_price_check_stream",
+    "order_state_stream",
+    "order_status_periods",
+    "order_transition_rates",
+    "order_transition_violations",
+    "orders_sink_reconcile",
+    "orders_upsert_ignored_changes",
+    "page_transitions",
+    "payment_sale_join_stream",
+    "products_bought_together",
+    "sale_last_page_attribution",
+    "staff_model_audits",
+    "user_sessions",
+)
+
 
 def test_every_statement_belongs_to_a_query():
     assert set(STATEMENTS) <= set(QUERIES)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, example_tables, name):
+def test_on_example_tables(spark, example_tables, name):
     exports = str(example_tables / "sf0.01")
-    expected = duckdb_over(exports).sql(STATEMENTS[name]).to_arrow_table()
-    assert_same_table(QUERIES[name](spark, exports).toArrow(), expected)
+    assert_matches_statement(QUERIES[name](spark, exports), name, exports)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_awkward_tables(spark, awkward_exports, name):
+    assert_matches_statement(QUERIES[name](spark, awkward_exports), name, awkward_exports)
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_with_the_plans_for_huge_tables(spark, awkward_exports, as_if_huge, name):
+    assert_matches_statement(QUERIES[name](spark, awkward_exports), name, awkward_exports)

@@ -1,12 +1,13 @@
 """Plain SQL that states what a query returns, for checking the Spark jobs against DuckDB.
 
-Each package keeps its statements in its `sql` folder, named like the query. They read the exported tables
-as views, and may use the shared definitions in `sources/sql`, such as `decoded_sales`, by their names.
+Each package keeps its statements in its `sql` folder, named like the query. They read the exported tables as
+views, and may use the shared definitions in `sources/sql`, such as `decoded_sales`, by their names.
 """
 
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
@@ -15,17 +16,22 @@ _SHARED = _PACKAGE / "sources" / "sql"
 
 def statements() -> dict[str, str]:
     """Every query's statement, complete with the shared definitions that it needs."""
-    shared = {path.stem: path.read_text() for path in sorted(_SHARED.glob("*.sql"))}
     paths = (path for path in sorted(_PACKAGE.glob("*/sql/*.sql")) if path.parent != _SHARED)
-    return {path.stem: _complete(path.read_text(), shared) for path in paths}
+    return {path.stem: complete(path.read_text()) for path in paths}
 
 
-def _complete(statement: str, shared: dict[str, str]) -> str:
-    definitions = ",\n".join(f"{name} AS (\n{shared[name]})" for name in _needed(statement, shared))
+def complete(statement: str) -> str:
+    """`statement`, preceded by the shared definitions that it needs."""
+    definitions = ",\n".join(f"{name} AS (\n{_shared()[name]})" for name in _needed(statement))
     return f"WITH {definitions}\nSELECT * FROM (\n{statement})" if definitions else statement
 
 
-def _needed(statement: str, shared: dict[str, str]) -> list[str]:
+@cache
+def _shared() -> dict[str, str]:
+    return {path.stem: path.read_text() for path in sorted(_SHARED.glob("*.sql"))}
+
+
+def _needed(statement: str) -> list[str]:
     """The shared definitions behind a statement, each after those that it uses itself."""
-    used = [name for name in shared if re.search(rf"\b(FROM|JOIN) {name}\b", statement)]
-    return list(dict.fromkeys(needed for name in used for needed in (*_needed(shared[name], shared), name)))
+    used = [name for name in _shared() if re.search(rf"\b(FROM|JOIN) {name}\b", statement)]
+    return list(dict.fromkeys(needed for name in used for needed in (*_needed(_shared()[name]), name)))

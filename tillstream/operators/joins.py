@@ -39,7 +39,5 @@ def look_up(
         return join_null_safe(rows, facts, key, how)
     # The salt comes from the row and its input partition, so a retried task sends it the same way again.
     salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), hot.tasks)
-    # Equal values hash alike only in the same type.
-    alike = facts.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in key})
-    copies = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.tasks - 1)))
+    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.tasks - 1)))
     return join_null_safe(rows.withColumn("_salt", salt), copies, [*key, "_salt"], how).drop("_salt")

@@ -25,9 +25,9 @@ _HOT_SHARE = 8 / _BUCKETS
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The overfull hash buckets of `key`, each with the number of tasks that its rows call for."""
+    """The overfull hash buckets of a key, each with the number of tasks that its rows call for."""
 
-    key: tuple[str, ...]
+    bucket: Column
     tasks_by_bucket: Mapping[int, int]
 
     @classmethod
@@ -38,9 +38,12 @@ class HotKeys:
         buckets. An ordinary key that shares a bucket with a hot one is simply treated as hot too.
         """
         floor = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        large = dict(rows.groupBy(_bucket(key)).count().where(F.col("count") > floor).collect())
+        # The other side of a join may hold the key in another type, and equal values hash alike only in one.
+        typed = (F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in key)
+        bucket = F.xxhash64(*typed).bitwiseAND(_BUCKETS - 1).cast("int")
+        large = dict(rows.groupBy(bucket).count().where(F.col("count") > floor).collect())
         per_task = max(floor, _HOT_SHARE * sum(large.values()), 1)
-        return cls(tuple(key), {bucket: math.ceil(n / per_task) for bucket, n in large.items() if n > per_task})
+        return cls(bucket, {number: math.ceil(size / per_task) for number, size in large.items() if size > per_task})
 
     def __bool__(self) -> bool:
         return bool(self.tasks_by_bucket)
@@ -48,13 +51,13 @@ class HotKeys:
     @property
     def is_hot(self) -> Column:
         """Whether a row's key is hot; never null."""
-        return _bucket(self.key).isin(list(self.tasks_by_bucket)) if self else F.lit(False)
+        return self.bucket.isin(list(self.tasks_by_bucket)) if self else F.lit(False)
 
     @property
     def tasks(self) -> Column:
         """Over how many tasks a row's key should be spread; 1 unless it is hot."""
         by_bucket = F.create_map(*(F.lit(number) for entry in self.tasks_by_bucket.items() for number in entry))
-        return F.when(self.is_hot, by_bucket[_bucket(self.key)]).otherwise(1) if self else F.lit(1)
+        return F.when(self.is_hot, by_bucket[self.bucket]).otherwise(1) if self else F.lit(1)
 
 
 def per_key(rows: DataFrame, key: Sequence[str], compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -66,7 +69,3 @@ def per_key(rows: DataFrame, key: Sequence[str], compute: Callable[[DataFrame],
     hot = HotKeys.of(rows, key)
     ordinary = compute(rows.where(~hot.is_hot).repartition(*key))
     return ordinary.unionByName(compute(rows.where(hot.is_hot))) if hot else ordinary
-
-
-def _bucket(key: Sequence[str]) -> Column:
-    return F.xxhash64(*key).bitwiseAND(_BUCKETS - 1).cast("int")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -25,13 +26,30 @@ DEFAULT_SETTINGS = {
 
 
 def create_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session; `settings` are applied on top of the library's defaults."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    spark = SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    """Create a session with `settings` on top of the library's defaults. A running one takes only `settings`."""
+    if SparkSession.getActiveSession():
+        return SparkSession.builder.config(map=dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
     return spark
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` to the session, and put back what it had afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
     context = spark.sparkContext

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.session import temporary_settings
 from tillstream.sinks.manifest import Batch
 from tillstream.sinks.table import Table, TableSpec
 from tillstream.sources.brokers import Broker, StartPosition
@@ -88,7 +88,8 @@ class Job:
         seconds, warehouse = self.streams.trigger_seconds, self.streams.warehouse
         trigger = {"availableNow": True} if seconds is None else {"processingTime": f"{seconds} seconds"}
         writer = rows.writeStream.queryName(f"{self.name}@{warehouse.root}").outputMode(output_mode).trigger(**trigger)
-        with _lent(warehouse.spark, self.settings):
+        # A query copies the session's settings when it starts.
+        with _starting, temporary_settings(warehouse.spark, self.settings):
             return writer.foreachBatch(handle).start(checkpointLocation=self.progress_folder)
 
 
@@ -119,20 +120,3 @@ def rereading(write: BatchWriter) -> BatchWriter:
             rows.unpersist()
 
     return write_cached
-
-
-@contextmanager
-def _lent(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply `settings` for a moment; a query copies the session's settings when it starts."""
-    with _starting:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)

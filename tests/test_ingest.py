@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tests.rows import at, values
+from tests.rows import at, frame, values
 from tillstream import tables
 from tillstream.sources.brokers import FolderBroker
 from tillstream.sources.exports import read_export
@@ -46,6 +46,14 @@ def test_the_start_position_only_counts_on_the_first_run(streams, feed):
     assert values(streams.table(tables.SALES).read(), "sale_id") == [("during the stop",), ("later",)]
 
 
+def test_recovery_fills_holes_and_keeps_what_is_stored(spark, streams, feed):
+    sales = streams.table(tables.SALES)
+    sales.replace(frame(spark, sales.spec.schema, [{"sale_id": "kept", "kafka_partition": 0, "kafka_offset": 1}] * 2))
+    feed.send(SALES, {"sale_id": "hole"}, {"sale_id": "stored already"}, {"sale_id": "new"})
+    finish(ingest.start_sales(replace(streams, start_position="latest"), recover=True))
+    assert values(sales.read(), "kafka_offset", "sale_id") == [(0, "hole"), (1, "kept"), (1, "kept"), (2, "new")]
+
+
 def test_a_job_on_a_timer_picks_up_new_messages(streams, feed):
     query = ingest.start_sales(replace(streams, start_position="latest", trigger_seconds=1))
     try:
@@ -95,6 +103,12 @@ def test_the_same_events_are_late_when_batches_follow_without_a_stop(spark, stre
     assert spark.conf.getAll == settings
 
 
+def test_a_small_batch_of_counts_becomes_one_file(streams, feed):
+    send_views(feed, [f"10:{minute:02}" for minute in range(60)])
+    finish(ingest.start_log_metrics(streams))
+    assert len(streams.table(tables.LOG_METRICS).read().inputFiles()) == 1
+
+
 def test_the_archive_files_events_under_their_own_day(streams, feed):
     feed.send(LOGS, {"page": "", "timestamp": "2025-04-13T23:30:00-01:00"}, b"not json")
     feed.send(LOGS, {"page": "", "timestamp": "2025-04-14T00:30:00"})

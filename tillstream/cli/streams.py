@@ -45,7 +45,7 @@ def register(commands: options.Commands) -> None:
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--trigger-seconds", type=int, default=DEFAULT_TRIGGER_SECONDS, help="default: %(default)s")
     pace.add_argument("--once", action="store_true", help="work off what the topics hold, then stop")
-    parser.add_argument("--recover", action="store_true", help="for sales: pass over positions that are stored")
+    parser.add_argument("--recover", action="store_true", help="for sales: after lost progress, add what is missing")
     parser.add_argument("--prices", metavar="PARQUET", help="for price-check: the list of product_id and price")
     parser.add_argument("--record-progress", action="store_true", help="keep each batch's figures in a table")
 

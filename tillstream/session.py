@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -31,6 +32,9 @@ def create_session(app_name: str, settings: Mapping[str, str] | None = None) ->
         return SparkSession.builder.config(map=dict(settings or {})).getOrCreate()
     spark = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
+    if _is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        # A stream opens one state store per partition, and Spark's default of 200 is meant for a cluster.
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
 
 
@@ -56,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstream-"))
     return context.getCheckpointDir()
@@ -82,8 +86,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame. The limit tells the optimizer so, which then drops whatever depends on it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -27,6 +27,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType,
 
 from tillstream import files
 from tillstream.operators.dedup import not_yet_stored
+from tillstream.session import no_rows
 
 SETTINGS = "spark.tillstream.database"
 DEFAULT_WRITERS = 4
@@ -79,7 +80,7 @@ class JdbcDatabase(Database):
     writers: int = DEFAULT_WRITERS
 
     def create(self, spark: SparkSession, table: DatabaseTable) -> None:
-        self._append(spark.read.schema(table.schema).parquet(), table)
+        self._append(no_rows(spark, table.schema), table)
 
     def write(self, rows: DataFrame, table: DatabaseTable) -> None:
         if table.updates:

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tillstream import files
 from tillstream.operators.merge import DELETED, MergeRule, apply_changes, collapse
+from tillstream.session import no_rows
 from tillstream.sinks.manifest import Batch, Manifest, Write
 
 # This many small writes in a row are rewritten as one, which keeps a long-running stream's table readable.
@@ -85,28 +86,28 @@ class Table:
     def draft(self, rows: DataFrame, batch: Batch | None = None) -> Draft:
         """Write `rows` as the table's next whole content, without showing them to readers yet."""
         current = self.manifest()
-        write = self._write(rows, current)
+        write = self._write(self._by_day(rows), current)
         return Draft(self._rows_of([write]), lambda: self._commit(current, [write], batch))
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make `rows` the whole content. They may be computed from the table itself."""
         current = self.manifest()
         if not current.has(batch):
-            self._commit(current, [self._write(rows, current)], batch)
+            self._commit(current, [self._write(self._by_day(rows), current)], batch)
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Make `rows` the content of `days`, clearing those that have no rows. Other days stay untouched."""
         current, replaced = self.manifest(), _day_names(days)
-        write = self._write(rows, current)
+        write = self._write(self._by_day(rows), current)
         if strays := sorted(set(write.days) - replaced):
             raise ValueError(f"Rows for {self.spec.name} lie outside the days being replaced: {strays}")
         self._commit(current, [*_narrowed(current.writes, lambda day: day not in replaced), write])
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add `rows` to a table without a key."""
+        """Add `rows` to a table without a key. New rows span few days, so they are written without a shuffle."""
         if self.spec.merge:
             raise ValueError(f"{self.spec.name} has a key; use upsert")
-        self._add(rows, batch)
+        self._add(self._as_stored(rows), batch)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, delete: DataFrame | None = None) -> None:
         """Merge `rows` by the table's rule and remove the keys of `delete`. A key may occur once in all.
@@ -120,12 +121,12 @@ class Table:
         if delete is not None:
             removals = delete.select(*rule.key, F.lit(True).alias(DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._add(changes, batch)
+        self._add(self._by_day(changes), batch)
 
     def compact(self) -> None:
         """Rewrite the table as one write, so that readers have no changes left to apply."""
         current = self.manifest()
-        self._commit(current, [self._write(self._sized(self._rows_of(current.writes)), current)])
+        self._commit(current, [self._write(self._in_full_files(self._rows_of(current.writes)), current)])
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced rows and failed writes, which a retention job may remove."""
@@ -146,29 +147,32 @@ class Table:
         current = self._commit(current, [*current.writes, self._write(rows, current, additions=1)], batch)
         # Only writes of equal weight are merged, so a row is rewritten a logarithmic number of times.
         while small := _mergeable_tail(current.writes):
-            if self.spec.merge:
-                rows = collapse(self._scan_changes(small), self.spec.merge, [_WRITE])
-            else:
-                rows = self._sized(self._scan(small))
-            merged = self._write(rows, current, additions=sum(write.additions for write in small))
+            rule = self.spec.merge
+            rows = collapse(self._scan_changes(small), rule, [_WRITE]) if rule else self._scan(small)
+            merged = self._write(self._in_full_files(rows), current, sum(write.additions for write in small))
             current = self._commit(current, [*current.writes[: -len(small)], merged])
 
-    def _sized(self, rows: DataFrame) -> DataFrame:
-        """`rows` in partitions of a good file size; `_write` sees to that itself for tables with days."""
-        return rows if self.spec.day_column else rows.hint("rebalance")
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        """The columns of `rows` that go into the files and folder names, in their declared types."""
+        typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema]
+        rows = rows.selectExpr(*typed, *([DELETED] if DELETED in rows.columns else []))
+        return rows.withColumn(self.spec.day_column, self.spec.day_from()) if self.spec.day_from else rows
+
+    def _in_full_files(self, rows: DataFrame) -> DataFrame:
+        """`rows` as stored, rebalanced so that a light day gets one file and a heavy one many tasks."""
+        day = self.spec.day_column
+        return self._as_stored(rows).hint("rebalance", *([day] if day else []))
 
-    def _write(self, rows: DataFrame, current: Manifest, additions: int = 0) -> Write:
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        """`rows` as stored. If the table has days they are gathered, or every task would write to each."""
+        return self._in_full_files(rows) if self.spec.day_column else self._as_stored(rows)
+
+    def _write(self, stored: DataFrame, current: Manifest, additions: int = 0) -> Write:
         folder = f"{_folder_prefix(current.number + 1)}-{uuid.uuid4().hex[:8]}"
         path, day = f"{self.path}/{folder}", self.spec.day_column
-        typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema]
-        rows = rows.selectExpr(*typed, *([DELETED] if DELETED in rows.columns else []))
+        stored.write.parquet(path, partitionBy=day)
         if day is None:
-            rows.write.parquet(path)
             return Write(folder, None, additions)
-        if self.spec.day_from:
-            rows = rows.withColumn(day, self.spec.day_from())
-        # Rebalancing gives a light day one file and splits a heavy day over many tasks.
-        rows.hint("rebalance", day).write.partitionBy(day).parquet(path)
         names = files.list_names(self.spark, path)
         return Write(folder, [name.split("=")[1] for name in names if name.startswith(f"{day}=")], additions)
 
@@ -189,8 +193,9 @@ class Table:
             paths = [f"{self.path}/{write.folder}" for write in writes]
         else:
             paths = [f"{self.path}/{write.folder}/{day}={name}" for write in writes for name in write.days]
-        reader = self.spark.read.schema(", ".join(columns))
-        return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
+        if not paths:
+            return no_rows(self.spark, ", ".join(columns))
+        return self.spark.read.schema(", ".join(columns)).option("basePath", self.path).parquet(*paths)
 
     def _scan_changes(self, writes: Sequence[Write]) -> DataFrame:
         return self._scan(writes, f"{DELETED} boolean").select(*self.columns, DELETED, _WRITE)

@@ -6,6 +6,8 @@ the job that writes to the warehouse and the one that writes to a database.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,9 +57,11 @@ def minute_counts(events: DataFrame) -> DataFrame:
 def start_sales(streams: Streams, recover: bool = False) -> StreamingQuery:
     """Append every sales message, readable or not, to the sales table exactly once.
 
-    Saved progress tells which batches are stored. If it was lost, `recover` makes the table itself the record: a
-    message is appended only if its broker position isn't there yet.
+    Saved progress tells which batches are stored. If it was lost, `recover` makes the table itself the record: the
+    topic is read from its start, and a message is appended only if its broker position isn't there yet.
     """
+    if recover:
+        streams = replace(streams, start_position="earliest")
     job, sales = streams.job("sales"), streams.table(tables.SALES)
 
     @rereading

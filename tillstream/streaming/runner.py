@@ -27,6 +27,7 @@ LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _starting = threading.Lock()
 
 
@@ -76,16 +77,19 @@ class Job:
 
         If `write` raises, the batch fails, and the next start delivers it again as the same `Batch`.
         """
+        seconds, warehouse = self.streams.trigger_seconds, self.streams.warehouse
+        # Spark turns adaptive execution off for a stateful stream. What is done with a batch is ordinary work.
+        batch_settings = {_ADAPTIVE: warehouse.spark.conf.get(_ADAPTIVE)}
 
         def handle(batch_rows: DataFrame, batch_id: int) -> None:
             # The query's id is saved with its progress, so batch numbers of a lost progress never clash.
             query_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             batch = Batch(query_id, batch_id)
-            write(batch_rows, batch)
+            with temporary_settings(batch_rows.sparkSession, batch_settings):
+                write(batch_rows, batch)
             if self.streams.after_batch:
                 self.streams.after_batch(batch)
 
-        seconds, warehouse = self.streams.trigger_seconds, self.streams.warehouse
         trigger = {"availableNow": True} if seconds is None else {"processingTime": f"{seconds} seconds"}
         writer = rows.writeStream.queryName(f"{self.name}@{warehouse.root}").outputMode(output_mode).trigger(**trigger)
         # A query copies the session's settings when it starts.
@@ -101,7 +105,8 @@ def into(table: Table) -> BatchWriter:
             # A stream's state only advances if the batch is computed, stored already or not.
             rows.write.format("noop").mode("append").save()
         elif table.spec.merge:
-            table.upsert(rows, batch)
+            # Changed keys come scattered over all state partitions, each of which would write a tiny file.
+            table.upsert(rows.hint("rebalance"), batch)
         else:
             table.append(rows, batch)
 

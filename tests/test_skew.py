@@ -17,6 +17,7 @@ from tillstream.operators.joins import fits_broadcast, join_null_safe, look_up
 from tillstream.operators.sequences import Sequences, exact_quantiles
 from tillstream.operators.skew import HotKeys, per_key
 from tillstream.operators.time_joins import join_latest_before, join_sums_after
+from tillstream.session import temporary_settings
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -73,7 +74,8 @@ def test_even_identical_rows_of_one_key_are_spread_over_tasks(spark):
     copies = spark.range(20_000, numPartitions=16).select((F.col("id") * 0 + 7).alias("key"), F.lit(1).alias("time"))
     numbered = Sequences.of(copies, ["key"], ["time"]).with_columns(place=sequences.position()).rows
     assert values(numbered, "place") == [(place,) for place in range(1, 20_001)]
-    assert largest_share(numbered.where("place > 0")) < 0.6
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        assert largest_share(numbered.where("place > 0")) < 0.3
     assert largest_share(look_up(copies, frame(spark, "key bigint, fact int", [(7, 1)]), ["key"])) < 0.6
 
 

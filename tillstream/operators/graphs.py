@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.joins import look_up
 from tillstream.operators.unions import stack
-from tillstream.session import materialize
+from tillstream.session import cached, materialize
 
 # A hub's edges are dealt out to tasks in shares of about this much weight.
 WEIGHT_PER_TASK = 100_000
@@ -51,35 +51,28 @@ def pagerank(nodes: DataFrame, edges: DataFrame, steps: int = 20, damping: float
         F.count("*"), F.count_if(F.col("strength") == 0), F.bit_or("cliques")
     ).first()
     even = 1 / max(count, 1)
-    tasks = F.greatest(F.ceil(F.col("strength") / WEIGHT_PER_TASK), F.lit(1))
-    outgoing = materialize(
-        look_up(both_ways(edges), nodes.select(F.col("node").alias("a"), "strength"), ["a"]).select(
-            F.col("a").alias("node"), F.pmod(F.xxhash64("b"), tasks).alias("task"), "b", "weight"
-        )
-    )
-    per_weight = F.try_divide("score", "strength")
-    blank = nodes.select("node", "strength", "cliques", F.lit(0.0).alias("received"))
-
-    scores, isolated_score = blank.withColumn("score", F.lit(even)), even
-    for step in range(1, steps + 1):
-        offers = scores.select("node", per_weight.alias("offer"), F.explode(F.sequence(F.lit(0), tasks - 1)).alias("task"))
-        over_edges = outgoing.join(offers, ["node", "task"]).select(
-            F.col("b").alias("node"), (F.col("offer") * F.col("weight")).alias("received")
-        )
-        own = scores.withColumn("received", _from_cliques(scores, per_weight, clique_bits)) if clique_bits else blank
-        # Isolated nodes all have the score that everybody gets for nothing, so it needs no pass over the data.
-        isolated_score = (1 - damping + damping * isolated * isolated_score) * even
-        scores = (
-            stack(own, over_edges)
-            .groupBy("node")
-            .agg(
-                F.max("strength").alias("strength"),
-                F.max("cliques").alias("cliques"),
-                (isolated_score + damping * F.sum("received")).alias("score"),
-            )
-        )
-        if clique_bits or step % _STEPS_PER_PLAN == 0:
-            scores = materialize(scores)
+    offer = F.try_divide("score", "strength")
+    shares = F.greatest(F.ceil(F.col("strength") / WEIGHT_PER_TASK), F.lit(1))
+    every_share = F.explode(F.sequence(F.lit(0), shares - 1)).alias("share")
+    unchanging = [F.max(name).alias(name) for name in ("strength", "cliques")]
+
+    outgoing = look_up(both_ways(edges).withColumnRenamed("a", "node"), nodes.select("node", "strength"), ["node"])
+    outgoing = outgoing.select("node", F.pmod(F.xxhash64("b"), shares).alias("share"), "b", "weight")
+    own = nodes.select("node", "strength", "cliques", F.lit(0.0).alias("received"))
+    scores, isolated_score = own.withColumn("score", F.lit(even)), even
+    # The edges are shuffled and sorted once; each step then moves only the scores.
+    with cached(outgoing.repartition("node", "share").sortWithinPartitions("node", "share")) as outgoing:
+        for step in range(1, steps + 1):
+            offers = scores.select("node", offer.alias("offer"), every_share)
+            passed = outgoing.join(offers, ["node", "share"]).selectExpr("b AS node", "offer * weight AS received")
+            if clique_bits:
+                own = scores.withColumn("received", _from_cliques(scores, offer, clique_bits))
+            # Isolated nodes all have the score that everybody gets for nothing, so it needs no pass over the data.
+            isolated_score = (1 - damping + damping * isolated * isolated_score) * even
+            score = isolated_score + damping * F.sum("received")
+            scores = stack(own, passed).groupBy("node").agg(*unchanging, score.alias("score"))
+            if clique_bits or step % _STEPS_PER_PLAN == 0 or step == steps:
+                scores = materialize(scores)
     return scores.select("node", "score")
 
 

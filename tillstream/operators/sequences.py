@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.joins import join_null_safe
 from tillstream.operators.skew import HotKeys
 from tillstream.operators.unions import stack
-from tillstream.session import materialize
+from tillstream.session import materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -184,7 +184,9 @@ def _part_by_part(split: DataFrame, key: Sequence[str], figures: Mapping[str, Fi
         .where(F.col("_parts") > 1)
         .drop("_parts")
     )
-    local = split.withColumns({name: figure.within(rows_of_part) for name, figure in figures.items()})
+    # One task per part: hashing would put some parts together, and adaptive execution all that compress well.
+    apart = split.repartitionById(shuffle_partitions(split.sparkSession), _PART)
+    local = apart.withColumns({name: figure.within(rows_of_part) for name, figure in figures.items()})
     combined = {name: figure.combine(F.col(name), F.col(carried[name])) for name, figure in figures.items()}
     joined = join_null_safe(local, F.broadcast(carries), [*key, _PART], "left")
     return joined.withColumns(combined).drop(*carried.values())

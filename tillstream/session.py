@@ -54,6 +54,11 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session cuts a shuffle."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
     context = spark.sparkContext
@@ -86,6 +91,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of the block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame. The limit tells the optimizer so, which then drops whatever depends on it."""
     return spark.createDataFrame([], schema).limit(0)

@@ -15,7 +15,6 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import chain
 from pathlib import Path
 from typing import Any
 from urllib.parse import urlparse
@@ -123,10 +122,12 @@ class TransactionalDatabase(Database):
             with closing(connect()) as connection, closing(connection.cursor()) as cursor:
                 try:
                     for batch in batches:
-                        for start in range(0, len(batch), _ROWS_PER_STATEMENT):
-                            some = batch.slice(start, _ROWS_PER_STATEMENT)
-                            values = list(chain.from_iterable(zip(*some.to_pydict().values())))
-                            cursor.execute(f"{insert} {', '.join([one_row] * len(some))} {on_conflict}", values)
+                        exact = batch.to_pandas(integer_object_nulls=True, timestamp_as_object=True)
+                        cells = exact.to_numpy(dtype=object, na_value=None)
+                        for start in range(0, len(cells), _ROWS_PER_STATEMENT):
+                            some = cells[start : start + _ROWS_PER_STATEMENT]
+                            statement = f"{insert} {', '.join([one_row] * len(some))} {on_conflict}"
+                            cursor.execute(statement, some.ravel().tolist())
                     connection.commit()
                 except BaseException:
                     connection.rollback()

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.session import temporary_settings
+from tillstream.session import cached, temporary_settings
 from tillstream.sinks.manifest import Batch
 from tillstream.sinks.table import Table, TableSpec
 from tillstream.sources.brokers import Broker, StartPosition
@@ -117,11 +117,8 @@ def rereading(write: BatchWriter) -> BatchWriter:
     """Wrap a writer that reads its batch several times: the batch is computed once, and skipped if it is empty."""
 
     def write_cached(rows: DataFrame, batch: Batch) -> None:
-        rows.persist()
-        try:
+        with cached(rows):
             if rows.count():
                 write(rows, batch)
-        finally:
-            rows.unpersist()
 
     return write_cached

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import shlex
+import sqlite3
+from contextlib import closing
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -72,6 +74,17 @@ def test_all_stream_jobs_run_side_by_side_on_imported_tables(run, warehouse, awk
     assert_matches_statement(warehouse.read("log_metrics"), "log_metrics_stream_upsert", awkward_exports)
 
 
+def test_database_jobs_fill_existing_tables_with_other_names(run, warehouse, feed, tmp_path):
+    (tmp_path / "warehouse").mkdir()
+    with closing(sqlite3.connect(warehouse.path("database.sqlite"))) as database:
+        database.execute("CREATE TABLE activity (page text, action text, window_start, window_end, count bigint)")
+        for _ in range(2):
+            feed.send(LOGS, {"action": "checkout", "timestamp": at("10:00")})
+            names = "--rename log_metrics=activity --rename cnt=count"
+            run(f"stream log-metrics-to-database {names} --exports {feed.folder} --start earliest --once")
+        assert database.execute("SELECT action, page, count FROM activity").fetchall() == [("checkout", None, 2)]
+
+
 def test_a_backfill_restores_what_the_stream_dropped(run, warehouse, feed):
     for time in ("10:00", "09:00"):
         feed.send(LOGS, {"action": "checkout", "timestamp": at(time)})

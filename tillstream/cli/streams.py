@@ -10,23 +10,38 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream import tables
 from tillstream.cli import options
 from tillstream.plans.daily_report import run_daily_report
-from tillstream.sinks.database import Database, configured_database
+from tillstream.sinks.database import Database, DatabaseTable, configured_database
 from tillstream.sources.brokers import FolderBroker, KafkaBroker
 from tillstream.streaming import checks, ingest, live_orders, live_sales, live_visitors, to_database
 from tillstream.streaming.monitor import Monitor
 from tillstream.streaming.runner import DEFAULT_TRIGGER_SECONDS, Streams
 
-JOBS: dict[str, Callable[[Streams, Namespace], StreamingQuery]] = {
+Starter = Callable[[Streams, Namespace], StreamingQuery]
+
+
+def _in_database(start: Callable[[Streams, Database, DatabaseTable], StreamingQuery], table: DatabaseTable) -> Starter:
+    def start_configured(streams: Streams, args: Namespace) -> StreamingQuery:
+        database = configured_database(streams.warehouse.spark, streams.warehouse.root)
+        return start(streams, database, table.renamed(dict(args.rename)))
+
+    return start_configured
+
+
+def _start_price_check(streams: Streams, args: Namespace) -> StreamingQuery:
+    return checks.start_price_check(streams, lambda: streams.warehouse.spark.read.parquet(args.prices))
+
+
+JOBS: dict[str, Starter] = {
     "sales": lambda streams, args: ingest.start_sales(streams, args.recover),
     "orders": lambda streams, _: ingest.start_orders(streams),
     "log-metrics": lambda streams, _: ingest.start_log_metrics(streams),
-    "sales-to-database": lambda streams, _: to_database.start_sales(streams, _database(streams)),
-    "orders-to-database": lambda streams, _: to_database.start_orders(streams, _database(streams)),
-    "log-metrics-to-database": lambda streams, _: to_database.start_log_metrics(streams, _database(streams)),
+    "sales-to-database": _in_database(to_database.start_sales, to_database.SALES_TABLE),
+    "orders-to-database": _in_database(to_database.start_orders, to_database.ORDERS_TABLE),
+    "log-metrics-to-database": _in_database(to_database.start_log_metrics, to_database.METRICS_TABLE),
     "guarded-orders": lambda streams, _: ingest.start_guarded_orders(streams),
     "log-archive": lambda streams, _: ingest.start_log_archive(streams),
     "quarantine": lambda streams, _: checks.start_quarantine(streams),
-    "price-check": lambda streams, args: _start_price_check(streams, args.prices),
+    "price-check": _start_price_check,
     "unique-sales": lambda streams, _: live_sales.start_unique_sales(streams),
     "sliding-revenue": lambda streams, _: live_sales.start_sliding_revenue(streams),
     "leaderboard": lambda streams, _: live_sales.start_leaderboard(streams, streams.table(tables.SALES).read()),
@@ -47,6 +62,7 @@ def register(commands: options.Commands) -> None:
     pace.add_argument("--once", action="store_true", help="work off what the topics hold, then stop")
     parser.add_argument("--recover", action="store_true", help="for sales: after lost progress, add what is missing")
     parser.add_argument("--prices", metavar="PARQUET", help="for price-check: the list of product_id and price")
+    options.add_pairs(parser, "--rename", "for the database jobs: what a table or a column is called there")
     parser.add_argument("--record-progress", action="store_true", help="keep each batch's figures in a table")
 
     _add_source(options.add_command(commands, "daily-report", daily_report), start="earliest")
@@ -85,11 +101,3 @@ def _streams(args: Namespace, trigger_seconds: int | None) -> Streams:
     source_options = dict(args.source_option)
     broker = KafkaBroker(args.kafka, source_options) if args.kafka else FolderBroker(args.exports, source_options)
     return Streams(options.warehouse(args), broker, args.start, trigger_seconds)
-
-
-def _database(streams: Streams) -> Database:
-    return configured_database(streams.warehouse.spark, streams.warehouse.root)
-
-
-def _start_price_check(streams: Streams, prices: str) -> StreamingQuery:
-    return checks.start_price_check(streams, lambda: streams.warehouse.spark.read.parquet(prices))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.conditions import present
 from tillstream.operators.joins import look_up
+from tillstream.operators.sequences import Sequences, key_sum
 from tillstream.session import materialize
 
 # A basket with more items than this is split over tasks, and the largest of those count as giants.
@@ -26,33 +27,37 @@ GIANTS = 10
 
 @dataclass(frozen=True)
 class Baskets:
-    """`members` has `basket`, `item`, the basket's `size`, and its `giant_bit`, which is 0 for most."""
+    """Baskets, of which a number are `giants`.
+
+    `members` has `basket`, `item`, the basket's `size`, and its `giant_bit`, which is 0 for most.
+    `items` has per `item` its `baskets`, its `companions` summed over them, and the mask of its `giants`.
+    """
 
     members: DataFrame
+    items: DataFrame
     giants: int
 
     @classmethod
     def of(cls, rows: DataFrame, basket: str, item: str) -> Baskets:
         """The sets of distinct non-null items per non-null basket."""
-        distinct = rows.where(present(basket, item)).select(basket, item).toDF("basket", "item").distinct()
-        sizes = distinct.groupBy("basket").agg(F.count("*").alias("size"))
-        members = materialize(look_up(distinct, sizes, ["basket"]))
+        lines = rows.where(present(basket, item)).select(basket, item).toDF("basket", "item")
+        sets = Sequences.of(lines, ["basket"], ["item"], distinct=True)
+        members = materialize(sets.with_columns(size=key_sum(F.lit(1))).rows)
+
         large = members.where(F.col("size") > ITEMS_PER_TASK).select("basket", "size").distinct()
         giants = large.orderBy(F.desc("size"), "basket").take(GIANTS)
         bits = (F.when(F.col("basket") == giant.basket, 1 << place) for place, giant in enumerate(giants))
-        return cls(members.withColumn("giant_bit", F.coalesce(*bits, F.lit(0))), len(giants))
-
-    def count(self) -> int:
-        """The number of baskets."""
-        return self.members.select("basket").distinct().count()
-
-    def items(self) -> DataFrame:
-        """Per `item`: its `baskets`, its `companions` summed over them, and the mask of its `giants`."""
-        return self.members.groupBy("item").agg(
+        members = members.withColumn("giant_bit", F.coalesce(*bits, F.lit(0)))
+        items = members.groupBy("item").agg(
             F.count("*").alias("baskets"),
             F.sum(F.col("size") - 1).alias("companions"),
             F.bit_or("giant_bit").alias("giants"),
         )
+        return cls(members, materialize(items), len(giants))
+
+    def count(self) -> int:
+        """The number of baskets."""
+        return self.members.select("basket").distinct().count()
 
     def ordinary_pairs(self) -> DataFrame:
         """Every two `items` that share an ordinary basket, and in how many such `baskets`."""
@@ -71,7 +76,7 @@ class Baskets:
         occurrences = self._seeds(support)
         while True:
             grown = materialize(_grow(occurrences))
-            frequent = materialize(self._frequent(grown, support))
+            frequent = self._frequent(grown, support)
             yield frequent
             if frequent.isEmpty():
                 return
@@ -91,16 +96,17 @@ class Baskets:
         return _singletons(seeds)
 
     def _frequent(self, occurrences: DataFrame, support: int) -> DataFrame:
+        """The sets among `occurrences` that reach `support`: ordinary baskets by count, and giants by mask."""
         counts = occurrences.groupBy("items").agg(F.count_if(F.col("giant_bit") == 0).alias("baskets"))
         if self.giants:
-            hopeful = counts.where(F.col("baskets") + self.giants >= support)
-            masks = self.items().select("item", "giants")
+            hopeful = materialize(counts.where(F.col("baskets") + self.giants >= support))
+            masks = self.items.select("item", "giants")
             counts = (
                 look_up(hopeful.withColumn("item", F.explode("items")), masks, ["item"])
                 .groupBy("items")
                 .agg((F.first("baskets") + F.bit_count(F.bit_and("giants"))).alias("baskets"))
             )
-        return counts.where(F.col("baskets") >= support)
+        return materialize(counts.where(F.col("baskets") >= support))
 
 
 def _singletons(members: DataFrame) -> DataFrame:

@@ -65,10 +65,9 @@ class ModelChain:
         return self.publish_full()
 
     def backlog(self, run_date: date) -> DataFrame:
-        """The runs of ended days that the incremental model, or another one of the ledger, hasn't done."""
-        ledger = self.ledger.read()
-        models = ledger.select("model_name").union(self._incremental_name()).distinct()
-        return backlog_report(ledger, models, self.seed.read(), *self._buildable(run_date))
+        """The runs of ended days that the incremental model hasn't done, with the seed rows that wait in them."""
+        first, last = self._buildable(run_date)
+        return backlog_report(self.ledger.read(), self._incremental_name(), self.seed.read(), first, last)
 
     def publish_full(self, force: bool = False) -> Build:
         """Rebuild the full model and publish it if its audit passes. If it is up to date, that takes `force`."""
@@ -90,8 +89,7 @@ class ModelChain:
         return self.warehouse.spark.sql("SELECT :name AS model_name", {"name": self.incremental.spec.name})
 
     def _missing(self, first: date, last: date) -> DataFrame:
-        own = self.ledger.read().where(F.col("model_name") == self.incremental.spec.name)
-        return missing_days(own, self._incremental_name(), first, last)
+        return missing_days(self.ledger.read(), self._incremental_name(), first, last)
 
     def _compute(self, days: list[date]) -> None:
         """Replace the ascending `days` in one job, however many they are, and record them as done."""

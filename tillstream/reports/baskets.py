@@ -31,11 +31,8 @@ def families(baskets: Baskets, support: int = 2, one_in: int = 20) -> DataFrame:
     either = F.col("baskets_a") + F.col("baskets_b") - F.col("together")
     links = _counted_pairs(baskets, support).where(F.col("together") * one_in >= either)
     roots = connected_components(links.selectExpr("product_a AS a", "product_b AS b"))
-    products = (
-        baskets.items()
-        .join(roots, F.col("item") == F.col("node"), "left")
-        .select(F.col("item").alias("product_id"), F.coalesce("root", "item").alias("family_id"))
-    )
+    rooted = baskets.items.join(roots, F.col("item") == F.col("node"), "left")
+    products = rooted.select(F.col("item").alias("product_id"), F.coalesce("root", "item").alias("family_id"))
     sizes = roots.groupBy(F.col("root").alias("family_id")).agg((F.count("*") + 1).alias("family_size"))
     return look_up(products, sizes, ["family_id"], "left").fillna({"family_size": 1})
 
@@ -51,7 +48,7 @@ def frequent_sets(baskets: Baskets, support: int = 5) -> DataFrame:
 
 def centrality(baskets: Baskets) -> DataFrame:
     """Each product's number of `neighbours` and its PageRank `score`, weighted by shared baskets."""
-    nodes = materialize(baskets.items().selectExpr("item AS node", "companions AS strength", "giants AS cliques"))
+    nodes = baskets.items.selectExpr("item AS node", "companions AS strength", "giants AS cliques")
     edges = materialize(baskets.ordinary_pairs().selectExpr("items[0] AS a", "items[1] AS b", "baskets AS weight"))
 
     outside_giants, within_giants = edges, F.lit(0)
@@ -73,7 +70,7 @@ def centrality(baskets: Baskets) -> DataFrame:
 
 
 def _counted_pairs(baskets: Baskets, support: int) -> DataFrame:
-    counts = baskets.items().select("item", "baskets")
+    counts = baskets.items.select("item", "baskets")
     pairs = baskets.frequent_pairs(support).selectExpr(
         "items[0] AS product_a", "items[1] AS product_b", "baskets AS together"
     )

@@ -69,12 +69,12 @@ def outcome_probabilities(events: DataFrame) -> DataFrame:
     """
     statuses = (*OPEN_STATUSES, *FINAL_STATUSES)
     before, status = F.col("previous_status"), F.col("status")
-    moves = status_moves(events.where(status.isin(*statuses))).rows
+    moves = status_moves(events.where(status.isin(*statuses))).rows.groupBy(before, status).count()
 
     def weights_from(source: str) -> Column:
         """One weight per status, and a last one for getting stuck in an open status."""
-        counts = (F.count_if((before == source) & (status == target)) for target in statuses)
-        return F.array(*counts, F.lit(0)).cast("array<double>").alias(source)
+        counts = (F.sum(F.when((before == source) & (status == target), F.col("count"))) for target in statuses)
+        return F.array(*(F.coalesce(count, F.lit(0.0)) for count in counts), F.lit(0.0)).alias(source)
 
     chain = moves.agg(*map(weights_from, OPEN_STATUSES))
     for place, eliminated in enumerate(OPEN_STATUSES):

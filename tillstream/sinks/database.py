@@ -53,6 +53,25 @@ class DatabaseTable:
     def fields(self) -> list[StructField]:
         return StructType.fromDDL(self.schema).fields
 
+    @property
+    def columns(self) -> list[str]:
+        return [column.name for column in self.fields]
+
+    def renamed(self, names: Mapping[str, str]) -> DatabaseTable:
+        """The same table for a database that knows it, or some of its columns, by other `names`."""
+
+        def new(name: str) -> str:
+            return names.get(name, name)
+
+        return DatabaseTable(
+            name=new(self.name),
+            schema=", ".join(f"`{new(column.name)}` {column.dataType.simpleString()}" for column in self.fields),
+            key=tuple(map(new, self.key)),
+            read_by=new(self.read_by),
+            updates=tuple(map(new, self.updates)),
+            nullable_key=tuple(map(new, self.nullable_key)),
+        )
+
 
 class Database(ABC):
     """Writing the same rows twice leaves any of these databases as writing them once does."""
@@ -63,7 +82,7 @@ class Database(ABC):
 
     @abstractmethod
     def write(self, rows: DataFrame, table: DatabaseTable) -> None:
-        """Insert new keys and update stored ones; `rows` hold each key once."""
+        """Insert new keys and update stored ones. `rows` hold each key once; their columns count by position."""
 
     @abstractmethod
     def read(self, spark: SparkSession, table: DatabaseTable) -> DataFrame:
@@ -84,7 +103,7 @@ class JdbcDatabase(Database):
     def write(self, rows: DataFrame, table: DatabaseTable) -> None:
         if table.updates:
             raise ValueError("Upserts need a postgresql: or sqlite: database")
-        new = not_yet_stored(rows, self.read(rows.sparkSession, table), *table.key)
+        new = not_yet_stored(rows.toDF(*table.columns), self.read(rows.sparkSession, table), *table.key)
         self._append(new.repartition(self.writers, *table.key), table)
 
     def read(self, spark: SparkSession, table: DatabaseTable) -> DataFrame:
@@ -135,7 +154,7 @@ class TransactionalDatabase(Database):
             return iter(())
 
         # Sorted keys touch each page of the database's index once.
-        shares = rows.repartition(self.writers, *table.key).sortWithinPartitions(*table.key)
+        shares = rows.toDF(*table.columns).repartition(self.writers, *table.key).sortWithinPartitions(*table.key)
         stored = shares.select(*map(self._stored_form, table.fields))
         stored.mapInArrow(write_share, stored.schema).write.format("noop").mode("append").save()
 

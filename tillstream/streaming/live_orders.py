@@ -64,7 +64,7 @@ def start_unpaid_alerts(streams: Streams, time_to_pay: timedelta = TIME_TO_PAY)
     clock = streams.table(tables.ORDERS_CLOCK)
 
     @rereading
-    def judge(changed: DataFrame, batch: Batch) -> None:
+    def update_alerts(changed: DataFrame, batch: Batch) -> None:
         latest = clock.read().union(changed.select("latest_ts")).agg(F.max("latest_ts").alias("latest_ts"))
         now = latest.select(F.unix_micros("latest_ts")).first()[0] - utc.micros(CLOCK_DELAY)
         overdue = F.unix_micros("deadline") < now
@@ -93,7 +93,7 @@ def start_unpaid_alerts(streams: Streams, time_to_pay: timedelta = TIME_TO_PAY)
         )
         .withColumn("deadline", utc.shifted("created_ts", time_to_pay))
     )
-    return job.start(item_times, judge, "update")
+    return job.start(item_times, update_alerts, "update")
 
 
 def _order_progress(items: DataFrame) -> DataFrame:

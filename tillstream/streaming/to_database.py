@@ -1,4 +1,7 @@
-"""The ingestion jobs with a relational database in place of the warehouse."""
+"""The ingestion jobs with a relational database in place of the warehouse.
+
+Each takes its `table`, so that it can also fill one whose columns are `renamed`.
+"""
 
 from __future__ import annotations
 
@@ -32,7 +35,8 @@ def start_sales(streams: Streams, database: Database, table: DatabaseTable = SAL
     """Append every sales message; one whose broker position is already stored is passed over."""
     job = streams.job("sales_to_database")
     database.create(streams.warehouse.spark, table)
-    return job.start(stored_columns(job.events(SALES), SALES), rereading(lambda rows, _: database.write(rows, table)))
+    events = stored_columns(job.events(SALES), SALES)
+    return job.start(events, rereading(lambda rows, _: database.write(rows, table)))
 
 
 def start_orders(streams: Streams, database: Database, table: DatabaseTable = ORDERS_TABLE) -> StreamingQuery:

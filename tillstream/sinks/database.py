@@ -91,7 +91,11 @@ class Database(ABC):
 
 @dataclass(frozen=True)
 class JdbcDatabase(Database):
-    """Appends through Spark's JDBC source, for tables keyed by a topic partition and an offset."""
+    """Appends through Spark's JDBC source, for tables keyed by a topic partition and an offset.
+
+    Stored positions are passed over once per batch, not once per task. So unless the table has been given a unique
+    index, a task that is lost just after its commit appends its rows again.
+    """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)

@@ -13,7 +13,8 @@ from tillstream.functions import utc
 from tillstream.functions.conditions import holds, present
 from tillstream.operators.dedup import last_per_key
 from tillstream.operators.joins import look_up
-from tillstream.session import run_together
+from tillstream.operators.unions import stack
+from tillstream.session import cached, run_together
 from tillstream.shop import FINAL_STATUSES, ITEM
 from tillstream.sinks.manifest import Batch
 from tillstream.sources.topics import ORDERS
@@ -22,32 +23,30 @@ from tillstream.streaming.runner import LARGE_STATE, Streams, rereading
 TIME_TO_PAY = timedelta(hours=1)
 CLOCK_DELAY = timedelta(minutes=5)
 
+# Equal times are decided by the status itself, so that the order of arrival never matters.
+_LATEST_STATUS = ("event_ts", "status")
+
 
 def start_order_states(streams: Streams, stored_events: DataFrame) -> StreamingQuery:
-    """Keep each item's current status and each order's progress; the first run starts from `stored_events`."""
+    """Keep each item's current status and each order's progress; the first run starts from `stored_events`.
+
+    The stored items are the state. One row per item, and not per order, keeps even a giant order divisible.
+    """
     job = streams.job("order_states")
     items, orders = streams.table(tables.ITEM_STATES), streams.table(tables.ORDER_STATES)
 
     def usable(events: DataFrame) -> DataFrame:
         return events.where(present(*items.columns)).select(*items.columns)
 
-    def current(events: DataFrame) -> DataFrame:
-        return last_per_key(events, ITEM, ["event_ts", "status"])
-
     @rereading
     def advance(rows: DataFrame, batch: Batch) -> None:
-        # Order numbers rise over time, so their range lets the scan skip the files of long-finished orders.
-        lowest, highest = rows.agg(F.min("order_number"), F.max("order_number")).first()
-
-        def touched(*key: str) -> DataFrame:
-            in_range = items.read().where(F.col("order_number").between(lowest, highest))
-            return look_up(in_range, rows.select(*key).distinct(), key, "left_semi")
-
-        items.upsert(current(rows.unionByName(touched(*ITEM))), batch)
-        orders.upsert(_order_progress(touched("order_number")), batch)
+        events = stack(rows.withColumn("in_batch", F.lit(True)), _items_of_same_orders(items.read(), rows))
+        with cached(last_per_key(events, ITEM, _LATEST_STATUS, touched=F.bool_or("in_batch"))) as current:
+            items.upsert(current.where("touched").hint("rebalance"), batch)
+            orders.upsert(_order_progress(current), batch)
 
     opening = Batch("stored events", 0)
-    items.replace(current(usable(stored_events)), opening)
+    items.replace(last_per_key(usable(stored_events), ITEM, _LATEST_STATUS), opening)
     orders.replace(_order_progress(items.read()), opening)
     return job.start(usable(job.events(ORDERS)), advance)
 
@@ -96,6 +95,13 @@ def start_unpaid_alerts(streams: Streams, time_to_pay: timedelta = TIME_TO_PAY)
     return job.start(item_times, update_alerts, "update")
 
 
+def _items_of_same_orders(items: DataFrame, events: DataFrame) -> DataFrame:
+    # Order numbers rise over time, so their range lets the scan skip the rows of long-finished orders.
+    lowest, highest = events.agg(F.min("order_number"), F.max("order_number")).first()
+    in_range = items.where(F.col("order_number").between(lowest, highest))
+    return look_up(in_range, events.select("order_number").distinct(), ["order_number"], "left_semi")
+
+
 def _order_progress(items: DataFrame) -> DataFrame:
     progress = items.groupBy("order_number").agg(
         F.count("*").alias("item_count"),

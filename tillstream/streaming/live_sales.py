@@ -14,8 +14,9 @@ from tillstream.functions.conditions import present
 from tillstream.operators.dedup import first_per_key, not_yet_stored
 from tillstream.operators.joins import look_up
 from tillstream.operators.time_joins import join_sums_after
+from tillstream.session import cached
 from tillstream.sinks.manifest import Batch
-from tillstream.sinks.table import days_in
+from tillstream.sinks.table import Table, days_in
 from tillstream.sources.topics import ARRIVAL, LOGS, POSITION, SALES, Topic, across_topics
 from tillstream.streaming.runner import LARGE_STATE, Streams, into, rereading
 
@@ -93,7 +94,8 @@ def start_payment_matches(streams: Streams, span: timedelta = SALE_FOLLOWS_PAYME
     """
     job = streams.job("payment_matches")
     seen, matches = streams.table(tables.PAYMENTS_AND_SALES), streams.table(tables.PAYMENT_MATCHES)
-    is_payment, slot = F.col("topic") == LOGS.name, utc.slot_of("event_ts", span)
+    is_payment = F.col("topic") == LOGS.name
+    sums = {"sale_count": F.lit(1), "amount": F.col("amount")}
 
     def side(topic: Topic) -> DataFrame:
         events = job.events(topic).where(present("user_id", "event_ts"))
@@ -102,18 +104,25 @@ def start_payment_matches(streams: Streams, span: timedelta = SALE_FOLLOWS_PAYME
     @rereading
     def rematch(rows: DataFrame, batch: Batch) -> None:
         seen.append(rows, batch)
-        # An event concerns the payments of its slot and the one before, whose sales reach one slot further.
-        reach = F.sequence(*(utc.day_of(utc.shifted("event_ts", 2 * way * span)) for way in (-1, 1)))
-        stored = seen.read(days_in(rows, F.explode(reach))).withColumn("slot", slot)
+        with cached(_events_around(seen, rows, span)) as nearby:
+            payments = nearby.where(is_payment & F.col("affected")).select(*POSITION, "user_id", "event_ts")
+            matched = join_sums_after(payments, nearby.where(~is_payment), "user_id", "event_ts", span, sums)
+            matches.upsert(matched.withColumnRenamed("event_ts", "payment_ts"), batch)
 
-        def near_batch(events: DataFrame, last_step: int) -> DataFrame:
-            slots = rows.select("user_id", F.explode(F.sequence(slot - 1, slot + last_step)).alias("slot"))
-            return look_up(events, slots.distinct(), ["user_id", "slot"], "left_semi")
+    return job.start(across_topics(side, [LOGS, SALES]).select(*seen.columns), rematch)
 
-        payments = near_batch(stored.where(is_payment), 0).select(*POSITION, "user_id", "event_ts")
-        sales = near_batch(stored.where(~is_payment), 1)
-        sums = {"sale_count": F.lit(1), "amount": F.col("amount")}
-        matched = join_sums_after(payments, sales, "user_id", "event_ts", span, sums)
-        matches.upsert(matched.withColumnRenamed("event_ts", "payment_ts"), batch)
 
-    return job.start(across_topics(side, [LOGS, SALES]).select(*seen.columns), rematch)
+def _events_around(seen: Table, new: DataFrame, span: timedelta) -> DataFrame:
+    """The stored events that lie, for the same user, in the slot of a `new` one or in a neighbouring slot.
+
+    Slots are one `span` long. A new event has `affected` the payments of its own slot and the one before, whose
+    sales reach one slot further.
+    """
+    key, slot, step = ["user_id", "slot"], utc.slot_of("event_ts", span), F.col("step")
+    slots = (
+        new.withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("user_id", (slot + step).alias("slot"))
+        .agg((F.min(step) <= 0).alias("affected"))
+    )
+    reach = F.sequence(*(utc.day_of(utc.shifted("event_ts", by)) for by in (-2 * span, 2 * span)))
+    return look_up(seen.read(days_in(new, F.explode(reach))).withColumn("slot", slot), slots, key)

@@ -36,11 +36,10 @@ def recommend(sales: DataFrame, count: int = 10) -> DataFrame:
         "rank",
         (F.col("purchases") * F.col("confidence")).alias("affinity"),
     )
-    # A buyer of n products still has `count` new ones among the n + `count` most popular.
-    needed_ranks = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("rank")
-    by_popularity = look_up(owned.groupBy("user_id").count().select("user_id", needed_ranks), ranking, ["rank"])
+    by_popularity = look_up(_needed_ranks(owned, count), ranking, ["rank"])
 
     score = F.coalesce(F.sum("affinity").cast("double"), F.lit(0.0)) + POPULARITY_WEIGHT / F.min("rank")
+    # With the filter on `place`, each task keeps only its own best per buyer before the shuffle.
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
         stack(by_rule, by_popularity, owned)
@@ -52,6 +51,17 @@ def recommend(sales: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def _needed_ranks(owned: DataFrame, count: int) -> DataFrame:
+    """Per buyer of n products the ranks 1 to n + `count`, among which at least `count` products are new to them.
+
+    The buyer's first product brings the first ranks and each further one a single rank, so no row lists them all.
+    """
+    numbered = Sequences.of(owned, ["user_id"], ["product_id"]).with_columns(nth=position()).rows
+    last = F.col("nth") + count
+    first = F.when(F.col("nth") == 1, 1).otherwise(last)
+    return numbered.select("user_id", F.explode(F.sequence(first, last)).alias("rank"))
+
+
 def _ranking(owned: DataFrame) -> DataFrame:
     """Each product's `rank` by its number of buyers."""
     by_buyers = Sequences.long(owned.groupBy("product_id").count(), [], [F.desc("count"), "product_id"])

@@ -29,6 +29,7 @@ def not_yet_stored(rows: DataFrame, stored: DataFrame, partition: str, offset: s
 
     Only the offset range that `rows` span in each topic partition is read from `stored`.
     """
+    # One row per topic partition is collected.
     spans = rows.groupBy(partition).agg(F.min(offset), F.max(offset)).collect()
     in_span = ((F.col(partition) == number) & F.col(offset).between(low, high) for number, low, high in spans)
     positions = stored.where(any_of(in_span)).select(partition, offset).distinct()

@@ -81,6 +81,7 @@ def _counted_pairs(baskets: Baskets, support: int) -> DataFrame:
 
 def _neighbours_within_giants(nodes: DataFrame, giants: int) -> Column:
     """How many other products share a giant basket with a node. That depends on its short mask alone."""
+    # One row per mask is collected, and there are at most 2 ** `giants` masks.
     sizes = nodes.where(F.col("cliques") > 0).groupBy("cliques").count().collect()
     reached = (sum(size for other, size in sizes if other & mask) for mask in range(1 << giants))
     return F.get(F.lit([max(count - 1, 0) for count in reached]), "cliques")

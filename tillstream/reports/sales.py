@@ -97,6 +97,7 @@ def rfm_scores(stored: DataFrame, as_of: date) -> DataFrame:
     )
     shares = {f"bar_{step}": Fraction(step, RFM_GRADES) for step in range(1, RFM_GRADES)}
     quantiles = exact_quantiles(stacked, ["score"], "merit", shares)
+    # One row per score is collected.
     bars = {row.score: [row[name] for name in shares] for row in quantiles.collect()}
 
     def grade(score: str) -> Column:

@@ -32,9 +32,8 @@ def create_session(app_name: str, settings: Mapping[str, str] | None = None) ->
         return SparkSession.builder.config(map=dict(settings or {})).getOrCreate()
     spark = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
-    if _is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        # A stream opens one state store per partition, and Spark's default of 200 is meant for a cluster.
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    if _is_local(spark):
+        _fit_to_one_machine(spark)
     return spark
 
 
@@ -114,3 +113,18 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
+
+
+def _fit_to_one_machine(spark: SparkSession) -> None:
+    """Replace those of Spark's defaults that are meant for a cluster, unless the user has set them."""
+    settings = {
+        # A stream opens one state store per partition.
+        _SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
+        # Lets all cores share in writing a small table with many days.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        # Local folders are listed faster than a job to list them can start.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    }
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -103,6 +103,14 @@ def test_the_same_events_are_late_when_batches_follow_without_a_stop(spark, stre
     assert spark.conf.getAll == settings
 
 
+def test_nothing_is_late_in_the_first_batch_however_old(streams, feed):
+    for _ in range(2):
+        send_views(feed, ["1969-12-31 23:00:30", "10:00"])
+        finish(ingest.start_log_metrics(streams))
+    counts = values(streams.table(tables.LOG_METRICS).read(), "window_start", "cnt")
+    assert counts == [(at("1969-12-31 23:00"), 1), (at("10:00"), 2)]
+
+
 def test_a_small_batch_of_counts_becomes_one_file(streams, feed):
     send_views(feed, [f"10:{minute:02}" for minute in range(60)])
     finish(ingest.start_log_metrics(streams))

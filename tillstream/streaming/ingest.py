@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +22,6 @@ from tillstream.sinks.manifest import Batch
 from tillstream.sources.topics import ARRIVAL, BROKER_COLUMNS, LOGS, ORDERS, POSITION, SALES, Topic
 from tillstream.streaming.runner import BatchWriter, Streams, into, rereading
 
-METRIC_WINDOW = "1 minute"
 METRIC_LATENESS = "5 minutes"
 
 # By default Spark applies a new watermark to late events one batch after it moved, or at once if an idle batch
@@ -45,12 +44,13 @@ def newest_order_events(events: DataFrame) -> DataFrame:
     return last_per_key(identified, ["order_id"], ["event_ts", *POSITION])
 
 
-def minute_counts(events: DataFrame) -> DataFrame:
+def minute_counts(events: DataFrame, *further_keys: Column) -> DataFrame:
     """Log events per clock minute, action and page, for a batch or a stream. Untimed events count nowhere."""
     return (
-        events.groupBy(F.window("event_ts", METRIC_WINDOW).alias("minute"), "action", "page")
+        events.where(present("event_ts"))
+        .groupBy(utc.floor_to("event_ts", utc.MINUTE).alias("window_start"), "action", "page", *further_keys)
         .agg(F.count("*").alias("cnt"))
-        .selectExpr("minute.start AS window_start", "minute.end AS window_end", "action", "page", "cnt")
+        .select("window_start", utc.shifted("window_start", utc.MINUTE).alias("window_end"), "action", "page", "cnt")
     )
 
 
@@ -113,7 +113,10 @@ def start_minute_counts(streams: Streams, name: str, write: BatchWriter) -> Stre
     """Hand the changed `minute_counts` of the logs topic to `write`, forgetting minutes behind the watermark."""
     job = streams.job(name, _PROMPT_WATERMARK)
     timed = job.events(LOGS).select("action", "page", "event_ts").where(present("event_ts"))
-    return job.start(minute_counts(timed.withWatermark("event_ts", METRIC_LATENESS)), write, "update")
+    # Spark's first watermark is 1970. Earlier times are judged as that instant, so that no first batch is late.
+    clocked = timed.withColumn("clock", F.greatest("event_ts", F.timestamp_micros(F.lit(0))))
+    counts = minute_counts(clocked.withWatermark("clock", METRIC_LATENESS), F.window("clock", "1 minute"))
+    return job.start(counts, write, "update")
 
 
 def start_arrivals(streams: Streams, topic: Topic) -> StreamingQuery:

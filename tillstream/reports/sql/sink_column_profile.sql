@@ -1,4 +1,8 @@
-WITH cells AS (
+WITH declared AS (
+    SELECT 'log_history' AS table_name, column_name, column_type FROM (DESCRIBE log_history)
+    UNION ALL SELECT 'sale_history', column_name, column_type FROM (DESCRIBE sale_history)
+    UNION ALL SELECT 'order_history', column_name, column_type FROM (DESCRIBE order_history)
+), cells AS (
     SELECT 'log_history' AS table_name, *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM log_history) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL
@@ -8,10 +12,8 @@ WITH cells AS (
     SELECT 'order_history', *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM order_history) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
+SELECT table_name, column_name, count(cells.column_name) AS row_count, row_count - count(value) AS null_count,
        count(DISTINCT value) AS distinct_count,
-       max(length(value)::INTEGER) FILTER (
-           column_name IN ('log_id', 'action', 'page', 'sale_id', 'order_id', 'order_number', 'status', 'kafka_topic')
-       ) AS max_length
-FROM cells
-GROUP BY ALL
+       max(length(value)::INTEGER) FILTER (column_type = 'VARCHAR') AS max_length
+FROM declared LEFT JOIN cells USING (table_name, column_name)
+GROUP BY table_name, column_name

@@ -1,13 +1,12 @@
 """Exact deduplication by recipes of content-defined chunks, in DataFrame functions only.
 
-A text is cut where its own bytes say so, which gives equal passages equal chunks wherever they stand. Each task
+A text is cut where its own characters say so, which gives equal passages equal chunks wherever they stand. Each task
 sends each of its distinct chunks through one shuffle, where the chunk's identifier is verified byte by byte. From
 then on a document is its *recipe*, the ordered list of those identifiers, at about a hundredth of its size.
 """
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,22 +19,22 @@ from tillstream.session import materialize
 
 @dataclass(frozen=True)
 class Chunking:
-    """A chunk ends with the first *anchor* past its `min_bytes`, or after `max_bytes` if there is none.
+    """A chunk ends with the first *anchor* past its `min_chars`, or after `max_chars` if there is none.
 
-    An anchor is `anchor_bytes` bytes of which each falls into its own fixed, arbitrary quarter of all byte values.
-    Fewer `digest_bits` make more digests collide, which costs time but never changes a result.
+    An anchor is `anchor_chars` characters that recur three characters after their end, which happens now and then
+    in every script. Fewer `digest_bits` make more digests collide, which costs time but never changes a result.
     """
 
-    min_bytes: int = 512
-    max_bytes: int = 8192
-    anchor_bytes: int = 4
+    min_chars: int = 512
+    max_chars: int = 8192
+    anchor_chars: int = 2
     digest_bits: int = 64
 
     def chunks(self, text: Column) -> Column:
-        """The chunks of a text, spelt with one character per byte so that anchors work alike in every script."""
-        anchor = "".join(_quarter_of_bytes(place) for place in range(self.anchor_bytes))
-        pattern = f"(?s).{{{self.min_bytes},{self.max_bytes}}}?{anchor}|.{{1,{self.max_bytes}}}"
-        return F.regexp_extract_all(F.decode(text.cast("binary"), "ISO-8859-1"), F.lit(pattern), 0)
+        """The chunks of a text, in order."""
+        anchor = rf"({'.' * self.anchor_chars})...\1"
+        pattern = f"(?s).{{{self.min_chars},{self.max_chars}}}?{anchor}|.{{1,{self.max_chars}}}"
+        return F.regexp_extract_all(text, F.lit(pattern), 0)
 
     def digest(self, chunk: Column) -> Column:
         """A chunk's hash."""
@@ -83,9 +82,3 @@ def _variants(uses: DataFrame) -> DataFrame:
     ranks = materialize(uses.select("digest", "chunk").distinct().withColumn("variant", rank))
     in_order = F.sort_array(F.collect_list(F.struct("place", "variant")))["variant"]
     return materialize(look_up(uses, ranks, ["digest", "chunk"]).groupBy(*KEY).agg(in_order.alias("variants")))
-
-
-def _quarter_of_bytes(place: int) -> str:
-    """The character class for one place of the anchor: one byte value out of every four in a row."""
-    draws = hashlib.sha512(bytes([place])).digest()
-    return "[" + "".join(f"\\x{4 * four + draw % 4:02x}" for four, draw in enumerate(draws)) + "]"

@@ -7,6 +7,7 @@ shard of the examples carries the shared state through its own examples in a tas
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,23 +25,33 @@ from tillstream.session import cached, materialize
 _MIXER = 0x9E3779B97F4A7C15
 # Stands for a word that repeats the one before it, so that stammering looks alike whatever the word.
 _DITTO = xxh3_64_intdigest(b" ")
+# A word's shape is what is left when its small letters are dropped and its capitals and digits are made alike.
+_SHAPES = bytes.maketrans((string.ascii_uppercase + string.digits).encode(), b"A" * 26 + b"0" * 10)
+_SHAPELESS = string.ascii_lowercase.encode() + bytes(range(0x80, 0x100))
 
 
 @dataclass(frozen=True)
 class Features:
-    """Word n-grams of up to `longest` words, hashed into 2 ** `bits` places."""
+    """N-grams of up to `longest` words, hashed into 2 ** `bits` places.
+
+    Each counts once as it is spelt and once by its shape, which carries over to words that training never saw.
+    """
 
     longest: int = 2
     bits: int = 19
 
     def of(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """A text as a sparse vector: damped counts scaled to length 1, and a constant in a last place for the bias."""
-        words = np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64)
-        words[1:][words[1:] == words[:-1]] = _DITTO
-        grams = [words]
+        words = text.split()
+        shapes = b" ".join(words).translate(_SHAPES, _SHAPELESS).split(b" ")
+        tokens = np.stack([np.fromiter(map(xxh3_64_intdigest, row), np.uint64, len(words)) for row in (words, shapes)])
+        tokens[1] *= _MIXER
+        tokens[:, 1 + np.flatnonzero(tokens[0, 1:] == tokens[0, :-1])] = _DITTO
+        grams = [tokens]
         for length in range(1, self.longest):
-            grams.append(grams[-1][:-1] * _MIXER + words[length:])
-        places, counts = np.unique((np.concatenate(grams) >> 64 - self.bits).astype(np.int32), return_counts=True)
+            grams.append(grams[-1][:, :-1] * _MIXER + tokens[:, length:])
+        hashed = (np.concatenate(grams, axis=None) >> 64 - self.bits).astype(np.int32)
+        places, counts = np.unique(hashed, return_counts=True)
         values = np.sqrt(counts / max(counts.sum(), 1))
         return np.append(places, 1 << self.bits), np.append(values, 1.0)
 

@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -118,7 +119,7 @@ def _write_part(
         name = f"ids-{part:06d}-{sequence:04d}-{uuid.uuid4().hex}.s8b"
         nulls = np.flatnonzero(doc_ids.is_null())
         sections = [doc_ids.fill_null(0).to_numpy(), nulls, offsets_of(lengths), *encode(ids)]
-        system, path = FileSystem.from_uri(folder)
+        system, path = _locate(folder)
         system.create_dir(path)
         with system.open_output_stream(f"{path}/{name}") as file:
             file.write(MAGIC)
@@ -153,7 +154,7 @@ def _file_contents(
 
 
 def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    system, path = FileSystem.from_uri(folder)
+    system, path = _locate(folder)
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         with system.open_input_file(f"{path}/{entry['file']}") as file:
             doc_ids, offsets, packed = _parse(file.read(), entry["file"])
@@ -166,6 +167,11 @@ def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
             yield pa.record_batch(columns)
 
 
+def _locate(folder: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a folder as Hadoop spells it."""
+    return FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 def _parse(content: bytes, name: str) -> tuple[pa.Array, np.ndarray, Packed]:
     words = np.frombuffer(content, "<u8", len(content) // 8)
     lengths, body = words[1 : 1 + _SECTIONS].astype(np.int64), words[1 + _SECTIONS :]

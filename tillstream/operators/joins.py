@@ -34,7 +34,11 @@ def look_up(
     """
     if fits_broadcast(facts):
         return join_null_safe(rows, F.broadcast(facts), key, how)
-    hot = HotKeys.of(rows, key) if hot is None else hot
+    return salted_join(rows, facts, key, how, HotKeys.of(rows, key) if hot is None else hot)
+
+
+def salted_join(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
+    """The shuffle join behind `look_up`, in which the rows of `hot` keys are spread over several tasks."""
     if not hot:
         return join_null_safe(rows, facts, key, how)
     # The salt comes from the row and its input partition, so a retried task sends it the same way again.

@@ -78,7 +78,8 @@ def test_the_host_outvotes_a_misleading_page(spark, as_if_huge):
 def test_odd_rows(spark):
     rows = [(1, None, "<p>😀 é"), (2, "http://a/", None), (3, "no url", ""), *[(None, "http://a/", "<p>twice")] * 2]
     pages = spark.createDataFrame(rows, PAGES).withColumns(dict.fromkeys(["host", "paths", "text", "main"], F.lit(0)))
-    expected = [(1, None, "😀 é", 3), (2, "http://a/", "", 0), (3, "no url", "", 0), *[(*rows[3][:2], "twice", 5)] * 2]
+    expected = [(1, None, "😀 é", 3), (2, "http://a/", "", 0), (3, "no url", "", 0)]
+    expected += [(None, "http://a/", "twice", 5)] * 2
     assert bag(extract_main_text(pages.coalesce(2)), "page_id", "url", "text", "n_chars") == Counter(expected)
 
 

@@ -89,7 +89,7 @@ def test_content_share_decides(spark):
 
 def test_verdicts_agree_with_labels_that_they_never_saw(spark, example_tables):
     tables = str(example_tables / "sf0.1")
-    judged = quality_verdicts(spark, tables).where("NOT base_failed").join(read_table(spark, tables, "labels"), "doc_id")
-    outcomes = bag(judged, "quality", "kept")
+    judged = quality_verdicts(spark, tables).join(read_table(spark, tables, "labels"), "doc_id")
+    outcomes = bag(judged.where("NOT base_failed"), "quality", "kept")
     assert outcomes[1, False] < 0.01 * outcomes[1, True]
     assert outcomes[0, True] < 0.05 * outcomes[0, False]

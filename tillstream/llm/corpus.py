@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.joins import look_up
+from tillstream.operators.joins import look_up, salted_join
 from tillstream.operators.skew import HotKeys
 from tillstream.session import materialize
 
@@ -60,6 +60,14 @@ def elect(members: DataFrame, group: Sequence[str], *preference: Column) -> Data
     return look_up(members, contested, group, "left").withColumns(verdict).drop("winner")
 
 
+def attach(texts: DataFrame, facts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`texts` with the `facts` that some of them have, by a `key` whose first column is their id.
+
+    Such facts grow with the corpus, so they are never broadcast. A hash join spares the texts a sort.
+    """
+    return salted_join(texts, facts.hint("shuffle_hash"), key, "left", HotKeys.of(texts, key[:1]))
+
+
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose verdict says `kept`."""
     return take_copies(docs, verdicts.withColumn("copies", F.col("kept").cast("int")))
@@ -74,8 +82,7 @@ def take_copies(docs: DataFrame, verdicts: DataFrame, also: Sequence[str] = ())
     wanted = verdicts.groupBy(*KEY).agg(F.count("*").alias("rows"), F.sum(copies).alias("copies"))
     changes = materialize(wanted.where(rows != copies))
     keyed = docs.select(*key_columns(*also), F.struct("*").alias("document"))
-    marked = look_up(keyed, changes, KEY, "left", hot=HotKeys.of(docs, ["doc_id"]))
-    marked = marked.fillna(1, ["rows", "copies"]).where(copies > 0)
+    marked = attach(keyed, changes, KEY).fillna(1, ["rows", "copies"]).where(copies > 0)
     if not changes.where(rows > 1).isEmpty():
         marked = marked.where(rows == 1).unionByName(marked.where(rows > 1).dropDuplicates(list(KEY)))
     return marked.select("document", F.explode(F.sequence(F.lit(1), copies))).select("document.*")

@@ -15,7 +15,7 @@ from tests.rows import at, frame, in_order, values
 from tillstream.operators import sequences
 from tillstream.operators.joins import fits_broadcast, join_null_safe, look_up
 from tillstream.operators.sequences import Sequences, exact_quantiles
-from tillstream.operators.skew import HotKeys, per_key
+from tillstream.operators.skew import HotKeys, per_key, tasks_needed
 from tillstream.operators.time_joins import join_latest_before, join_sums_after
 from tillstream.session import temporary_settings
 
@@ -46,6 +46,12 @@ def test_only_crowded_keys_are_hot(rows):
     assert not HotKeys.of(rows, ["id"])
 
 
+def test_in_a_huge_table_a_task_still_gets_a_bounded_share_of_a_key():
+    sizes = {bucket: 15_000_000 + bucket for bucket in range(1 << 16)}
+    sizes[7] += 120_000_000
+    assert tasks_needed(sizes, floor=25_000) == {7: 30}
+
+
 @pytest.mark.parametrize(("build", "key"), [(Sequences.of, ["key"]), (Sequences.long, ["key"]), (Sequences.long, [])])
 def test_figures_equal_plain_windows(rows, build, key):
     window = Window.partitionBy(*key).orderBy(F.desc("id"))

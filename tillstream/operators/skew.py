@@ -8,6 +8,7 @@ count as hot only ever changes the plan, never the result.
 from __future__ import annotations
 
 import math
+import statistics
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -19,8 +20,9 @@ HOT_KEY_ROWS_SETTING = "spark.tillstream.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 25_000
 
 _BUCKETS = 1 << 16
-# In a large table, a key is hot once it holds more than this share of the rows.
+# In a large table, a key is hot once it holds more than this share of the rows, or more than one task should get.
 _HOT_SHARE = 8 / _BUCKETS
+_MAX_ROWS_PER_TASK = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -42,8 +44,7 @@ class HotKeys:
         typed = (F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in key)
         bucket = F.xxhash64(*typed).bitwiseAND(_BUCKETS - 1).cast("int")
         large = dict(rows.groupBy(bucket).count().where(F.col("count") > floor).collect())
-        per_task = max(floor, _HOT_SHARE * sum(large.values()), 1)
-        return cls(bucket, {number: math.ceil(size / per_task) for number, size in large.items() if size > per_task})
+        return cls(bucket, tasks_needed(large, floor))
 
     def __bool__(self) -> bool:
         return bool(self.tasks_by_bucket)
@@ -60,6 +61,14 @@ class HotKeys:
         return F.when(self.is_hot, by_bucket[self.bucket]).otherwise(1) if self else F.lit(1)
 
 
+def tasks_needed(sizes: Mapping[int, int], floor: int) -> dict[int, int]:
+    """The tasks for each hot bucket, given the `sizes` of all buckets with more than `floor` rows."""
+    per_task = max(floor, min(_HOT_SHARE * sum(sizes.values()), _MAX_ROWS_PER_TASK), 1)
+    # In a huge table every bucket is large, but only what exceeds the usual size can be a single key's.
+    usual = statistics.median_low(sizes.values()) if 2 * len(sizes) > _BUCKETS else 0
+    return {number: math.ceil((size - usual) / per_task) for number, size in sizes.items() if size - usual > per_task}
+
+
 def per_key(rows: DataFrame, key: Sequence[str], compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply `compute`, all of whose steps group by `key` or something finer, with as few shuffles as is safe.
 

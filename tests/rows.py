@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.sources.exports import SCHEMAS, TableReaders
 from tillstream.sources.topics import MESSAGE_SCHEMA, TOPICS, Topic
 
 _ARROW_TYPES = {
@@ -41,6 +43,11 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict]) ->
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def exports_of(spark: SparkSession, **rows: Iterable[Sequence | dict]) -> TableReaders:
+    """Stand-ins for the exported tables, which are empty but for the `rows` given by table name."""
+    return {name: partial(frame, spark, schema, list(rows.get(name, ()))) for name, schema in SCHEMAS.items()}
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows as sorted tuples, nulls first."""
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])

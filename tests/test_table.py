@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import at, frame, values
+from tillstream import files
 from tillstream.operators.merge import MergeRule
-from tillstream.sinks import table as table_sink
-from tillstream.sinks.manifest import Batch
+from tillstream.session import materialize, run_together, short_lived_steps
+from tillstream.sinks.manifest import Batch, Manifest
 from tillstream.sinks.table import TableSpec
 
 PLAIN = TableSpec("plain", "id int")
@@ -57,10 +61,11 @@ def test_readers_keep_their_version_and_see_a_draft_only_once_it_is_published(wa
     table.replace(rows_for(table, [1]))
     draft = table.draft(rows_for(table, [2]))
     early_reader = table.read()
-    assert table.unused_folders() == []
+    assert table.unused_paths() == []
     draft.publish()
     assert (values(early_reader), values(table.read())) == ([(1,)], [(2,)])
-    assert len(table.unused_folders()) == 1
+    replaced, manifest = table.unused_paths(min_age=timedelta(0))
+    assert "write=0000000001" in replaced and manifest.endswith("0000000001.json")
 
 
 def test_the_slower_of_two_writers_fails(warehouse):
@@ -99,23 +104,81 @@ def test_upsert_matches_null_keys_and_deletes(warehouse):
     ],
     ids=["whole rows", "some columns", "only if later"],
 )
-def test_merge_rules_hold_while_small_writes_are_merged(warehouse, monkeypatch, spec, expected):
-    monkeypatch.setattr(table_sink, "WRITES_PER_MERGE", 2)
+def test_merge_rules_hold_across_compactions(warehouse, spec, expected):
     table = warehouse.table(spec)
     table.replace(rows_for(table, ("stored", "first", None, at("09:00"))))
     changes = [("untimed", None), ("latest", at("12:00")), ("as late", at("12:00")), ("older", at("08:00"))]
     for price, (status, time) in enumerate([*changes, (None, None)], 1):
         table.upsert(rows_for(table, ("stored", status, price, time), ("new", status, price, time)))
-    assert [write.additions for write in table.manifest().writes] == [0, 4, 1]
+        if price == 2:
+            table.compact()
+    assert [write.added for write in table.manifest().writes] == [False, True, True, True]
     assert values(table.read()) == expected
     table.compact()
     assert values(table.read()) == expected
 
 
-def test_merging_small_appends_keeps_every_row(warehouse, monkeypatch):
-    monkeypatch.setattr(table_sink, "WRITES_PER_MERGE", 2)
+def test_compacting_appends_keeps_every_row_and_rewrites_each_once(warehouse):
     table = warehouse.table(DAILY)
-    for day in (MONDAY, MONDAY, None):
+    for day in (MONDAY, MONDAY):
         table.append(rows_for(table, (1, day)))
-    assert [write.additions for write in table.manifest().writes] == [2, 1]
+    table.compact()
+    compacted = table.read().inputFiles()
+    table.append(rows_for(table, (1, None)))
+    table.compact()
+    assert len(compacted) == 1 and set(compacted) < set(table.read().inputFiles())
     assert values(table.read()) == [(1, None), (1, MONDAY), (1, MONDAY)]
+
+
+@pytest.mark.parametrize("overtaken", ["compaction", "batch"])
+def test_a_compaction_and_a_batch_commit_beside_each_other(warehouse, monkeypatch, overtaken):
+    table, commit = warehouse.table(KEYED), Manifest.commit
+    table.upsert(rows_for(table, ("a", "old", 1, None), ("b", "old", 1, None)), Batch("job", 0))
+    upsert = partial(table.upsert, rows_for(table, ("a", "new", 2, None)), Batch("job", 1))
+    slower, faster = (table.compact, upsert) if overtaken == "compaction" else (upsert, table.compact)
+
+    def commit_after_the_other(*arguments):
+        monkeypatch.undo()
+        faster()
+        commit(*arguments)
+
+    monkeypatch.setattr(Manifest, "commit", commit_after_the_other)
+    slower()
+    assert [write.added for write in table.manifest().writes] == [False, True]
+    assert values(table.read(), "key", "status") == [("a", "new"), ("b", "old")]
+    assert table.manifest().has(Batch("job", 1))
+
+
+def test_writers_that_append_at_once_all_get_in(spark, warehouse):
+    table = warehouse.table(PLAIN)
+    run_together(spark, *(partial(table.append, rows_for(table, [number])) for number in range(6)))
+    assert values(table.read()) == [(number,) for number in range(6)]
+
+
+def test_a_copy_without_the_old_manifests_reads_in_full(warehouse, tmp_path):
+    table = warehouse.table(PLAIN)
+    for number in range(3):
+        table.append(rows_for(table, [number]))
+    expired = (Path(path).name for path in table.unused_paths(min_age=timedelta(0)))
+    shutil.copytree(table.path, tmp_path / "copy", ignore=shutil.ignore_patterns(*expired))
+    copy = replace(table, path=str(tmp_path / "copy"))
+    assert len(list(Path(copy.path).glob("*/*.json"))) == 1
+    copy.append(rows_for(table, [3]))
+    assert values(copy.read()) == [(0,), (1,), (2,), (3,)]
+
+
+def test_an_added_column_survives_older_writers_and_compaction(warehouse):
+    old, new = warehouse.table(DAILY), warehouse.table(replace(DAILY, schema=f"{DAILY.schema}, note string"))
+    new.append(rows_for(new, (1, MONDAY, "kept")))
+    old.append(rows_for(old, (2, TUESDAY)))
+    old.compact()
+    assert values(old.read()) == [(1, MONDAY, "kept"), (2, TUESDAY, None)]
+    with pytest.raises(ValueError, match="other types"):
+        warehouse.table(replace(DAILY, schema="id string, day date")).read()
+
+
+def test_intermediate_results_of_a_batch_are_freed(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_steps(spark):
+        (passing,) = run_together(spark, lambda: materialize(spark.range(3)).inputFiles())
+    assert not files.exists(spark, passing[0]) and lasting.count() == 3

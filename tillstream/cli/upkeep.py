@@ -46,9 +46,12 @@ def import_exports(args: Namespace) -> int:
 
 
 def compact(args: Namespace) -> int:
-    """Rewrite a table in one piece, and print the folders that it no longer uses. Stop its writer first."""
+    """Gather a table's batches, also while its stream runs, and print the paths that it no longer uses.
+
+    Paths written within the last day are left out, as they may belong to a write that is under way.
+    """
     table = options.warehouse(args).table(tables.BY_NAME[args.table])
     table.compact()
-    for folder in table.unused_folders():
-        print(folder)
+    for path in table.unused_paths():
+        print(path)
     return options.SUCCESS

@@ -1,33 +1,42 @@
-"""Small files on whatever file system Spark itself writes to. Nothing here deletes or overwrites."""
+"""Small files on whatever file system Spark itself writes to. Nothing here overwrites a file."""
 
 from __future__ import annotations
 
+import json
+import os
+import time
 import uuid
+from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     return system.exists(target)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with the scheme of the file system on which Spark would look for it."""
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     return system.makeQualified(target).toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder, sorted."""
-    system, target = _locate(spark, folder)
-    return sorted(entry.getPath().getName() for entry in system.listStatus(target))
+def list_names(spark: SparkSession, folder: str, min_age: timedelta | None = None) -> list[str]:
+    """The names directly inside a folder, sorted; with `min_age` only those that haven't changed for so long."""
+    system, target = locate(spark, folder)
+    entries = system.listStatus(target)
+    if min_age is not None:
+        latest = 1000 * (time.time() - min_age.total_seconds())
+        entries = (entry for entry in entries if entry.getModificationTime() <= latest)
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a text file."""
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     stream = system.open(target)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -36,18 +45,49 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a text file that appears whole or not at all; raise `FileExistsError` if it is taken."""
-    system, target = _locate(spark, path)
+    """Create a text file that appears whole or not at all; raise `FileExistsError` if it is taken.
+
+    Of several writers exactly one succeeds on HDFS and on POSIX file systems. An object store without an atomic
+    rename can't promise that.
+    """
+    system, target = locate(spark, path)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(path)
+    try:
+        if system.getUri().getScheme() == "file":
+            # A local rename would replace the target, whereas a link fails.
+            os.link(*(system.makeQualified(each).toUri().getPath() for each in (draft, target)))
+        elif system.exists(target) or not system.rename(draft, target):
+            raise FileExistsError(path)
+    finally:
+        system.delete(draft, False)
+
+
+def version_name(number: int) -> str:
+    """The file name of a numbered version. Names sort as their numbers do."""
+    return f"{number:010d}.json"
+
+
+def create_version(spark: SparkSession, folder: str, number: int, content: dict[str, Any]) -> None:
+    """Add a numbered JSON file to a folder; raise `FileExistsError` if another writer was faster."""
+    create_text(spark, f"{folder}/{version_name(number)}", json.dumps(content))
+
+
+def latest_version(spark: SparkSession, folder: str) -> tuple[int, dict[str, Any]]:
+    """The number and content of a folder's last version, whichever earlier ones are gone; 0 if it has none."""
+    system, pattern = locate(spark, f"{folder}/*.json")
+    in_order = system.globStatus(pattern)
+    if not in_order:
+        return 0, {}
+    name = in_order[-1].getPath().getName()
+    return int(name.removesuffix(".json")), json.loads(read_text(spark, f"{folder}/{name}"))
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for a path."""
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

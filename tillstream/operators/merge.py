@@ -21,16 +21,19 @@ class MergeRule:
     Without it all columns are updated, and only then may rows be deleted.
     `only_if_later` names a timestamp that must be strictly later than the stored one for the update to
     happen; null is earlier than any time.
+    `arrivals` names two columns that order the rows in place of the order of writing: when a key's first row
+    arrived, and when the row did whose `updates` it holds. Null comes first.
     """
 
     key: tuple[str, ...]
     updates: tuple[str, ...] | None = None
     only_if_later: str | None = None
+    arrivals: tuple[str, str] | None = None
 
     @property
     def replaces_rows(self) -> bool:
         """Whether the last row of a key wins whole, whatever came before it."""
-        return self.updates is None and self.only_if_later is None
+        return self.updates is None and self.only_if_later is None and self.arrivals is None
 
     def updated(self, columns: Sequence[str]) -> list[str]:
         """Those of `columns` that an update overwrites."""
@@ -45,14 +48,14 @@ def collapse(changes: DataFrame, rule: MergeRule, order: Sequence[str]) -> DataF
     """
     updated = rule.updated(changes.columns)
     kept = [name for name in changes.columns if name not in (*rule.key, *updated)]
-    sequence = F.struct(*order)
+    opening, sequence = (F.struct(name, *order) for name in rule.arrivals) if rule.arrivals else [F.struct(*order)] * 2
     if rule.only_if_later:
         time = F.unix_micros(rule.only_if_later)
         last_update = F.min_by(F.struct(*updated), F.struct(time.isNull(), -time, sequence))
     else:
         last_update = F.max_by(F.struct(*updated), sequence)
     folded = changes.groupBy(*rule.key).agg(
-        last_update.alias("_updated"), F.min_by(F.struct(*kept), sequence).alias("_kept")
+        last_update.alias("_updated"), F.min_by(F.struct(*kept), opening).alias("_kept")
     )
     return folded.select(*rule.key, "_updated.*", "_kept.*").select(*changes.columns)
 

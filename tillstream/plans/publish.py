@@ -35,8 +35,8 @@ def publish_if_sound(warehouse: Warehouse, model: Model, rows: DataFrame, batch:
     Offending rows are never filtered out; they are kept in the model's offenders table for inspection.
     """
     draft = warehouse.table(model.table).draft(rows, batch)
-    offenders = warehouse.table(tables.OFFENDERS[model.table])
-    offenders.replace(run_audits(draft.rows, model.audits))
+    candidate, offenders = draft.read(), warehouse.table(tables.OFFENDERS[model.table])
+    offenders.replace(run_audits(candidate, model.audits))
     found = offenders.read()
     blocked_by = failed_audits(found)
     if blocked_by:
@@ -44,4 +44,4 @@ def publish_if_sound(warehouse: Warehouse, model: Model, rows: DataFrame, batch:
     else:
         draft.publish()
         log.info("%s published", model.name)
-    return Build(draft.rows, found, blocked_by)
+    return Build(candidate, found, blocked_by)

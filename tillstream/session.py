@@ -12,8 +12,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SCOPE = "tillstream.scope"
+
+_steps_by_scope: dict[str, list[str]] = {}
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -82,14 +87,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back.
 
     The result has no lineage, survives the loss of any executor, and has a measured size for Spark to
-    choose join strategies by.
+    choose join strategies by. Its folder is removed when the application ends, or sooner within `short_lived_steps`.
     """
     spark = rows.sparkSession
     path = new_work_folder(spark, "step")
     rows.write.parquet(path)
+    if (steps := _steps_by_scope.get(spark.sparkContext.getLocalProperty(_SCOPE))) is not None:
+        steps.append(path)
+    else:
+        system, folder = files.locate(spark, path)
+        system.deleteOnExit(folder)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove what `materialize` writes within the block as soon as it ends, so that a stream can run for good."""
+    context, scope = spark.sparkContext, uuid.uuid4().hex
+    outer, _steps_by_scope[scope] = context.getLocalProperty(_SCOPE), []
+    context.setLocalProperty(_SCOPE, scope)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        for path in _steps_by_scope.pop(scope):
+            system, folder = files.locate(spark, path)
+            system.delete(folder, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of the block. What a lost executor held is computed again."""
@@ -112,7 +137,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def _fit_to_one_machine(spark: SparkSession) -> None:

@@ -4,20 +4,21 @@ Overwriting Parquet in place shows readers half a table and loses data if the jo
 each result to a new folder, and a numbered manifest, created last, makes it visible:
 
     <table>/write=0000000007-3fa2c1d0/event_date=2020-01-05/part-....parquet
-    <table>/_manifests/7.json
+    <table>/_manifests/0000000007.json
 
-A table has one writer at a time; a writer that finds its number taken fails and can be run again.
+Only the last manifest is ever read, so the others may be expired.
 """
 
 from __future__ import annotations
 
-import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import SparkSession
 
 from tillstream import files
 
+MANIFESTS = "_manifests"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -29,49 +30,46 @@ class Batch:
 
 @dataclass(frozen=True)
 class Write:
-    """One folder of a table: the `days` of it that still count, and how many added batches it holds.
+    """One folder of a table, and the `days` of it that still count.
 
-    A write that replaced rows holds no additions.
+    `version` is the number of the manifest that brought its newest rows. A write that was `added` by an append or
+    an upsert hasn't been compacted yet.
     """
 
     folder: str
     days: list[str] | None
-    additions: int
+    version: int
+    added: bool = False
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """What a table consists of, and the last batch that it took from each source. Number 0 is the empty table."""
+    """What a table consists of, its `columns` with their types, and the last batch that it took from each source.
+
+    Number 0 is the table that was never written.
+    """
 
     number: int = 0
     writes: list[Write] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    columns: dict[str, str] = field(default_factory=dict)
+    day_column: str | None = None
 
     @classmethod
     def current(cls, spark: SparkSession, table_path: str) -> Manifest:
-        """The last manifest. They are numbered without gaps, so a few probes find it among millions."""
-        number, step = 0, 1
-        while step:
-            if files.exists(spark, _path(table_path, number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number == 0:
-            return cls()
-        saved = json.loads(files.read_text(spark, _path(table_path, number)))
-        return cls(number, [Write(**write) for write in saved["writes"]], saved["batches"])
+        """The last manifest of a table."""
+        _, saved = files.latest_version(spark, f"{table_path}/{MANIFESTS}")
+        return cls(**{**saved, "writes": [Write(**write) for write in saved.get("writes", [])]})
 
     def has(self, batch: Batch | None) -> bool:
         """Whether `batch` is part of the table already."""
         return batch is not None and self.batches.get(batch.source, -1) >= batch.number
 
-    def commit(self, spark: SparkSession, table_path: str, writes: list[Write], batch: Batch | None) -> Manifest:
-        """Follow this manifest with one in which the table consists of `writes` and has taken `batch`."""
-        batches = {**self.batches, batch.source: batch.number} if batch else self.batches
-        successor = Manifest(self.number + 1, writes, batches)
-        files.create_text(spark, _path(table_path, successor.number), json.dumps(asdict(successor)))
-        return successor
-
+    def commit(self, spark: SparkSession, table_path: str, writes: list[Write], batch: Batch | None) -> None:
+        """Follow this manifest with one in which the table consists of `writes` and has taken `batch`.
 
-def _path(table_path: str, number: int) -> str:
-    return f"{table_path}/_manifests/{number}.json"
+        Raises `FileExistsError` if another writer has followed it first.
+        """
+        batches = {**self.batches, batch.source: batch.number} if batch else self.batches
+        successor = replace(self, number=self.number + 1, writes=writes, batches=batches)
+        files.create_version(spark, f"{table_path}/{MANIFESTS}", successor.number, asdict(successor))

@@ -1,16 +1,17 @@
 """Parquet tables as sinks: append, upsert, replace, and replace by day.
 
 Every write is an ordinary Spark job into a new folder, which `manifest` then shows to readers all at once. A
-write that fails leaves the table as it was, and a batch that is delivered again is passed over. Nothing is ever
-deleted, so running readers are safe.
+write that fails leaves the table as it was, and a batch that is delivered again is passed over. A batch writes only
+its own rows; `compact` gathers them later, as a job of its own. Nothing is ever deleted, so running readers are safe.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,15 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream import files
-from tillstream.operators.merge import DELETED, MergeRule, apply_changes, collapse
+from tillstream.operators.merge import DELETED, MergeRule, apply_changes
 from tillstream.session import no_rows
-from tillstream.sinks.manifest import Batch, Manifest, Write
-
-# This many small writes in a row are rewritten as one, which keeps a long-running stream's table readable.
-WRITES_PER_MERGE = 32
+from tillstream.sinks.manifest import MANIFESTS, Batch, Manifest, Write
 
 _WRITE = "write"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+# Parquet skips pages by their least and greatest values, so small pages make a lookup in sorted rows cheap.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "200"}
 
 # Days are dates or their ISO text; None stands for the rows without a day.
 Days = Iterable[date | str | None]
@@ -37,7 +37,8 @@ class TableSpec:
     """The definition of a table.
 
     `day_column` is the date by which its folders are divided. If `day_from` is given, that column isn't part of
-    the schema but is computed from the row (from the key alone, if there is a `merge` rule).
+    the schema but is computed from the row (from the key alone, if there is a `merge` rule). Files are `sorted_by`
+    these SQL expressions, for tables in which jobs look rows up.
     """
 
     name: str
@@ -45,19 +46,24 @@ class TableSpec:
     day_column: str | None = None
     day_from: Callable[[], Column] | None = None
     merge: MergeRule | None = None
+    sorted_by: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
 class Draft:
-    """New content for a table, written aside. Readers see it only once `publish` is called."""
+    """New content for a table, written aside. Other readers see it only once `publish` is called."""
 
-    rows: DataFrame
+    read: Callable[[], DataFrame]
     publish: Callable[[], None]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table in the folder `path`. A write that names a `batch` does nothing if that was written before."""
+    """A table in the folder `path`. A write that names a `batch` does nothing if that was written before.
+
+    Appends, upserts and `compact` may run side by side. A write that replaces rows raises `FileExistsError` if the
+    table has changed under it. Columns that only some writes have read as null in the others.
+    """
 
     spark: SparkSession
     path: str
@@ -65,7 +71,7 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
-        return self._schema.names
+        return list(self._types)
 
     def manifest(self) -> Manifest:
         """What the table consists of now."""
@@ -75,19 +81,37 @@ class Table:
         """Whether the table was ever written, if only with no rows."""
         return self.manifest().number > 0
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The rows as they are now, whatever is written later. Other `days` aren't even listed."""
-        writes = self.manifest().writes
-        if days is not None:
-            wanted = _day_names(days)
-            writes = _narrowed(writes, lambda day: day in wanted)
-        return self._rows_of(writes)
+    def read(self, days: Days | None = None, where: Column | None = None) -> DataFrame:
+        """The rows as they are now, whatever is written later. Other `days` aren't even listed.
+
+        `where` goes into every scan, before changes are merged. Unless it is about the key alone, it can thus show
+        a row whose later change it hides.
+        """
+        current = self.manifest()
+        wanted = None if days is None else _day_names(days)
+        writes = current.writes if wanted is None else _narrowed(current.writes, lambda day: day in wanted)
+        return self._widened(current)._rows_of(writes, where)
+
+    def read_since(self, version: int) -> tuple[DataFrame, int]:
+        """At least the rows that were appended after manifest `version`, and the version that they reach."""
+        current = self.manifest()
+        newer = [write for write in current.writes if write.version > version]
+        return self._widened(current)._rows_of(newer), current.number
 
     def draft(self, rows: DataFrame, batch: Batch | None = None) -> Draft:
         """Write `rows` as the table's next whole content, without showing them to readers yet."""
         current = self.manifest()
         write = self._write(self._by_day(rows), current)
-        return Draft(self._rows_of([write]), lambda: self._commit(current, [write], batch))
+        return Draft(lambda: self._rows_of([write]), lambda: self._commit(current, [write], batch))
+
+    def draft_days(self, rows: DataFrame, days: Days) -> Draft:
+        """Like `draft`, but `rows` are the content of `days` only. Those without rows are cleared."""
+        current, replaced = self.manifest(), _day_names(days)
+        table, write = self._widened(current), self._write(self._by_day(rows), current)
+        if strays := sorted(set(write.days) - replaced):
+            raise ValueError(f"Rows for {self.spec.name} lie outside the days being replaced: {strays}")
+        writes = [*_narrowed(current.writes, lambda day: day not in replaced), write]
+        return Draft(lambda: table._rows_of(writes), lambda: table._commit(current, writes))
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make `rows` the whole content. They may be computed from the table itself."""
@@ -97,11 +121,7 @@ class Table:
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Make `rows` the content of `days`, clearing those that have no rows. Other days stay untouched."""
-        current, replaced = self.manifest(), _day_names(days)
-        write = self._write(self._by_day(rows), current)
-        if strays := sorted(set(write.days) - replaced):
-            raise ValueError(f"Rows for {self.spec.name} lie outside the days being replaced: {strays}")
-        self._commit(current, [*_narrowed(current.writes, lambda day: day not in replaced), write])
+        self.draft_days(rows, days).publish()
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add `rows` to a table without a key. New rows span few days, so they are written without a shuffle."""
@@ -124,69 +144,106 @@ class Table:
         self._add(self._by_day(changes), batch)
 
     def compact(self) -> None:
-        """Rewrite the table as one write, so that readers have no changes left to apply."""
+        """Rewrite the appended batches as one write, or fold the upserted ones into the rows that they change."""
         current = self.manifest()
-        self._commit(current, [self._write(self._in_full_files(self._rows_of(current.writes)), current)])
+        if not any(write.added for write in current.writes):
+            return
+        table, gathered = self._widened(current), [write for write in current.writes if write.added or self.spec.merge]
+        merged = table._write(table._in_full_files(table._rows_of(gathered)), current)
+        merged = replace(merged, version=max(write.version for write in gathered))
 
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced rows and failed writes, which a retention job may remove."""
-        current = self.manifest()
-        used = {write.folder for write in current.writes}
-        names = files.list_names(self.spark, self.path) if current.number else []
-        finished = (name for name in names if f"{_WRITE}=" <= name < _folder_prefix(current.number + 1))
-        return [f"{self.path}/{name}" for name in finished if name not in used]
+        def swapped(latest: Manifest) -> list[Write]:
+            others = {write.folder: write for write in latest.writes}
+            if any(others.pop(write.folder, None) != write for write in gathered):
+                raise RuntimeError(f"Rows of {self.spec.name} were replaced while they were being compacted")
+            return [merged, *others.values()]
+
+        self._commit_beside_others(swapped)
+
+    def unused_paths(self, min_age: timedelta = timedelta(days=1)) -> list[str]:
+        """The replaced rows, failed writes and old manifests that a retention job may remove.
+
+        `min_age` must exceed the time that any write takes, as one that is under way looks like one that failed.
+        """
+        current, manifests = self.manifest(), f"{self.path}/{MANIFESTS}"
+        if not current.number:
+            return []
+        used, last = {write.folder for write in current.writes}, files.version_name(current.number)
+        names, versions = (files.list_names(self.spark, folder, min_age) for folder in (self.path, manifests))
+        folders = [f"{self.path}/{name}" for name in names if name.startswith(f"{_WRITE}=") and name not in used]
+        return folders + [f"{manifests}/{name}" for name in versions if name < last]
 
     @cached_property
-    def _schema(self) -> StructType:
-        return StructType.fromDDL(self.spec.schema)
+    def _types(self) -> dict[str, str]:
+        return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.spec.schema)}
+
+    def _widened(self, current: Manifest) -> Table:
+        """This table with the columns that other definitions of it have written as well."""
+        if current.number and current.day_column != self.spec.day_column:
+            raise ValueError(f"{self.spec.name} is stored with the day column {current.day_column}")
+        if retyped := [name for name, kind in current.columns.items() if self._types.get(name, kind) != kind]:
+            raise ValueError(f"The stored rows of {self.spec.name} have other types in {retyped}")
+        if current.columns.keys() <= self._types.keys():
+            return self
+        return replace(self, spec=replace(self.spec, schema=schema_of({**self._types, **current.columns})))
 
     def _add(self, rows: DataFrame, batch: Batch | None) -> None:
         current = self.manifest()
-        if current.has(batch):
-            return
-        current = self._commit(current, [*current.writes, self._write(rows, current, additions=1)], batch)
-        # Only writes of equal weight are merged, so a row is rewritten a logarithmic number of times.
-        while small := _mergeable_tail(current.writes):
-            rule = self.spec.merge
-            rows = collapse(self._scan_changes(small), rule, [_WRITE]) if rule else self._scan(small)
-            merged = self._write(self._in_full_files(rows), current, sum(write.additions for write in small))
-            current = self._commit(current, [*current.writes[: -len(small)], merged])
+        if not current.has(batch):
+            write = replace(self._write(rows, current), added=True)
+            self._commit_beside_others(lambda last: [*last.writes, replace(write, version=last.number + 1)], batch)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         """The columns of `rows` that go into the files and folder names, in their declared types."""
-        typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema]
+        typed = [f"CAST(`{name}` AS {kind})" for name, kind in self._types.items()]
         rows = rows.selectExpr(*typed, *([DELETED] if DELETED in rows.columns else []))
         return rows.withColumn(self.spec.day_column, self.spec.day_from()) if self.spec.day_from else rows
 
     def _in_full_files(self, rows: DataFrame) -> DataFrame:
         """`rows` as stored, rebalanced so that a light day gets one file and a heavy one many tasks."""
-        day = self.spec.day_column
-        return self._as_stored(rows).hint("rebalance", *([day] if day else []))
+        days, stored = [self.spec.day_column] if self.spec.day_column else [], self._as_stored(rows)
+        if self.spec.sorted_by and not days:
+            return stored.repartitionByRange(*map(F.expr, self.spec.sorted_by))
+        return stored.hint("rebalance", *days)
 
     def _by_day(self, rows: DataFrame) -> DataFrame:
         """`rows` as stored. If the table has days they are gathered, or every task would write to each."""
         return self._in_full_files(rows) if self.spec.day_column else self._as_stored(rows)
 
-    def _write(self, stored: DataFrame, current: Manifest, additions: int = 0) -> Write:
-        folder = f"{_folder_prefix(current.number + 1)}-{uuid.uuid4().hex[:8]}"
-        path, day = f"{self.path}/{folder}", self.spec.day_column
-        stored.write.parquet(path, partitionBy=day)
+    def _write(self, stored: DataFrame, current: Manifest) -> Write:
+        version = current.number + 1
+        folder = f"{_WRITE}={version:010d}-{uuid.uuid4().hex[:8]}"
+        path, day, order = f"{self.path}/{folder}", self.spec.day_column, self.spec.sorted_by
+        if order:
+            stored = stored.sortWithinPartitions(*([day] if day else []), *map(F.expr, order))
+        stored.write.options(**(_SMALL_PAGES if order else {})).parquet(path, partitionBy=day)
         if day is None:
-            return Write(folder, None, additions)
+            return Write(folder, None, version)
         names = files.list_names(self.spark, path)
-        return Write(folder, [name.split("=")[1] for name in names if name.startswith(f"{day}=")], additions)
-
-    def _commit(self, current: Manifest, writes: list[Write], batch: Batch | None = None) -> Manifest:
-        return current.commit(self.spark, self.path, writes, batch)
-
-    def _rows_of(self, writes: Sequence[Write]) -> DataFrame:
-        changes = [write for write in writes if self.spec.merge and write.additions]
-        rows = self._scan([write for write in writes if write not in changes]).select(*self.columns)
-        return apply_changes(rows, self._scan_changes(changes), self.spec.merge, _WRITE) if changes else rows
-
-    def _scan(self, writes: Sequence[Write], *extra_columns: str) -> DataFrame:
+        return Write(folder, [name.split("=")[1] for name in names if name.startswith(f"{day}=")], version)
+
+    def _commit(self, current: Manifest, writes: list[Write], batch: Batch | None = None) -> None:
+        described = replace(current, columns=self._types, day_column=self.spec.day_column)
+        described.commit(self.spark, self.path, writes, batch)
+
+    def _commit_beside_others(self, writes: Callable[[Manifest], list[Write]], batch: Batch | None = None) -> None:
+        """Commit on top of whatever is there. An attempt only fails if another writer's has succeeded."""
+        while not (latest := self.manifest()).has(batch):
+            with suppress(FileExistsError):
+                self._widened(latest)._commit(latest, writes(latest), batch)
+                return
+
+    def _rows_of(self, writes: Sequence[Write], where: Column | None = None) -> DataFrame:
+        keyed = self.spec.merge is not None
+        rows = self._scan([write for write in writes if not (keyed and write.added)], where).select(*self.columns)
+        if upserts := [write for write in writes if keyed and write.added]:
+            changes = self._scan(upserts, where).select(*self.columns, DELETED, _WRITE)
+            return apply_changes(rows, changes, self.spec.merge, _WRITE)
+        return rows
+
+    def _scan(self, writes: Sequence[Write], where: Column | None) -> DataFrame:
         day = self.spec.day_column
-        columns = [self.spec.schema, *extra_columns, f"{_WRITE} string"]
+        columns = [self.spec.schema, f"{DELETED} boolean", f"{_WRITE} string"]
         if self.spec.day_from:
             columns.append(f"{day} date")
         if day is None:
@@ -195,10 +252,13 @@ class Table:
             paths = [f"{self.path}/{write.folder}/{day}={name}" for write in writes for name in write.days]
         if not paths:
             return no_rows(self.spark, ", ".join(columns))
-        return self.spark.read.schema(", ".join(columns)).option("basePath", self.path).parquet(*paths)
+        rows = self.spark.read.schema(", ".join(columns)).option("basePath", self.path).parquet(*paths)
+        return rows if where is None else rows.where(where)
+
 
-    def _scan_changes(self, writes: Sequence[Write]) -> DataFrame:
-        return self._scan(writes, f"{DELETED} boolean").select(*self.columns, DELETED, _WRITE)
+def schema_of(types: dict[str, str]) -> str:
+    """The schema of a `TableSpec` with these columns and types."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
 
 
 def days_in(rows: DataFrame, day: Column | str) -> list[str]:
@@ -210,10 +270,6 @@ def days_in(rows: DataFrame, day: Column | str) -> list[str]:
     return sorted(text for (text,) in days.select(F.col("day").cast("string")).collect())
 
 
-def _folder_prefix(number: int) -> str:
-    return f"{_WRITE}={number:010d}"
-
-
 def _day_names(days: Days) -> set[str]:
     return {_NULL_DAY if day is None else str(day) for day in days}
 
@@ -221,9 +277,3 @@ def _day_names(days: Days) -> set[str]:
 def _narrowed(writes: Sequence[Write], keep: Callable[[str], bool]) -> list[Write]:
     narrowed = (replace(write, days=[day for day in write.days if keep(day)]) for write in writes)
     return [write for write in narrowed if write.days]
-
-
-def _mergeable_tail(writes: list[Write]) -> list[Write]:
-    tail = writes[-WRITES_PER_MERGE:]
-    weights = {write.additions for write in tail}
-    return tail if len(tail) == WRITES_PER_MERGE and len(weights) == 1 and 0 not in weights else []

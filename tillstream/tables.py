@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import Column
@@ -30,7 +29,17 @@ ORDERS = _define(
     topics.ORDERS.stored_schema,
     merge=MergeRule(key=("order_id",), updates=("status", "event_ts", *topics.BROKER_COLUMNS)),
 )
-GUARDED_ORDERS = _define("guarded_orders", ORDERS.schema, merge=replace(ORDERS.merge, only_if_later="event_ts"))
+_ARRIVAL = "struct<broker_ts: timestamp, kafka_partition: int, kafka_offset: bigint>"
+GUARDED_ORDERS = _define(
+    "guarded_orders",
+    f"{ORDERS.schema}, first_arrival {_ARRIVAL}, update_arrival {_ARRIVAL}",
+    merge=MergeRule(
+        key=ORDERS.merge.key,
+        updates=(*ORDERS.merge.updates, "update_arrival"),
+        only_if_later="event_ts",
+        arrivals=("first_arrival", "update_arrival"),
+    ),
+)
 LOG_METRICS = _define(
     "log_metrics",
     "window_start timestamp, window_end timestamp, action string, page string, cnt bigint",
@@ -39,6 +48,7 @@ LOG_METRICS = _define(
     merge=MergeRule(key=("window_start", "window_end", "action", "page")),
 )
 LOG_ARCHIVE = _define("log_archive", f"{topics.LOGS.schema}, event_date date", day_column="event_date")
+ARCHIVED_OFFSETS = _define("archived_offsets", "kafka_partition int, first_offset bigint, last_offset bigint")
 
 # Decoded topics, and the messages that were set aside.
 
@@ -47,6 +57,13 @@ QUARANTINE = _define(
 )
 ORDERS_QUARANTINE = _define("orders_quarantine", QUARANTINE.schema)
 SOUND_EVENTS = {topic: _define(f"sound_{topic.name}", topic.stored_schema) for topic in topics.TOPICS}
+RECOVERED_EVENTS = {
+    topic: _define(
+        f"recovered_{topic.name}",
+        f"{topic.stored_schema}, recovered_from struct<{', '.join(f'{name}: string' for name in topic.columns)}>",
+    )
+    for topic in topics.TOPICS
+}
 ARRIVED_EVENTS = {
     topic: _define(f"arrived_{topic.name}", f"{topic.stored_schema}, broker_ts timestamp")
     for topic in topics.TOPICS
@@ -54,9 +71,14 @@ ARRIVED_EVENTS = {
 STREAM_PROGRESS = _define(
     "stream_progress",
     "job string, batch_id bigint, started_at timestamp, input_rows bigint, duration_ms bigint, "
-    "rows_per_second double, state_rows bigint, state_bytes bigint, late_groups_dropped bigint, "
+    "rows_per_second double, state_rows bigint, state_bytes bigint, late_messages bigint, "
     "watermark timestamp",
 )
+WRITE_LOG = _define(
+    "write_log",
+    "job string, topic string, batch_id bigint, last_arrival timestamp, rows_read bigint, rows_skipped bigint, "
+    "rows_late bigint, rows_written bigint",
+)
 
 # Live figures on sales.
 
@@ -68,9 +90,15 @@ SLIDING_REVENUE = _define(
     merge=MergeRule(key=("window_start",)),
 )
 OPENING_SALES = _define(
-    "opening_sales", "kafka_partition int, kafka_offset bigint, product_id bigint, amount decimal(10,2)"
+    "opening_sales",
+    "kafka_partition int, kafka_offset bigint, product_id bigint, amount decimal(10,2)",
+    sorted_by=topics.POSITION,
+)
+PRODUCT_TOTALS = _define(
+    "product_totals",
+    "product_id bigint, sale_count bigint, revenue decimal(38,2)",
+    merge=MergeRule(key=("product_id",)),
 )
-PRODUCT_TOTALS = _define("product_totals", "product_id bigint, sale_count bigint, revenue decimal(38,2)")
 LEADERBOARD = _define("leaderboard", f"place int, {PRODUCT_TOTALS.schema}")
 PRICE_FINDINGS = _define(
     "price_findings",
@@ -83,6 +111,7 @@ PAYMENTS_AND_SALES = _define(
     "amount decimal(10,2)",
     day_column="event_date",
     day_from=lambda: utc.day_of("event_ts"),
+    sorted_by=("unix_seconds(event_ts) div 900", "user_id"),
 )
 PAYMENT_MATCHES = _define(
     "payment_matches",
@@ -97,6 +126,7 @@ ITEM_STATES = _define(
     "item_states",
     "order_number string, product_id bigint, event_ts timestamp, status string",
     merge=MergeRule(key=ITEM),
+    sorted_by=ITEM,
 )
 ORDER_STATES = _define(
     "order_states",
@@ -108,7 +138,7 @@ UNPAID_ALERTS = _define(
     "order_number string, product_id bigint, created_ts timestamp, deadline timestamp",
     merge=MergeRule(key=ITEM),
 )
-AWAITING_PAYMENT = _define("awaiting_payment", UNPAID_ALERTS.schema)
+AWAITING_PAYMENT = _define("awaiting_payment", UNPAID_ALERTS.schema, merge=UNPAID_ALERTS.merge, sorted_by=ITEM)
 ORDERS_CLOCK = _define("orders_clock", "latest_ts timestamp")
 
 # Live state of visitors.
@@ -126,6 +156,7 @@ SESSIONS = _define(
     day_column="end_date",
     day_from=_session_day,
     merge=MergeRule(key=("user_id", "session_start", "session_end")),
+    sorted_by=("unix_seconds(session_end) div 3600", "user_id"),
 )
 BURST_ALERTS = _define(
     "burst_alerts",
@@ -135,7 +166,7 @@ BURST_ALERTS = _define(
 
 # The model chain and the other batch models.
 
-SEED_MODEL = _define("seed_model", "id bigint, item_id bigint, event_date date")
+SEED_MODEL = _define("seed_model", "id bigint, item_id bigint, event_date date", sorted_by=("event_date",))
 SEED_BAD_LINES = _define("seed_bad_lines", "line_no bigint, line string")
 INCREMENTAL_MODEL = _define("incremental_model", SEED_MODEL.schema, day_column="event_date")
 FULL_MODEL = _define("full_model", "item_id bigint, num_orders bigint, first_event_date date")

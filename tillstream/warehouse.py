@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,9 +12,12 @@ from pyspark.sql import functions as F
 from tillstream import files, tables
 from tillstream.functions import utc
 from tillstream.session import new_work_folder
-from tillstream.sinks.table import Table, TableSpec
+from tillstream.sinks.manifest import MANIFESTS, Manifest
+from tillstream.sinks.table import Table, TableSpec, schema_of
 from tillstream.sources.exports import TableReaders, read_export
 
+_TAKEN_OVER = "_taken_over"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -28,27 +32,34 @@ class Warehouse:
         return cls(spark, new_work_folder(spark, "warehouse"))
 
     def path(self, name: str) -> str:
-        """The folder of the table `name`."""
+        """A path inside the warehouse."""
         return f"{self.root}/{name}"
 
     def table(self, spec: TableSpec) -> Table:
         """A handle to read and write a table. One that was never written is empty."""
-        return Table(self.spark, self.path(spec.name), spec)
+        return Table(self.spark, self._taken_over().get(spec.name, self.path(spec.name)), spec)
 
     def read(self, name: str) -> DataFrame:
-        """What readers see of the table `name`."""
-        if name not in tables.BY_NAME:
-            raise ValueError(f"Unknown table {name!r}; choose from {sorted(tables.BY_NAME)}")
-        return self.table(tables.BY_NAME[name]).read()
+        """What readers see of the table `name`, be it one of the library's or a caller's own model."""
+        return self._read(name, self._taken_over().get(name, self.path(name)))
 
     def readers(self) -> TableReaders:
-        """The tables that have been written here, by their own names and by those of their exports."""
+        """The tables that have been written here, by their own names and by those of their exports.
+
+        They are all from before a `take_over` or all from after it.
+        """
         found = files.list_names(self.spark, self.root) if files.exists(self.spark, self.root) else []
-        exported = (name for name, spec in tables.EXPORTED.items() if spec.name in found)
-        return {
-            **{name: partial(self.read, name) for name in found if name in tables.BY_NAME},
-            **{name: partial(self._as_export, name) for name in exported},
-        }
+        written = (name for name in found if files.exists(self.spark, self.path(f"{name}/{MANIFESTS}")))
+        folders = {name: self.path(name) for name in written} | self._taken_over()
+        readers = {name: partial(self._read, name, folder) for name, folder in folders.items()}
+        exported = {name: spec for name, spec in tables.EXPORTED.items() if spec.name in readers}
+        return readers | {name: partial(_as_export, readers[spec.name], spec) for name, spec in exported.items()}
+
+    def take_over(self, other: Warehouse, names: Sequence[str]) -> None:
+        """Make these tables of `other` this warehouse's own, all in one step. Their files stay where they are."""
+        number, folders = files.latest_version(self.spark, self.path(_TAKEN_OVER))
+        folders |= {name: files.qualified(self.spark, other.path(name)) for name in names}
+        files.create_version(self.spark, self.path(_TAKEN_OVER), number + 1, folders)
 
     def adopt(self, exports: str, name: str) -> Table:
         """Make the export `name` the whole content of its table, and return that table."""
@@ -61,7 +72,17 @@ class Warehouse:
         table.replace(rows)
         return table
 
-    def _as_export(self, name: str) -> DataFrame:
-        spec = tables.EXPORTED[name]
-        rows = self.table(spec).read()
-        return rows.drop("event_date") if spec is tables.LOG_ARCHIVE else rows
+    def _taken_over(self) -> dict[str, str]:
+        return files.latest_version(self.spark, self.path(_TAKEN_OVER))[1]
+
+    def _read(self, name: str, folder: str) -> DataFrame:
+        spec = tables.BY_NAME.get(name)
+        if (stored := Manifest.current(self.spark, folder)).number and not (spec and (spec.merge or spec.day_from)):
+            spec = TableSpec(name, schema_of(stored.columns), stored.day_column)
+        if spec is None:
+            raise ValueError(f"Unknown table {name!r}; choose from {sorted({*tables.BY_NAME, *self.readers()})}")
+        return Table(self.spark, folder, spec).read()
+
+
+def _as_export(read: Callable[[], DataFrame], spec: TableSpec) -> DataFrame:
+    return read().drop("event_date") if spec is tables.LOG_ARCHIVE else read()

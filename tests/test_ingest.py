@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import at, frame, values
+from tests.rows import arrow_table, at, frame, values
 from tillstream import tables
+from tillstream.session import temporary_settings
 from tillstream.sources.brokers import FolderBroker
 from tillstream.sources.exports import read_export
-from tillstream.sources.topics import LOGS, ORDERS, SALES
+from tillstream.sources.topics import LOGS, MESSAGE_SCHEMA, ORDERS, SALES
 from tillstream.streaming import ingest
 from tillstream.streaming.monitor import Monitor, finish
 from tillstream.streaming.queries import stream_progress_monitor
@@ -87,7 +90,8 @@ def test_open_minutes_and_the_watermark_survive_crashes(streams, feed):
         assert finish_rehearsal(ingest.start_log_metrics(crashing(streams)))
         Monitor([ingest.start_log_metrics(streams)], progress).wait()
     assert values(streams.table(tables.LOG_METRICS).read(), "window_start", "cnt") == COUNTS_AFTER_LATE_BATCHES
-    assert values(progress.read(), "batch_id", "late_groups_dropped", "state_rows") == [(0, 0, 2), (1, 1, 2), (2, 1, 3)]
+    # The state has a row for each open minute, and a tally for each batch that has added to it.
+    assert values(progress.read(), "batch_id", "late_messages", "state_rows") == [(0, 0, 4), (1, 1, 5), (2, 1, 7)]
 
 
 def test_the_same_events_are_late_when_batches_follow_without_a_stop(spark, streams, feed):
@@ -133,3 +137,41 @@ def test_the_monitor_accounts_for_every_message(spark, awkward_exports):
     expected = [(job, read_export(spark, awkward_exports, t.export).count(), t is LOGS) for job, t in topics.items()]
     assert values(progress.groupBy("job").agg(F.sum("input_rows"), F.max("state_rows") > 0)) == expected
     assert progress.count() == progress.select("job", "batch_id").distinct().count()
+
+
+def test_the_monitor_records_batches_that_spark_has_forgotten(spark, streams, feed):
+    for _ in range(6):
+        feed.send(SALES, {"sale_id": "a"})
+    one_by_one = replace(streams, broker=FolderBroker(str(feed.folder), {"maxFilesPerTrigger": "1"}))
+    progress = streams.table(tables.STREAM_PROGRESS)
+    with temporary_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+        Monitor([ingest.start_sales(one_by_one)], progress).wait()
+    assert values(progress.read(), "batch_id", "input_rows") == [(number, 1) for number in range(6)]
+
+
+def test_the_write_log_has_each_batch_once_and_counts_late_messages(streams, feed):
+    logging_streams = replace(streams, keep_write_log=True)
+    for times in (["00:00:10", "00:00:50", "00:10:00"], ["00:04:58", "00:04:59", "00:05:00"], ["00:01:00"] * 3, []):
+        feed.send(LOGS, *({"timestamp": at(time)} for time in times), {"page": "untimed"})
+        assert finish_rehearsal(ingest.start_log_metrics(crashing(logging_streams)))
+        finish(ingest.start_log_metrics(logging_streams))
+    counts = "batch_id", "rows_read", "rows_skipped", "rows_late", "rows_written"
+    logged = values(streams.table(tables.WRITE_LOG).read(), *counts)
+    assert logged == [(0, 4, 1, 0, 2), (1, 4, 1, 2, 1), (2, 4, 1, 3, 0), (3, 1, 1, 0, 0)]
+
+
+@pytest.mark.parametrize("partitions", [(0, 1), (1, 0)])
+def test_the_guard_gives_one_table_whichever_partition_is_read_first(streams, feed, partitions):
+    # By partition: the arrival, price, status and event time of each message.
+    sent = {
+        0: [("12:00", 1, "created", "10:00"), ("12:01", 2, "paid", "11:00")],
+        1: [("12:02", 3, "as late", "11:00")],
+    }
+    for partition in partitions:
+        rows = []
+        for offset, (arrival, price, status, time) in enumerate(sent[partition]):
+            payload = {"order_id": "a", "price": price, "status": status, "timestamp": at(time).isoformat()}
+            rows.append((offset, partition, ORDERS.name, at(arrival), json.dumps(payload).encode()))
+        feed.send_table(ORDERS, arrow_table(MESSAGE_SCHEMA, rows))
+        finish(ingest.start_guarded_orders(streams))
+    assert values(streams.table(tables.GUARDED_ORDERS).read(), "price", "status") == [(Decimal(1), "paid")]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,7 +64,7 @@ def register(commands: options.Commands) -> None:
     parser.add_argument("--recover", action="store_true", help="for sales: after lost progress, add what is missing")
     parser.add_argument("--prices", metavar="PARQUET", help="for price-check: the list of product_id and price")
     options.add_pairs(parser, "--rename", "for the database jobs: what a table or a column is called there")
-    parser.add_argument("--record-progress", action="store_true", help="keep each batch's figures in a table")
+    parser.add_argument("--record-progress", action="store_true", help="keep each batch's figures in tables")
 
     _add_source(options.add_command(commands, "daily-report", daily_report), start="earliest")
 
@@ -75,7 +76,7 @@ def stream(args: Namespace) -> int:
     """
     if "price-check" in args.jobs and not args.prices:
         raise options.UsageError("price-check needs --prices")
-    streams = _streams(args, None if args.once else args.trigger_seconds)
+    streams = replace(_streams(args, None if args.once else args.trigger_seconds), keep_write_log=args.record_progress)
     queries = [JOBS[name](streams, args) for name in dict.fromkeys(args.jobs)]
     Monitor(queries, streams.table(tables.STREAM_PROGRESS) if args.record_progress else None).wait()
     return options.SUCCESS

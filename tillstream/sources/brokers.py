@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import files
+from tillstream.functions.conditions import any_of
 from tillstream.sources.topics import MESSAGE_SCHEMA, Topic
 
 StartPosition = Literal["earliest", "latest"]
@@ -76,21 +77,25 @@ class FolderBroker:
         # Written as a pattern, the path may be a single file; as a plain path it would have to be a folder.
         pattern = f"{self.folder}/{{{topic.export}.parquet}}"
         messages = spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options).parquet(pattern)
-        skipped = self._files_before_start(spark, topic, start, progress)
-        # Spark applies a filter on file names while it lists them, so those files are never opened.
-        return messages.where(~F.col("_metadata.file_name").isin(skipped)) if skipped else messages
-
-    def _files_before_start(self, spark: SparkSession, topic: Topic, start: StartPosition, progress: str) -> list[str]:
-        """The files that the topic held when a job first started at its end. They are noted with its progress."""
+        ends = self._ends_at_start(spark, topic, start, progress)
+        held_then = any_of(
+            (F.col("kafka_partition") == partition)
+            & (F.col("kafka_offset") <= offset)
+            & (F.col("broker_ts") <= F.timestamp_micros(F.lit(arrival)))
+            for partition, offset, arrival in ends
+        )
+        return messages.where(~held_then) if ends else messages
+
+    def _ends_at_start(self, spark: SparkSession, topic: Topic, start: StartPosition, progress: str) -> list[list[int]]:
+        """Each partition's last offset and arrival when a job first started at the end, as noted with its progress."""
         note = f"{progress}/start-of-{topic.name}.json"
-        if files.exists(spark, note):
-            return json.loads(files.read_text(spark, note))
-        names = []
-        if start == "latest" and files.exists(spark, self._path(topic)):
-            held = spark.read.schema(MESSAGE_SCHEMA).parquet(self._path(topic)).inputFiles()
-            names = sorted(path.rpartition("/")[2] for path in held)
-        files.create_text(spark, note, json.dumps(names))
-        return names
+        if not files.exists(spark, note):
+            ends = []
+            if start == "latest" and files.exists(spark, self._path(topic)):
+                held = spark.read.schema(MESSAGE_SCHEMA).parquet(self._path(topic)).groupBy("kafka_partition")
+                ends = held.agg(F.max("kafka_offset"), F.unix_micros(F.max("broker_ts"))).collect()
+            files.create_text(spark, note, json.dumps(ends))
+        return json.loads(files.read_text(spark, note))
 
     def _path(self, topic: Topic) -> str:
         return f"{self.folder}/{topic.export}.parquet"

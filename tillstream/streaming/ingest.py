@@ -17,10 +17,11 @@ from tillstream.functions import utc
 from tillstream.functions.conditions import present
 from tillstream.operators.dedup import last_per_key, not_yet_stored
 from tillstream.operators.merge import collapse
-from tillstream.session import run_together
+from tillstream.session import cached, run_together
 from tillstream.sinks.manifest import Batch
 from tillstream.sources.topics import ARRIVAL, BROKER_COLUMNS, LOGS, ORDERS, POSITION, SALES, Topic
-from tillstream.streaming.runner import BatchWriter, Streams, into, rereading
+from tillstream.streaming.runner import BatchWriter, Job, Streams, into, rereading
+from tillstream.streaming.write_log import counting_messages, counting_results, logging_writes
 
 METRIC_LATENESS = "5 minutes"
 
@@ -50,7 +51,7 @@ def minute_counts(events: DataFrame, *further_keys: Column) -> DataFrame:
         events.where(present("event_ts"))
         .groupBy(utc.floor_to("event_ts", utc.MINUTE).alias("window_start"), "action", "page", *further_keys)
         .agg(F.count("*").alias("cnt"))
-        .select("window_start", utc.shifted("window_start", utc.MINUTE).alias("window_end"), "action", "page", "cnt")
+        .withColumn("window_end", utc.shifted("window_start", utc.MINUTE))
     )
 
 
@@ -68,7 +69,13 @@ def start_sales(streams: Streams, recover: bool = False) -> StreamingQuery:
     def append_missing(rows: DataFrame, batch: Batch) -> None:
         sales.append(not_yet_stored(rows, sales.read(), *POSITION), batch)
 
-    return job.start(stored_columns(job.events(SALES), SALES), append_missing if recover else into(sales))
+    return start_sale_messages(job, append_missing if recover else into(sales))
+
+
+def start_sale_messages(job: Job, write: BatchWriter) -> StreamingQuery:
+    """Hand the `stored_columns` of every sales message to `write`."""
+    events = counting_messages(job.events(SALES), usable=F.lit(True))
+    return job.start(stored_columns(events, SALES), logging_writes(job, SALES, write))
 
 
 def start_orders(streams: Streams) -> StreamingQuery:
@@ -81,27 +88,32 @@ def start_orders(streams: Streams) -> StreamingQuery:
     unusable = F.col("order_id").isNull()
     evidence = F.struct(F.lit(ORDERS.name).alias("topic"), F.col("defect").alias("reason"), "payload")
 
-    @rereading
-    def upsert(rows: DataFrame, batch: Batch) -> None:
-        run_together(
-            rows.sparkSession,
-            lambda: orders.upsert(newest_order_events(rows), batch),
-            lambda: quarantine.append(rows.where(unusable).select(*POSITION, "evidence.*"), batch),
-        )
+    def upsert(rows: DataFrame, batch: Batch) -> int:
+        with cached(rows):
+            written, skipped = rows.agg(F.count_distinct("order_id"), F.count_if(unusable)).first()
+            writes = [lambda: orders.upsert(newest_order_events(rows), batch)]
+            if skipped:
+                writes.append(lambda: quarantine.append(rows.where(unusable).select(*POSITION, "evidence.*"), batch))
+            run_together(rows.sparkSession, *writes)
+        return written
 
-    events = job.events(ORDERS).withColumn("evidence", F.when(unusable, evidence))
-    return job.start(events.select(*orders.columns, "evidence"), upsert)
+    events = counting_messages(job.events(ORDERS), ~unusable).withColumn("evidence", F.when(unusable, evidence))
+    return job.start(events.select(*orders.columns, "evidence"), logging_writes(job, ORDERS, upsert))
 
 
 def start_guarded_orders(streams: Streams) -> StreamingQuery:
-    """Upsert order events in order of arrival, but never let an older event overwrite a newer one."""
+    """Upsert order events in order of arrival, but never let an older event overwrite a newer one.
+
+    A row keeps when its messages arrived, so it doesn't matter if one topic partition is read ahead of another.
+    """
     job, orders = streams.job("guarded_orders"), streams.table(tables.GUARDED_ORDERS)
 
     def upsert(rows: DataFrame, batch: Batch) -> None:
-        orders.upsert(collapse(rows, orders.spec.merge, ARRIVAL), batch)
+        orders.upsert(collapse(rows, orders.spec.merge, order=()), batch)
 
     identified = job.events(ORDERS).where(present("order_id"))
-    return job.start(identified.select(*orders.columns, "broker_ts"), upsert)
+    arrived = identified.withColumns(dict.fromkeys(orders.spec.merge.arrivals, F.struct(*ARRIVAL)))
+    return job.start(arrived.select(*orders.columns), upsert)
 
 
 def start_log_metrics(streams: Streams) -> StreamingQuery:
@@ -112,11 +124,18 @@ def start_log_metrics(streams: Streams) -> StreamingQuery:
 def start_minute_counts(streams: Streams, name: str, write: BatchWriter) -> StreamingQuery:
     """Hand the changed `minute_counts` of the logs topic to `write`, forgetting minutes behind the watermark."""
     job = streams.job(name, _PROMPT_WATERMARK)
-    timed = job.events(LOGS).select("action", "page", "event_ts").where(present("event_ts"))
+    events = job.events(LOGS).select("action", "page", "event_ts", "broker_ts")
+    timed = counting_messages(events, present("event_ts")).where(present("event_ts"))
     # Spark's first watermark is 1970. Earlier times are judged as that instant, so that no first batch is late.
     clocked = timed.withColumn("clock", F.greatest("event_ts", F.timestamp_micros(F.lit(0))))
-    counts = minute_counts(clocked.withWatermark("clock", METRIC_LATENESS), F.window("clock", "1 minute"))
-    return job.start(counts, write, "update")
+    # Spark drops late rows after combining them, so it can't say how many messages they were. Each message thus also
+    # counts in a tally of its minute and batch, which is dropped alike. The tallies add up to the messages kept.
+    twice = F.expr("stack(2, action, page, NULL, NULL, NULL, current_timestamp()) AS (action, page, tally)")
+    tallied = clocked.withWatermark("clock", METRIC_LATENESS).select("event_ts", "clock", twice)
+    counts, is_count = minute_counts(tallied, F.window("clock", "1 minute"), F.col("tally")), F.isnull("tally")
+    changed = counting_results(counts, messages_kept=F.when(~is_count, F.col("cnt")), written=is_count)
+    columns = "window_start", "window_end", "action", "page", "cnt"
+    return job.start(changed.select(*columns), logging_writes(job, LOGS, write), "update")
 
 
 def start_arrivals(streams: Streams, topic: Topic) -> StreamingQuery:
@@ -127,7 +146,18 @@ def start_arrivals(streams: Streams, topic: Topic) -> StreamingQuery:
 
 
 def start_log_archive(streams: Streams) -> StreamingQuery:
-    """Archive the log events, without their broker columns, by the day on which they happened."""
+    """Archive the log events, without their broker columns, by the day on which they happened.
+
+    The offsets of each batch are noted beside the archive, so that it can be read together with the topic.
+    """
     job = streams.job("log_archive")
-    dated = job.events(LOGS).select(*LOGS.columns, utc.day_of("event_ts").alias("event_date"))
-    return job.start(dated, into(streams.table(tables.LOG_ARCHIVE)))
+    archive, offsets = streams.table(tables.LOG_ARCHIVE), streams.table(tables.ARCHIVED_OFFSETS)
+    stretch = F.min("kafka_offset").alias("first_offset"), F.max("kafka_offset").alias("last_offset")
+
+    @rereading
+    def append(rows: DataFrame, batch: Batch) -> None:
+        archive.append(rows, batch)
+        offsets.append(rows.groupBy("kafka_partition").agg(*stretch), batch)
+
+    dated = job.events(LOGS).select(*LOGS.columns, utc.day_of("event_ts").alias("event_date"), *POSITION)
+    return job.start(dated, append)

@@ -3,27 +3,33 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from queue import SimpleQueue
 
 import pyarrow as pa
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryManager
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+    StreamingQueryListener,
+    StreamingQueryProgress,
+)
 
 from tillstream.sinks.table import Table
+from tillstream.streaming.write_log import late_messages
 
 log = logging.getLogger(__name__)
 
 POLL_SECONDS = 10
+_REPORT_SECONDS = 60
 
 
 @dataclass(frozen=True)
 class BatchFigures:
-    """What one batch did, as Spark counted it on the way; no batch is run again to count its rows.
-
-    Spark drops late events after each task has combined them, so `late_groups_dropped` counts those partial
-    groups. It is zero exactly if no event was dropped.
-    """
+    """What one batch did, as Spark counted it on the way; no batch is run again to count its rows."""
 
     job: str
     batch_id: int
@@ -33,12 +39,13 @@ class BatchFigures:
     rows_per_second: float
     state_rows: int
     state_bytes: int
-    late_groups_dropped: int
+    late_messages: int
     watermark: str | None
 
     @classmethod
     def of(cls, progress: StreamingQueryProgress) -> BatchFigures:
         states = progress.stateOperators
+        observed = {name: value for row in progress.observedMetrics.values() for name, value in row.asDict().items()}
         return cls(
             job=progress.name.partition("@")[0],
             batch_id=progress.batchId,
@@ -48,36 +55,60 @@ class BatchFigures:
             rows_per_second=progress.numInputRows * 1000 / max(progress.batchDuration, 1),
             state_rows=sum(state.numRowsTotal for state in states),
             state_bytes=sum(state.memoryUsedBytes for state in states),
-            late_groups_dropped=sum(state.numRowsDroppedByWatermark for state in states),
+            late_messages=late_messages(observed),
             watermark=progress.eventTime.get("watermark"),
         )
 
     def __str__(self) -> str:
         return (
             f"{self.job}: batch {self.batch_id} with {self.input_rows} rows took {self.duration_ms} ms; "
-            f"{self.state_rows} rows of state, {self.late_groups_dropped} late groups dropped"
+            f"{self.state_rows} rows of state, {self.late_messages} late messages dropped"
         )
 
 
+class _Reports(StreamingQueryListener):
+    """Queues the progress of some queries as each batch ends. Spark itself keeps only the last few reports."""
+
+    def __init__(self, queries: Sequence[StreamingQuery]):
+        self.progress: SimpleQueue[StreamingQueryProgress] = SimpleQueue()
+        self.ended = {query.runId: threading.Event() for query in queries}
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        """The queries have started already."""
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        if str(event.progress.runId) in self.ended:
+            self.progress.put(event.progress)
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        if ended := self.ended.get(str(event.runId)):
+            ended.set()
+
+
 class Monitor:
-    """Logs every finished batch of `queries` and, given a `table`, appends its figures there."""
+    """Logs every finished batch of `queries` that have just started and, given a `table`, appends its figures there."""
 
     def __init__(self, queries: Sequence[StreamingQuery], table: Table | None = None):
         self._queries = queries
         self._table = table
         self._last_batch = {query.name: -1 for query in queries}
+        self._reports, self._streams = _Reports(queries), _manager_of(queries[0])
+        self._streams.addListener(self._reports)
+        self._awaited = [self._reports.ended[query.runId] for query in queries if query.isActive]
+        self._unrecorded = [progress for query in queries for progress in query.recentProgress]
 
     def record(self) -> None:
         """Take down the batches that have finished since the last call."""
-        batches = []
-        for query in self._queries:
-            for progress in query.recentProgress:
-                # An idle trigger reports progress too, but adds no batch.
-                if "addBatch" in progress.durationMs and progress.batchId > self._last_batch[query.name]:
-                    self._last_batch[query.name] = progress.batchId
-                    batches.append(BatchFigures.of(progress))
+        reports, self._unrecorded, batches = self._unrecorded, [], []
+        while not self._reports.progress.empty():
+            reports.append(self._reports.progress.get())
+        for progress in reports:
+            # An idle trigger reports progress too, but adds no batch.
+            if "addBatch" in progress.durationMs and progress.batchId > self._last_batch[progress.name]:
+                self._last_batch[progress.name] = progress.batchId
+                batches.append(BatchFigures.of(progress))
         for batch in batches:
-            log.log(logging.WARNING if batch.late_groups_dropped else logging.INFO, "%s", batch)
+            log.log(logging.WARNING if batch.late_messages else logging.INFO, "%s", batch)
         if batches and self._table:
             figures = pa.Table.from_pylist([asdict(batch) for batch in batches])
             self._table.append(self._table.spark.createDataFrame(figures).coalesce(1))
@@ -101,9 +132,19 @@ class Monitor:
         """Stop the jobs and take down their last batches."""
         for query in self._queries:
             query.stop()
+        # Reports come in order, so none is outstanding once a query's end has been reported.
+        for ended in self._awaited:
+            if not ended.wait(_REPORT_SECONDS):
+                log.warning("Spark hasn't reported the end of a stream job, so its last batches may be missing")
+        self._streams.removeListener(self._reports)
         self.record()
 
 
 def finish(*queries: StreamingQuery) -> None:
     """Wait for jobs to end, logging each batch's id and row count."""
     Monitor(queries).wait()
+
+
+def _manager_of(query: StreamingQuery) -> StreamingQueryManager:
+    """A listener only hears of the queries of its own session, which needn't be the active one."""
+    return StreamingQueryManager(query._jsq.sparkSession().streams())

@@ -100,9 +100,10 @@ def orders_upsert_time_guard(spark: SparkSession, exports: str) -> DataFrame:
     """
     streams = backlog(spark, exports)
     orders = streams.table(tables.GUARDED_ORDERS)
-    orders.replace(read_export(spark, exports, "order_history"))
+    arrivals = orders.spec.merge.arrivals
+    orders.replace(read_export(spark, exports, "order_history").withColumns(dict.fromkeys(arrivals, F.lit(None))))
     finish(ingest.start_guarded_orders(streams))
-    return orders.read()
+    return orders.read().drop(*arrivals)
 
 
 def log_metrics_stream_upsert(spark: SparkSession, exports: str) -> DataFrame:
@@ -121,7 +122,7 @@ def log_metrics_restart_late_drop(spark: SparkSession, exports: str) -> DataFram
     """Count the logs topic in one run per day of arrival, carrying open minutes and the watermark over.
 
     An event is dropped once its minute ended five minutes or more before the latest event of earlier batches. Each
-    batch's late drops are logged; the result is the metrics table, which starts empty.
+    batch's late messages are counted and logged; the result is the metrics table, which starts empty.
     """
     replay = Replay.of(spark, exports, LOGS)
     for day in replay.arrival_days():
@@ -162,6 +163,21 @@ def stream_progress_monitor(spark: SparkSession, exports: str) -> DataFrame:
     return progress.read()
 
 
+def sink_batch_write_log(spark: SparkSession, exports: str) -> DataFrame:
+    """Run the three ingestion jobs once per day of arrival, and return their log of what each batch wrote.
+
+    Beside the messages read, it has those skipped for want of an order id or an event time, those dropped as late,
+    and the rows that reached the sink after deduplication or counting. A replayed batch is logged once.
+    """
+    replay = Replay.of(spark, exports, *TOPICS)
+    streams = replace(replay.streams, keep_write_log=True)
+    for day in replay.arrival_days():
+        replay.deliver_day(day)
+        finish(ingest.start_sales(streams), ingest.start_orders(streams), ingest.start_log_metrics(streams))
+    batches, day = streams.table(tables.WRITE_LOG).read().where("rows_read > 0"), utc.day_of("last_arrival")
+    return batches.select("topic", day.alias("batch_date"), "rows_read", "rows_skipped", "rows_late", "rows_written")
+
+
 def sales_database_append(spark: SparkSession, exports: str) -> DataFrame:
     """Append the sales topic to a relational database, and verify the load from what the database holds.
 

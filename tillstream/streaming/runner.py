@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -9,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.session import cached, temporary_settings
+from tillstream.session import cached, short_lived_steps, temporary_settings
 from tillstream.sinks.manifest import Batch
 from tillstream.sinks.table import Table, TableSpec
 from tillstream.sources.brokers import Broker, StartPosition
@@ -36,7 +37,7 @@ class Streams:
     """How stream jobs are run.
 
     Without `trigger_seconds` a job works off what the topic holds and stops. `after_batch` is called when a batch
-    is written but the progress isn't saved yet.
+    is written but the progress isn't saved yet. With `keep_write_log` the ingestion jobs store each batch's counts.
     """
 
     warehouse: Warehouse
@@ -44,6 +45,7 @@ class Streams:
     start_position: StartPosition = "latest"
     trigger_seconds: int | None = DEFAULT_TRIGGER_SECONDS
     after_batch: Callable[[Batch], None] | None = None
+    keep_write_log: bool = False
 
     def job(self, name: str, settings: Mapping[str, str] | None = None) -> Job:
         """The job `name`, which resumes from the progress saved under that name."""
@@ -72,6 +74,17 @@ class Job:
         messages = streams.broker.subscribe(spark, topic, streams.start_position, self.progress_folder)
         return decode(messages, topic)
 
+    def observed(self, batch: Batch) -> dict[str, int | None]:
+        """The figures that `DataFrame.observe` has gathered in the batch that is being written.
+
+        Spark reports them only after it has saved the progress, when a crash would lose them for good.
+        """
+        query = self.streams.warehouse.spark.streams.get(batch.source)._jsq.streamingQuery()
+        groups, figures = query.lastExecution().observedMetrics().valuesIterator(), {}
+        while groups.hasNext():
+            figures |= json.loads(groups.next().json())
+        return figures
+
     def start(self, rows: DataFrame, write: BatchWriter, output_mode: str = "append") -> StreamingQuery:
         """Start handing each batch of `rows` to `write`, as a query named `<job>@<warehouse>`.
 
@@ -85,7 +98,7 @@ class Job:
             # The query's id is saved with its progress, so batch numbers of a lost progress never clash.
             query_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             batch = Batch(query_id, batch_id)
-            with temporary_settings(batch_rows.sparkSession, batch_settings):
+            with temporary_settings(batch_rows.sparkSession, batch_settings), short_lived_steps(warehouse.spark):
                 write(batch_rows, batch)
             if self.streams.after_batch:
                 self.streams.after_batch(batch)

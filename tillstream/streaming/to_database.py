@@ -5,27 +5,32 @@ Each takes its `table`, so that it can also fill one whose columns are `renamed`
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import tables
+from tillstream.functions.conditions import present
+from tillstream.session import cached
 from tillstream.sinks.database import Database, DatabaseTable
-from tillstream.sources.topics import ORDERS, POSITION, SALES
-from tillstream.streaming.ingest import newest_order_events, start_minute_counts, stored_columns
+from tillstream.sinks.manifest import Batch
+from tillstream.sources.topics import ORDERS, POSITION
+from tillstream.streaming.ingest import newest_order_events, start_minute_counts, start_sale_messages, stored_columns
 from tillstream.streaming.runner import Streams, rereading
+from tillstream.streaming.write_log import counting_messages, logging_writes
 
 SALES_TABLE = DatabaseTable("sales", tables.SALES.schema, key=POSITION, read_by="kafka_offset")
 ORDERS_TABLE = DatabaseTable(
     "orders",
     tables.ORDERS.schema,
     key=tables.ORDERS.merge.key,
-    read_by="kafka_offset",
+    read_by="user_id",
     updates=tables.ORDERS.merge.updates,
 )
 METRICS_TABLE = DatabaseTable(
     "log_metrics",
     tables.LOG_METRICS.schema,
     key=tables.LOG_METRICS.merge.key,
-    read_by="cnt",
+    read_by="window_start",
     updates=("cnt",),
     nullable_key=("action", "page"),
 )
@@ -33,18 +38,22 @@ METRICS_TABLE = DatabaseTable(
 
 def start_sales(streams: Streams, database: Database, table: DatabaseTable = SALES_TABLE) -> StreamingQuery:
     """Append every sales message; one whose broker position is already stored is passed over."""
-    job = streams.job("sales_to_database")
     database.create(streams.warehouse.spark, table)
-    events = stored_columns(job.events(SALES), SALES)
-    return job.start(events, rereading(lambda rows, _: database.write(rows, table)))
+    return start_sale_messages(streams.job("sales_to_database"), rereading(lambda rows, _: database.write(rows, table)))
 
 
 def start_orders(streams: Streams, database: Database, table: DatabaseTable = ORDERS_TABLE) -> StreamingQuery:
     """Upsert each batch's newest event per `order_id`."""
     job = streams.job("orders_to_database")
     database.create(streams.warehouse.spark, table)
-    events = stored_columns(job.events(ORDERS), ORDERS)
-    return job.start(events, lambda rows, _: database.write(newest_order_events(rows), table))
+
+    def upsert(rows: DataFrame, _: Batch) -> int:
+        with cached(newest_order_events(rows)) as newest:
+            database.write(newest, table)
+            return newest.count()
+
+    events = counting_messages(job.events(ORDERS), present("order_id"))
+    return job.start(stored_columns(events, ORDERS), logging_writes(job, ORDERS, upsert))
 
 
 def start_log_metrics(streams: Streams, database: Database, table: DatabaseTable = METRICS_TABLE) -> StreamingQuery:

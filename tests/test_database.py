@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from tests.rows import at, frame, in_order, values
 from tillstream.session import temporary_settings
@@ -64,6 +65,19 @@ def test_jdbc_append_passes_over_stored_positions(spark):
     for some in (rows[::2], rows, rows):
         database.write(frame(spark, SALES_TABLE.schema, some), SALES_TABLE)
     assert values(database.read(spark, SALES_TABLE)) == rows
+    database.create(spark, SALES_TABLE)
+    with pytest.raises(Exception, match="duplicate key"):
+        frame(spark, SALES_TABLE.schema, rows[:1]).write.jdbc(database.url, SALES_TABLE.name, "append")
+
+
+@pytest.mark.parametrize("read_by", ["number", "time"])
+def test_jdbc_readers_take_even_ranges_and_miss_no_null(spark, read_by):
+    database = JdbcDatabase(f"jdbc:derby:memory:by_{read_by};create=true")
+    rows = [(None, minute, None, at(f"10:{minute:02}")) for minute in range(41)] + [(None, None, None, None)]
+    frame(spark, PRICES.schema, rows).write.jdbc(database.url, PRICES.name)
+    read = database.read(spark, replace(PRICES, read_by=read_by))
+    assert values(read) == in_order(rows)
+    assert values(read.groupBy(F.spark_partition_id()).count(), "count") == [(10,), (10,), (11,), (11,)]
 
 
 def test_an_embedded_database_refuses_a_remote_file_system():

@@ -20,6 +20,7 @@ from typing import Any
 from urllib.parse import urlparse
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampType
@@ -39,7 +40,8 @@ class DatabaseTable:
     """A database table that holds each `key` once.
 
     A row for a stored key overwrites the columns `updates` and nothing else. `nullable_key` lists the text
-    columns of the key in which null is a value. Parallel readers share out the integer column `read_by`.
+    columns of the key in which null is a value. Parallel readers take ranges of `read_by`, an integer
+    or timestamp column that is never updated.
     """
 
     name: str
@@ -93,8 +95,8 @@ class Database(ABC):
 class JdbcDatabase(Database):
     """Appends through Spark's JDBC source, for tables keyed by a topic partition and an offset.
 
-    Stored positions are passed over once per batch, not once per task. So unless the table has been given a unique
-    index, a task that is lost just after its commit appends its rows again.
+    Stored positions are passed over once per batch. A task that is lost just after its commit runs into the table's
+    unique index when it is retried, which fails the batch; the next start then appends only what is missing.
     """
 
     url: str
@@ -102,20 +104,37 @@ class JdbcDatabase(Database):
     writers: int = DEFAULT_WRITERS
 
     def create(self, spark: SparkSession, table: DatabaseTable) -> None:
-        self._append(no_rows(spark, table.schema), table)
+        try:
+            no_rows(spark, table.schema).write.jdbc(self.url, table.name, "error", dict(self.properties))
+        except AnalysisException as error:
+            if "already exists" not in str(error):
+                raise
+        else:
+            self._execute(spark, f"CREATE UNIQUE INDEX {table.name}_key ON {table.name} {_key(table)}")
 
     def write(self, rows: DataFrame, table: DatabaseTable) -> None:
         if table.updates:
             raise ValueError("Upserts need a postgresql: or sqlite: database")
         new = not_yet_stored(rows.toDF(*table.columns), self.read(rows.sparkSession, table), *table.key)
-        self._append(new.repartition(self.writers, *table.key), table)
+        new.repartition(self.writers, *table.key).write.jdbc(self.url, table.name, "append", dict(self.properties))
 
     def read(self, spark: SparkSession, table: DatabaseTable) -> DataFrame:
-        shares = [f'MOD(ABS("{table.read_by}"), {self.writers}) = {share}' for share in range(self.writers)]
-        return spark.read.jdbc(self.url, table.name, predicates=shares, properties=dict(self.properties))
-
-    def _append(self, rows: DataFrame, table: DatabaseTable) -> None:
-        rows.write.jdbc(self.url, table.name, "append", dict(self.properties))
+        column, options = f'"{table.read_by}"', dict(self.properties)
+        extremes = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table.name}) extremes"
+        # Times go back into the readers' statements as the database spells them, whatever the session's time zone.
+        bounds = spark.read.jdbc(self.url, extremes, properties={**options, "preferTimestampNTZ": "true"})
+        low, high = bounds.select(*(F.col(name).cast("string") for name in bounds.columns)).first()
+        if low is not None:
+            # The outer ranges are open, and the first one takes the nulls.
+            options |= {"partitionColumn": column, "lowerBound": low, "upperBound": high}
+            options["numPartitions"] = str(self.writers)
+        return spark.read.jdbc(self.url, table.name, properties=options)
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        login = getattr(spark._jvm, "java.util.Properties")()
+        login.update(self.properties)
+        with closing(getattr(spark._jvm, "java.sql.DriverManager").getConnection(self.url, login)) as connection:
+            connection.createStatement().execute(statement)
 
 
 @dataclass(frozen=True)

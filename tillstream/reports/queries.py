@@ -16,8 +16,8 @@ from tillstream.functions import utc
 from tillstream.operators.profiles import frequent_values, profile_columns
 from tillstream.operators.unions import stack, stack_labelled
 from tillstream.reports import audiences, baskets, order_flow, orders, sales, sinks, topics, traffic
-from tillstream.sources.exports import Exports, read_all_messages, read_decoded, read_export
-from tillstream.sources.topics import LOGS, ORDERS, SALES, across_topics
+from tillstream.sources.exports import Exports, exported_tables, read_all_messages, read_decoded, read_export
+from tillstream.sources.topics import LOGS, ORDERS, SALES, across_topics, decode
 from tillstream.warehouse import Warehouse
 
 # The period that reports cover unless they are given another, and the morning after it.
@@ -311,7 +311,8 @@ def orders_sink_reconcile(spark: SparkSession, exports: Exports) -> DataFrame:
     """Reconcile the orders table with its topic, counting per partition what became of each message.
 
     An upsert keeps one position per id, so positions alone would take overwritten messages for lost. A message is
-    `applied`, stored in an `other_version`, `without_id`, or else `lost` or `waiting` by its offset.
+    `waiting` if the table hasn't reached its offset. Otherwise it is `applied`, superseded by an `other_version`,
+    `without_id`, `lost` with its whole id, or a `lost_update` that should have replaced the stored row.
     """
     return sinks.reconcile_upserts(read_decoded(spark, exports, ORDERS), _orders(spark, exports), "order_id")
 
@@ -319,9 +320,16 @@ def orders_sink_reconcile(spark: SparkSession, exports: Exports) -> DataFrame:
 def log_metrics_reconcile(spark: SparkSession, exports: Exports) -> DataFrame:
     """List the stored minute counts that disagree with the logs, to know which days need a backfill.
 
-    The recount takes the archived logs and the logs topic, which must begin where the archive ends.
+    The recount takes the archived logs and, if the topic is at hand, its messages that the archive job hasn't stored.
+    An archive that was imported is taken to end where the topic begins.
     """
-    logs = stack(_logs(spark, exports), read_decoded(spark, exports, LOGS))
+    readers = exported_tables(spark, exports) if isinstance(exports, str) else exports
+    logs = _logs(spark, readers)
+    if LOGS.export in readers:
+        messages = readers[LOGS.export]()
+        if tables.ARCHIVED_OFFSETS.name in readers:
+            messages = sinks.not_yet_archived(messages, readers[tables.ARCHIVED_OFFSETS.name]())
+        logs = stack(logs, decode(messages, LOGS))
     return sinks.reconcile_minute_counts(read_export(spark, exports, "metric_history"), logs)
 
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import utc
-from tillstream.functions.conditions import holds, present
+from tillstream.functions.conditions import holds
 from tillstream.operators.joins import look_up
 from tillstream.operators.unions import stack
 from tillstream.session import materialize
-from tillstream.sources.topics import POSITION
+from tillstream.sources.topics import ARRIVAL, POSITION
 
 
 def reconcile_appends(messages: DataFrame, stored: DataFrame) -> DataFrame:
@@ -24,20 +26,42 @@ def reconcile_appends(messages: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"))
     )
     matched = messages.join(copies, list(POSITION), "left")
-    found = {"stored_once": F.col("copies") == 1, "doubled": F.col("copies") > 1}
-    return _tally(matched, stored, absent=F.col("copies").isNull(), **found)
+    fate = F.when(F.col("copies") == 1, "stored_once").when(F.col("copies") > 1, "doubled").otherwise("lost")
+    return _tally(matched, stored, fate, ["stored_once", "doubled", "lost", "waiting"])
 
 
 def reconcile_upserts(events: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Per partition of one topic, what became of its decoded `events` in a table that holds each `key` once.
 
-    An event is `applied` if its key's row carries its position, and `other_version` if the row carries another.
+    An event that the table has gone past is `applied` if its key's row carries its position, and `lost` if there is
+    no such row. It is a `lost_update` if it is later than the row both in arrival and in event time, since no way of
+    cutting batches lets such an event lose. Otherwise it has given way to an `other_version`.
     """
-    sent = materialize(events.select(key, *POSITION))
-    matched = look_up(sent, stored.select(key, F.struct(*POSITION).alias("stored_at")), [key], "left")
-    same = F.col("stored_at") == F.struct(*POSITION)
-    absent = present(key) & F.col("stored_at").isNull()
-    return _tally(matched, stored, absent, applied=same, other_version=~same, without_id=F.col(key).isNull())
+    sent = materialize(events.select(key, "event_ts", *ARRIVAL))
+    # A row whose message the topic no longer holds has no time of arrival, which puts it before all that it does.
+    rows = stored.select(key, "event_ts", *POSITION).join(sent.select(key).distinct(), key, "left_semi")
+    rows = rows.join(sent.select(*ARRIVAL), list(POSITION), "left")
+    versions = rows.select(key, F.struct(*ARRIVAL).alias("stored_at"), F.struct("event_ts").alias("stored_time"))
+    arrival, stored_at = F.struct(*ARRIVAL), F.col("stored_at")
+    fate = (
+        F.when(F.isnull(key), "without_id")
+        .when(stored_at.isNull(), "lost")
+        .when(arrival == stored_at, "applied")
+        .when((arrival > stored_at) & (F.struct("event_ts") > F.col("stored_time")), "lost_update")
+        .otherwise("other_version")
+    )
+    fates = ["applied", "other_version", "without_id", "lost", "lost_update", "waiting"]
+    return _tally(look_up(sent, versions, [key], "left"), stored, fate, fates)
+
+
+def not_yet_archived(messages: DataFrame, archived_offsets: DataFrame) -> DataFrame:
+    """The `messages` outside the stretch of each partition that the archive job has stored."""
+    stretches = archived_offsets.groupBy("kafka_partition").agg(
+        F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset")
+    )
+    archived = holds(F.col("kafka_offset").between(F.col("first_offset"), F.col("last_offset")))
+    # This broadcast has one row per topic partition.
+    return messages.join(F.broadcast(stretches), "kafka_partition", "left").where(~archived).select(*messages.columns)
 
 
 def reconcile_minute_counts(stored: DataFrame, logs: DataFrame) -> DataFrame:
@@ -63,14 +87,13 @@ def reconcile_minute_counts(stored: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
-def _tally(messages: DataFrame, stored: DataFrame, absent: Column, **others: Column) -> DataFrame:
-    """Count per partition. An `absent` message is lost if the table has gone past its offset, else waiting."""
+def _tally(messages: DataFrame, stored: DataFrame, fate: Column, fates: Sequence[str]) -> DataFrame:
+    """Count the `fates` per partition. A message beyond the table's last offset is `waiting`, whatever else holds."""
     # This broadcast has one row per topic partition.
     stored_up_to = stored.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("stored_up_to"))
-    passed = holds(F.col("kafka_offset") < F.col("stored_up_to"))
-    classes = {**others, "lost": absent & passed, "waiting": absent & ~passed}
     return (
         messages.join(F.broadcast(stored_up_to), "kafka_partition", "left")
+        .withColumn("fate", F.when(F.col("kafka_offset") <= F.col("stored_up_to"), fate).otherwise("waiting"))
         .groupBy("kafka_partition", "stored_up_to")
-        .agg(*(F.count_if(condition).alias(name) for name, condition in classes.items()))
+        .agg(*(F.count_if(F.col("fate") == name).alias(name) for name in fates))
     )

@@ -52,3 +52,9 @@ def test_a_payload_is_parsed_once_and_without_python_whatever_is_filtered(spark,
 @pytest.mark.parametrize("name", ["user_sessions", "order_transition_violations"])
 def test_ordinary_keys_take_a_single_shuffle(spark, awkward_exports, plan_of, name):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(REPORTS[name](spark, awkward_exports)), re.MULTILINE)) == 1
+
+
+def test_the_funnel_scans_and_shuffles_the_events_once(spark, awkward_exports, plan_of):
+    plan = plan_of(REPORTS["action_funnel"](spark, awkward_exports))
+    assert plan.count("ReadSchema") == 1
+    assert re.findall(r"hashpartitioning\((\w+?)#", plan) == ["user_id", "funnel_date"]

@@ -13,7 +13,7 @@ from tillstream.operators.joins import look_up
 from tillstream.operators.sequences import Sequences, previous
 from tillstream.operators.sessions import session_pieces, stitch_sessions
 from tillstream.operators.skew import HotKeys, per_key
-from tillstream.operators.unions import stack_labelled
+from tillstream.operators.unions import stack
 from tillstream.session import materialize
 from tillstream.shop import ACTIONS, SESSION_GAP
 
@@ -72,23 +72,27 @@ def funnel(logs: DataFrame) -> DataFrame:
     """Per day, the users who viewed, then added to the cart, then checked out, then paid.
 
     Taking each step as early as possible never rules out a later one. So a step is one minimum per user and day,
-    over the events that follow the step before, and nobody's events are gathered or sorted.
+    over the events that follow the step before. Ordinary users take all steps after a single shuffle. A hot one's
+    events are never gathered, but reduced step by step.
     """
-    key = ["user_id", "funnel_date"]
-    dated = logs.where(present("user_id", "event_ts")).withColumn("funnel_date", utc.day_of("event_ts"))
+    key, time = ["user_id", "funnel_date"], F.col("event_ts")
+    steps = logs.where(present("user_id", "event_ts") & F.col("action").isin(*ACTIONS))
+    dated = steps.select("user_id", utc.day_of(time).alias("funnel_date"), "action", time)
     hot = HotKeys.of(dated, key)
 
-    steps: list[DataFrame] = []
-    for action in ACTIONS:
-        events = dated.where(F.col("action") == action).select(*key, "event_ts")
-        if steps:
-            events = look_up(events, steps[-1], key, hot=hot).where(F.col("event_ts") > F.col("reached_ts"))
-        steps.append(materialize(events.groupBy(*key).agg(F.min("event_ts").alias("reached_ts"))))
-    return (
-        stack_labelled("step", dict(zip(FUNNEL_COLUMNS, steps)))
-        .groupBy("funnel_date")
-        .agg(*(F.count_if(F.col("step") == name).alias(name) for name in FUNNEL_COLUMNS))
-    )
+    ordinary, crowded, reached, in_turn = dated.where(~hot.is_hot), None, [], F.lit(True)
+    if hot:
+        crowded = materialize(dated.where(hot.is_hot))
+    for action, name in zip(ACTIONS, FUNNEL_COLUMNS):
+        is_step = F.col("action") == action
+        ordinary = ordinary.withColumn(name, F.min(F.when(is_step & in_turn, time)).over(Window.partitionBy(*key)))
+        if hot:
+            events = look_up(crowded, reached[-1], key, hot=hot) if reached else crowded
+            reached.append(materialize(events.where(is_step & in_turn).groupBy(*key).agg(F.min(time).alias(name))))
+        in_turn = time > F.col(name)
+    users = stack(ordinary.select(*key, *FUNNEL_COLUMNS).distinct(), *reached)
+    counts = users.groupBy("funnel_date").agg(*(F.count(name).alias(name) for name in FUNNEL_COLUMNS))
+    return counts.where(F.col(FUNNEL_COLUMNS[0]) > 0)
 
 
 def page_transitions(logs: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -11,9 +12,11 @@ from tillstream import tables
 from tillstream.cli import options
 from tillstream.operators import audits
 from tillstream.operators.diff import column_diff, row_diff
-from tillstream.plans import metrics, models, orders, sales
+from tillstream.plans import metrics, models, orders, sales, user_models
 from tillstream.plans.chain import MODEL_START, ModelChain
+from tillstream.plans.promotion import Candidate
 from tillstream.plans.publish import publish_if_sound
+from tillstream.sources.exports import TableReaders, exported_tables
 from tillstream.sources.seeds import read_lines
 from tillstream.warehouse import Warehouse
 
@@ -57,6 +60,21 @@ def register(commands: options.Commands) -> None:
     parser.add_argument("--dev", required=True, metavar="FOLDER", help="the development warehouse")
     parser.add_argument("--columns", action="store_true", help="summarise per column instead of listing keys")
 
+    parser = options.add_command(commands, "run-own-models", run_own_models)
+    _add_definitions(parser)
+    options.add_days(parser, required=True)
+
+    parser = options.add_command(commands, "change-forward", change_forward)
+    _add_definitions(parser)
+    parser.add_argument("--first", type=date.fromisoformat, required=True, help="the first day of the change")
+    _add_run_date(parser)
+
+    parser = options.add_command(commands, "promote", promote)
+    _add_definitions(parser)
+    options.add_days(parser, required=True)
+    parser.add_argument("--dev", required=True, metavar="FOLDER", help="lasting storage in which to build")
+    parser.add_argument("--diff-only", action="store_true", help="build and compare, but leave production as it is")
+
 
 def run_models(args: Namespace) -> int:
     """Compute the ended days that aren't done, then rebuild, audit and publish the full model.
@@ -101,12 +119,11 @@ def build_staff(args: Namespace) -> int:
 def daily_sales(args: Namespace) -> int:
     """Bring the clean sales and the daily sales model up to date, rewriting only the days with new sales."""
     warehouse = options.warehouse(args)
-    stored = warehouse.table(tables.SALES).read()
     if args.rebuild:
-        sales.compact_sales(warehouse, stored)
+        sales.compact_sales(warehouse, warehouse.table(tables.SALES).read())
         sales.build_daily_sales(warehouse)
     else:
-        sales.refresh_daily_sales(warehouse, stored)
+        sales.catch_up_daily_sales(warehouse)
     return options.SUCCESS
 
 
@@ -146,10 +163,52 @@ def diff(args: Namespace) -> int:
     return options.deliver(compare(prod.read(model.name), dev.read(model.name), model.grain), args)
 
 
-def _add_chain(parser: ArgumentParser) -> None:
+def run_own_models(args: Namespace) -> int:
+    """Build your own seeds and SELECTs for a range of days, and publish them if all their audits pass."""
+    warehouse, defined, sources = _own_models(args)
+    return options.verdict(not user_models.run_models(warehouse, defined, args.first, args.last, sources))
+
+
+def change_forward(args: Namespace) -> int:
+    """Apply a changed by-day model from a day on. Earlier days stay, and read as null in added columns."""
+    warehouse, defined, sources = _own_models(args)
+    if [model.kind for model in defined] != ["by_day"]:
+        raise options.UsageError("the file must define exactly one model, of the kind by_day")
+    return options.verdict(not user_models.change_forward_only(warehouse, *defined, args.first, args.run_date, sources))
+
+
+def promote(args: Namespace) -> int:
+    """Build changed models in development, show how they differ, and switch production over if their audits pass."""
+    production, defined, sources = _own_models(args)
+    candidate = Candidate.build(production, args.dev, defined, args.first, args.last, sources)
+    for model in defined:
+        print(f"{model.name}: {dict(sorted(candidate.diff(model).groupBy('change').count().collect())) or 'same'}")
+    return options.verdict(args.diff_only or not candidate.promote())
+
+
+def _add_definitions(parser: ArgumentParser) -> None:
+    parser.add_argument("definitions", type=Path, metavar="TOML", help="the models, each after those that it reads")
     options.add_warehouse(parser)
+    parser.add_argument("--exports", metavar="FOLDER", help="exported tables, for whatever the warehouse lacks")
+
+
+def _own_models(args: Namespace) -> tuple[Warehouse, list[user_models.UserModel], TableReaders]:
+    try:
+        defined = user_models.parse_models(args.definitions.read_text())
+    except (OSError, TypeError, ValueError) as error:
+        raise options.UsageError(f"{args.definitions}: {error}") from error
+    warehouse = options.warehouse(args)
+    return warehouse, defined, exported_tables(warehouse.spark, args.exports) if args.exports else {}
+
+
+def _add_run_date(parser: ArgumentParser) -> None:
     today = datetime.now(timezone.utc).date()
     parser.add_argument("--run-date", type=date.fromisoformat, default=today, help="days before it have ended")
+
+
+def _add_chain(parser: ArgumentParser) -> None:
+    options.add_warehouse(parser)
+    _add_run_date(parser)
     parser.add_argument("--model-start", type=date.fromisoformat, default=MODEL_START, help="default: %(default)s")
     parser.add_argument("--seed", metavar="CSV", help="first replace the seed table with this file or folder")
 

@@ -13,14 +13,14 @@ from tillstream.functions import money
 
 INTEGER = r"[+-]?\d+"
 DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_NUMBER = r"^[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d{1,3})?\z"
-_INSTANT = rf"^{DATE}[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
+NUMBER = r"[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d{1,3})?"
+INSTANT = rf"{DATE}[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?"
 _AFTER_MINUTES = len("2000-01-01T00:00") + 1
 
 
 def read_amount(text: Column) -> Column:
     """A decimal number, rounded half up to cents, if it then fits the type of amounts."""
-    return F.when(text.rlike(_NUMBER), text.try_cast(money.AMOUNT))
+    return F.when(text.rlike(rf"^{NUMBER}\z"), text.try_cast(money.AMOUNT))
 
 
 def read_instant(text: Column) -> Column:
@@ -31,7 +31,7 @@ def read_instant(text: Column) -> Column:
     )
     has_offset = tail.contains("+") | tail.contains("-") | tail.endswith("Z")
     complete = F.when(has_offset, with_seconds).otherwise(F.concat(with_seconds, F.lit("Z")))
-    return F.when(text.rlike(_INSTANT), complete.try_cast("timestamp"))
+    return F.when(text.rlike(rf"^{INSTANT}\z"), complete.try_cast("timestamp"))
 
 
 def read_utf8(data: Column) -> Column:

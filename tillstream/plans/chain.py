@@ -13,7 +13,7 @@ from tillstream.functions import utc
 from tillstream.plans.ledger import as_ranges, backlog_report, missing_days
 from tillstream.plans.models import FULL, SEED_COLUMNS, orders_per_item
 from tillstream.plans.publish import Build, publish_if_sound
-from tillstream.session import run_together
+from tillstream.session import cached, run_together
 from tillstream.sinks.manifest import Batch
 from tillstream.sinks.table import days_in
 from tillstream.sources.seeds import parse_lines
@@ -41,12 +41,13 @@ class ModelChain:
 
     def load_seed(self, lines: DataFrame) -> DataFrame:
         """Replace the seed with the good `lines`, set the bad ones aside, and return all as parsed."""
-        parsed = parse_lines(lines, SEED_COLUMNS)
-        run_together(
-            self.warehouse.spark,
-            lambda: self.seed.replace(parsed.where("is_good")),
-            lambda: self.warehouse.table(tables.SEED_BAD_LINES).replace(parsed.where("NOT is_good")),
-        )
+        parsed = parse_lines(lines, SEED_COLUMNS).withColumn("line", F.when(~F.col("is_good"), F.col("line")))
+        with cached(parsed):
+            run_together(
+                self.warehouse.spark,
+                lambda: self.seed.replace(parsed.where("is_good")),
+                lambda: self.warehouse.table(tables.SEED_BAD_LINES).replace(parsed.where("NOT is_good")),
+            )
         return parsed
 
     def run(self, run_date: date) -> Build:

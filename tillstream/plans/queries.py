@@ -7,8 +7,10 @@ run on a lasting warehouse through the command line.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 from functools import partial
+from importlib.resources import files
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +21,17 @@ from tillstream.functions import utc
 from tillstream.operators.audits import count_copies
 from tillstream.operators.diff import column_diff, row_diff
 from tillstream.operators.joins import join_null_safe
+from tillstream.operators.unions import stack
 from tillstream.plans import adhoc, ledger, metrics, models, orders, sales
 from tillstream.plans.chain import MODEL_START, ModelChain
 from tillstream.plans.daily_report import run_daily_report
+from tillstream.plans.promotion import Candidate
 from tillstream.plans.publish import Build, publish_if_sound
-from tillstream.session import run_together
+from tillstream.plans.user_models import UserModel, change_forward_only, parse_models, run_models
+from tillstream.session import new_work_folder, run_together
 from tillstream.sources.exports import exported_tables, read_decoded, read_export
-from tillstream.sources.topics import SALES
+from tillstream.sources.renames import recover_renamed, recoveries
+from tillstream.sources.topics import SALES, TOPICS, Topic, across_topics
 from tillstream.streaming.replay import backlog
 from tillstream.warehouse import Warehouse
 
@@ -42,6 +48,33 @@ PAGE_ACTIVITY = """
     ORDER BY sort_position
 """
 
+# The changes to the model chain that the rehearsals of a release try out.
+_ITEM_AUDIT = {"item_id_non_negative": "item_id < 0"}
+DISTINCT_ROWS = UserModel(
+    "incremental_model",
+    "by_day",
+    "SELECT DISTINCT id, item_id, event_date FROM seed_model WHERE event_date BETWEEN :start_date AND :end_date",
+    day_column="event_date",
+    forbid=_ITEM_AUDIT,
+)
+DISTINCT_ROWS_OF_REAL_ITEMS = replace(DISTINCT_ROWS, sql=f"{DISTINCT_ROWS.sql} AND item_id > 0")
+ORDERS_PER_ITEM = UserModel(
+    "full_model",
+    "full",
+    """SELECT item_id, count(DISTINCT id) AS num_orders, min(event_date) AS first_event_date
+       FROM incremental_model GROUP BY item_id""",
+    grain=("item_id",),
+    forbid=_ITEM_AUDIT,
+)
+ROWS_WITH_LIST_PRICE = UserModel(
+    "incremental_model",
+    "by_day",
+    """SELECT id, item_id, event_date, price AS list_price
+       FROM seed_model LEFT JOIN product_prices ON product_id = item_id
+       WHERE event_date BETWEEN :start_date AND :end_date""",
+    day_column="event_date",
+)
+
 
 def seed_csv_load(spark: SparkSession, exports: str) -> DataFrame:
     """Load the CSV seed against its declared column types, and tell for each data line what became of it.
@@ -205,6 +238,81 @@ def model_version_diff_summary(spark: SparkSession, exports: str, run_date: date
     return column_diff(prod, dev, models.FULL.grain)
 
 
+def model_environment_promote(spark: SparkSession, exports: str, last: date = date(2020, 3, 5)) -> DataFrame:
+    """Try two changes to the incremental model in development, and promote each only if its audits pass.
+
+    The first drops repeated rows, and the second also the items that aren't above zero. For each `attempt`, the
+    result says how every item of the full model would `change`, and what production holds of it afterwards.
+    """
+    production, development = Warehouse.scratch(spark), new_work_folder(spark, "development")
+    production.adopt(exports, "model_rows")
+    ModelChain(production).rebuild_full_unaudited()
+    sources, attempts = {"seed_model": partial(_seed, spark, exports)}, []
+    for attempt, changed in enumerate([DISTINCT_ROWS, DISTINCT_ROWS_OF_REAL_ITEMS], 1):
+        candidate = Candidate.build(production, development, [changed, ORDERS_PER_ITEM], MODEL_START, last, sources)
+        before, differences = production.read("full_model").select("item_id"), candidate.diff(ORDERS_PER_ITEM)
+        promoted = not candidate.promote()
+        stored = production.read("incremental_model").groupBy("item_id").agg(F.count("*").alias("stored_rows"))
+        items = stack(before, differences.select("item_id", "change"), production.read("full_model"), stored)
+        outcome = items.groupBy("item_id").agg(
+            F.coalesce(F.max("change"), F.lit("same")).alias("change"),
+            F.lit(promoted).alias("promoted"),
+            *(F.max(name).alias(name) for name in ("num_orders", "first_event_date", "stored_rows")),
+        )
+        attempts.append(outcome.select(F.lit(attempt).alias("attempt"), "*"))
+    return stack(*attempts)
+
+
+def model_forward_only_change(
+    spark: SparkSession, exports: str, first: date = date(2020, 2, 21), run_date: date = RUN_DATE
+) -> DataFrame:
+    """Add each item's `list_price` to the stored incremental model from the day `first` on, and keep its history.
+
+    Earlier days aren't rewritten and read as null in the new column. The result is the table's distinct rows with
+    their `copies`.
+    """
+    warehouse = Warehouse.scratch(spark)
+    warehouse.adopt(exports, "model_rows")
+    sources = {**exported_tables(spark, exports), "seed_model": partial(_seed, spark, exports)}
+    change_forward_only(warehouse, ROWS_WITH_LIST_PRICE, first, run_date, sources)
+    return count_copies(warehouse.read(ROWS_WITH_LIST_PRICE.name))
+
+
+def custom_sql_models_run(spark: SparkSession, exports: str) -> DataFrame:
+    """Run a seed, a by-day SELECT and a full SELECT that a caller has defined, three times over overlapping ranges.
+
+    The models are those of `status_models.toml`. In the third run the by-day model lets null statuses through, which
+    its audit blocks. The result is the full model as stored, with the number of `blocked_runs`.
+    """
+    warehouse, sources = Warehouse.scratch(spark), exported_tables(spark, exports)
+    seed, daily, totals = parse_models(files("tillstream.plans").joinpath("status_models.toml").read_text())
+    careless = replace(daily, sql=daily.sql.replace(" AND status IS NOT NULL", ""))
+    runs = [
+        (daily, date(2026, 3, 2), date(2026, 3, 29)),
+        (daily, date(2026, 3, 23), date(2026, 4, 12)),
+        (careless, date(2026, 4, 6), date(2026, 4, 13)),
+    ]
+    blocked = sum(bool(run_models(warehouse, [seed, by_day, totals], *days, sources)) for by_day, *days in runs)
+    return warehouse.read(totals.name).withColumn("blocked_runs", F.lit(blocked))
+
+
+def payload_renamed_members(spark: SparkSession, exports: str) -> DataFrame:
+    """Store each topic's events with the values that senders put under a renamed member, and list those values.
+
+    Plain decoding turns a `userId` or an `Amount` into a silent null. A name counts as renamed if it differs from
+    the declared one only in ASCII case or underscores. A field that decodes to a value is never overwritten.
+    """
+    warehouse = Warehouse.scratch(spark)
+
+    def recover(topic: Topic) -> DataFrame:
+        table = warehouse.table(tables.RECOVERED_EVENTS[topic])
+        table.replace(recover_renamed(read_decoded(spark, exports, topic), topic))
+        return recoveries(table.read(), topic)
+
+    found = dict(zip(TOPICS, run_together(spark, *(partial(recover, topic) for topic in TOPICS))))
+    return across_topics(found.get)
+
+
 def adhoc_sql_report(
     spark: SparkSession,
     exports: str,

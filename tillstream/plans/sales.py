@@ -10,6 +10,7 @@ from tillstream.events import distinct_sales
 from tillstream.functions import money, utc
 from tillstream.functions.conditions import present
 from tillstream.session import materialize, run_together
+from tillstream.sinks.manifest import Batch
 from tillstream.sinks.table import days_in
 from tillstream.sources.topics import BROKER_COLUMNS, SALES
 from tillstream.warehouse import Warehouse
@@ -42,7 +43,15 @@ def build_daily_sales(warehouse: Warehouse) -> None:
     warehouse.table(tables.DAILY_SALES).replace(sales_per_day_and_product(warehouse.read("clean_sales")))
 
 
-def refresh_daily_sales(warehouse: Warehouse, arrivals: DataFrame) -> list[str]:
+def catch_up_daily_sales(warehouse: Warehouse) -> list[str]:
+    """Refresh the models from only what the sales table has gained since the last run, and return the days touched."""
+    sales, clean = warehouse.table(tables.SALES), warehouse.table(tables.CLEAN_SALES)
+    taken = clean.manifest().batches.get(sales.spec.name, 0)
+    arrivals, reached = sales.read_since(taken)
+    return refresh_daily_sales(warehouse, arrivals, Batch(sales.spec.name, reached)) if reached > taken else []
+
+
+def refresh_daily_sales(warehouse: Warehouse, arrivals: DataFrame, batch: Batch | None = None) -> list[str]:
     """Take in the sales of `arrivals` that are new, recompute only the days they touch, and return those."""
     clean = warehouse.table(tables.CLEAN_SALES)
     arrived = materialize(_clean(arrivals))
@@ -53,7 +62,7 @@ def refresh_daily_sales(warehouse: Warehouse, arrivals: DataFrame) -> list[str]:
     refreshed = sales_per_day_and_product(clean.read(days).unionByName(new))
     # The model goes first: if the job stops in between, the sales are still new to the next run.
     warehouse.table(tables.DAILY_SALES).replace_days(refreshed, days)
-    clean.append(new)
+    clean.append(new, batch)
     return days
 
 

@@ -4,13 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions import parsing
 from tillstream.functions.conditions import all_of, holds
 
-_FORMS = {"bigint": parsing.INTEGER, "date": parsing.DATE}
+_FORMS = {
+    "bigint": parsing.INTEGER,
+    "int": parsing.INTEGER,
+    "decimal": parsing.NUMBER,
+    "double": parsing.NUMBER,
+    "boolean": "(?i:true|false)",
+    "date": parsing.DATE,
+    "timestamp": parsing.INSTANT,
+}
+_TEXT = '"(?:[^"]++|"")*+"|[^",]*+'
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -20,20 +29,40 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Add the typed `columns` (name to `bigint` or `date`) and `is_good` to every data line.
+    """Add the typed `columns` (name to SQL type) and `is_good` to every data line.
 
     Empty lines and header lines are skipped wherever they stand. A line is good if it has one field per
     column, bare or in double quotes, and each is empty or readable; a bad line has nulls throughout.
     Spark's CSV reader would let more through, such as padded numbers and dates without a day.
     """
-    line_form = ",".join(f'(?:{_FORMS[kind]}|"(?:{_FORMS[kind]})?")?' for kind in columns.values())
-    fields = F.when(F.col("line").rlike(rf"^{line_form}\z"), F.split(F.replace("line", F.lit('"')), ","))
+    line_form = ",".join(map(_field_form, columns.values()))
+    fields = F.when(F.col("line").rlike(rf"^{line_form}\z"), _fields(has_text="string" in columns.values()))
     # Filters can't be pushed through a generator, so each line is matched once whatever follows.
     split = lines.where(~F.col("line").isin("", ",".join(columns))).withColumn("_fields", F.explode(F.array(fields)))
 
     # A field of the right form can still be out of range, or a date that doesn't exist.
     texts = {name: F.get("_fields", place) for place, name in enumerate(columns)}
-    values = {name: texts[name].try_cast(kind) for name, kind in columns.items()}
+    values = {name: _value(texts[name], kind) for name, kind in columns.items()}
     is_good = holds(all_of((texts[name] == "") | values[name].isNotNull() for name in columns))
     kept = (F.when(F.col("is_good"), value).alias(name) for name, value in values.items())
     return split.withColumn("is_good", is_good).select(*lines.columns, *kept, "is_good")
+
+
+def _field_form(kind: str) -> str:
+    if kind == "string":
+        return f"(?:{_TEXT})"
+    if (form := _FORMS.get(kind.partition("(")[0])) is None:
+        raise ValueError(f"A seed's column must be one of string, {', '.join(_FORMS)}, unlike {kind!r}")
+    return f'(?:{form}|"(?:{form})?")?'
+
+
+def _fields(has_text: bool) -> Column:
+    """The fields of a well-formed line without their quotes. Only text can hold a comma or a quote."""
+    if not has_text:
+        return F.split(F.replace("line", F.lit('"')), ",")
+    quoted = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(f"({_TEXT}),"))
+    return F.transform(quoted, lambda field: F.regexp_replace(field, r'^"|"\z|"(")', "$1"))
+
+
+def _value(text: Column, kind: str) -> Column:
+    return parsing.read_instant(text) if kind == "timestamp" else F.nullif(text, F.lit("")).try_cast(kind)

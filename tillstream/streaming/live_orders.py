@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,10 +13,12 @@ from tillstream.functions import utc
 from tillstream.functions.conditions import holds, present
 from tillstream.operators.dedup import last_per_key
 from tillstream.operators.joins import look_up
+from tillstream.operators.pruning import near_keys
 from tillstream.operators.unions import stack
-from tillstream.session import cached, run_together
+from tillstream.session import cached, materialize
 from tillstream.shop import FINAL_STATUSES, ITEM
 from tillstream.sinks.manifest import Batch
+from tillstream.sinks.table import Table
 from tillstream.sources.topics import ORDERS
 from tillstream.streaming.runner import LARGE_STATE, Streams, rereading
 
@@ -31,6 +33,7 @@ def start_order_states(streams: Streams, stored_events: DataFrame) -> StreamingQ
     """Keep each item's current status and each order's progress; the first run starts from `stored_events`.
 
     The stored items are the state. One row per item, and not per order, keeps even a giant order divisible.
+    They are sorted by order, so a batch reads only the pages that hold its own orders.
     """
     job = streams.job("order_states")
     items, orders = streams.table(tables.ITEM_STATES), streams.table(tables.ORDER_STATES)
@@ -40,7 +43,7 @@ def start_order_states(streams: Streams, stored_events: DataFrame) -> StreamingQ
 
     @rereading
     def advance(rows: DataFrame, batch: Batch) -> None:
-        events = stack(rows.withColumn("in_batch", F.lit(True)), _items_of_same_orders(items.read(), rows))
+        events = stack(rows.withColumn("in_batch", F.lit(True)), _items_of_same_orders(items, rows))
         with cached(last_per_key(events, ITEM, _LATEST_STATUS, touched=F.bool_or("in_batch"))) as current:
             items.upsert(current.where("touched").hint("rebalance"), batch)
             orders.upsert(_order_progress(current), batch)
@@ -54,9 +57,9 @@ def start_order_states(streams: Streams, stored_events: DataFrame) -> StreamingQ
 def start_unpaid_alerts(streams: Streams, time_to_pay: timedelta = TIME_TO_PAY) -> StreamingQuery:
     """Alert on items that are neither paid nor cancelled within `time_to_pay` of their creation.
 
-    The stream's clock is its latest event time less `CLOCK_DELAY`. An unpaid item waits in a small table
+    The stream's clock is its latest event time less `CLOCK_DELAY`. An unpaid item waits in a table
     until any message moves the clock past its deadline. A payment that was made in time but arrives late
-    withdraws the alert.
+    withdraws the alert. A batch reads only the waiting items that fall due, and never the alerts.
     """
     job = streams.job("unpaid_alerts", LARGE_STATE)
     alerts, waiting = streams.table(tables.UNPAID_ALERTS), streams.table(tables.AWAITING_PAYMENT)
@@ -64,21 +67,23 @@ def start_unpaid_alerts(streams: Streams, time_to_pay: timedelta = TIME_TO_PAY)
 
     @rereading
     def update_alerts(changed: DataFrame, batch: Batch) -> None:
-        latest = clock.read().union(changed.select("latest_ts")).agg(F.max("latest_ts").alias("latest_ts"))
-        now = latest.select(F.unix_micros("latest_ts")).first()[0] - utc.micros(CLOCK_DELAY)
-        overdue = F.unix_micros("deadline") < now
-        unpaid = present("created_ts") & ~holds(F.col("settled_ts") <= F.col("deadline"))
-
-        unchanged = waiting.read().join(changed, list(ITEM), "left_anti")
-        open_items = unchanged.unionByName(changed.where(unpaid).select(*waiting.columns))
-        withdrawn = alerts.read().join(changed.where(~unpaid), list(ITEM), "left_semi")
-        # Alerts go first: once an item has left the waiting table, a replay couldn't find it again.
-        alerts.upsert(open_items.where(overdue), batch, delete=withdrawn)
-        run_together(
-            changed.sparkSession,
-            lambda: waiting.replace(open_items.where(~overdue), batch),
-            lambda: clock.replace(latest, batch),
-        )
+        clocks = stack(clock.read().toDF("earlier_ts"), changed.select("latest_ts"))
+        latest = F.max(F.coalesce("latest_ts", "earlier_ts"))
+        before, now = clocks.agg(F.unix_micros(F.max("earlier_ts")), F.unix_micros(latest)).first()
+        overdue, unpaid = _overdue(now), ~holds(F.col("settled_ts") <= F.col("deadline"))
+
+        open_items = changed.where(unpaid).select(*waiting.columns)
+        done = changed.where(present("deadline") & (overdue | ~unpaid)).select(*ITEM)
+        if before is not None:
+            # The first read finds whatever was once due in this period, and the second what still is.
+            once_due = waiting.read(where=overdue & ~_overdue(before))
+            due = waiting.read(where=near_keys(once_due, "order_number")).where(overdue)
+            due = materialize(due.join(changed, list(ITEM), "left_anti"))
+            open_items, done = open_items.unionByName(due), done.unionByName(due.select(*ITEM))
+        # In this order a replay still finds what the writes that are missing need.
+        alerts.upsert(open_items.where(overdue), batch, delete=changed.where(overdue & ~unpaid))
+        waiting.upsert(open_items.where(~overdue), batch, delete=done)
+        clock.replace(clocks.agg(latest.alias("latest_ts")), batch)
 
     status, time = F.col("status"), F.col("event_ts")
     item_times = (
@@ -95,11 +100,13 @@ def start_unpaid_alerts(streams: Streams, time_to_pay: timedelta = TIME_TO_PAY)
     return job.start(item_times, update_alerts, "update")
 
 
-def _items_of_same_orders(items: DataFrame, events: DataFrame) -> DataFrame:
-    # Order numbers rise over time, so their range lets the scan skip the rows of long-finished orders.
-    lowest, highest = events.agg(F.min("order_number"), F.max("order_number")).first()
-    in_range = items.where(F.col("order_number").between(lowest, highest))
-    return look_up(in_range, events.select("order_number").distinct(), ["order_number"], "left_semi")
+def _overdue(latest_micros: int) -> Column:
+    return F.col("deadline") < F.timestamp_micros(F.lit(latest_micros - utc.micros(CLOCK_DELAY)))
+
+
+def _items_of_same_orders(items: Table, events: DataFrame) -> DataFrame:
+    nearby = items.read(where=near_keys(events, "order_number"))
+    return look_up(nearby, events.select("order_number").distinct(), ["order_number"], "left_semi")
 
 
 def _order_progress(items: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from tillstream.functions import money, utc
 from tillstream.functions.conditions import present
 from tillstream.operators.dedup import first_per_key, not_yet_stored
 from tillstream.operators.joins import look_up
+from tillstream.operators.pruning import near_keys, near_times
 from tillstream.operators.time_joins import join_sums_after
 from tillstream.session import cached
 from tillstream.sinks.manifest import Batch
@@ -56,7 +57,7 @@ def start_sliding_revenue(streams: Streams, length: str = "1 hour", step: str =
 
 
 def start_leaderboard(streams: Streams, stored_sales: DataFrame, size: int = BOARD_SIZE) -> StreamingQuery:
-    """Add each batch to the totals per product and publish the best products.
+    """Add each batch to the totals of its own products and publish the best products.
 
     The first run opens the totals with `stored_sales` and keeps a copy of what it found there, so that
     those messages aren't counted again, and later ones are counted even if they have been stored since.
@@ -70,7 +71,8 @@ def start_leaderboard(streams: Streams, stored_sales: DataFrame, size: int = BOA
     def add(sales: DataFrame, batch: Batch) -> None:
         ones = sales.select("product_id", F.lit(1).alias("sale_count"), F.col("amount").alias("revenue"))
         figures = F.sum("sale_count").alias("sale_count"), money.total("revenue").alias("revenue")
-        totals.replace(totals.read().unionByName(ones).groupBy("product_id").agg(*figures), batch)
+        so_far = totals.read().join(sales.select("product_id").distinct(), "product_id", "left_semi")
+        totals.upsert(so_far.unionByName(ones).groupBy("product_id").agg(*figures), batch)
         best_first = F.desc("revenue"), F.asc("product_id")
         best = totals.read().orderBy(*best_first).limit(size)
         board.replace(best.withColumn("place", F.row_number().over(Window.orderBy(*best_first))), batch)
@@ -125,4 +127,5 @@ def _events_around(seen: Table, new: DataFrame, span: timedelta) -> DataFrame:
         .agg((F.min(step) <= 0).alias("affected"))
     )
     reach = F.sequence(*(utc.day_of(utc.shifted("event_ts", by)) for by in (-2 * span, 2 * span)))
-    return look_up(seen.read(days_in(new, F.explode(reach))).withColumn("slot", slot), slots, key)
+    near = near_times(new, "event_ts", 2 * span, "event_ts", "event_ts") & near_keys(new, "user_id")
+    return look_up(seen.read(days_in(new, F.explode(reach)), near).withColumn("slot", slot), slots, key)

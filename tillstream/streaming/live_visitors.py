@@ -11,10 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream import tables
 from tillstream.functions import utc
 from tillstream.functions.conditions import present
+from tillstream.operators.pruning import near_keys, near_times
 from tillstream.operators.sessions import session_pieces, stitch_sessions
+from tillstream.session import cached
 from tillstream.shop import SESSION_GAP
 from tillstream.sinks.manifest import Batch
-from tillstream.sinks.table import days_in
+from tillstream.sinks.table import Table, days_in
 from tillstream.sources.topics import LOGS
 from tillstream.streaming.runner import LARGE_STATE, Streams, into, rereading
 
@@ -34,21 +36,15 @@ def start_sessions(streams: Streams, gap: timedelta = SESSION_GAP) -> StreamingQ
         pieces = session_pieces(
             rows, "user_id", "event_ts", gap, events=F.count("*"), payments=F.count_if("is_payment")
         )
-        # A session of up to a day that an event can touch ends on one of these days; longer ones have none.
-        ends = F.sequence(*(utc.day_of(utc.shifted("event_ts", by)) for by in (-gap, gap + utc.DAY)))
-        nearby = sessions.read([None, *days_in(rows, F.explode(ends))])
-        stored = nearby.join(rows.select("user_id").distinct(), "user_id", "left_semi")
-
-        stitched = stitch_sessions(
-            pieces.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False))),
-            "user_id",
-            gap,
-            events=F.sum("events"),
-            payments=F.sum("payments"),
-            is_new=F.bool_or("is_new"),
-        )
-        superseded = stored.join(stitched, list(sessions.spec.merge.key), "left_anti")
-        sessions.upsert(stitched.where("is_new"), batch, delete=superseded)
+        sums = {name: F.sum(name) for name in ("events", "payments")}
+        if not sessions.exists():
+            sessions.upsert(stitch_sessions(pieces, "user_id", gap, **sums), batch)
+            return
+        with cached(_sessions_around(sessions, rows, gap)) as stored:
+            both = pieces.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+            with cached(stitch_sessions(both, "user_id", gap, **sums, is_new=F.bool_or("is_new"))) as stitched:
+                superseded = stored.join(stitched, list(sessions.spec.merge.key), "left_anti")
+                sessions.upsert(stitched.where("is_new"), batch, delete=superseded)
 
     events = job.events(LOGS).where(present("user_id", "event_ts"))
     is_payment = (F.col("action") == "payment").alias("is_payment")
@@ -68,3 +64,12 @@ def start_burst_alerts(streams: Streams, threshold: int = BURST_EVENTS_PER_MINUT
         .where(F.col("events") >= threshold)
     )
     return job.start(bursts, into(streams.table(tables.BURST_ALERTS)), "update")
+
+
+def _sessions_around(sessions: Table, events: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored sessions of the same users that may lie within `gap` of the `events`."""
+    # A session of up to a day that an event can touch ends on one of these days; longer ones have none.
+    ends = F.sequence(*(utc.day_of(utc.shifted("event_ts", by)) for by in (-gap, gap + utc.DAY)))
+    near = near_times(events, "event_ts", gap, "session_start", "session_end") & near_keys(events, "user_id")
+    nearby = sessions.read([None, *days_in(events, F.explode(ends))], near)
+    return nearby.join(events.select("user_id").distinct(), "user_id", "left_semi")

@@ -1,4 +1,4 @@
-"""Basket and graph analyses against brute force, with giant baskets among the ordinary ones."""
+"""Basket and graph analyses against brute force, with large baskets among the ordinary ones."""
 
 from __future__ import annotations
 
@@ -22,12 +22,11 @@ BASKETS = [
 ]
 
 
-@pytest.fixture(params=[0, 3], ids=["no giants", "three giants"])
+@pytest.fixture(params=[2, 4, 100], ids=["many large", "five large", "none large"])
 def baskets(spark, monkeypatch, request):
-    """Five baskets count as large, which is more than can be giants. Every line is there twice."""
-    monkeypatch.setattr(basket_operator, "ITEMS_PER_TASK", 4)
-    monkeypatch.setattr(basket_operator, "GIANTS", request.param)
-    monkeypatch.setattr(graphs, "WEIGHT_PER_TASK", 10)
+    """Every line is there twice."""
+    monkeypatch.setattr(basket_operator, "ITEMS_PER_TASK", request.param)
+    monkeypatch.setattr(graphs, "MEMBERS_PER_TASK", 2 * request.param)
     lines = [(str(number), product, "created") for number, basket in enumerate(BASKETS) for product in basket]
     strays = [(None, 1, "created"), ("0", None, "created"), ("0", 77, "paid")]
     return reports.order_baskets(
@@ -55,6 +54,24 @@ def test_frequent_sets_of_every_size(baskets):
     assert values(reports.frequent_sets(baskets, support=3)) == in_order(expected)
 
 
+def test_families_are_chains_of_strong_links(baskets):
+    holding = sets_of(1)
+    family = {product: {product} for (product,) in holding}
+    for (a, b), together in sets_of(2).items():
+        if together >= 2 and 4 * together >= holding[a,] + holding[b,] - together:
+            family |= dict.fromkeys(family[a] | family[b], family[a] | family[b])
+    expected = [(product, min(members), len(members)) for product, members in family.items()]
+    assert 2 < max(size for *_, size in expected) < 14
+    assert values(reports.families(baskets, one_in=4)) == in_order(expected)
+
+
+def test_large_baskets_that_share_nothing_are_never_paired_up(spark):
+    lines = spark.range(50 * 3000).selectExpr("string(id % 50) AS basket", "id AS item")
+    disjoint = basket_operator.Baskets.of(lines, "basket", "item")
+    assert disjoint.candidate_pairs(support=2).isEmpty()
+    assert values(disjoint.neighbours().groupBy("neighbours").count()) == [(2999, 50 * 3000)]
+
+
 def test_centrality_is_weighted_pagerank(baskets):
     products = sorted(set().union(*BASKETS))
     weights = Counter(pair for basket in BASKETS for pair in permutations(basket, 2))

@@ -1,41 +1,41 @@
 """Exact co-occurrence counts over baskets of any size.
 
-Ordinary baskets hold a handful of items, and their combinations are enumerated; a bigger one is shared out
-over as many tasks as its size calls for. The few *giant* baskets, such as an order number that a faulty
-sender used for a third of all items, are never combined with themselves. Each item gets a bit mask of the
-giants that hold it, and a set's count gains the bits that all its items share.
+Ordinary baskets hold a handful of items, and their combinations are enumerated. *Large* ones, such as an order
+number that a faulty sender used for a third of all items, are all treated alike, however many there are. Each item
+lists the large baskets that hold it, and a set's count gains the baskets that are on all its items' lists. Items of
+a large basket are only combined if each of them lies in enough other large baskets to make a frequent set.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.conditions import present
 from tillstream.operators.joins import look_up
 from tillstream.operators.sequences import Sequences, key_sum
+from tillstream.operators.unions import stack
 from tillstream.session import materialize
 
-# A basket with more items than this is split over tasks, and the largest of those count as giants.
+# A basket with more items than this is large. What has to be combined of it is split over tasks.
 ITEMS_PER_TASK = 256
-# Giants are told apart by masks of this many bits. Further large baskets are enumerated like ordinary ones.
-GIANTS = 10
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """Baskets, of which a number are `giants`.
+    """Baskets, of which `any_large` or none are large.
 
-    `members` has `basket`, `item`, the basket's `size`, and its `giant_bit`, which is 0 for most.
-    `items` has per `item` its `baskets`, its `companions` summed over them, and the mask of its `giants`.
+    `members` has `basket`, `item` and the basket's `size`. `items` has per `item` the number of its `baskets` and
+    the list of its `large` ones, largest first.
     """
 
     members: DataFrame
     items: DataFrame
-    giants: int
+    any_large: bool
 
     @classmethod
     def of(cls, rows: DataFrame, basket: str, item: str) -> Baskets:
@@ -44,29 +44,33 @@ class Baskets:
         sets = Sequences.of(lines, ["basket"], ["item"], distinct=True)
         members = materialize(sets.with_columns(size=key_sum(F.lit(1))).rows)
 
-        large = members.where(F.col("size") > ITEMS_PER_TASK).select("basket", "size").distinct()
-        giants = large.orderBy(F.desc("size"), "basket").take(GIANTS)
-        bits = (F.when(F.col("basket") == giant.basket, 1 << place) for place, giant in enumerate(giants))
-        members = members.withColumn("giant_bit", F.coalesce(*bits, F.lit(0)))
-        items = members.groupBy("item").agg(
-            F.count("*").alias("baskets"),
-            F.sum(F.col("size") - 1).alias("companions"),
-            F.bit_or("giant_bit").alias("giants"),
-        )
-        return cls(members, materialize(items), len(giants))
+        counts = members.groupBy("item").agg(F.count("*").alias("baskets"))
+        largest_first = F.sort_array(F.collect_list(F.struct("size", "basket")), asc=False)["basket"].alias("large")
+        lists = members.where(_is_large()).groupBy("item").agg(largest_first)
+        items = counts.join(lists, "item", "left").withColumn("large", F.coalesce("large", F.array()))
+        return cls(members, materialize(items), not members.where(_is_large()).isEmpty())
 
     def count(self) -> int:
         """The number of baskets."""
         return self.members.select("basket").distinct().count()
 
-    def ordinary_pairs(self) -> DataFrame:
-        """Every two `items` that share an ordinary basket, and in how many such `baskets`."""
-        ordinary = _singletons(self.members.where(F.col("giant_bit") == 0))
-        return _grow(ordinary).groupBy("items").agg(F.count("*").alias("baskets"))
+    def neighbours(self) -> DataFrame:
+        """For each `item`, with how many others it shares a basket, as `neighbours`."""
+        pairs = _grow(_singletons(self.members.where(~_is_large()))).select("items").distinct()
+        found = [self.items.select("item", F.lit(0).alias("found"))]
+        if self.any_large:
+            pairs = self._with_shared_large(materialize(pairs), 2).where(F.size("shared") == 0)
+            found.append(self._neighbours_in_large())
+        found.append(pairs.select(F.explode("items").alias("item"), F.lit(1).alias("found")))
+        return stack(*found).groupBy("item").agg(F.sum("found").alias("neighbours"))
+
+    def candidate_pairs(self, support: int) -> DataFrame:
+        """The occurrences of pairs that have to be enumerated to find those with `support` baskets."""
+        return _grow(self._seeds(support))
 
     def frequent_pairs(self, support: int) -> DataFrame:
         """Every two `items`, ascending, that share at least `support` baskets, and in how many `baskets`."""
-        return self._frequent(_grow(self._seeds(support)), support)
+        return self._frequent(self.candidate_pairs(support), 2, support)
 
     def frequent_sets(self, support: int) -> Iterator[DataFrame]:
         """Like `frequent_pairs`, for sets of two, three and more items, up to the first size with none.
@@ -74,43 +78,68 @@ class Baskets:
         Only frequent sets are combined further, and only within the baskets that hold both.
         """
         occurrences = self._seeds(support)
-        while True:
-            grown = materialize(_grow(occurrences))
-            frequent = self._frequent(grown, support)
+        for length in count(2):
+            grown = _grow(occurrences)
+            frequent = self._frequent(grown, length, support)
             yield frequent
             if frequent.isEmpty():
                 return
-            occurrences = look_up(grown, frequent.select("items"), ["items"], "left_semi")
+            occurrences = materialize(look_up(grown, frequent.select("items"), ["items"], "left_semi"))
 
     def _seeds(self, support: int) -> DataFrame:
         """The memberships from which every set with `support` baskets can be grown.
 
-        Such a set is in an ordinary basket, or else in `support` giants and so in the smallest of them.
-        A giant thus only contributes the items that it shares with `support` - 1 larger ones.
+        All items of such a set are frequent. It is in an ordinary basket, or else in `support` large ones and so in
+        the smallest of them. A large basket thus only contributes the items that it shares with `support` - 1
+        larger ones.
         """
-        seeds = self.members.where(F.col("giant_bit") == 0)
-        if self.giants:
-            nth_largest = F.row_number().over(Window.partitionBy("item").orderBy("giant_bit"))
-            in_giants = self.members.where(F.col("giant_bit") > 0).withColumn("nth", nth_largest)
-            seeds = seeds.unionByName(in_giants.where(F.col("nth") >= support).drop("nth"))
-        return _singletons(seeds)
-
-    def _frequent(self, occurrences: DataFrame, support: int) -> DataFrame:
-        """The sets among `occurrences` that reach `support`: ordinary baskets by count, and giants by mask."""
-        counts = occurrences.groupBy("items").agg(F.count_if(F.col("giant_bit") == 0).alias("baskets"))
-        if self.giants:
-            hopeful = materialize(counts.where(F.col("baskets") + self.giants >= support))
-            masks = self.items.select("item", "giants")
-            counts = (
-                look_up(hopeful.withColumn("item", F.explode("items")), masks, ["item"])
-                .groupBy("items")
-                .agg((F.first("baskets") + F.bit_count(F.bit_and("giants"))).alias("baskets"))
-            )
+        frequent = self.items.where(F.col("baskets") >= support)
+        passed_over = frequent.select("item", F.slice("large", 1, support - 1).alias("largest"))
+        seeds = look_up(self.members, passed_over, ["item"]).where(~F.array_contains("largest", F.col("basket")))
+        return materialize(_singletons(seeds))
+
+    def _frequent(self, occurrences: DataFrame, length: int, support: int) -> DataFrame:
+        """The sets among `occurrences` that reach `support`: ordinary baskets by count, and large ones by list."""
+        counts = occurrences.groupBy("items").agg(F.count_if(~_is_large()).alias("baskets"))
+        if self.any_large:
+            counts = self._with_shared_large(materialize(counts), length)
+            counts = counts.select("items", (F.col("baskets") + F.size("shared")).alias("baskets"))
         return materialize(counts.where(F.col("baskets") >= support))
 
+    def _with_shared_large(self, sets: DataFrame, length: int) -> DataFrame:
+        """`sets` of `length` items, each with the large baskets that are `shared` by all of them."""
+        lists = self.items.select("item", "large")
+        for place in range(length):
+            listed = look_up(sets.withColumn("item", F.col("items")[place]), lists, ["item"])
+            shared = F.array_intersect("shared", "large") if place else F.col("large")
+            sets = listed.withColumn("shared", shared).drop("item", "large")
+        return sets
+
+    def _neighbours_in_large(self) -> DataFrame:
+        """How many other items are `found` in each `item`'s large baskets.
+
+        Items with the same list are of one kind and are counted together. A kind reaches all of its largest basket,
+        and of its other baskets the kinds that aren't in that one.
+        """
+        listed, first = self.items.where(F.size("large") > 0), F.col("large")[0]
+        kinds = materialize(listed.groupBy("large").agg(F.min("item").alias("kind"), F.count("*").alias("members")))
+        held = kinds.select(F.explode("large").alias("basket"), "*").toDF("basket", "theirs", "other", "members")
+        sizes = held.groupBy("basket").agg((F.sum("members") - 1).alias("members"))
+        in_largest = look_up(kinds.select("kind", first.alias("basket")), sizes, ["basket"])
+        smaller = kinds.select("kind", first, F.explode(F.array_remove("large", first)))
+        beyond = look_up(smaller.toDF("kind", "largest", "basket"), held, ["basket"])
+        beyond = beyond.where(~F.array_contains("theirs", F.col("largest")))
+        reached = stack(in_largest, beyond.select("kind", "other", "members").distinct())
+        by_kind = reached.groupBy("kind").agg(F.sum("members").alias("found")).join(kinds, "kind")
+        return look_up(listed, by_kind, ["large"]).select("item", "found")
+
+
+def _is_large() -> Column:
+    return F.col("size") > ITEMS_PER_TASK
+
 
 def _singletons(members: DataFrame) -> DataFrame:
-    return members.select("basket", "size", "giant_bit", F.array("item").alias("items"))
+    return members.select("basket", "size", F.array("item").alias("items"))
 
 
 def _grow(occurrences: DataFrame) -> DataFrame:
@@ -126,5 +155,5 @@ def _grow(occurrences: DataFrame) -> DataFrame:
     return (
         shares.join(endings, ["basket", "stem", "task"])
         .where(F.col("last") < F.col("ending"))
-        .select("basket", "size", "giant_bit", F.concat("items", F.array("ending")).alias("items"))
+        .select("basket", "size", F.concat("items", F.array("ending")).alias("items"))
     )

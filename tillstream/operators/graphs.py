@@ -1,4 +1,4 @@
-"""Iterative algorithms on undirected graphs whose `edges` have the columns `a` and `b`."""
+"""Iterative algorithms on undirected graphs. Where they take `edges`, these have the columns `a` and `b`."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.joins import look_up
 from tillstream.operators.unions import stack
-from tillstream.session import cached, materialize
+from tillstream.session import cached, materialize, shuffle_partitions, temporary_settings
 
-# A hub's edges are dealt out to tasks in shares of about this much weight.
-WEIGHT_PER_TASK = 100_000
-_STEPS_PER_PLAN = 5
+# The memberships of a hub or a giant clique are dealt out to tasks in shares of about this many.
+MEMBERS_PER_TASK = 100_000
+# Every step has the same sizes, so there is nothing for Spark to adapt to.
+_FIXED_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -40,47 +41,53 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.toDF("node", "root")
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
+def pagerank(members: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Each `node`'s weighted PageRank `score` after `steps` steps from an even start.
 
-    Besides `edges`, which have a `weight`, the graph may have a few cliques too large to list: a node's
-    `cliques` is a bit mask, and two nodes are tied with one more unit of weight per bit that they share.
-    `strength` is the total weight at a node. A node without any spreads its score over all.
+    The graph is given by its `members`: a `node`, a `clique` and that clique's `size`. The weight between two nodes
+    is the number of cliques that they share, and a node without any weight spreads its score over all. No edge is
+    ever listed: a node receives all that is offered in its cliques, less its own offers.
     """
-    count, isolated, clique_bits = nodes.agg(
-        F.count("*"), F.count_if(F.col("strength") == 0), F.bit_or("cliques")
-    ).first()
-    even = 1 / max(count, 1)
-    offer = F.try_divide("score", "strength")
-    shares = F.greatest(F.ceil(F.col("strength") / WEIGHT_PER_TASK), F.lit(1))
-    every_share = F.explode(F.sequence(F.lit(0), shares - 1)).alias("share")
-    unchanging = [F.max(name).alias(name) for name in ("strength", "cliques")]
-
-    outgoing = look_up(both_ways(edges).withColumnRenamed("a", "node"), nodes.select("node", "strength"), ["node"])
-    outgoing = outgoing.select("node", F.pmod(F.xxhash64("b"), shares).alias("share"), "b", "weight")
-    own = nodes.select("node", "strength", "cliques", F.lit(0.0).alias("received"))
-    scores, isolated_score = own.withColumn("score", F.lit(even)), even
-    # The edges are shuffled and sorted once; each step then moves only the scores.
-    with cached(outgoing.repartition("node", "share").sortWithinPartitions("node", "share")) as outgoing:
-        for step in range(1, steps + 1):
-            offers = scores.select("node", offer.alias("offer"), every_share)
-            passed = outgoing.join(offers, ["node", "share"]).selectExpr("b AS node", "offer * weight AS received")
-            if clique_bits:
-                own = scores.withColumn("received", _from_cliques(scores, offer, clique_bits))
+    spark, tied = members.sparkSession, F.col("size") > 1
+    degrees = F.count_if(tied).alias("cliques"), F.sum(F.col("size") - 1).alias("strength")
+    nodes = materialize(members.groupBy("node").agg(*degrees))
+    count, isolated, ties = nodes.agg(F.count("*"), F.count_if(F.col("cliques") == 0), F.sum("cliques")).first()
+    even, tasks = 1 / max(count, 1), min(1 + (ties or 0) // MEMBERS_PER_TASK, shuffle_partitions(spark))
+    sized = look_up(members.where(tied), nodes.select("node", "cliques"), ["node"])
+    scores, isolated_score = nodes.withColumn("score", F.lit(even)), even
+
+    # The memberships are shuffled and sorted once for each direction; a step then moves only scores and sums.
+    with (
+        temporary_settings(spark, {**_FIXED_PLAN, "spark.sql.shuffle.partitions": str(tasks)}),
+        cached(_dealt_out(sized, "node", "cliques", "clique")) as by_node,
+        cached(_dealt_out(sized, "clique", "size", "node")) as by_clique,
+    ):
+        for _ in range(steps):
+            offers = scores.withColumn("offer", F.try_divide("score", "strength"))
+            offered = by_node.join(offers.select("node", "offer", _each_share("cliques")), ["node", "share"])
+            pooled = offered.groupBy("clique", "size").agg(F.sum("offer").alias("received"))
+            passed = by_clique.join(pooled.select("clique", "received", _each_share("size")), ["clique", "share"])
+            own = offers.withColumn("received", -F.col("cliques") * F.coalesce("offer", F.lit(0.0)))
             # Isolated nodes all have the score that everybody gets for nothing, so it needs no pass over the data.
             isolated_score = (1 - damping + damping * isolated * isolated_score) * even
-            score = isolated_score + damping * F.sum("received")
-            scores = stack(own, passed).groupBy("node").agg(*unchanging, score.alias("score"))
-            if clique_bits or step % _STEPS_PER_PLAN == 0 or step == steps:
-                scores = materialize(scores)
+            score = (isolated_score + damping * F.sum("received")).alias("score")
+            unchanging = (F.max(name).alias(name) for name in ("cliques", "strength"))
+            scores = materialize(stack(own, passed.select("node", "received")).groupBy("node").agg(*unchanging, score))
     return scores.select("node", "score")
 
 
-def _from_cliques(scores: DataFrame, per_weight: Column, clique_bits: int) -> Column:
-    """What a node receives within its cliques: all that their members offer, less its own offer."""
-    inside = [F.getbit("cliques", F.lit(bit)) == 1 for bit in range(clique_bits.bit_length())]
-    offered = scores.agg(*(F.sum(F.when(member, per_weight)) for member in inside)).first()
-    return sum(F.when(member, total - per_weight).otherwise(0.0) for member, total in zip(inside, offered))
+def _shares(members: str) -> Column:
+    return F.greatest(F.ceil(F.col(members) / MEMBERS_PER_TASK), F.lit(1))
+
+
+def _each_share(members: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), _shares(members) - 1)).alias("share")
+
+
+def _dealt_out(memberships: DataFrame, key: str, members: str, other: str) -> DataFrame:
+    """The `memberships` sorted by `key` and `share`; a key with many `members` has several shares."""
+    shared = memberships.withColumn("share", F.pmod(F.xxhash64(other), _shares(members)))
+    return shared.repartition(key, "share").sortWithinPartitions(key, "share")
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.baskets import Baskets
-from tillstream.operators.graphs import both_ways, connected_components, pagerank
+from tillstream.operators.graphs import connected_components, pagerank
 from tillstream.operators.joins import look_up
 from tillstream.operators.unions import stack
-from tillstream.session import materialize
 
 
 def order_baskets(events: DataFrame) -> Baskets:
@@ -48,25 +47,8 @@ def frequent_sets(baskets: Baskets, support: int = 5) -> DataFrame:
 
 def centrality(baskets: Baskets) -> DataFrame:
     """Each product's number of `neighbours` and its PageRank `score`, weighted by shared baskets."""
-    nodes = baskets.items.selectExpr("item AS node", "companions AS strength", "giants AS cliques")
-    edges = materialize(baskets.ordinary_pairs().selectExpr("items[0] AS a", "items[1] AS b", "baskets AS weight"))
-
-    outside_giants, within_giants = edges, F.lit(0)
-    if baskets.giants:
-        for end in ("a", "b"):
-            masks = nodes.select(F.col("node").alias(end), F.col("cliques").alias(f"cliques_{end}"))
-            outside_giants = look_up(outside_giants, masks, [end])
-        outside_giants = outside_giants.where(F.col("cliques_a").bitwiseAND(F.col("cliques_b")) == 0)
-        within_giants = _neighbours_within_giants(nodes, baskets.giants)
-    neighbours = (
-        stack(
-            nodes.select("node", within_giants.alias("neighbours")),
-            both_ways(outside_giants).selectExpr("a AS node", "1 AS neighbours"),
-        )
-        .groupBy("node")
-        .agg(F.sum("neighbours").alias("neighbours"))
-    )
-    return neighbours.join(pagerank(nodes, edges), "node").withColumnRenamed("node", "product_id")
+    scores = pagerank(baskets.members.selectExpr("item AS node", "basket AS clique", "size"))
+    return baskets.neighbours().toDF("node", "neighbours").join(scores, "node").withColumnRenamed("node", "product_id")
 
 
 def _counted_pairs(baskets: Baskets, support: int) -> DataFrame:
@@ -77,11 +59,3 @@ def _counted_pairs(baskets: Baskets, support: int) -> DataFrame:
     for end in ("a", "b"):
         pairs = look_up(pairs, counts.toDF(f"product_{end}", f"baskets_{end}"), [f"product_{end}"])
     return pairs
-
-
-def _neighbours_within_giants(nodes: DataFrame, giants: int) -> Column:
-    """How many other products share a giant basket with a node. That depends on its short mask alone."""
-    # One row per mask is collected, and there are at most 2 ** `giants` masks.
-    sizes = nodes.where(F.col("cliques") > 0).groupBy("cliques").count().collect()
-    reached = (sum(size for other, size in sizes if other & mask) for mask in range(1 << giants))
-    return F.get(F.lit([max(count - 1, 0) for count in reached]), "cliques")

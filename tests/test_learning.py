@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import at, values
+from tests.rows import at, exports_of, frame, in_order, values
 from tillstream.events import distinct_sales
-from tillstream.learning import queries
+from tillstream.learning import queries, recommendations
 from tillstream.learning.queries import CUT
 from tillstream.learning.segments import COUNT_COLUMNS
 from tillstream.reports.traffic import hourly_counts
@@ -80,6 +82,39 @@ def test_recommendations_offer_all_that_is_left_of_a_small_range(spark, awkward_
     assert max(map(len, suggestions(spark, awkward_exports, earlier).values())) < 10
 
 
+def test_reading_links_tier_by_tier_finds_the_best_of_all_links(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "TIER_GROWTH", 3)
+    draw = random.Random(5)
+    bought = [[int(draw.paretovariate(0.6)) % 40 for _ in range(draw.randint(1, 12))] for _ in range(60)]
+    buyers = Counter(product for products in bought for product in set(products))
+    by_buyers = enumerate(sorted(buyers, key=lambda product: (-buyers[product], product)), 1)
+    popularity = {product: recommendations.POPULARITY_WEIGHT / rank for rank, product in by_buyers}
+    links = defaultdict(Counter)
+    for a, b in (pair for products in bought for pair in pairwise(products) if pair[0] != pair[1]):
+        links[a][b] += 1
+        links[b][a] += 1
+
+    expected = []
+    for user, owned in enumerate(bought):
+        scores = {
+            b: max(links[a][b] / (links[a].total() + recommendations.DAMPING_SALES) for a in owned) + popularity[b]
+            for b in sorted(buyers.keys() - owned)
+        }
+        best = sorted(scores, key=scores.get, reverse=True)[:4]
+        expected += [(user, place, product, scores[product]) for place, product in enumerate(best, 1)]
+    rows = [(f"{n:02}", user, item, at("10:00")) for user, items in enumerate(bought) for n, item in enumerate(items)]
+    sales = frame(spark, "sale_id string, user_id bigint, product_id bigint, event_ts timestamp", rows)
+    assert values(recommendations.recommend(sales, count=4)) == in_order(expected)
+
+
+def test_the_forecast_uses_all_weeks_since_the_start_of_its_history(spark):
+    # Eight weeks with a view every noon, and then five silent ones.
+    noons = [at("2026-01-05 12:00") + timedelta(days=day) for day in range(8 * 7)]
+    tables = exports_of(spark, log_history=({"action": "page_view", "event_ts": noon} for noon in noons))
+    forecast = queries.hourly_traffic_forecast(spark, tables, history_start=date(2026, 1, 5))
+    assert values(forecast.where("forecast > 0"), "action", "forecast") == [("page_view", 1.0)] * 7
+
+
 def test_segments_are_tight_and_users_lie_nearest_to_their_own(spark, exports):
     users = queries.user_segments(spark, exports).toPandas()
     assert set(users.segment) == set(range(5))

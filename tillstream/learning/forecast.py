@@ -15,13 +15,15 @@ from tillstream.shop import ACTIONS
 _TRIM = 0.15
 
 
-def forecast_week(logs: DataFrame, first: date, history_weeks: int = 5) -> DataFrame:
-    """Per action and hour of the week from `first`, a `forecast` from earlier weeks beside the `actual` count.
+def forecast_week(logs: DataFrame, history_start: date, first: date) -> DataFrame:
+    """Per action and hour of the week from `first`, a `forecast` beside the `actual` count.
 
     The forecast is the weekday's median total, spread over the hours as a typical day spreads it. Medians
-    and trimmed means keep outages and spikes out of both.
+    and trimmed means keep outages and spikes out of both. All days from `history_start` on count.
     """
-    past = _every_hour(logs, first - 7 * history_weeks * utc.DAY, first - utc.DAY)
+    if first - history_start < 7 * utc.DAY:
+        raise ValueError("A forecast needs at least a week of history")
+    past = _every_hour(logs, history_start, first - utc.DAY)
     weekdays = (
         past.groupBy("action", "weekday", utc.day_of("hour_start"))
         .agg(F.sum("actual").alias("total"))

@@ -57,9 +57,11 @@ def user_segments(spark: SparkSession, exports: Exports) -> DataFrame:
     return segment_users(read_export(spark, exports, "log_history"))
 
 
-def hourly_traffic_forecast(spark: SparkSession, exports: Exports, first: date = date(2026, 4, 6)) -> DataFrame:
+def hourly_traffic_forecast(
+    spark: SparkSession, exports: Exports, first: date = date(2026, 4, 6), history_start: date = date(2026, 3, 2)
+) -> DataFrame:
     """Forecast the hourly counts per action for the week from `first`, beside the actual ones.
 
-    It rests on the daily and weekly cycles of the five weeks before, with their outages and spikes left out.
+    It rests on the daily and weekly cycles of all days since `history_start`, less their outages and spikes.
     """
-    return forecast_week(read_export(spark, exports, "log_history"), first)
+    return forecast_week(read_export(spark, exports, "log_history"), history_start, first)

@@ -1,9 +1,11 @@
 """Which products to suggest to each buyer.
 
-The model learns from what people buy one after the other, which grows with the number of sales and not
-with its square. A product's score for a buyer is the confidence of the rules that lead to it from their
-purchases, plus a little for its popularity. The best products under that score are found exactly: any
-product that no rule reaches can only win by popularity.
+The model learns from what people buy one after the other, which grows with the number of sales and not with its
+square, and it keeps every link. A product's score for a buyer is the confidence of the strongest link that leads to
+it from their purchases, plus a little for its popularity.
+
+The best products under that score are found exactly, without pairing each buyer of a bestseller with all its links.
+A product's links are read in *tiers*, best first, and a buyer only goes on to a tier that can still enter their list.
 """
 
 from __future__ import annotations
@@ -17,35 +19,44 @@ from tillstream.operators.sequences import Sequences, position, previous
 from tillstream.operators.unions import stack
 from tillstream.session import materialize, run_together
 
-# Weaker rules are taken for chance. Confidences add up to 1, so a product has at most 100 rules.
-MIN_CONFIDENCE = 0.01
+# Confidences are damped by this many imagined sales, so that a link seen once or twice counts for little.
+DAMPING_SALES = 40
 # What the most popular product gets for its popularity; the n-th gets one n-th of it.
 POPULARITY_WEIGHT = 0.02
+# Tier t of a product's links ends with its TIER_GROWTH ** (t + 1)-th best.
+TIER_GROWTH = 24
 
 
 def recommend(sales: DataFrame, count: int = 10) -> DataFrame:
     """The `count` best products that each buyer hasn't bought, from distinct `sales` without nulls."""
     sales = materialize(sales.select("sale_id", "user_id", "product_id", "event_ts"))
-    owned = materialize(sales.groupBy("user_id", "product_id").agg(F.count("*").alias("purchases")))
+    owned = materialize(sales.select("user_id", "product_id").distinct())
     ranking, confidences = run_together(sales.sparkSession, lambda: _ranking(owned), lambda: _confidences(sales))
-    rules = materialize(look_up(confidences, ranking.withColumnRenamed("product_id", "suggested"), ["suggested"]))
-
-    by_rule = look_up(owned, rules, ["product_id"]).select(
-        "user_id",
-        F.col("suggested").alias("product_id"),
-        "rank",
-        (F.col("purchases") * F.col("confidence")).alias("affinity"),
-    )
-    by_popularity = look_up(_needed_ranks(owned, count), ranking, ["rank"])
-
-    score = F.coalesce(F.sum("affinity").cast("double"), F.lit(0.0)) + POPULARITY_WEIGHT / F.min("rank")
+    links = _in_tiers(confidences, ranking)
+    tiers = materialize(links.groupBy("product_id", "tier").agg(F.max("score").alias("best")))
+
+    # A product that no link reaches can only win by its popularity.
+    lists = look_up(_needed_ranks(owned, count), ranking, ["rank"]).withColumnRenamed("popularity", "score")
+    asking = owned.withColumn("tier", F.lit(0).cast("bigint"))
+    while True:
+        offered = look_up(asking, links, ["product_id", "tier"]).withColumn("product_id", F.col("suggested"))
+        lists = materialize(_best_new(stack(lists, offered), owned, count))
+        last = lists.where(F.col("place") == count).select("user_id", "score")
+        deeper = look_up(asking.withColumn("tier", F.col("tier") + 1), tiers, ["product_id", "tier"])
+        hopeful = look_up(deeper, last, ["user_id"], "left").where("score IS NULL OR best >= score")
+        asking = materialize(hopeful.select(*asking.columns))
+        if asking.isEmpty():
+            return lists
+
+
+def _best_new(offers: DataFrame, owned: DataFrame, count: int) -> DataFrame:
     # With the filter on `place`, each task keeps only its own best per buyer before the shuffle.
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
-        stack(by_rule, by_popularity, owned)
+        stack(offers, owned.withColumn("bought", F.lit(True)))
         .groupBy("user_id", "product_id")
-        .agg(score.alias("score"), F.count("purchases").alias("already_bought"))
-        .where(F.col("already_bought") == 0)
+        .agg(F.max("score").alias("score"), F.count("bought").alias("bought"))
+        .where(F.col("bought") == 0)
         .select("user_id", F.row_number().over(best_first).alias("place"), "product_id", "score")
         .where(F.col("place") <= count)
     )
@@ -63,21 +74,25 @@ def _needed_ranks(owned: DataFrame, count: int) -> DataFrame:
 
 
 def _ranking(owned: DataFrame) -> DataFrame:
-    """Each product's `rank` by its number of buyers."""
+    """Each product's `rank` by its number of buyers, and the `popularity` that this earns it."""
     by_buyers = Sequences.long(owned.groupBy("product_id").count(), [], [F.desc("count"), "product_id"])
-    return materialize(by_buyers.with_columns(rank=position()).rows.drop("count"))
+    ranked = by_buyers.with_columns(rank=position()).rows
+    return materialize(ranked.select("product_id", "rank", (POPULARITY_WEIGHT / F.col("rank")).alias("popularity")))
 
 
 def _confidences(sales: DataFrame) -> DataFrame:
-    """Of the sales directly before or after one of `product_id`, the share that were of `suggested`."""
+    """Of the sales directly before or after one of `product_id`, the damped share that were of `suggested`."""
     in_turn = Sequences.of(sales, ["user_id"], ["event_ts", "sale_id"]).with_columns(a=previous("product_id"))
     switches = in_turn.rows.select("a", F.col("product_id").alias("b")).where("a != b")
     links = materialize(both_ways(switches).groupBy("a", "b").count())
     totals = links.groupBy("a").agg(F.sum("count").alias("total"))
-    # Decimals add up alike in any order, so that close scores rank the same in every run.
-    confidence = (F.col("count") / F.col("total")).cast("decimal(7,6)").alias("confidence")
-    return (
-        look_up(links, totals, ["a"])
-        .select(F.col("a").alias("product_id"), F.col("b").alias("suggested"), confidence)
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
-    )
+    confidence = F.col("count") / (F.col("total") + DAMPING_SALES)
+    return look_up(links, totals, ["a"]).select("a", "b", confidence).toDF("product_id", "suggested", "confidence")
+
+
+def _in_tiers(confidences: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Every link with its `score` and its `tier` among the links of its product."""
+    popular = look_up(confidences, ranking.withColumnRenamed("product_id", "suggested"), ["suggested"])
+    scored = materialize(popular.selectExpr("product_id", "suggested", "confidence + popularity AS score"))
+    ranked = Sequences.of(scored, ["product_id"], [F.desc("score"), "suggested"]).with_columns(nth=position()).rows
+    return materialize(ranked.withColumn("tier", F.floor(F.log(float(TIER_GROWTH), "nth"))).drop("nth"))

@@ -77,10 +77,10 @@ _SPACES_AND_CONTINUATIONS = string.whitespace.encode() + bytes(range(0x80, 0xC0)
 def fit_line_model(docs: DataFrame, max_runs: int = 4000, seed: int = 0) -> LineModel:
     """Fit the labeller to a seeded sample of at most `max_runs` runs of up to `RUN_LINES` rule-labelled lines.
 
-    Only the features of that sample leave the executors. A corpus without a word gives `PRIOR`.
+    Copies count once, and only the sample's features leave the executors. A corpus without a word gives `PRIOR`.
     """
     texts = docs.select(text_bytes().alias("text")).withColumn("draw", F.xxhash64("text", F.lit(seed)))
-    drawn = texts.where(F.pmod("draw", max(docs.count(), 1)) < max_runs)
+    drawn = texts.where(F.pmod("draw", max(docs.count(), 1)) < max_runs).distinct()
     runs_of = per_row(_labelled_runs, "array<struct<features: binary, labels: binary>>")
     runs = drawn.select("draw", F.posexplode(runs_of("text")).alias("place", "run"))
     sample = runs.orderBy(F.xxhash64("draw", "place")).limit(max_runs).select("run.*").collect()

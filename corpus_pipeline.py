@@ -7,6 +7,8 @@ first stage, repeated rows in the second, and a null source is mixed like any ot
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.llm.chunk_dedup import exact_duplicates
@@ -16,7 +18,7 @@ from tillstream.llm.quality_rules import fit_line_model, passing_documents
 from tillstream.llm.queries import SOURCE_WEIGHTS, piece_model, read_table
 from tillstream.llm.sentence_pieces import encode_documents
 from tillstream.llm.simhash import near_duplicates
-from tillstream.session import materialize
+from tillstream.session import create_session, materialize
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents, as Parquet")
+    args = parser.parse_args()
+    run(create_session("corpus-pipeline"), args.tables).write.parquet(args.output)

@@ -12,22 +12,9 @@ import corpus_pipeline
 from tests.comparing import assert_same_table
 from tests.llm.texts import ODD_ROWS
 from tillstream.llm import queries, statements
+from tillstream.llm.__main__ import main
 from tillstream.session import materialize
 
-QUERIES = [
-    queries.page_main_texts,
-    queries.exact_duplicate_groups,
-    queries.token_file_index,
-    queries.quality_verdicts,
-    queries.source_mix,
-    queries.repeated_passages,
-    queries.near_duplicate_groups,
-    queries.quality_scores,
-    queries.sentence_piece_ids,
-    queries.language_model_scores,
-    corpus_pipeline.run,
-]
-
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_docs, odd_tables):
     docs, ids = odd_docs, [Counter(row[0] for row in ODD_ROWS)]
@@ -43,7 +30,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_docs, odd_tables
     assert encoded == mixed and docs.where("NOT round_trip").isEmpty()
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_no_rows_give_no_rows(spark, example_tables, tmp_path, query):
     for name in ("documents.parquet", "pages.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(example_tables / "sf0.001" / name)[:0], tmp_path / name)
@@ -62,3 +49,8 @@ def test_against_sql(spark, example_tables, query, statement):
     tables, connection = example_tables / "sf0.001", duckdb.connect()
     connection.register("documents", pq.read_table(tables / "documents.parquet"))
     assert_same_table(query(spark, str(tables)).toArrow(), connection.sql(statement).to_arrow_table())
+
+
+def test_the_command_line_writes_a_whole_result(spark, odd_tables, tmp_path):
+    main(["exact_duplicate_groups", odd_tables, str(tmp_path / "groups")])
+    assert spark.read.parquet(str(tmp_path / "groups")).count() == len(ODD_ROWS)

@@ -98,6 +98,20 @@ def sentence_piece_ids(spark: SparkSession, tables: str, tokenizers: str | None
     return encode_documents(read_table(spark, tables, "documents"), piece_model(tokenizers))
 
 
+QUERIES = (
+    page_main_texts,
+    quality_verdicts,
+    quality_scores,
+    language_model_scores,
+    exact_duplicate_groups,
+    near_duplicate_groups,
+    repeated_passages,
+    source_mix,
+    sentence_piece_ids,
+    token_file_index,
+)
+
+
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of a folder."""
     return spark.read.parquet(f"{tables}/{name}.parquet")

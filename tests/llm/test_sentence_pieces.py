@@ -33,6 +33,11 @@ def test_shortest_paths_are_the_librarys_ids(library, monkeypatch):
         assert memo.encode(pa.array([b" " + text.encode() for text in part])).to_pylist() == library.encode(part)
 
 
+def test_very_long_words(library):
+    texts, model = ["a" * 200_000, "".join(random.Random(4).choices("ACGT", k=100_000)), " " * 5000], piece_model()
+    assert model.shortest_paths(pa.array([b" " + text.encode() for text in texts])).to_pylist() == library.encode(texts)
+
+
 def test_odd_rows_make_the_round_trip(odd_docs, library):
     encoded = encode_documents(odd_docs, piece_model())
     ids = [(doc_id, tuple(library.encode(text or ""))) for doc_id, text, _ in ODD_ROWS]

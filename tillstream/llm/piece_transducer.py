@@ -15,20 +15,21 @@ Composing it with a text gives a lattice, whose shortest path in the tropical se
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from tillstream.llm.batches import offsets_of, unpack_bytes
+from tillstream.llm.batches import unpack_bytes
 
 WORD_MARK = "▁"
 
 _DEAD, _START = 0, 1
 _NO_PIECE = -1
 _FALLBACK_WEIGHT = 2.0**32
+_FEW_ARCS = 24
 
 
 class PieceTransducer:
@@ -63,8 +64,13 @@ class PieceTransducer:
         data, offsets = unpack_bytes(segments)
         cost = np.full(len(data) + 1, np.inf)
         last_piece, came_from = np.zeros(len(cost), np.int32), np.zeros(len(cost), np.int64)
+        arcs, widths = self._lattice(data, offsets)
         # BPE splits each prefix in one way, so the best state at a position is the only one that matters.
-        for depth, (source, target, piece) in enumerate(self._lattice(data, offsets)):
+        for depth, width in enumerate(widths):
+            if depth and width < _FEW_ARCS:
+                self._relax_one_by_one(arcs, *map(memoryview, (cost, last_piece, came_from)))
+                break
+            (source, target, piece), arcs = arcs[:, :width], arcs[:, width:]
             total = self._weights[piece]
             if depth:
                 total = np.where(self._filter.forbids(last_piece[source], piece), np.inf, total + cost[source])
@@ -79,25 +85,36 @@ class PieceTransducer:
             starts, at = starts[going], came_from[at[going]]
         return pa.ListArray.from_arrays(on_path.cumsum(dtype=np.int32)[offsets], last_piece[on_path])
 
-    def _lattice(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-        """The source, target and piece of the arcs that start 0, 1, 2, ... bytes into their segment."""
+    def _relax_one_by_one(self, arcs: np.ndarray, cost: memoryview, last: memoryview, came_from: memoryview) -> None:
+        """Finish the few longest segments, for which a vectorised step would cost more than it saves."""
+        weights = memoryview(self._weights)
+
+        @lru_cache(maxsize=1 << 16)
+        def forbids(before: int, piece: int) -> bool:
+            return bool(self._filter.forbids(np.array([before]), np.array([piece]))[0])
+
+        for source, target, piece in zip(*map(memoryview, arcs)):
+            total = cost[source] + weights[piece]
+            if total < cost[target] and not forbids(last[source], piece):
+                cost[target], last[target], came_from[target] = total, piece, source
+
+    def _lattice(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The source, target and piece of all arcs, and how many start 0, 1, 2, ... bytes into their segment."""
         lengths = np.diff(offsets)
         starts, ends = np.repeat(offsets[:-1], lengths), np.repeat(offsets[1:], lengths)
         source = at = np.arange(len(data))
-        state, found = np.full(len(data), _START), [np.empty((3, 0), np.int64)]
+        state, found = np.full(len(data), _START), [np.empty((3, 0), np.int32)]
         while len(source):
             byte = data[at]
             state, at = self._moves[self._moves[state, byte >> 4], byte & 15], at + 1
             piece = self._emits[state]
             final = piece != _NO_PIECE
-            found.append(np.stack([source[final], at[final], piece[final]]))
+            found.append(np.stack([source[final], at[final], piece[final]], dtype=np.int32))
             alive = (state != _DEAD) & (at < ends[source])
             source, at, state = source[alive], at[alive], state[alive]
         arcs = np.concatenate(found, axis=1)
         depths = arcs[0] - starts[arcs[0]]
-        arcs = arcs.take(np.argsort(depths, kind="stable"), axis=1)
-        for first, last in pairwise(offsets_of(np.bincount(depths))):
-            yield arcs[:, first:last]
+        return arcs.take(np.argsort(depths, kind="stable"), axis=1), np.bincount(depths)
 
 
 class _MergeFilter:

@@ -130,6 +130,16 @@ def test_compacting_appends_keeps_every_row_and_rewrites_each_once(warehouse):
     assert values(table.read()) == [(1, None), (1, MONDAY), (1, MONDAY)]
 
 
+def test_compacting_upserts_leaves_the_days_without_changes_alone(warehouse):
+    table = warehouse.table(replace(DAILY, schema=f"{DAILY.schema}, note string", merge=MergeRule(key=("id", "day"))))
+    table.replace(rows_for(table, (1, MONDAY, "old"), (1, TUESDAY, "old"), (2, TUESDAY, "old")))
+    monday = table.read([MONDAY]).inputFiles()
+    table.upsert(rows_for(table, (1, TUESDAY, "new")))
+    table.compact()
+    assert table.read([MONDAY]).inputFiles() == monday and len(table.read().inputFiles()) == 2
+    assert values(table.read()) == [(1, MONDAY, "old"), (1, TUESDAY, "new"), (2, TUESDAY, "old")]
+
+
 @pytest.mark.parametrize("overtaken", ["compaction", "batch"])
 def test_a_compaction_and_a_batch_commit_beside_each_other(warehouse, monkeypatch, overtaken):
     table, commit = warehouse.table(KEYED), Manifest.commit

@@ -72,7 +72,8 @@ class ModelChain:
 
     def publish_full(self, force: bool = False) -> Build:
         """Rebuild the full model and publish it if its audit passes. If it is up to date, that takes `force`."""
-        source = Batch(self.incremental.spec.name, self.incremental.manifest().number)
+        # A promoted model has a new folder, in which its versions count from 1 again.
+        source = Batch(self.incremental.path, self.incremental.manifest().number)
         if self.full.manifest().has(source) and not force:
             return Build(self.full.read(), self.warehouse.table(tables.OFFENDERS[self.full.spec]).read(), ())
         rows = orders_per_item(self.incremental.read())

@@ -144,19 +144,24 @@ class Table:
         self._add(self._by_day(changes), batch)
 
     def compact(self) -> None:
-        """Rewrite the appended batches as one write, or fold the upserted ones into the rows that they change."""
+        """Rewrite the appended batches as one write, or fold the upserted ones into the days that they change."""
         current = self.manifest()
-        if not any(write.added for write in current.writes):
+        if not (added := [write for write in current.writes if write.added]):
             return
-        table, gathered = self._widened(current), [write for write in current.writes if write.added or self.spec.merge]
-        merged = table._write(table._in_full_files(table._rows_of(gathered)), current)
+        gathered = current.writes if self.spec.merge else added
+        table, rewritten, untouched = self._widened(current), gathered, []
+        if self.spec.day_column:
+            changed = {day for write in added for day in write.days}
+            rewritten = _narrowed(gathered, lambda day: day in changed)
+            untouched = _narrowed(gathered, lambda day: day not in changed)
+        merged = table._write(table._in_full_files(table._rows_of(rewritten)), current)
         merged = replace(merged, version=max(write.version for write in gathered))
 
         def swapped(latest: Manifest) -> list[Write]:
             others = {write.folder: write for write in latest.writes}
             if any(others.pop(write.folder, None) != write for write in gathered):
                 raise RuntimeError(f"Rows of {self.spec.name} were replaced while they were being compacted")
-            return [merged, *others.values()]
+            return [*untouched, merged, *others.values()]
 
         self._commit_beside_others(swapped)
 

@@ -14,18 +14,18 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 from tillstream.llm.batches import offsets_of, per_row, ranges, run_starts, slices
-from tillstream.llm.corpus import text_bytes
+from tillstream.llm.corpus import attach, text_bytes
 from tillstream.operators.joins import look_up
-from tillstream.operators.skew import HotKeys
 from tillstream.session import materialize, shuffle_partitions, temporary_settings
 
 _WINDOW = np.dtype(
@@ -33,6 +33,7 @@ _WINDOW = np.dtype(
 )
 _PLACE = ["order", "twin"]
 _PACKETS = "bucket long, packet binary"
+_INTERVALS = "order long, twin long, removed array<struct<start: int, end: int>>"
 # Odd, and so invertible modulo 2 ** 64.
 _BASE = 0x9E3779B97F4A7C15
 _LAST = 2**63 - 1
@@ -40,6 +41,19 @@ _LAST = 2**63 - 1
 _FREE_SHUFFLE_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+class _Routing(NamedTuple):
+    """A route is the number of a bucket, written as `hops` digits to the base `fan_out`."""
+
+    fan_out: int
+    hops: int
+
+    def by_hash(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 32) % self.fan_out**self.hops
+
+    def by_document(self, order: np.ndarray, twin: np.ndarray) -> np.ndarray:
+        return self.by_hash((order ^ twin).view(np.uint64) * _BASE)
+
+
 def remove_repeats(docs: DataFrame, window: int = 20, bucket_bytes: int = 4 << 20, fan_out: int = 512) -> DataFrame:
     """For each row of `docs`: `doc_id`, `n_words`, `n_removed`, the `removed` intervals and the remaining `text`.
 
@@ -55,13 +69,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, bucket_bytes: int = 4 << 2
     any length are read whole, other columns are ignored, and no rows give no rows.
     """
     texts = _placed(docs)
-    repeats = _repeated_windows(texts, window, bucket_bytes, fan_out)
-    starts = repeats.groupBy(*_PLACE).agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("at"))
     with temporary_settings(docs.sparkSession, _FREE_SHUFFLE_AT_ONCE):
-        intervals = materialize(starts.select(*_PLACE, _merged(F.col("at"), window).alias("removed")))
-
-    marked = look_up(texts, intervals, _PLACE, "left", hot=HotKeys.of(texts, ["order"]))
-    marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
+        intervals = materialize(_removal_intervals(texts, window, bucket_bytes, fan_out))
+    marked = attach(texts, intervals, _PLACE).withColumn("removed", F.coalesce("removed", F.array()))
     cut = per_row(_cut, "n_words long, n_removed long, text binary")("text", "removed")
     remaining = F.col("cut.text").cast("string").alias("text")
     return marked.withColumn("cut", cut).select("doc_id", "cut.n_words", "cut.n_removed", "removed", remaining)
@@ -78,28 +88,27 @@ def _placed(docs: DataFrame) -> DataFrame:
     return look_up(texts, shared, ["order"], "left").withColumn("twin", twin).drop("count")
 
 
-def _repeated_windows(texts: DataFrame, window: int, bucket_bytes: int, fan_out: int) -> DataFrame:
-    """Lists of the `starts` of repeated windows; a document can have several."""
+def _removal_intervals(texts: DataFrame, window: int, bucket_bytes: int, fan_out: int) -> DataFrame:
+    """The `removed` intervals of each document that has any. Windows meet by hash, and repeats then by document."""
     corpus_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(math.ceil(corpus_bytes / bucket_bytes), min(shuffle_partitions(texts.sparkSession), fan_out), 2)
     hops = math.ceil(math.log(buckets, fan_out))
-    fan_out = math.ceil(buckets ** (1 / hops))
+    routing = _Routing(math.ceil(buckets ** (1 / hops)), hops)
 
     # Sorted input makes a retried task send the very same packets again.
     in_order = texts.select(*_PLACE, "text").sortWithinPartitions(*_PLACE)
-    packets = in_order.mapInArrow(partial(_send_windows, window=window, fan_out=fan_out), _PACKETS)
-    for hop in range(1, hops):
-        lane = F.pmod(F.xxhash64("packet"), fan_out ** (hops - hop))
-        by_lane = packets.withColumn("lane", lane).groupBy("bucket", "lane")
-        packets = by_lane.applyInArrow(lambda group: _forward(group, fan_out), _PACKETS)
-    return packets.groupBy("bucket").applyInArrow(_report, "order long, twin long, starts array<int>")
+    windows = in_order.mapInArrow(partial(_send_windows, window=window, routing=routing), _PACKETS)
+    repeats = _gather(windows, routing).applyInArrow(lambda group: _send_repeats(group, routing), _PACKETS)
+    return _gather(repeats, routing).applyInArrow(lambda group: _merge(group, window), _INTERVALS)
 
 
-def _merged(starts: Column, window: int) -> Column:
-    """The maximal intervals that the windows at these sorted `starts` cover."""
-    opening = F.filter(starts, lambda start, at: F.coalesce(start > F.get(starts, at - 1) + window, F.lit(True)))
-    closing = F.filter(starts, lambda start, at: F.coalesce(F.get(starts, at + 1) > start + window, F.lit(True)))
-    return F.arrays_zip(opening.alias("start"), F.transform(closing, lambda start: start + window).alias("end"))
+def _gather(packets: DataFrame, routing: _Routing) -> GroupedData:
+    """The packets by their final bucket. On the way, a bucket that still stands for many is shared out in lanes."""
+    for hop in range(1, routing.hops):
+        lane = F.pmod(F.xxhash64("packet"), routing.fan_out ** (routing.hops - hop))
+        by_lane = packets.withColumn("lane", lane).groupBy("bucket", "lane")
+        packets = by_lane.applyInArrow(lambda group: _forward(group, routing), _PACKETS)
+    return packets.groupBy("bucket")
 
 
 def rolling_hashes(tokens: np.ndarray, window: int) -> np.ndarray:
@@ -111,7 +120,7 @@ def rolling_hashes(tokens: np.ndarray, window: int) -> np.ndarray:
     return (sums[..., window:] - sums[..., :-window]) * inverse_powers
 
 
-def _send_windows(batches: Iterator[pa.RecordBatch], window: int, fan_out: int) -> Iterator[pa.RecordBatch]:
+def _send_windows(batches: Iterator[pa.RecordBatch], window: int, routing: _Routing) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["text"]):
             digests = [b"".join(map(xxh3_128_digest, text.split())) for text in batch["text"][rows].to_pylist()]
@@ -121,28 +130,41 @@ def _send_windows(batches: Iterator[pa.RecordBatch], window: int, fan_out: int)
             hashes, routes = rolling_hashes(tokens, window).take(ranges(offsets_of(words)[:-1], counts), axis=1)
 
             windows = np.zeros(len(hashes), _WINDOW)
-            windows["hash"], windows["route"], windows["start"] = hashes, routes >> 32, ranges(0, counts)
+            windows["hash"], windows["route"], windows["start"] = hashes, routing.by_hash(routes), ranges(0, counts)
             for name in _PLACE:
                 windows[name] = np.repeat(batch[name][rows].to_numpy(), counts)
-            yield _pack(_settle(windows), 0, fan_out)
+            yield _pack(_settle(windows, routing), 0, routing.fan_out)
+
+
+def _forward(group: pa.Table, routing: _Routing) -> pa.Table:
+    return pa.table(_pack(_settle(_unpack(group), routing), group["bucket"][0].as_py(), routing.fan_out))
+
+
+def _send_repeats(group: pa.Table, routing: _Routing) -> pa.Table:
+    windows = _settle(_unpack(group), routing)
+    repeats = _in_corpus_order(windows[windows["repeat"]])
+    repeats["route"] = routing.by_document(repeats["order"], repeats["twin"])
+    return pa.table(_pack(repeats, 0, routing.fan_out))
 
 
-def _forward(group: pa.Table, fan_out: int) -> pa.Table:
-    return pa.table(_pack(_settle(_unpack(group)), group["bucket"][0].as_py(), fan_out))
+def _merge(group: pa.Table, window: int) -> pa.Table:
+    """Each document's repeated windows as maximal intervals; windows that overlap or touch share one."""
+    repeats = _in_corpus_order(_unpack(group))
+    order, twin, start = (repeats[name] for name in (*_PLACE, "start"))
+    new_document = run_starts(order, twin)
+    opens = new_document | (np.diff(start, prepend=0) > window)
+    intervals = pa.StructArray.from_arrays([start[opens], start[np.roll(opens, -1)] + window], ["start", "end"])
+    removed = pa.ListArray.from_arrays(np.append(np.flatnonzero(new_document[opens]), len(intervals)), intervals)
+    return pa.table({"order": order[new_document], "twin": twin[new_document], "removed": removed})
 
 
-def _report(group: pa.Table) -> pa.Table:
-    windows = _settle(_unpack(group))
-    order, twin, start = (windows[name][windows["repeat"]] for name in (*_PLACE, "start"))
-    by_place = np.lexsort((start, twin, order))
-    by_place = by_place[run_starts(order[by_place], twin[by_place], start[by_place])]
-    order, twin, start = order[by_place], twin[by_place], start[by_place]
-    firsts = np.flatnonzero(run_starts(order, twin))
-    starts = pa.ListArray.from_arrays(np.append(firsts, len(start)), start)
-    return pa.table({"order": order[firsts], "twin": twin[firsts], "starts": starts})
+def _in_corpus_order(windows: np.ndarray) -> np.ndarray:
+    """The windows sorted by their place, each place once."""
+    windows = windows[np.lexsort([windows[name] for name in ("start", *reversed(_PLACE))])]
+    return windows[run_starts(*(windows[name] for name in (*_PLACE, "start")))]
 
 
-def _settle(windows: np.ndarray) -> np.ndarray:
+def _settle(windows: np.ndarray, routing: _Routing) -> np.ndarray:
     """Mark the windows that have an equal one at an earlier place, and drop the second copies of repeated rows."""
     unsettled = np.flatnonzero(~windows["repeat"])
     hashes = windows["hash"][unsettled]
@@ -156,7 +178,7 @@ def _settle(windows: np.ndarray) -> np.ndarray:
     rivals, columns = rivals[ranking], [column[ranking] for column in columns]
     later, doubles = rivals[~run_starts(columns[0])], rivals[~run_starts(*columns)]
     windows["repeat"][later], windows["hash"][later] = True, 0
-    windows["route"][later] = (windows["order"][later] ^ windows["twin"][later]).view(np.uint64) * _BASE >> 32
+    windows["route"][later] = routing.by_document(windows["order"][later], windows["twin"][later])
     return np.delete(windows, doubles) if len(doubles) else windows
 
 

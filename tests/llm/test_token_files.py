@@ -15,7 +15,8 @@ from tokenizers import Tokenizer
 
 from tests.llm.texts import ODD_ROWS, documents, nulls_last
 from tillstream.llm import simple8b
-from tillstream.llm.token_files import read_token_files, word_memo, write_token_files
+from tillstream.llm.byte_level import word_memo
+from tillstream.llm.token_files import read_token_files, write_token_files
 
 RUNS = st.lists(st.tuples(st.integers(0, 64), st.integers(1, 700)), max_size=8)
 
@@ -62,6 +63,9 @@ def test_encoding_word_by_word_changes_no_id(tokenizers, name):
         assert memo.encode(pa.array([text.encode() for text in texts])).to_pylist() == expected
 
     agree()
+    letters = [f" a{chr(code)}a{chr(code)}" for code in range(0x600)]
+    expected = [encoding.ids for encoding in tokenizer.encode_batch(letters, add_special_tokens=False)]
+    assert memo.encode(pa.array([text.encode() for text in letters])).to_pylist() == expected
 
 
 def test_odd_rows_come_back_in_order(spark, odd_docs, tokenizers, tmp_path, as_if_huge):

@@ -12,13 +12,9 @@ repeated task left behind is never read.
 
 from __future__ import annotations
 
-import json
-import os
-import string
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 from urllib.parse import quote
 
 import numpy as np
@@ -27,12 +23,11 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tillstream.files import qualified
 from tillstream.llm.batches import offsets_of, pack_bytes, slices, spans
+from tillstream.llm.byte_level import word_memo
 from tillstream.llm.corpus import key_columns, text_bytes
-from tillstream.llm.segments import SegmentMemo
 from tillstream.llm.simple8b import Packed, decode, encode
 from tillstream.operators.sequences import Sequences, position, running_sum
 from tillstream.session import shuffle_partitions
@@ -42,7 +37,6 @@ MAGIC = b"S8BIDS01"
 _SECTIONS = 7
 _MANIFEST = "part long, sequence long, file string, n_documents long, n_ids long"
 _IDS_AT_ONCE = 1 << 20
-_SEGMENTS_AT_ONCE = 1 << 16
 
 
 def write_token_files(
@@ -76,41 +70,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return dealt.mapInArrow(partial(_read_files, folder=folder), "doc_id long, start long, n_tokens long, ids binary")
 
 
-def word_memo(definition: str) -> SegmentMemo:
-    """A tokenizer that encodes each distinct word once. Unless it is a plain byte-level one, texts aren't cut."""
-    # Spark gives a task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-
-    def encode_segments(segments: pa.Array) -> pa.ListArray:
-        parts = []
-        for rows in slices(segments, _SEGMENTS_AT_ONCE):
-            texts = [segment.decode(errors="replace") for segment in segments[rows].to_numpy(zero_copy_only=False)]
-            encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
-        return pa.concat_arrays(parts)
-
-    return SegmentMemo(encode_segments, _word_ends(json.loads(definition)))
-
-
-def _word_ends(settings: dict) -> np.ndarray:
-    """The pairs of bytes between which a byte-level pre-tokenizer splits whatever stands around them."""
-    can_cut = np.zeros((256, 256), bool)
-    splitter, added = settings.get("pre_tokenizer") or {}, settings.get("added_tokens", [])
-    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    reshapes = any(settings.get(step) for step in ("normalizer", "truncation", "padding"))
-    if not plain or reshapes or any(token["rstrip"] or token["single_word"] for token in added):
-        return can_cut
-    ends_of_spaces = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
-    visible = [byte for byte in range(256) if byte not in ends_of_spaces]
-    can_cut[np.ix_(visible, list(string.whitespace.encode()))] = True
-    can_cut[np.ix_(list((string.ascii_letters + string.digits).encode()), list(string.punctuation.encode()))] = True
-    for token in added:
-        for pair in pairwise(token["content"].encode()):
-            can_cut[pair] = False
-    return can_cut
-
-
 def _write_part(
     batches: Iterator[pa.RecordBatch], folder: str, definition: str, end_id: int, ids_per_file: int
 ) -> Iterator[pa.RecordBatch]:

@@ -41,6 +41,7 @@ def alone(markup: str) -> str:
         ("<div><p>a<ul><li>one<li>two</ul><table><tr><td>x<td>y</table></div>", "a\none\ntwo\nx\ny"),
         (f"<div><p>{LONG}<div><a>Home</a> <a>News</a> <a>Jobs</a></div><p><a>source</a></div>", f"{LONG}\nsource"),
         ('<article><pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
+        (f'<div class="a"><h1>Head</h1><p>{LONG}</div><div class="b">{LONG}</div><div>{LONG}</div>', f"Head\n{LONG}"),
         ("<nav><a>Home</a></nav><footer>foot</footer>", ""),
     ],
 )

@@ -40,7 +40,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _NUMBER = re.compile(r"\d+")
 
 # The part of a container's score that counts for the one around it.
-_DECAY = 0.7
+_DECAY = 0.5
+_BONUS_FOR_A_WHOLE = 2
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 
 
@@ -203,7 +204,7 @@ class Page:
     def _score(self) -> None:
         """Score each container by its text outside links, and settle which are furniture."""
         page_chars = sum(each.chars for each in self._containers)
-        # An article, or a headline with what stands beside it, loses nothing to its own parts.
+        # An article, or a headline with what stands beside it, loses nothing to its own parts and is preferred.
         wholes = {each for each in self._containers[1:] if each.in_article or each.has_headline}
         for each in self._containers:
             each.score = max(each.chars - each.link_chars, 0)
@@ -214,4 +215,7 @@ class Page:
             elif each.links >= _MENU_LINKS and each.link_chars >= _MENU_LINK_SHARE * each.chars:
                 each.furniture = True
             if not each.furniture:
-                each.parent.absorb(each, 1.0 if each.parent in wholes else _DECAY)
+                part_of_the_text = each.parent in wholes or each.step.startswith(("ol", "table", "ul"))
+                each.parent.absorb(each, 1.0 if part_of_the_text else _DECAY)
+        for each in wholes:
+            each.score *= _BONUS_FOR_A_WHOLE

@@ -16,7 +16,7 @@ from tillstream.plans import models, sales
 from tillstream.plans.adhoc import run_sql
 from tillstream.plans.chain import ModelChain
 from tillstream.plans.publish import publish_if_sound
-from tillstream.sinks.table import Table
+from tillstream.sinks.manifest import Manifest
 
 LINES = ["id,item_id,event_date", "10,5,2019-12-31", "11,5,2020-01-01", "12,6,2020-01-01", "13,5,2020-01-03"]
 
@@ -73,13 +73,17 @@ def test_overlapping_backfills_add_up_to_the_range(chain):
     assert values(chain.backlog(january(9)), "first_day", "last_day") == [(january(5), january(8))]
 
 
-@pytest.mark.parametrize("failing_step", ["replace_days", "append", "draft"])
-def test_a_run_that_stops_midway_is_completed_by_the_next(chain, monkeypatch, failing_step):
-    def fail(*_):
-        raise OSError("made-up failure")
+@pytest.mark.parametrize("failing_table", ["incremental_model", "finished_days", "full_model"])
+def test_a_run_that_stops_midway_is_completed_by_the_next(chain, monkeypatch, failing_table):
+    commit = Manifest.commit
+
+    def commit_the_others(manifest, session, path, *rest):
+        if path.endswith(failing_table):
+            raise OSError("made-up failure")
+        commit(manifest, session, path, *rest)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
-        patch.setattr(Table, failing_step, fail)
+        patch.setattr(Manifest, "commit", commit_the_others)
         chain.run(january(4))
     chain.run(january(4))
     assert values(chain.incremental.read(), "id") == [(11,), (12,), (13,)]

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream import tables
 from tillstream.functions import utc
+from tillstream.operators.unions import stack
 from tillstream.plans.ledger import as_ranges, backlog_report, missing_days
 from tillstream.plans.models import FULL, SEED_COLUMNS, orders_per_item
 from tillstream.plans.publish import Build, publish_if_sound
-from tillstream.session import cached, run_together
+from tillstream.session import run_together
 from tillstream.sinks.manifest import Batch
 from tillstream.sinks.table import days_in
 from tillstream.sources.seeds import parse_lines
@@ -41,13 +43,13 @@ class ModelChain:
 
     def load_seed(self, lines: DataFrame) -> DataFrame:
         """Replace the seed with the good `lines`, set the bad ones aside, and return all as parsed."""
-        parsed = parse_lines(lines, SEED_COLUMNS).withColumn("line", F.when(~F.col("is_good"), F.col("line")))
-        with cached(parsed):
-            run_together(
-                self.warehouse.spark,
-                lambda: self.seed.replace(parsed.where("is_good")),
-                lambda: self.warehouse.table(tables.SEED_BAD_LINES).replace(parsed.where("NOT is_good")),
-            )
+        parsed = parse_lines(lines, SEED_COLUMNS)
+        # Both writes parse the lines, which has proved cheaper than keeping the parsed rows between them.
+        run_together(
+            self.warehouse.spark,
+            lambda: self.seed.replace(parsed.where("is_good")),
+            lambda: self.warehouse.table(tables.SEED_BAD_LINES).replace(parsed.where("NOT is_good")),
+        )
         return parsed
 
     def run(self, run_date: date) -> Build:
@@ -97,5 +99,8 @@ class ModelChain:
         """Replace the ascending `days` in one job, however many they are, and record them as done."""
         log.info("%s: %d days to compute", self.incremental.spec.name, len(days))
         if days:
-            self.incremental.replace_days(self.seed.read().where(F.col("event_date").isin(days)), days)
-            self.ledger.append(as_ranges(self._missing(days[0], days[-1])))
+            rows = self.seed.read().where(F.col("event_date").isin(days))
+            done = stack(self.ledger.read(), as_ranges(self._missing(days[0], days[-1]))).coalesce(1)
+            writes = partial(self.incremental.draft_days, rows, days), partial(self.ledger.draft, done)
+            for draft in run_together(self.warehouse.spark, *writes):
+                draft.publish()

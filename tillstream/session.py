@@ -20,6 +20,9 @@ _SCOPE = "tillstream.scope"
 
 _steps_by_scope: dict[str, list[str]] = {}
 
+# For writes whose readers learn in another way that they are complete.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike Spark's default encoding, this one has Parquet statistics, so time filters skip row groups.
@@ -91,7 +94,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_work_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
     if (steps := _steps_by_scope.get(spark.sparkContext.getLocalProperty(_SCOPE))) is not None:
         steps.append(path)
     else:
@@ -149,6 +152,8 @@ def _fit_to_one_machine(spark: SparkSession) -> None:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         # Local folders are listed faster than a job to list them can start.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+        # Hadoop already keeps a checksum beside every local file.
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tillstream import files
 from tillstream.operators.merge import DELETED, MergeRule, apply_changes
-from tillstream.session import no_rows
+from tillstream.session import NO_SUCCESS_MARKER, no_rows
 from tillstream.sinks.manifest import MANIFESTS, Batch, Manifest, Write
 
 _WRITE = "write"
@@ -221,7 +221,7 @@ class Table:
         path, day, order = f"{self.path}/{folder}", self.spec.day_column, self.spec.sorted_by
         if order:
             stored = stored.sortWithinPartitions(*([day] if day else []), *map(F.expr, order))
-        stored.write.options(**(_SMALL_PAGES if order else {})).parquet(path, partitionBy=day)
+        stored.write.options(**NO_SUCCESS_MARKER, **(_SMALL_PAGES if order else {})).parquet(path, partitionBy=day)
         if day is None:
             return Write(folder, None, version)
         names = files.list_names(self.spark, path)

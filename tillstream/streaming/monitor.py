@@ -94,7 +94,7 @@ class Monitor:
         self._last_batch = {query.name: -1 for query in queries}
         self._reports, self._streams = _Reports(queries), _manager_of(queries[0])
         self._streams.addListener(self._reports)
-        self._awaited = [self._reports.ended[query.runId] for query in queries if query.isActive]
+        self._were_active = [query for query in queries if query.isActive]
         self._unrecorded = [progress for query in queries for progress in query.recentProgress]
 
     def record(self) -> None:
@@ -102,7 +102,7 @@ class Monitor:
         reports, self._unrecorded, batches = self._unrecorded, [], []
         while not self._reports.progress.empty():
             reports.append(self._reports.progress.get())
-        for progress in reports:
+        for progress in sorted(reports, key=lambda progress: progress.batchId):
             # An idle trigger reports progress too, but adds no batch.
             if "addBatch" in progress.durationMs and progress.batchId > self._last_batch[progress.name]:
                 self._last_batch[progress.name] = progress.batchId
@@ -132,10 +132,11 @@ class Monitor:
         """Stop the jobs and take down their last batches."""
         for query in self._queries:
             query.stop()
-        # Reports come in order, so none is outstanding once a query's end has been reported.
-        for ended in self._awaited:
-            if not ended.wait(_REPORT_SECONDS):
-                log.warning("Spark hasn't reported the end of a stream job, so its last batches may be missing")
+        for query in self._were_active:
+            self._unrecorded += (recent := query.recentProgress)
+            # What Spark has forgotten may still be on its way to the listener, until the query's end arrives there.
+            if len(recent) + 1 >= _reports_kept(query) and not self._reports.ended[query.runId].wait(_REPORT_SECONDS):
+                log.warning("Spark hasn't reported the end of %s, so some of its batches may be missing", query.name)
         self._streams.removeListener(self._reports)
         self.record()
 
@@ -145,6 +146,10 @@ def finish(*queries: StreamingQuery) -> None:
     Monitor(queries).wait()
 
 
+def _reports_kept(query: StreamingQuery) -> int:
+    return int(query._jsq.sparkSession().conf().get("spark.sql.streaming.numRecentProgressUpdates"))
+
+
 def _manager_of(query: StreamingQuery) -> StreamingQueryManager:
     """A listener only hears of the queries of its own session, which needn't be the active one."""
     return StreamingQueryManager(query._jsq.sparkSession().streams())

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.batches import offsets_of
 from tillstream.llm.corpus import KEY
-from tillstream.llm.item_tables import HEAD_BYTES, Items, count_items, sum_over_items
+from tillstream.llm.item_tables import HEAD_BYTES, NumberItems, count_items, sum_over_items
 from tillstream.session import materialize
 
 # A context and its byte share one signed 64-bit number.
@@ -43,7 +43,7 @@ def context_tree_scores(docs: DataFrame, training: Column, depth: int = 4, head_
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"The depth must be from 0 to {MAX_DEPTH}")
-    grams = Items("long", partial(_grams, depth=depth))
+    grams = NumberItems(partial(_grams, depth=depth))
     table = materialize(log_probabilities(count_items(docs, grams, training), depth))
     bits_per_byte = -F.col("total") / math.log10(2) / F.col("n_items")
     return sum_over_items(docs, grams, table, head_bytes).select(

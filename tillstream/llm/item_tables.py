@@ -6,16 +6,17 @@ number of bytes. They answer most lookups in the task that reads the text, and a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import slices
+from tillstream.llm.batches import SLICE_BYTES, slices
 from tillstream.llm.corpus import KEY, key_columns, numbered, text_bytes
 from tillstream.operators.joins import look_up
 from tillstream.session import materialize
@@ -25,11 +26,35 @@ HEAD_BYTES = 16 << 20
 
 @dataclass(frozen=True)
 class Items:
-    """A kind of item: its Spark type, and a function that gives each of some texts a list of at least one."""
+    """Items that are strings of bytes. `of` gives each of some texts a list of at least one."""
 
-    spark_type: str
     of: Callable[[list[bytes]], pa.ListArray]
 
+    spark_type = "binary"
+    slice_bytes = 4 * SLICE_BYTES
+
+    def count(self, items: pa.Array) -> Sequence[pa.Array]:
+        """The distinct `items`, and how often each occurs."""
+        return pc.value_counts(items).flatten()
+
+    def finder(self, known: pa.Array) -> Callable[[pa.Array], np.ndarray]:
+        """A function that gives the place of items among the `known` ones, or -1."""
+        return lambda items: pc.index_in(items, known).fill_null(-1).to_numpy()
+
+
+class NumberItems(Items):
+    """Items that are numbers, of which there may be one per byte of text."""
+
+    spark_type = "long"
+    slice_bytes = SLICE_BYTES
+
+    def count(self, items: pa.Array) -> Sequence[pa.Array]:
+        return [pa.array(column) for column in np.unique(items.to_numpy(), return_counts=True)]
+
+    def finder(self, known: pa.Array) -> Callable[[pa.Array], np.ndarray]:
+        index = pd.Index(known.to_numpy())
+        return lambda items: index.get_indexer(items.to_numpy())
+
 
 def count_items(docs: DataFrame, items: Items, training: Column) -> DataFrame:
     """Each `item` of `docs` with its `frequency` in all rows and its `count` in those where `training` is true."""
@@ -38,8 +63,8 @@ def count_items(docs: DataFrame, items: Items, training: Column) -> DataFrame:
         for batch in batches:
             for learnt in (False, True):
                 texts = batch["text"].filter(pc.equal(batch["training"], learnt))
-                for rows in slices(texts):
-                    found, frequency = pc.value_counts(items.of(texts[rows].to_pylist()).values).flatten()
+                for rows in slices(texts, items.slice_bytes):
+                    found, frequency = items.count(items.of(texts[rows].to_pylist()).values)
                     counted = pc.multiply(frequency, int(learnt))
                     yield pa.record_batch({"item": found, "frequency": frequency, "count": counted})
 
@@ -60,11 +85,12 @@ def sum_over_items(docs: DataFrame, items: Items, table: DataFrame, head_bytes:
 
     @F.arrow_udf(f"n_items long, total double, rest array<{items.spark_type}>")
     def look_up_head(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        find = items.finder(head_items)
         for texts in batches:
-            for rows in slices(texts):
+            for rows in slices(texts, items.slice_bytes):
                 lists = items.of(texts[rows].to_pylist())
                 offsets = lists.offsets.to_numpy().astype(np.int64)
-                places = pc.index_in(lists.values, head_items).fill_null(-1).to_numpy()
+                places = find(lists.values)
                 missed = np.flatnonzero(places < 0)
                 rest = pa.ListArray.from_arrays(np.searchsorted(missed, offsets), lists.values.take(missed))
                 totals = np.add.reduceat(head_values[places], offsets[:-1])

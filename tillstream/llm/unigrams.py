@@ -25,7 +25,7 @@ def unigram_scores(
     A null or blank text is just the end mark. Repeated rows are each learnt from and each scored, other columns are
     ignored, and no rows give no rows.
     """
-    tokens = Items("binary", _tokens)
+    tokens = Items(_tokens)
     known = count_items(docs, tokens, training).where(F.col("count") > 0)
     total, distinct = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     of_unknown = math.log10(smoothing / (total + smoothing * (distinct + 1)))

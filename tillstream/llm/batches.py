@@ -38,7 +38,9 @@ def spans(offsets: np.ndarray, limit: int) -> Iterator[slice]:
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole `texts`, each of at most `limit` bytes or else of one text."""
-    return spans(unpack_bytes(texts)[1], limit)
+    yield from spans(unpack_bytes(texts)[1], limit)
+    # Workers outlive their tasks, and Arrow would hold on to what the slices have used.
+    pa.default_memory_pool().release_unused()
 
 
 def unpack_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

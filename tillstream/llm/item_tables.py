@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from tillstream.llm.batches import SLICE_BYTES, slices
 from tillstream.llm.corpus import KEY, key_columns, numbered, text_bytes
 from tillstream.operators.joins import look_up
-from tillstream.session import materialize
+from tillstream.session import materialize, temporary_settings
 
 HEAD_BYTES = 16 << 20
 
+# The joins and aggregations here fill an executor's heap, so its batches for Python are kept small.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
+
 
 @dataclass(frozen=True)
 class Items:
@@ -31,7 +34,7 @@ class Items:
     of: Callable[[list[bytes]], pa.ListArray]
 
     spark_type = "binary"
-    slice_bytes = 4 * SLICE_BYTES
+    slice_bytes = 2 * SLICE_BYTES
 
     def count(self, items: pa.Array) -> Sequence[pa.Array]:
         """The distinct `items`, and how often each occurs."""
@@ -39,7 +42,16 @@ class Items:
 
     def finder(self, known: pa.Array) -> Callable[[pa.Array], np.ndarray]:
         """A function that gives the place of items among the `known` ones, or -1."""
-        return lambda items: pc.index_in(items, known).fill_null(-1).to_numpy()
+
+        def find(items: pa.Array) -> np.ndarray:
+            # Arrow hashes its second argument anew in every call, so that had better be the smaller one.
+            coded = items.dictionary_encode()
+            met = pc.index_in(known, coded.dictionary)
+            places = np.full(len(coded.dictionary), -1, np.int32)
+            places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
+            return places[coded.indices.to_numpy()]
+
+        return find
 
 
 class NumberItems(Items):
@@ -71,7 +83,8 @@ def count_items(docs: DataFrame, items: Items, training: Column) -> DataFrame:
     texts = docs.select(text_bytes().alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     partial_counts = texts.mapInArrow(count, f"item {items.spark_type}, frequency long, count long")
     sums = [F.sum(name).alias(name) for name in ("frequency", "count")]
-    return materialize(partial_counts.groupBy("item").agg(*sums))
+    with temporary_settings(docs.sparkSession, _SMALL_BATCHES):
+        return materialize(partial_counts.groupBy("item").agg(*sums))
 
 
 def sum_over_items(docs: DataFrame, items: Items, table: DataFrame, head_bytes: int = HEAD_BYTES) -> DataFrame:
@@ -96,7 +109,8 @@ def sum_over_items(docs: DataFrame, items: Items, table: DataFrame, head_bytes:
                 totals = np.add.reduceat(head_values[places], offsets[:-1])
                 yield pa.StructArray.from_arrays([np.diff(offsets), totals, rest], ["n_items", "total", "rest"])
 
-    begun = numbered(docs.select(*key_columns(), look_up_head(text_bytes()).alias("head")).select(*KEY, "head.*"))
+    with temporary_settings(docs.sparkSession, _SMALL_BATCHES):
+        begun = numbered(docs.select(*key_columns(), look_up_head(text_bytes()).alias("head")).select(*KEY, "head.*"))
     rare = look_up(begun.select("row", F.explode("rest").alias("item")), table.select("item", "value"), ["item"])
     tails = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum("value").alias("rare_total"))
     heads = begun.select(*KEY, "row", "n_items", "total", F.size("rest").alias("n_rest"))

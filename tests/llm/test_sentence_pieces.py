@@ -21,18 +21,43 @@ def library(tokenizers) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=str(tokenizers / "piece_bpe_32k.model"))
 
 
-def test_shortest_paths_are_the_librarys_ids(library, monkeypatch):
-    monkeypatch.setattr(segments, "MEMO_BYTES", 2000)
-    draw, model = random.Random(3), piece_model()
+def jumbled_texts(library: SentencePieceProcessor) -> list[str]:
+    """Made-up texts of random pieces, odd characters and runs of one sign."""
+    draw = random.Random(3)
     pieces = [library.id_to_piece(number).replace("▁", draw.choice("  ▁")) for number in range(len(library))]
     kinds = [pieces, pieces[259:700], [*" ▁\n\r\x00😀𝔘ꙮa=-", "  "]]
     texts = ["".join(draw.choice(draw.choice(kinds)) for _ in range(draw.randint(1, 20))) for _ in range(6000)]
-    texts += [sign * length for sign in " ▁a-=.*" for length in range(1, 70)]
+    return texts + [sign * length for sign in " ▁a-=.*" for length in range(1, 70)]
+
+
+def test_shortest_paths_are_the_librarys_ids(library, monkeypatch):
+    monkeypatch.setattr(segments, "MEMO_BYTES", 2000)
+    texts, model = jumbled_texts(library), piece_model()
     memo = segments.SegmentMemo(model.shortest_paths, model.can_cut)
     for part in (texts[::2], texts[1::2]):
         assert memo.encode(pa.array([b" " + text.encode() for text in part])).to_pylist() == library.encode(part)
 
 
+@pytest.mark.parametrize(
+    ("kind", "drops_spaces", "adds_prefix"), [("UNIGRAM", False, True), ("UNIGRAM", True, False), ("BPE", True, True)]
+)
+def test_other_settings_give_the_librarys_ids(library, kind, drops_spaces, adds_prefix):
+    variant = ModelProto.FromString(library.serialized_model_proto())
+    variant.trainer_spec.model_type = getattr(variant.trainer_spec, kind)
+    variant.normalizer_spec.remove_extra_whitespaces = drops_spaces
+    variant.normalizer_spec.add_dummy_prefix = adds_prefix
+    if kind == "UNIGRAM":
+        # Made-up scores in quarters, which often tie and add up without rounding.
+        draw = random.Random(5)
+        for piece in variant.pieces:
+            piece.score = -draw.randint(8, 60) / 4
+    serialized, texts = variant.SerializeToString(), jumbled_texts(library)
+    model = compile_model(serialized)
+    normalised = pa.array([model.normalise(text.encode()) for text in texts])
+    ids = segments.SegmentMemo(model.shortest_paths, model.can_cut).encode(normalised)
+    assert ids.to_pylist() == SentencePieceProcessor(model_proto=serialized).encode(texts)
+
+
 def test_very_long_words(library):
     texts, model = ["a" * 200_000, "".join(random.Random(4).choices("ACGT", k=100_000)), " " * 5000], piece_model()
     assert model.shortest_paths(pa.array([b" " + text.encode() for text in texts])).to_pylist() == library.encode(texts)
@@ -57,8 +82,16 @@ def test_decoding_ids_that_no_text_gives(spark, library):
     assert [text for _, text in sorted(decoded.collect())] == ["", *library.decode([*lists[1:4], [word, 0, 0, 0]])]
 
 
-def test_other_kinds_of_model_are_refused(library):
+@pytest.mark.parametrize(
+    ("change", "complaint"),
+    [
+        ({"normalizer_spec": {"precompiled_charsmap": b"rules"}}, "rewrite no characters"),
+        ({"trainer_spec": {"byte_fallback": False}}, "byte fallback"),
+        ({"trainer_spec": {"model_type": "WORD"}}, "BPE and unigram"),
+    ],
+)
+def test_other_kinds_of_model_are_refused(library, change, complaint):
     model = ModelProto.FromString(library.serialized_model_proto())
-    model.normalizer_spec.remove_extra_whitespaces = True
-    with pytest.raises(ValueError, match="keep the text as it is"):
+    model.MergeFrom(ModelProto(**change))
+    with pytest.raises(ValueError, match=complaint):
         compile_model(model.SerializeToString())

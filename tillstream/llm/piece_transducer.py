@@ -1,13 +1,14 @@
-"""A SentencePiece BPE model as a weighted finite-state transducer from bytes to piece ids.
+"""A SentencePiece model as a weighted finite-state transducer from bytes to piece ids.
 
 The transducer is the composition of three machines:
 
-- the *normaliser* puts a space before the text, and reads a space and the word mark U+2581 alike;
-- the *lexicon* is a trie that emits each piece at weight 1, or any single byte at a weight that no number of pieces
-  outweighs, so that bytes are a fallback;
-- the *merge filter* remembers the last piece, and lets only those follow that BPE would leave beside it. A sequence
-  is BPE's own exactly if each neighbouring pair is (Berglund, Martens and van der Merwe, "Constructing a BPE
-  Tokenization DFA", 2024).
+- the *normaliser* drops extra spaces and puts one before the text, as the model asks, and reads a space and the word
+  mark U+2581 alike;
+- the *lexicon* is a trie that emits pieces, or single bytes at a weight that makes them a fallback. A piece weighs 1
+  in a BPE model, and its negative log probability in a unigram model;
+- the *merge filter* of a BPE model remembers the last piece, and lets only those follow that BPE would leave beside
+  it. A sequence is BPE's own exactly if each neighbouring pair is (Berglund, Martens and van der Merwe,
+  "Constructing a BPE Tokenization DFA", 2024).
 
 Composing it with a text gives a lattice, whose shortest path in the tropical semiring is what SentencePiece returns.
 """
@@ -29,6 +30,8 @@ WORD_MARK = "▁"
 _DEAD, _START = 0, 1
 _NO_PIECE = -1
 _FALLBACK_WEIGHT = 2.0**32
+# How much more than its rarest piece a unigram model charges for a character that has no piece.
+_UNKNOWN_PENALTY = 10.0
 _FEW_ARCS = 24
 
 
@@ -39,16 +42,23 @@ class PieceTransducer:
         _check_supported(model)
         self.unknown_id = model.trainer_spec.unk_id
         self.prefix = b" " if model.normalizer_spec.add_dummy_prefix else b""
+        self._drops_extra_spaces = model.normalizer_spec.remove_extra_whitespaces
         spellings = [_spelling(piece, model.trainer_spec.unk_surface) for piece in model.pieces]
         self.spellings = pa.array(spellings, pa.large_binary())
 
         pieces = [number for number, piece in enumerate(model.pieces) if piece.type == piece.NORMAL]
         fallbacks = [number for number, piece in enumerate(model.pieces) if piece.type == piece.BYTE]
-        self._weights = np.ones(len(spellings))
-        self._weights[fallbacks] = _FALLBACK_WEIGHT
         self._moves, self._emits = _compile_lexicon({spellings[number]: number for number in fallbacks + pieces})
         ranks = [-piece.score for piece in model.pieces]
-        self._filter = _MergeFilter({spellings[number].decode(): number for number in pieces}, ranks)
+        if model.trainer_spec.model_type == model.trainer_spec.BPE:
+            self._weights = np.ones(len(spellings))
+            self._weights[fallbacks] = _FALLBACK_WEIGHT
+            self._forbids = _MergeFilter({spellings[number].decode(): number for number in pieces}, ranks).forbids
+        else:
+            self._weights = np.array(ranks)
+            starts_character = np.array([spellings[number][0] & 0xC0 != 0x80 for number in fallbacks])
+            self._weights[fallbacks] = starts_character * (self._weights[pieces].max() + _UNKNOWN_PENALTY)
+            self._forbids = _forbids_nothing
 
         # Where no arc reads across two bytes, all paths meet in between and the lattice falls into two.
         self.can_cut = np.ones((256, 256), bool)
@@ -59,6 +69,13 @@ class PieceTransducer:
         self.can_cut[mark[-1]] &= self.can_cut[ord(" ")]
         self.can_cut[:, mark[0]] &= self.can_cut[:, ord(" ")]
 
+    def normalise(self, text: bytes) -> bytes:
+        """A text as the lexicon is to read it. An empty one stays empty."""
+        if self._drops_extra_spaces:
+            words = filter(None, text.decode(errors="replace").split(" "))
+            text = " ".join(words).rstrip(" " + WORD_MARK).encode()
+        return text and self.prefix + text
+
     def shortest_paths(self, segments: pa.Array) -> pa.ListArray:
         """The ids along the shortest path of each of the `segments`, which are all stepped through side by side."""
         data, offsets = unpack_bytes(segments)
@@ -73,7 +90,7 @@ class PieceTransducer:
             (source, target, piece), arcs = arcs[:, :width], arcs[:, width:]
             total = self._weights[piece]
             if depth:
-                total = np.where(self._filter.forbids(last_piece[source], piece), np.inf, total + cost[source])
+                total = np.where(self._forbids(last_piece[source], piece), np.inf, total + cost[source])
             better = total < cost[target]
             target = target[better]
             cost[target], last_piece[target], came_from[target] = total[better], piece[better], source[better]
@@ -91,7 +108,7 @@ class PieceTransducer:
 
         @lru_cache(maxsize=1 << 16)
         def forbids(before: int, piece: int) -> bool:
-            return bool(self._filter.forbids(np.array([before]), np.array([piece]))[0])
+            return bool(self._forbids(np.array([before]), np.array([piece]))[0])
 
         for source, target, piece in zip(*map(memoryview, arcs)):
             total = cost[source] + weights[piece]
@@ -180,13 +197,16 @@ class _MergeFilter:
         self._entered += 1
 
 
+def _forbids_nothing(before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    return np.zeros(len(pieces), bool)
+
+
 def _check_supported(model: ModelProto) -> None:
     trainer, normaliser = model.trainer_spec, model.normalizer_spec
-    if trainer.model_type != trainer.BPE or not trainer.byte_fallback:
-        raise ValueError("Only BPE models with byte fallback are supported")
-    rewrites = normaliser.precompiled_charsmap or normaliser.remove_extra_whitespaces
-    if rewrites or trainer.treat_whitespace_as_suffix or not normaliser.escape_whitespaces:
-        raise ValueError("Only models that keep the text as it is and mark the starts of words are supported")
+    if trainer.model_type not in (trainer.BPE, trainer.UNIGRAM) or not trainer.byte_fallback:
+        raise ValueError("Only BPE and unigram models with byte fallback are supported")
+    if normaliser.precompiled_charsmap or trainer.treat_whitespace_as_suffix or not normaliser.escape_whitespaces:
+        raise ValueError("Only models that rewrite no characters and mark the starts of words are supported")
     if any(piece.type in (piece.USER_DEFINED, piece.UNUSED) for piece in model.pieces):
         raise ValueError("Models with user-defined or unused pieces are not supported")
 

@@ -26,10 +26,10 @@ def compile_model(serialized: bytes) -> PieceTransducer:
 def encode_documents(docs: DataFrame, model: PieceTransducer) -> DataFrame:
     """For each row of `docs`: `doc_id`, its piece `ids`, `n_tokens`, and `round_trip`: whether they decode to its text.
 
-    The ids are those of the SentencePiece library, without start and end marks. Only a text that itself holds the
-    word mark U+2581 fails the round trip, as that comes back as a space. Null and empty texts have no ids. Texts of
-    any length are encoded whole. Null ids and repeated rows pass through, other columns are ignored, and no rows
-    give no rows.
+    The ids are those of the SentencePiece library, without start and end marks. A text fails the round trip only if
+    it holds the word mark U+2581, which comes back as a space, or spaces that the model drops. Null and empty texts
+    have no ids. Texts of any length are encoded whole. Null ids and repeated rows pass through, other columns are
+    ignored, and no rows give no rows.
     """
 
     @F.arrow_udf("ids array<int>, round_trip boolean")
@@ -38,7 +38,7 @@ def encode_documents(docs: DataFrame, model: PieceTransducer) -> DataFrame:
         for batch in batches:
             for rows in slices(batch):
                 texts = batch[rows].to_pylist()
-                ids = memo.encode(pa.array([text and model.prefix + text for text in texts], pa.large_binary()))
+                ids = memo.encode(pa.array(map(model.normalise, texts), pa.large_binary()))
                 round_trip = [text == back for text, back in zip(texts, _spell(model, ids))]
                 yield pa.StructArray.from_arrays([ids, pa.array(round_trip)], ["ids", "round_trip"])
 

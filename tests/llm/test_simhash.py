@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -12,7 +12,7 @@ import xxhash
 from tests.llm.texts import ODD_ROWS, bag, nulls_last, words_of
 from tillstream.llm import bk_trees
 from tillstream.llm.queries import near_duplicate_groups
-from tillstream.llm.simhash import cell_masks, near_links
+from tillstream.llm.simhash import cell_masks, near_links, split_crowds
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -47,6 +47,15 @@ def clustered(count: int) -> list[int]:
     return sorted(set(np.array(found, np.uint64).view(np.int64).tolist()))
 
 
+def crowd(count: int) -> list[int]:
+    """Signed fingerprints that differ only in twenty bits, the sign among them, and all share their first cell."""
+    draw = random.Random(2)
+    weak_bits = [*draw.sample([bit for bit in range(63) if bit % 4], 19), 63]
+    centre = draw.getrandbits(64)
+    found = [centre ^ sum(1 << bit for bit in draw.sample(weak_bits, draw.randint(0, 10))) for _ in range(count)]
+    return sorted(set(np.array(found, np.uint64).view(np.int64).tolist()))
+
+
 def test_odd_rows(spark, odd_tables):
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text, _ in ODD_ROWS]
     distinct = {bits for _, bits in prints}
@@ -80,6 +89,28 @@ def test_overfull_shards_lose_no_link(spark, as_if_huge):
     assert components(prints, links.collect()) == components(prints, all_links(prints))
 
 
+def test_a_crowd_is_cut_into_small_cells_in_which_all_near_pairs_meet(spark):
+    prints, cells_of = crowd(700), defaultdict(set)
+    one_cell = spark.createDataFrame([(bits, 0) for bits in prints], "fingerprint long, cell long").coalesce(2)
+    nodes = split_crowds(one_cell, 3, crowd_size=100).collect()
+    for node in nodes:
+        cells_of[node.fingerprint].add(node.cell)
+    assert max(Counter(node.cell for node in nodes).values()) <= 100
+    assert all(cells_of[a] & cells_of[b] for a, b in all_links(prints))
+
+
+def test_a_cell_of_nothing_but_near_pairs_stays_whole(spark):
+    nodes = [(bits, 0) for bits in range(8)]
+    whole = split_crowds(spark.createDataFrame(nodes, "fingerprint long, cell long"), 3, crowd_size=2)
+    assert sorted(whole.collect()) == nodes
+
+
+def test_a_crowd_loses_no_link(spark):
+    prints = sorted({*crowd(600), *clustered(150)})
+    links = near_links(spark.createDataFrame(zip(prints), "fingerprint long").coalesce(2), 3, forest_nodes=16)
+    assert components(prints, links.collect()) == components(prints, all_links(prints))
+
+
 @pytest.mark.parametrize("count", [10, 10**7, 10**11])
 def test_near_fingerprints_agree_under_some_mask(count):
     masks, draw = cell_masks(count, 3, 64), random.Random(count)

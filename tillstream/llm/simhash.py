@@ -1,7 +1,8 @@
 """Near-duplicate detection by SimHash fingerprints and sharded BK-trees.
 
 Fingerprints that differ in at most r bits agree on all but r of the blocks into which their bits are cut. Each
-choice of blocks thus sorts the distinct fingerprints into *cells*, and every near pair shares a cell. Cells are
+choice of blocks thus sorts the distinct fingerprints into *cells*, and every near pair shares a cell. A cell that a
+crowd of near copies overfills is cut again in the same way, by the bits in which its members still differ. Cells are
 gathered in shards of bounded size, each with a forest of BK-trees, and a fingerprint asks only the trees of its own
 cells. The search is exact.
 """
@@ -22,11 +23,14 @@ from tillstream.llm.bk_trees import NODE, build, spanning_links
 from tillstream.llm.corpus import KEY, elect, key_columns, numbered, text_bytes
 from tillstream.operators.graphs import connected_components
 from tillstream.operators.joins import look_up
+from tillstream.operators.unions import stack
 from tillstream.session import materialize, shuffle_partitions
 
 _BITS = 64
 _SEED = 42
 _MAX_MASKS = 64
+_ALL_BITS = -1
+_SINGLE_BITS = (np.int64(1) << np.arange(_BITS)).tolist()
 
 
 def near_duplicates(
@@ -91,18 +95,45 @@ def cell_masks(count: int, max_distance: int, cell_size: int) -> list[int]:
         if count <= cell_size << (_BITS // blocks * (blocks - max_distance)):
             break
         blocks += 1
-    bits = [sum(1 << bit for bit in range(block, _BITS, blocks)) for block in range(blocks)]
-    masks = [sum(chosen) for chosen in combinations(bits, blocks - max_distance)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+    return [sum(chosen) for chosen in combinations(_deal_bits(_ALL_BITS, blocks), blocks - max_distance)]
+
+
+def split_crowds(nodes: DataFrame, max_distance: int, crowd_size: int) -> DataFrame:
+    """`nodes` of `fingerprint` and `cell`, with each cell of over `crowd_size` cut up so that near pairs still meet.
+
+    Every pass fixes a share of the bits that vary in a crowd, so the passes are few however large it is. A cell in
+    which no more than `max_distance` bits vary has only near pairs, and stays whole.
+    """
+    bits, varying, settled = F.col("fingerprint"), F.col("varying"), []
+    masks = per_row(partial(_deal_bits, blocks=max_distance + 1), "array<long>")(varying).alias("masks")
+    smaller_cells = F.transform("masks", lambda mask, number: F.xxhash64("cell", number, bits.bitwiseAND(mask)))
+    spread = F.count("*").alias("size"), F.bit_or(bits).bitwiseXOR(F.bit_and(bits)).alias("varying")
+    crowded = (F.col("size") > crowd_size) & (F.bit_count(varying) > max_distance)
+    while True:
+        crowds = materialize(nodes.groupBy("cell").agg(*spread).where(crowded))
+        if crowds.isEmpty():
+            return stack(*settled, nodes)
+        marked = materialize(look_up(nodes, materialize(crowds.select("cell", masks)), ["cell"], "left"))
+        settled.append(marked.where(F.isnull("masks")).select(bits, "cell"))
+        nodes = marked.select(bits, F.explode(smaller_cells).alias("cell"))
+
+
+def _deal_bits(bits: int, blocks: int) -> list[int]:
+    """The set `bits` of a signed number, dealt in turn into so many signed masks."""
+    singles = [single for single in _SINGLE_BITS if bits & single]
+    return [sum(singles[block::blocks]) for block in range(blocks)]
 
 
 def _forests(fingerprints: DataFrame, max_distance: int, forest_nodes: int) -> DataFrame:
-    """One `forest` per `shard` and `part`. A shard that a crowd of near copies overfills has several `parts`."""
+    """One `forest` per `shard` and `part`. A shard with more than `forest_nodes` has several `parts`."""
     count, bits = fingerprints.count(), F.col("fingerprint")
     masks = cell_masks(count, max_distance, math.isqrt(forest_nodes))
     cells = F.array(*(F.xxhash64(F.lit(number), bits.bitwiseAND(mask)) for number, mask in enumerate(masks)))
-    half_full_shards = 2 * count * len(masks) // forest_nodes + 1
-    nodes = fingerprints.withColumn("cell", F.explode(cells)).withColumn("shard", F.pmod("cell", half_full_shards))
+    # Up to this size, probing half a cell's parts costs a fingerprint less than entering one new cell per block.
+    crowd_size = 2 * (max_distance + 1) * forest_nodes
+    nodes = split_crowds(fingerprints.select(bits, F.explode(cells).alias("cell")), max_distance, crowd_size)
+    half_full_shards = 2 * nodes.count() // forest_nodes + 1
+    nodes = nodes.withColumn("shard", F.pmod("cell", half_full_shards))
     needed = nodes.groupBy("shard").agg(F.ceil(F.count("*") / forest_nodes).alias("parts"))
     nodes = look_up(nodes, materialize(needed.where(F.col("parts") > 1)), ["shard"], "left").fillna(1, ["parts"])
 

@@ -42,6 +42,7 @@ def alone(markup: str) -> str:
         (f"<div><p>{LONG}<div><a>Home</a> <a>News</a> <a>Jobs</a></div><p><a>source</a></div>", f"{LONG}\nsource"),
         ('<article><pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
         (f'<div class="a"><h1>Head</h1><p>{LONG}</div><div class="b">{LONG}</div><div>{LONG}</div>', f"Head\n{LONG}"),
+        (f'<div><div class="a"><h1><a>Site</a></h1></div><div class="b"><p>{LONG}</div><div>other</div></div>', LONG),
         ("<nav><a>Home</a></nav><footer>foot</footer>", ""),
     ],
 )
@@ -49,6 +50,30 @@ def test_a_page_by_itself(markup, text):
     assert alone(markup) == text
 
 
+@pytest.mark.parametrize(
+    "template",
+    [
+        "<header><a>Site</a></header><main><header><h1>Head</h1></header><p>{}</main>",
+        '<div><div class="entry-header"><h1>Head</h1></div><div class="entry-content"><p>{}</div></div>',
+        '<div class="post"><header><h1>Head</h1></header><div class="body"><p>{}</div></div>',
+        '<div class="post"><h2>Head</h2><div class="body"><p>{}</div></div>',
+        '<div class="x"><div class="title"><h1>Head</h1></div><div class="body"><p>{}</div></div><div>other</div>',
+        '<div class="layout has-sidebar"><article><h2>Head</h2><p>{}</article><div class="sidebar">other</div></div>',
+        f'<div class="with-sidebar"><article><h1>Head</h1><p>{{}}</article><aside>{LONG}</aside></div>',
+        f'<article class="tag-cookies category-social"><h1>Head</h1><p>{{}}</article><div id="comments">{LONG}</div>',
+        '<main><section class="a"><h2>Head</h2></section><section class="b"><p>{}</section></main>',
+        '<div><section id="first"><h2>Head</h2></section><section id="second"><p>{}</section></div>',
+        '<div id="left">other</div><div id="content"><h1>Head</h1><p>{}</div><div id="bottom">other</div>',
+        '<article><h1>Head</h1><p>{}<div id="disqus_thread">other</div><section class="responses">other</section>',
+        '<table><tr><td id="l"><a>one</a><br><a>two</a><br><a>three</a><td id="c"><h1>Head</h1><p>{}</table>',
+        '<div><div class="top"><h1>Site</h1></div><article><h2>Head</h2><p>{}</article><div>other</div></div>',
+    ],
+)
+@pytest.mark.parametrize("body", ["A short text.", LONG], ids=["short", "long"])
+def test_common_templates_give_the_headline_and_the_body(template, body):
+    assert alone(template.format(body)) == f"Head\n{body}"
+
+
 def test_deep_long_and_unclosed_markup_is_read_whole():
     assert alone("<div>" * 20_000 + "deep") == "deep"
     assert alone("<article>" + "<p><b>line" * 50_000) == "\n".join(["line"] * 50_000)

@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 _CONTAINERS = frozenset("article div main section table td ul ol".split())
 _BLOCKS = _CONTAINERS | frozenset(
@@ -25,10 +26,14 @@ _FURNITURE_TAGS = frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies dialog footer gdpr masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing "
-    "sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "comment commentlist comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead "
+    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply respond "
+    "responses share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Whole class names, roles and ids that mark an article.
+_ARTICLE_NAMES = frozenset("article entry hentry post story".split())
+# Classes such as "has-sidebar" and "tag-cookies" tell what an element holds or is about, not what it is.
+_QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-", "without-")
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*"[^"]*+"|=\s*'[^']*+'|=)*+)>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?""", re.S
@@ -45,6 +50,14 @@ _BONUS_FOR_A_WHOLE = 2
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 
 
+class _Element(NamedTuple):
+    """What a start tag says: its generalised `step` in a path, and whether it opens furniture or an article."""
+
+    step: str
+    furniture: bool
+    article: bool
+
+
 @dataclass(eq=False)
 class Container:
     """All elements of a page that have the same path. The counts include nested containers, but no furniture."""
@@ -57,6 +70,7 @@ class Container:
     chars: int = 0
     link_chars: int = 0
     links: int = 0
+    headline_chars: int = 0
     has_headline: bool = False
     has_main: bool = False
     score: float = 0.0
@@ -143,6 +157,8 @@ class Page:
         if text := " ".join("".join(self._pieces).split()):
             self._blocks.append((self._container, text))
             self._container.chars += len(text)
+            if self._open_tags["h1"]:
+                self._container.headline_chars += len(text)
         self._pieces.clear()
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -152,16 +168,16 @@ class Page:
             self._end(self._open[-1][0])
         if tag in _NEVER_OPEN or (attributes.endswith("/") and tag not in _BLOCKS and tag != "a"):
             return
-        classes, furniture = self._describe(tag, attributes)
+        element = self._describe(tag, attributes)
         self._open.append((tag, self._container))
         self._open_tags[tag] += 1
         if self._hidden_from is not None:
             return
-        if furniture and tag not in _BLOCKS:
+        if element.furniture and tag not in _BLOCKS:
             # Furniture within a line is left out without breaking the line.
             self._hidden_from = len(self._open) - 1
-        elif furniture or tag in _CONTAINERS:
-            self._enter(".".join([tag, *classes]) + "!" * furniture, furniture, tag == "article")
+        elif element.furniture or tag in _CONTAINERS:
+            self._enter(*element)
         self._container.links += tag == "a"
         self._container.has_headline |= tag == "h1"
         self._container.has_main |= tag == "main"
@@ -186,36 +202,60 @@ class Page:
             if self._hidden_from == len(self._open):
                 self._hidden_from = None
 
-    def _describe(self, tag: str, attributes: str) -> tuple[list[str], bool]:
-        """An element's classes with their numbers masked, and whether it is furniture."""
-        classes, words, hidden = [], set(), False
+    def _describe(self, tag: str, attributes: str) -> _Element:
+        """An element's step is its tag and its classes, or else its id, with their numbers masked."""
+        classes, names, hidden = [], [], False
         if attributes:
             values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-            classes = sorted(set(_NUMBER.sub("#", values.get("class", "")).split()))
+            # The id of a section tends to repeat its heading, and so differs from page to page.
+            label = values.get("class") or ("" if tag == "section" else values.get("id", ""))
+            classes = sorted(set(_NUMBER.sub("#", label).split()))
             hidden = "hidden" in values or values.get("aria-hidden") == "true"
             hidden = hidden or bool(_HIDING_STYLE.search(values.get("style", "")))
             # The id of a heading repeats its text, and classes in code name kinds of syntax.
             if not self._open_tags["pre"] and not self._open_tags["code"]:
                 naming = ("class", "role") if tag[1:].isdigit() else ("class", "role", "id")
-                words = {word.lower() for name in naming for word in _NAME_WORD.findall(values.get(name, ""))}
-        page_header = (tag == "header" or "header" in words) and not self._container.in_article
-        return classes, hidden or page_header or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
+                names = [name for attribute in naming for name in values.get(attribute, "").split()]
+                names = [name for name in names if not name.startswith(_QUALIFIERS)]
+        words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
+        in_text = self._container.in_article or self._open_tags["main"] or words & _ARTICLE_NAMES
+        page_header = (tag == "header" or "header" in words) and not in_text
+        furniture = hidden or page_header or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
+        article = tag == "article" or not _ARTICLE_NAMES.isdisjoint(names)
+        return _Element(".".join([tag, *classes]) + "!" * furniture, furniture, article)
+
+    def _wholes(self) -> set[Container]:
+        """The articles, and the containers of a headline with what stands beside it.
+
+        Where no article is marked, a sole headline that has a container to itself heads the next one out that holds
+        more. One that is a link is likelier the name of the site.
+        """
+        wholes = {each for each in self._containers if each.in_article or each.has_headline}
+        content = self._content_of(self._top)
+        headed = [each for each in content if each.has_headline and not each.link_chars]
+        if len(headed) == 1 and not any(each.in_article for each in content):
+            (around,), inner = headed, 0
+            while around.parent and around.chars == around.headline_chars and len(around.children) == inner:
+                around, inner = around.parent, 1
+            wholes.add(around)
+        return wholes - {self._top}
 
     def _score(self) -> None:
         """Score each container by its text outside links, and settle which are furniture."""
         page_chars = sum(each.chars for each in self._containers)
-        # An article, or a headline with what stands beside it, loses nothing to its own parts and is preferred.
-        wholes = {each for each in self._containers[1:] if each.in_article or each.has_headline}
+        # A whole loses nothing to its own parts, and is preferred.
+        wholes = self._wholes()
         for each in self._containers:
             each.score = max(each.chars - each.link_chars, 0)
         for each in reversed(self._containers[1:]):
             if each.has_main or (each.has_headline and 3 * each.chars > page_chars):
-                # A form around the whole page, or a class such as "has-sidebar", doesn't make it furniture.
+                # A form around the whole page, or a class such as "sidebar-left", doesn't make it furniture.
                 each.furniture &= each.step.startswith(("aside", "footer", "header", "nav"))
             elif each.links >= _MENU_LINKS and each.link_chars >= _MENU_LINK_SHARE * each.chars:
                 each.furniture = True
             if not each.furniture:
-                part_of_the_text = each.parent in wholes or each.step.startswith(("ol", "table", "ul"))
+                chapter = each.step.startswith("section") and each.parent.step.startswith("main")
+                part_of_the_text = chapter or each.parent in wholes or each.step.startswith(("ol", "table", "ul"))
                 each.parent.absorb(each, 1.0 if part_of_the_text else _DECAY)
         for each in wholes:
             each.score *= _BONUS_FOR_A_WHOLE

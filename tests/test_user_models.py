@@ -13,7 +13,7 @@ from tillstream import files, tables
 from tillstream.cli import main
 from tillstream.cli.options import AUDIT_FAILED, SUCCESS
 from tillstream.plans.promotion import Candidate
-from tillstream.plans.user_models import UserModel, change_forward_only, parse_models, run_models
+from tillstream.plans.user_models import UserModel, change_forward_only, parse_models, run_due_days, run_models
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2020, 1, day) for day in (6, 7, 8))
 DAILY = UserModel("daily", "by_day", "SELECT day, amount FROM payments", day_column="day", not_null=["amount"])
@@ -36,6 +36,21 @@ def test_a_run_replaces_only_its_days_and_a_blocked_one_changes_nothing(spark, w
     assert values(warehouse.read("total_offenders")) == [("solvent", -1, 1)]
 
 
+def test_a_recurring_run_builds_the_due_days_and_its_look_back(spark, warehouse):
+    def run(run_date, *rows):
+        blocked_by = run_due_days(warehouse, [DAILY, TOTAL], MONDAY, run_date, 1, payments(spark, *rows))
+        return blocked_by, values(warehouse.read("daily"))
+
+    sunday, thursday, stored = date(2020, 1, 5), date(2020, 1, 9), [(MONDAY, 1), (TUESDAY, 2)]
+    assert run(WEDNESDAY, (sunday, 9), *stored, (WEDNESDAY, 9)) == ([], stored)
+    assert run(WEDNESDAY, (TUESDAY, 9)) == ([], stored)
+    assert run(thursday, (WEDNESDAY, -9)) == (["total.solvent"], stored)
+    late = [(TUESDAY, 20), (WEDNESDAY, 30)]
+    assert run(thursday, (MONDAY, 10), *late) == ([], [(MONDAY, 1), *late])
+    assert values(warehouse.read("total")) == [(51,)]
+    assert values(warehouse.read("finished_days")) == [("daily", MONDAY, TUESDAY), ("daily", WEDNESDAY, WEDNESDAY)]
+
+
 def test_a_grain_is_checked_against_the_days_of_earlier_runs(spark, warehouse):
     unique, sources = replace(DAILY, grain=["amount"]), payments(spark, (MONDAY, 1), (TUESDAY, 1))
     assert run_models(warehouse, [unique], MONDAY, MONDAY, sources) == []
@@ -119,3 +134,5 @@ def test_the_commands_for_own_models(spark, warehouse, tmp_path, capsys):
     assert "items: {'added': 2}" in capsys.readouterr().out
     assert run("change-forward", "item_id, id", "--first", TUESDAY, "--run-date", WEDNESDAY) == SUCCESS
     assert values(warehouse.readers()["items"]()) == [(MONDAY, 5, None), (TUESDAY, 6, 2)]
+    assert run("refresh-own-models", "item_id, id", "--model-start", MONDAY, "--run-date", WEDNESDAY) == SUCCESS
+    assert values(warehouse.readers()["items"]()) == [(MONDAY, 5, 1), (TUESDAY, 6, 2)]

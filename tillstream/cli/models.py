@@ -64,6 +64,12 @@ def register(commands: options.Commands) -> None:
     _add_definitions(parser)
     options.add_days(parser, required=True)
 
+    parser = options.add_command(commands, "refresh-own-models", refresh_own_models)
+    _add_definitions(parser)
+    parser.add_argument("--model-start", type=date.fromisoformat, required=True, help="the models' first day")
+    parser.add_argument("--lookback", type=int, default=0, metavar="DAYS", help="finished days to build again")
+    _add_run_date(parser)
+
     parser = options.add_command(commands, "change-forward", change_forward)
     _add_definitions(parser)
     parser.add_argument("--first", type=date.fromisoformat, required=True, help="the first day of the change")
@@ -169,6 +175,15 @@ def run_own_models(args: Namespace) -> int:
     return options.verdict(not user_models.run_models(warehouse, defined, args.first, args.last, sources))
 
 
+def refresh_own_models(args: Namespace) -> int:
+    """Build your own models for the ended days that aren't done. If none is due it changes nothing."""
+    warehouse, defined, sources = _own_models(args)
+    if args.lookback < 0 or all(model.kind != "by_day" for model in defined):
+        raise options.UsageError("the file must define a by_day model, and --lookback can't be negative")
+    blocked_by = user_models.run_due_days(warehouse, defined, args.model_start, args.run_date, args.lookback, sources)
+    return options.verdict(not blocked_by)
+
+
 def change_forward(args: Namespace) -> int:
     """Apply a changed by-day model from a day on. Earlier days stay, and read as null in added columns."""
     warehouse, defined, sources = _own_models(args)

@@ -27,7 +27,7 @@ from tillstream.plans.chain import MODEL_START, ModelChain
 from tillstream.plans.daily_report import run_daily_report
 from tillstream.plans.promotion import Candidate
 from tillstream.plans.publish import Build, publish_if_sound
-from tillstream.plans.user_models import UserModel, change_forward_only, parse_models, run_models
+from tillstream.plans.user_models import UserModel, change_forward_only, parse_models, run_due_days, run_models
 from tillstream.session import new_work_folder, run_together
 from tillstream.sources.exports import exported_tables, read_decoded, read_export
 from tillstream.sources.renames import recover_renamed, recoveries
@@ -285,7 +285,7 @@ def custom_sql_models_run(spark: SparkSession, exports: str) -> DataFrame:
     its audit blocks. The result is the full model as stored, with the number of `blocked_runs`.
     """
     warehouse, sources = Warehouse.scratch(spark), exported_tables(spark, exports)
-    seed, daily, totals = parse_models(files("tillstream.plans").joinpath("status_models.toml").read_text())
+    seed, daily, totals = _status_models()
     careless = replace(daily, sql=daily.sql.replace(" AND status IS NOT NULL", ""))
     runs = [
         (daily, date(2026, 3, 2), date(2026, 3, 29)),
@@ -296,6 +296,18 @@ def custom_sql_models_run(spark: SparkSession, exports: str) -> DataFrame:
     return warehouse.read(totals.name).withColumn("blocked_runs", F.lit(blocked))
 
 
+def custom_models_scheduled_run(spark: SparkSession, exports: str) -> DataFrame:
+    """Keep a caller's models up to date: each run builds only the days that are due, and two more for late rows.
+
+    The models are those of `status_models.toml`, from 2 March 2026. They are run on 30 March, again that day with
+    nothing to do, and on 14 April. The result is the by-day model as stored.
+    """
+    warehouse, sources, defined = Warehouse.scratch(spark), exported_tables(spark, exports), _status_models()
+    for run_date in (date(2026, 3, 30), date(2026, 3, 30), date(2026, 4, 14)):
+        run_due_days(warehouse, defined, date(2026, 3, 2), run_date, lookback=2, sources=sources)
+    return warehouse.read("daily_status_events")
+
+
 def payload_renamed_members(spark: SparkSession, exports: str) -> DataFrame:
     """Store each topic's events with the values that senders put under a renamed member, and list those values.
 
@@ -395,6 +407,10 @@ def _seeded_chain(spark: SparkSession, exports: str, *stored: str) -> ModelChain
     return chain
 
 
+def _status_models() -> list[UserModel]:
+    return parse_models(files("tillstream.plans").joinpath("status_models.toml").read_text())
+
+
 def _seed(spark: SparkSession, exports: str) -> DataFrame:
     return models.seed_rows(read_export(spark, exports, "model_csv_lines"))
 

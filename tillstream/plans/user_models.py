@@ -15,11 +15,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream import tables
 from tillstream.functions import utc
 from tillstream.operators import audits
 from tillstream.plans.adhoc import run_sql
+from tillstream.plans.ledger import as_ranges, missing_days
 from tillstream.session import temporary_settings
-from tillstream.sinks.table import TableSpec, schema_of
+from tillstream.sinks.table import TableSpec, days_in, schema_of
 from tillstream.sources.exports import TableReaders
 from tillstream.sources.seeds import parse_lines, read_lines
 from tillstream.warehouse import Warehouse
@@ -105,6 +107,35 @@ def run_models(
     return blocked_by
 
 
+def run_due_days(
+    warehouse: Warehouse,
+    models: Sequence[UserModel],
+    start: date,
+    run_date: date,
+    lookback: int = 0,
+    sources: TableReaders | None = None,
+) -> list[str]:
+    """The recurring form of `run_models`: build from the first to the last ended day that a by-day model hasn't done.
+
+    The `lookback` days before these are built again, to pick up late rows, but none before `start`. Days count as done
+    only once all models are published, so a run that is blocked or dies is made up for by the next. If no day is
+    due, nothing changes.
+    """
+    names = [model.name for model in models if model.kind == "by_day"]
+    if not names or lookback < 0:
+        raise ValueError("A recurring run needs a by-day model, and a look-back of no less than 0 days")
+    ledger = warehouse.table(tables.FINISHED_DAYS)
+    by_day = warehouse.spark.range(0, 1, 1, 1).select(F.explode(F.lit(names)).alias("model_name"))
+    missing = missing_days(ledger.read(), by_day, start, run_date - utc.DAY)
+    due = [date.fromisoformat(day) for day in days_in(missing, "day")]
+    if not due:
+        return []
+    blocked_by = run_models(warehouse, models, max(start, due[0] - lookback * utc.DAY), due[-1], sources)
+    if not blocked_by:
+        ledger.append(as_ranges(missing))
+    return blocked_by
+
+
 def change_forward_only(
     warehouse: Warehouse, model: UserModel, first: date, run_date: date, sources: TableReaders | None = None
 ) -> list[str]:

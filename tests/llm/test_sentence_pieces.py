@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import random
+import sys
+import unicodedata
 from collections import Counter
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from tests.llm.texts import ODD_ROWS, bag, documents
 from tillstream.llm import segments
+from tillstream.llm.character_map import CharacterMap
 from tillstream.llm.queries import piece_model
 from tillstream.llm.sentence_pieces import compile_model, decode_documents, encode_documents
 
@@ -30,6 +33,11 @@ def jumbled_texts(library: SentencePieceProcessor) -> list[str]:
     return texts + [sign * length for sign in " ▁a-=.*" for length in range(1, 70)]
 
 
+def rewriting_rules(name: str) -> bytes:
+    normaliser = SentencePieceNormalizer(rule_name=name)
+    return ModelProto.FromString(normaliser.serialized_model_proto()).normalizer_spec.precompiled_charsmap
+
+
 def test_shortest_paths_are_the_librarys_ids(library, monkeypatch):
     monkeypatch.setattr(segments, "MEMO_BYTES", 2000)
     texts, model = jumbled_texts(library), piece_model()
@@ -58,6 +66,29 @@ def test_other_settings_give_the_librarys_ids(library, kind, drops_spaces, adds_
     assert ids.to_pylist() == SentencePieceProcessor(model_proto=serialized).encode(texts)
 
 
+@pytest.mark.parametrize("rules", ["nfkc", "nmt_nfkc_cf"])
+def test_every_character_is_rewritten_as_by_the_library(rules):
+    characters = "".join(sign for sign in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(sign) != "Cs")
+    text = characters + unicodedata.normalize("NFD", characters)
+    spaces_untouched = {"add_dummy_prefix": False, "escape_whitespaces": False, "remove_extra_whitespaces": False}
+    expected = SentencePieceNormalizer(rule_name=rules, **spaces_untouched).normalize(text)
+    assert CharacterMap(rewriting_rules(rules)).rewrite(text.encode()) == expected.encode()
+
+
+@pytest.mark.parametrize(("rules", "drops_spaces"), [("nmt_nfkc", True), ("nmt_nfkc_cf", False)])
+def test_models_that_rewrite_characters_give_the_librarys_ids(spark, library, rules, drops_spaces):
+    variant = ModelProto.FromString(library.serialized_model_proto())
+    variant.normalizer_spec.precompiled_charsmap = rewriting_rules(rules)
+    variant.normalizer_spec.remove_extra_whitespaces = drops_spaces
+    # Made-up texts of signs that combine, expand, vanish or turn into spaces.
+    draw, signs = random.Random(6), "Ae ﬁ½㍿Ｚｶﾞ¨▁\u0301\u0323\u1100\u1161\u11a8\xa0\u200b\t\n\x00\x01"
+    texts = [*signs, *("".join(draw.choices(signs, k=draw.randint(0, 12))) for _ in range(3000))]
+    serialized = variant.SerializeToString()
+    encoded = encode_documents(documents(spark, texts), compile_model(serialized))
+    expected = SentencePieceProcessor(model_proto=serialized).encode(texts)
+    assert [row.ids for row in sorted(encoded.collect())] == expected
+
+
 def test_very_long_words(library):
     texts, model = ["a" * 200_000, "".join(random.Random(4).choices("ACGT", k=100_000)), " " * 5000], piece_model()
     assert model.shortest_paths(pa.array([b" " + text.encode() for text in texts])).to_pylist() == library.encode(texts)
@@ -85,7 +116,9 @@ def test_decoding_ids_that_no_text_gives(spark, library):
 @pytest.mark.parametrize(
     ("change", "complaint"),
     [
-        ({"normalizer_spec": {"precompiled_charsmap": b"rules"}}, "rewrite no characters"),
+        ({"normalizer_spec": {"precompiled_charsmap": b"rules"}}, "damaged"),
+        ({"denormalizer_spec": {"precompiled_charsmap": b"rules"}}, "rewrite decoded text"),
+        ({"trainer_spec": {"treat_whitespace_as_suffix": True}}, "starts of words"),
         ({"trainer_spec": {"byte_fallback": False}}, "byte fallback"),
         ({"trainer_spec": {"model_type": "WORD"}}, "BPE and unigram"),
     ],

@@ -2,8 +2,8 @@
 
 The transducer is the composition of three machines:
 
-- the *normaliser* drops extra spaces and puts one before the text, as the model asks, and reads a space and the word
-  mark U+2581 alike;
+- the *normaliser* rewrites characters, drops extra spaces and puts one before the text, as the model asks, and reads
+  a space and the word mark U+2581 alike;
 - the *lexicon* is a trie that emits pieces, or single bytes at a weight that makes them a fallback. A piece weighs 1
   in a BPE model, and its negative log probability in a unigram model;
 - the *merge filter* of a BPE model remembers the last piece, and lets only those follow that BPE would leave beside
@@ -24,6 +24,7 @@ import pyarrow as pa
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from tillstream.llm.batches import unpack_bytes
+from tillstream.llm.character_map import CharacterMap
 
 WORD_MARK = "▁"
 
@@ -43,6 +44,8 @@ class PieceTransducer:
         self.unknown_id = model.trainer_spec.unk_id
         self.prefix = b" " if model.normalizer_spec.add_dummy_prefix else b""
         self._drops_extra_spaces = model.normalizer_spec.remove_extra_whitespaces
+        rules = model.normalizer_spec.precompiled_charsmap
+        self._characters = CharacterMap(rules) if rules else None
         spellings = [_spelling(piece, model.trainer_spec.unk_surface) for piece in model.pieces]
         self.spellings = pa.array(spellings, pa.large_binary())
 
@@ -71,10 +74,12 @@ class PieceTransducer:
 
     def normalise(self, text: bytes) -> bytes:
         """A text as the lexicon is to read it. An empty one stays empty."""
-        if self._drops_extra_spaces:
-            words = filter(None, text.decode(errors="replace").split(" "))
-            text = " ".join(words).rstrip(" " + WORD_MARK).encode()
-        return text and self.prefix + text
+        rewritten = self._characters.rewrite(text) if self._characters else text
+        if not self._drops_extra_spaces:
+            return text and self.prefix + rewritten
+        words = filter(None, rewritten.decode(errors="replace").split(" "))
+        trimmed = " ".join(words).rstrip(" " + WORD_MARK).encode()
+        return trimmed and self.prefix + trimmed
 
     def shortest_paths(self, segments: pa.Array) -> pa.ListArray:
         """The ids along the shortest path of each of the `segments`, which are all stepped through side by side."""
@@ -205,8 +210,10 @@ def _check_supported(model: ModelProto) -> None:
     trainer, normaliser = model.trainer_spec, model.normalizer_spec
     if trainer.model_type not in (trainer.BPE, trainer.UNIGRAM) or not trainer.byte_fallback:
         raise ValueError("Only BPE and unigram models with byte fallback are supported")
-    if normaliser.precompiled_charsmap or trainer.treat_whitespace_as_suffix or not normaliser.escape_whitespaces:
-        raise ValueError("Only models that rewrite no characters and mark the starts of words are supported")
+    if trainer.treat_whitespace_as_suffix or not normaliser.escape_whitespaces:
+        raise ValueError("Only models that mark the starts of words are supported")
+    if model.denormalizer_spec.precompiled_charsmap:
+        raise ValueError("Models that rewrite decoded text are not supported")
     if any(piece.type in (piece.USER_DEFINED, piece.UNUSED) for piece in model.pieces):
         raise ValueError("Models with user-defined or unused pieces are not supported")
 

@@ -27,9 +27,9 @@ def encode_documents(docs: DataFrame, model: PieceTransducer) -> DataFrame:
     """For each row of `docs`: `doc_id`, its piece `ids`, `n_tokens`, and `round_trip`: whether they decode to its text.
 
     The ids are those of the SentencePiece library, without start and end marks. A text fails the round trip only if
-    it holds the word mark U+2581, which comes back as a space, or spaces that the model drops. Null and empty texts
-    have no ids. Texts of any length are encoded whole. Null ids and repeated rows pass through, other columns are
-    ignored, and no rows give no rows.
+    it holds the word mark U+2581, which comes back as a space, or characters that the model drops or rewrites. Null
+    and empty texts have no ids. Texts of any length are encoded whole. Null ids and repeated rows pass through, other
+    columns are ignored, and no rows give no rows.
     """
 
     @F.arrow_udf("ids array<int>, round_trip boolean")

@@ -6,6 +6,7 @@ from argparse import Namespace
 
 from tillstream import tables
 from tillstream.cli import options
+from tillstream.plans.redrive import redrive, still_quarantined
 from tillstream.session import materialize, shared_folder
 
 _PROBE_ROWS = 100
@@ -23,6 +24,8 @@ def register(commands: options.Commands) -> None:
     parser.add_argument("table", choices=tables.BY_NAME, metavar="TABLE")
     options.add_warehouse(parser)
 
+    options.add_warehouse(options.add_command(commands, "redrive", redrive_quarantine))
+
 
 def check(args: Namespace) -> int:
     """Make sure that the cluster runs jobs, and that its executors can write and read the shared folder."""
@@ -55,3 +58,10 @@ def compact(args: Namespace) -> int:
     for path in table.unused_paths():
         print(path)
     return options.SUCCESS
+
+
+def redrive_quarantine(args: Namespace) -> int:
+    """Add the quarantined messages whose only faults are renamed members or quoted integers to the sound events."""
+    warehouse = options.warehouse(args)
+    print(f"{redrive(warehouse)} messages released, {still_quarantined(warehouse).count()} still quarantined")
+    return options.SUCCESS

@@ -126,6 +126,13 @@ def decode(messages: DataFrame, topic: Topic) -> DataFrame:
     return messages.drop("_json", "_well_formed")
 
 
+def field_defect(topic: Topic) -> Column:
+    """`bad_field`, `no_id` or null, for a well-formed `payload` and the topic's columns as they now stand."""
+    text = parsing.read_utf8(F.col("payload"))
+    unreadable = any_of(_sent_but_unreadable(text, field) for field in topic.fields)
+    return F.when(unreadable, "bad_field").when(F.col(topic.id_column).isNull(), "no_id")
+
+
 def across_topics(rows_of: Callable[[Topic], DataFrame], topics: Iterable[Topic] = TOPICS) -> DataFrame:
     """The rows of several topics in one frame with a `topic` column; a column that one lacks is null."""
     return stack_labelled("topic", {topic.name: rows_of(topic) for topic in topics})
@@ -148,8 +155,7 @@ def _decoding_steps(topic: Topic) -> tuple[Column, ...]:
     defect = (
         F.when(F.coalesce(F.octet_length("payload"), F.lit(0)) == 0, "empty")
         .when(~F.col("_well_formed"), "malformed")
-        .when(any_of(_sent_but_unreadable(text, field) for field in topic.fields), "bad_field")
-        .when(F.col(topic.id_column).isNull(), "no_id")
+        .otherwise(field_defect(topic))
     )
     return (
         F.explode(F.array(parsed)).alias("_json"),

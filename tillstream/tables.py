@@ -55,6 +55,7 @@ ARCHIVED_OFFSETS = _define("archived_offsets", "kafka_partition int, first_offse
 QUARANTINE = _define(
     "quarantine", "topic string, kafka_partition int, kafka_offset bigint, reason string, payload binary"
 )
+REDRIVEN = _define("redriven", "topic string, kafka_partition int, kafka_offset bigint, reason string")
 ORDERS_QUARANTINE = _define("orders_quarantine", QUARANTINE.schema)
 SOUND_EVENTS = {topic: _define(f"sound_{topic.name}", topic.stored_schema) for topic in topics.TOPICS}
 RECOVERED_EVENTS = {

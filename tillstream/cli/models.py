@@ -81,6 +81,8 @@ def register(commands: options.Commands) -> None:
     parser.add_argument("--dev", required=True, metavar="FOLDER", help="lasting storage in which to build")
     parser.add_argument("--diff-only", action="store_true", help="build and compare, but leave production as it is")
 
+    options.add_warehouse(options.add_command(commands, "roll-back", roll_back))
+
 
 def run_models(args: Namespace) -> int:
     """Compute the ended days that aren't done, then rebuild, audit and publish the full model.
@@ -201,6 +203,14 @@ def promote(args: Namespace) -> int:
     return options.verdict(args.diff_only or not candidate.promote())
 
 
+def roll_back(args: Namespace) -> int:
+    """Undo the last promotion without building anything. Each further call undoes the one before."""
+    if not (names := options.warehouse(args).roll_back()):
+        raise options.UsageError("no promotion is left to undo")
+    print(f"Rolled back: {', '.join(names)}")
+    return options.SUCCESS
+
+
 def _add_definitions(parser: ArgumentParser) -> None:
     parser.add_argument("definitions", type=Path, metavar="TOML", help="the models, each after those that it reads")
     options.add_warehouse(parser)

@@ -77,6 +77,11 @@ def create_version(spark: SparkSession, folder: str, number: int, content: dict[
     create_text(spark, f"{folder}/{version_name(number)}", json.dumps(content))
 
 
+def read_version(spark: SparkSession, folder: str, number: int) -> dict[str, Any]:
+    """The content of a numbered JSON file."""
+    return json.loads(read_text(spark, f"{folder}/{version_name(number)}"))
+
+
 def latest_version(spark: SparkSession, folder: str) -> tuple[int, dict[str, Any]]:
     """The number and content of a folder's last version, whichever earlier ones are gone; 0 if it has none."""
     system, pattern = locate(spark, f"{folder}/*.json")

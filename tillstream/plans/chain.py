@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstream import tables
 from tillstream.functions import utc
 from tillstream.operators.unions import stack
-from tillstream.plans.ledger import as_ranges, backlog_report, missing_days
+from tillstream.plans.ledger import as_ranges, backlog_report, ledger_of, missing_days
 from tillstream.plans.models import FULL, SEED_COLUMNS, orders_per_item
 from tillstream.plans.publish import Build, publish_if_sound
 from tillstream.session import run_together
@@ -39,7 +39,7 @@ class ModelChain:
         self.seed = warehouse.table(tables.SEED_MODEL)
         self.incremental = warehouse.table(tables.INCREMENTAL_MODEL)
         self.full = warehouse.table(tables.FULL_MODEL)
-        self.ledger = warehouse.table(tables.FINISHED_DAYS)
+        self.ledger = ledger_of(warehouse, tables.INCREMENTAL_MODEL.name)
 
     def load_seed(self, lines: DataFrame) -> DataFrame:
         """Replace the seed with the good `lines`, set the bad ones aside, and return all as parsed."""

@@ -1,7 +1,8 @@
 """The ledger of finished days: rows of `model_name`, `start_date` and `end_date`, both included.
 
 Its ranges may overlap, repeat and leave holes. A day is done if any of them covers it, whether or not the
-day had rows.
+day had rows. A model's ledger lies in the same warehouse folder as its rows, so a promotion or a rollback
+switches both at once.
 """
 
 from __future__ import annotations
@@ -11,15 +12,31 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream import tables
+from tillstream.sinks.table import Table
+from tillstream.warehouse import Warehouse
+
+
+def ledger_of(warehouse: Warehouse, name: str) -> Table:
+    """The table that records the finished days of the model `name`, among those of others."""
+    return warehouse.home(name).table(tables.FINISHED_DAYS)
+
+
+def finished_days(warehouse: Warehouse, name: str) -> DataFrame:
+    """The ledger rows of the model `name`."""
+    return ledger_of(warehouse, name).read().where(F.col("model_name") == name)
+
+
+def clipped(ledger: DataFrame, first: date, last: date) -> DataFrame:
+    """What the ledger's ranges cover of the days from `first` to `last`."""
+    ends = {"start_date": F.greatest("start_date", F.lit(first)), "end_date": F.least("end_date", F.lit(last))}
+    return ledger.withColumns(ends).where(F.col("start_date") <= F.col("end_date")).select("model_name", *ends)
+
 
 def missing_days(ledger: DataFrame, models: DataFrame, first: date, last: date) -> DataFrame:
     """Per `model_name` of `models`, each `day` from `first` to `last` that the ledger doesn't cover."""
     wanted = models.select("model_name", F.lit(first).alias("start_date"), F.lit(last).alias("end_date"))
-    done = ledger.select(
-        "model_name",
-        F.greatest("start_date", F.lit(first)).alias("start_date"),
-        F.least("end_date", F.lit(last)).alias("end_date"),
-    )
+    done = clipped(ledger, first, last)
     ranges = wanted.withColumn("done", F.lit(False)).unionByName(done.withColumn("done", F.lit(True)))
     return (
         ranges.where(F.col("start_date") <= F.col("end_date"))

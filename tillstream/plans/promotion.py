@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tillstream.operators.audits import failed_audits
 from tillstream.operators.diff import row_diff
+from tillstream.plans.ledger import clipped, finished_days, ledger_of
 from tillstream.plans.models import audit_model
 from tillstream.plans.user_models import UserModel, run_models
 from tillstream.sources.exports import TableReaders
@@ -41,12 +42,15 @@ class Candidate:
         """Build a changed model and those downstream of it from nothing, on production's other tables.
 
         Each build gets a new folder under `development`. Production reads from there once the build is promoted,
-        so `development` must be storage that lasts.
+        so `development` must be storage that lasts. Of the days that production has finished, only those from `first`
+        to `last` count as done in the build; a recurring run makes up for the others.
         """
         built = Warehouse(production.spark, f"{development}/build-{uuid.uuid4().hex[:12]}")
         # A build that would fail its audits is stored too, so that it can be examined.
         unaudited = [replace(model, grain=(), not_null=(), forbid={}) for model in models]
         run_models(built, unaudited, first, last, {**(sources or {}), **production.readers()})
+        for name in (model.name for model in models if model.kind == "by_day"):
+            ledger_of(built, name).append(clipped(finished_days(production, name), first, last))
         return cls(production, built, models)
 
     def diff(self, model: UserModel) -> DataFrame:

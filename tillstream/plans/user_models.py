@@ -15,11 +15,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream import tables
 from tillstream.functions import utc
 from tillstream.operators import audits
+from tillstream.operators.unions import stack
 from tillstream.plans.adhoc import run_sql
-from tillstream.plans.ledger import as_ranges, missing_days
+from tillstream.plans.ledger import as_ranges, finished_days, ledger_of, missing_days
 from tillstream.session import temporary_settings
 from tillstream.sinks.table import TableSpec, days_in, schema_of
 from tillstream.sources.exports import TableReaders
@@ -124,15 +124,16 @@ def run_due_days(
     names = [model.name for model in models if model.kind == "by_day"]
     if not names or lookback < 0:
         raise ValueError("A recurring run needs a by-day model, and a look-back of no less than 0 days")
-    ledger = warehouse.table(tables.FINISHED_DAYS)
+    finished = stack(*(finished_days(warehouse, name) for name in names))
     by_day = warehouse.spark.range(0, 1, 1, 1).select(F.explode(F.lit(names)).alias("model_name"))
-    missing = missing_days(ledger.read(), by_day, start, run_date - utc.DAY)
+    missing = missing_days(finished, by_day, start, run_date - utc.DAY)
     due = [date.fromisoformat(day) for day in days_in(missing, "day")]
     if not due:
         return []
     blocked_by = run_models(warehouse, models, max(start, due[0] - lookback * utc.DAY), due[-1], sources)
     if not blocked_by:
-        ledger.append(as_ranges(missing))
+        for name in names:
+            ledger_of(warehouse, name).append(as_ranges(missing.where(F.col("model_name") == name)))
     return blocked_by
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from tillstream.sinks.table import Table, TableSpec, schema_of
 from tillstream.sources.exports import TableReaders, read_export
 
 _TAKEN_OVER = "_taken_over"
+# A version that a rollback has written names, beside its tables, the version that first had just these.
+_RESTORES = "_restores"
 
 
 @dataclass(frozen=True)
@@ -57,10 +60,29 @@ class Warehouse:
 
     def take_over(self, other: Warehouse, names: Sequence[str]) -> None:
         """Make these tables of `other` this warehouse's own, all in one step. Their files stay where they are."""
-        number, folders = files.latest_version(self.spark, self.path(_TAKEN_OVER))
-        folders |= {name: files.qualified(self.spark, other.path(name)) for name in names}
+        number, current = files.latest_version(self.spark, self.path(_TAKEN_OVER))
+        folders = _folders(current) | {name: files.qualified(self.spark, other.path(name)) for name in names}
         files.create_version(self.spark, self.path(_TAKEN_OVER), number + 1, folders)
 
+    def roll_back(self) -> list[str]:
+        """Undo, in one step, the last `take_over` that is still in force, and return its tables; none if there is none.
+
+        They are again as they were just before it. What was written to them since stays in the other warehouse.
+        """
+        versions = self.path(_TAKEN_OVER)
+        number, current = files.latest_version(self.spark, versions)
+        before = current.get(_RESTORES, number) - 1
+        if before < 0:
+            return []
+        earlier = files.read_version(self.spark, versions, before) if before else {}
+        files.create_version(self.spark, versions, number + 1, {_RESTORES: before} | earlier)
+        return sorted(name for name, folder in _folders(current).items() if earlier.get(name) != folder)
+
+    def home(self, name: str) -> Warehouse:
+        """The warehouse in whose folder the table `name` lies: this one, unless it was taken over."""
+        folder = self._taken_over().get(name)
+        return Warehouse(self.spark, folder.removesuffix(f"/{name}")) if folder else self
+
     def adopt(self, exports: str, name: str) -> Table:
         """Make the export `name` the whole content of its table, and return that table."""
         table, rows = self.table(tables.EXPORTED[name]), read_export(self.spark, exports, name)
@@ -73,7 +95,7 @@ class Warehouse:
         return table
 
     def _taken_over(self) -> dict[str, str]:
-        return files.latest_version(self.spark, self.path(_TAKEN_OVER))[1]
+        return _folders(files.latest_version(self.spark, self.path(_TAKEN_OVER))[1])
 
     def _read(self, name: str, folder: str) -> DataFrame:
         spec = tables.BY_NAME.get(name)
@@ -84,5 +106,9 @@ class Warehouse:
         return Table(self.spark, folder, spec).read()
 
 
+def _folders(version: dict[str, Any]) -> dict[str, str]:
+    return {name: folder for name, folder in version.items() if name != _RESTORES}
+
+
 def _as_export(read: Callable[[], DataFrame], spec: TableSpec) -> DataFrame:
     return read().drop("event_date") if spec is tables.LOG_ARCHIVE else read()

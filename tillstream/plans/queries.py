@@ -27,11 +27,14 @@ from tillstream.plans.chain import MODEL_START, ModelChain
 from tillstream.plans.daily_report import run_daily_report
 from tillstream.plans.promotion import Candidate
 from tillstream.plans.publish import Build, publish_if_sound
+from tillstream.plans.redrive import redrive
 from tillstream.plans.user_models import UserModel, change_forward_only, parse_models, run_due_days, run_models
 from tillstream.session import new_work_folder, run_together
 from tillstream.sources.exports import exported_tables, read_decoded, read_export
 from tillstream.sources.renames import recover_renamed, recoveries
-from tillstream.sources.topics import SALES, TOPICS, Topic, across_topics
+from tillstream.sources.topics import POSITION, SALES, TOPICS, Topic, across_topics
+from tillstream.streaming.checks import start_quarantine
+from tillstream.streaming.monitor import finish
 from tillstream.streaming.replay import backlog
 from tillstream.warehouse import Warehouse
 
@@ -58,6 +61,10 @@ DISTINCT_ROWS = UserModel(
     forbid=_ITEM_AUDIT,
 )
 DISTINCT_ROWS_OF_REAL_ITEMS = replace(DISTINCT_ROWS, sql=f"{DISTINCT_ROWS.sql} AND item_id > 0")
+ONE_ROW_PER_ITEM_AND_DAY = replace(
+    DISTINCT_ROWS,
+    sql=f"SELECT min(id) AS id, item_id, event_date FROM ({DISTINCT_ROWS_OF_REAL_ITEMS.sql}) GROUP BY ALL",
+)
 ORDERS_PER_ITEM = UserModel(
     "full_model",
     "full",
@@ -263,6 +270,25 @@ def model_environment_promote(spark: SparkSession, exports: str, last: date = da
     return stack(*attempts)
 
 
+def model_promotion_rollback(spark: SparkSession, exports: str, last: date = date(2020, 3, 5)) -> DataFrame:
+    """Promote two changes to the incremental model, and undo them one after the other without building anything.
+
+    The second passes its audits but loses orders, as it keeps one row per item and day. After 0, 1 and 2 `rollbacks`,
+    the result has production's full model with each item's `stored_rows` in the incremental model.
+    """
+    production, development = Warehouse.scratch(spark), new_work_folder(spark, "development")
+    production.adopt(exports, "model_rows")
+    ModelChain(production).rebuild_full_unaudited()
+    sources, states = {"seed_model": partial(_seed, spark, exports)}, []
+    for changed in (DISTINCT_ROWS_OF_REAL_ITEMS, ONE_ROW_PER_ITEM_AND_DAY):
+        Candidate.build(production, development, [changed, ORDERS_PER_ITEM], MODEL_START, last, sources).promote()
+    while not states or production.roll_back():
+        stored = production.read("incremental_model").groupBy("item_id").agg(F.count("*").alias("stored_rows"))
+        items = join_null_safe(production.read("full_model"), stored, ["item_id"], "left")
+        states.append(items.select(F.lit(len(states)).alias("rollbacks"), "*"))
+    return stack(*states)
+
+
 def model_forward_only_change(
     spark: SparkSession, exports: str, first: date = date(2020, 2, 21), run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -325,6 +351,23 @@ def payload_renamed_members(spark: SparkSession, exports: str) -> DataFrame:
     return across_topics(found.get)
 
 
+def quarantine_redrive(spark: SparkSession, exports: str) -> DataFrame:
+    """Quarantine the bad messages of all topics, then release those that can be mended into the sound events.
+
+    A value under a renamed member and an integer in quotes are mended; anything that needs a guess stays behind. The
+    result has each released event as it is now stored, with the `reason` for which it was held.
+    """
+    streams = backlog(spark, exports)
+    finish(start_quarantine(streams))
+    redrive(streams.warehouse)
+
+    def stored(topic: Topic) -> DataFrame:
+        events = streams.table(tables.SOUND_EVENTS[topic]).read()
+        return events.select(*POSITION, F.col(topic.id_column).alias("event_id"), "user_id", "event_ts")
+
+    return streams.table(tables.REDRIVEN).read().join(across_topics(stored), ["topic", *POSITION])
+
+
 def adhoc_sql_report(
     spark: SparkSession,
     exports: str,

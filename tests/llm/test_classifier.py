@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+import re
+from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.texts import ODD_ROWS, bag, documents
+from tests.llm.texts import ODD_ROWS, bag, documents, prose
 from tillstream.llm.classifier import Features, Ftrl, classify, train_classifier
 from tillstream.llm.queries import quality_scores, read_table
 
@@ -56,6 +59,58 @@ def test_shards_learn_together_and_reruns_agree(spark, example_tables):
     assert tried.agg(F.avg((F.round("score") == F.col("quality")).cast("int"))).first()[0] > 0.97
 
 
+def test_an_epoch_shuffles_far_fewer_rows_than_it_has_features(spark, monkeypatch, capsys):
+    docs = documents(spark, [prose(seed, 2000) for seed in range(12)])
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS label")
+
+    def explaining(rows, collect=type(docs).toArrow):
+        collected = collect(rows)
+        rows.explain("formatted")
+        return collected
+
+    def last_shuffle_rows() -> float:
+        return float(re.search(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)[1])
+
+    monkeypatch.setattr(type(docs), "toArrow", explaining)
+    model = train_classifier(docs, labels, shard_examples=4, epochs=1, features=Features(bits=14))
+    assert 12 < last_shuffle_rows() < np.count_nonzero(model.weights) / 10
+    # A single shard's state stays where it is, so only the examples move.
+    train_classifier(docs, labels, epochs=1)
+    assert last_shuffle_rows() == 12
+
+
+def decimal_mean(numbers: tuple[float, ...]) -> float:
+    total = sum(Decimal(str(number)).quantize(Decimal("1e-9"), ROUND_HALF_UP) for number in numbers)
+    return float((total / len(numbers)).quantize(Decimal("1e-13"), ROUND_HALF_UP))
+
+
+@pytest.mark.parametrize(("shard_examples", "bits"), [(1, 12), (7, 4), (100, 16)])
+def test_each_feature_takes_the_exact_mean_of_the_shards_that_met_it(odd_docs, shard_examples, bits):
+    """Texts are null, blank or huge and ids null or repeated. With a shard for each example, some stay empty."""
+    features, ftrl = Features(bits=bits), Ftrl()
+    examples = odd_docs.dropna(subset="doc_id").fillna("", "text").groupBy("doc_id").agg(F.min("text").alias("text"))
+    count, shards = math.ceil(examples.count() / shard_examples), defaultdict(list)
+    for row in examples.withColumn("hash", F.hash("doc_id")).orderBy(F.xxhash64("doc_id", F.lit(0))).collect():
+        shards[row.hash % count].append((*features.of(row.text.encode()), row.doc_id % 2))
+    assert shard_examples > 1 or len(shards) < count
+
+    state = np.zeros((2**bits + 1, 2))
+    for _ in range(2):
+        met = defaultdict(list)
+        for shard in shards.values():
+            own = state.copy()
+            for example in shard:
+                ftrl.learn(own, *example)
+            for place in np.flatnonzero(own[:, 1] != state[:, 1]):
+                met[place].append(own[place])
+        for place, states in met.items():
+            state[place] = [decimal_mean(numbers) for numbers in zip(*states)]
+
+    labels = odd_docs.selectExpr("doc_id", "pmod(doc_id, 2) AS label")
+    model = train_classifier(odd_docs, labels, shard_examples=shard_examples, epochs=2, features=features)
+    assert np.array_equal(model.weights, ftrl.weights(*state.T))
+
+
 def test_odd_rows_and_labels(spark, odd_tables):
     rows = quality_scores(spark, odd_tables).collect()
     assert Counter(row.doc_id for row in rows) == Counter(row[0] for row in ODD_ROWS)

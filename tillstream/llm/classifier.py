quality_scores: shuffle the classifier's shard states in blocks

Symptom: quality_scores (op8) shuffled 160 MB for 0.10 GB of input and 414 MB for 0.51 GB.
Evidence: Each of the three epochs wrote 5,071,652 rows and 100 to 112 MB, one row per shard and feature, behind a partial aggregation that took 84 MB a task and had nothing to combine.
Fix: A shard sends the features it met as one row per block of 256 places, and the same decimal mean is taken after the shuffle, in tasks whose number follows the shards. The weights are unchanged bit for bit.
Effect: at 0.6 GB of input CPU 456 -> 484 s, shuffle 0.39 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 84 -> 69 MB; at 6 GB of input CPU 1805 -> 1719 s, shuffle 0.42 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 12.47 -> 12.47 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 0.6 GB of input CPU 309 -> 296 s, shuffle 0.25 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 84 -> 69 MB.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tillstream.llm.batches import per_row
+from tillstream.llm.batches import per_row, run_starts
 from tillstream.llm.corpus import text_bytes
 from tillstream.session import cached, materialize
 
@@ -28,6 +28,10 @@ _DITTO = xxh3_64_intdigest(b" ")
 # A word's shape is what is left when its small letters are dropped and its capitals and digits are made alike.
 _SHAPES = bytes.maketrans((string.ascii_uppercase + string.digits).encode(), b"A" * 26 + b"0" * 10)
 _SHAPELESS = string.ascii_lowercase.encode() + bytes(range(0x80, 0x100))
+# So many neighbouring places share a row in the shuffle, as a row for each would cost more than its two numbers.
+_BLOCK_PLACES = 256
+# A task that averages gets about a quarter of a shard's state, however many shards there are.
+_AVERAGING_TASKS_PER_SHARD = 4
 
 
 @dataclass(frozen=True)
@@ -119,7 +123,7 @@ def train_classifier(
         dealt = examples.repartition(shards, "doc_id").sortWithinPartitions(draw, "doc_id", "text")
         with cached(dealt) as dealt:
             for _ in range(epochs):
-                state = _run_epoch(dealt, state, features, ftrl)
+                state = _run_epoch(dealt, shards, state, features, ftrl)
     return Classifier(features, ftrl.weights(*state.T))
 
 
@@ -132,20 +136,29 @@ def classify(docs: DataFrame, classifier: Classifier) -> DataFrame:
     return docs.select("doc_id", per_row(classifier.probability, "double")(text_bytes()).alias("score"))
 
 
-def _run_epoch(examples: DataFrame, state: np.ndarray, features: Features, ftrl: Ftrl) -> np.ndarray:
+def _run_epoch(examples: DataFrame, shards: int, state: np.ndarray, features: Features, ftrl: Ftrl) -> np.ndarray:
     """The state after one pass. Each feature takes the mean of the shards that have met it."""
     learn = partial(_learn_shard, state=state, features=features, ftrl=ftrl)
-    by_shard = examples.mapInArrow(learn, "place long, z double, n double")
-    # Decimals add up to the same sum in any order.
-    means = [F.avg(F.col(name).cast("decimal(18, 9)")).cast("double").alias(name) for name in ("z", "n")]
-    mixed, state = by_shard.groupBy("place").agg(*means).toArrow(), state.copy()
+    blocks = examples.mapInArrow(learn, "block long, offset array<short>, z array<double>, n array<double>")
+    mixed, state = _means_by_place(blocks, shards).toArrow(), state.copy()
     state[mixed["place"].to_numpy()] = np.stack([mixed["z"].to_numpy(), mixed["n"].to_numpy()], axis=1)
     return state
 
 
+def _means_by_place(blocks: DataFrame, shards: int) -> DataFrame:
+    """The mean `z` and `n` of each `place`. A shard has a place only once, so nothing combines before the shuffle."""
+    # Decimals add up to the same sum in any order, and compress better than doubles.
+    rounded = blocks.withColumns({name: F.col(name).cast("array<decimal(18, 9)>") for name in ("z", "n")})
+    gathered = rounded.repartition(shards * _AVERAGING_TASKS_PER_SHARD, "block") if shards > 1 else rounded
+    places = gathered.select("block", F.inline(F.arrays_zip("offset", "z", "n")))
+    means = places.groupBy("block", "offset").agg(*(F.avg(name).cast("double").alias(name) for name in ("z", "n")))
+    return means.select((F.col("block") * _BLOCK_PLACES + F.col("offset")).alias("place"), "z", "n")
+
+
 def _learn_shard(
     batches: Iterator[pa.RecordBatch], state: np.ndarray, features: Features, ftrl: Ftrl
 ) -> Iterator[pa.RecordBatch]:
+    """The state of the features that a shard has met: a row for each `block` of places, and their `offset` in it."""
     own, last_id = state.copy(), None
     for batch in batches:
         for doc_id, label, text in zip(batch["doc_id"].to_pylist(), batch["label"].to_pylist(), batch["text"]):
@@ -153,7 +166,11 @@ def _learn_shard(
                 ftrl.learn(own, *features.of(text.as_py()), label)
             last_id = doc_id
     met = np.flatnonzero(own[:, 1] != state[:, 1])
-    yield pa.record_batch({"place": met, "z": own[met, 0], "n": own[met, 1]})
+    block = met // _BLOCK_PLACES
+    starts = np.flatnonzero(run_starts(block))
+    columns = {"offset": (met % _BLOCK_PLACES).astype(np.int16), "z": own[met, 0], "n": own[met, 1]}
+    lists = {name: pa.ListArray.from_arrays(np.append(starts, len(met)), values) for name, values in columns.items()}
+    yield pa.record_batch({"block": block[starts], **lists})
 
 
 def _logistic(margin: float) -> float:
